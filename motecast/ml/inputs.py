@@ -1,0 +1,126 @@
+"""What the models learn from: complete feature rows, split by time, weighted and scaled."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from motecast.domain import FEATURES, LABEL, STATION, STATION_NAME, TIME
+from motecast.functions.calendar import calendar_columns
+from motecast.operators.reshape import blank_non_finite
+from motecast.operators.running import mark_leading_share
+from motecast.operators.slicing import Series, rows_per_slice
+from motecast.operators.windows import add_row_features
+from motecast.plans.features import HISTORY_SERIES, lag_features
+from motecast.scratch import materialize
+
+TRAIN_SHARE = 0.8
+SPLIT = "split"
+WEIGHT = "weight"
+
+
+def scorable_rows(station_hours: DataFrame) -> DataFrame:
+    """Add lags and calendar to the labelled history, and keep the rows that have all features."""
+    series = blank_non_finite(station_hours).dropna(subset=[STATION, TIME])
+    lagged = add_row_features(series, HISTORY_SERIES, lag_features())
+    return lagged.withColumns(calendar_columns(F.col(TIME))).dropna(subset=list(FEATURES))
+
+
+def model_matrix(scorable: DataFrame) -> DataFrame:
+    """Keep the ``scorable_rows`` that are labelled and complete in every column."""
+    complete = scorable.dropna().where(F.col(LABEL).isin(0, 1))
+    return complete.select("row_id", STATION, STATION_NAME, TIME, *FEATURES, LABEL)
+
+
+def split_by_time(
+    matrix: DataFrame, ids: Sequence[str] = ("row_id",), train_share: float = TRAIN_SHARE
+) -> DataFrame:
+    """Add ``split``: ``train`` for exactly the earliest share of the rows, ``test`` for the rest.
+
+    Station and ``ids`` decide among rows of the same time. The matrix is computed once.
+    """
+    if not 0 < train_share < 1:
+        raise ValueError("train_share must lie strictly between 0 and 1.")
+    marked = mark_leading_share(materialize(matrix), Series([], [TIME, STATION], ids), train_share, SPLIT)
+    return marked.withColumn(SPLIT, F.when(F.col(SPLIT), "train").otherwise("test"))
+
+
+def in_split(rows: DataFrame, name: str) -> DataFrame:
+    """Keep the ``train`` or the ``test`` rows."""
+    return rows.where(F.col(SPLIT) == name)
+
+
+def add_training_weights(rows: DataFrame) -> DataFrame:
+    """Add the class-balancing ``weight`` to the training rows of a split table; null elsewhere."""
+    weight = _balanced_weight(_class_sizes(in_split(rows, "train")))
+    return rows.withColumn(WEIGHT, F.when(F.col(SPLIT) == "train", weight))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Features, label and class-balancing weight, stored once for any number of fits."""
+
+    rows: DataFrame
+    class_sizes: Mapping[int, int]
+
+    @classmethod
+    def of(cls, labelled: DataFrame, ids: Sequence[str] = ("row_id",)) -> TrainingSet:
+        """Lay the rows out by their ids, so that seeded fits do not depend on how the input lies."""
+        sizes = _class_sizes(labelled)
+        total = max(1, sum(sizes.values()))
+        partitions = math.ceil(total / rows_per_slice(labelled.sparkSession, total))
+        laid_out = labelled.repartition(partitions, *ids).sortWithinPartitions(*ids)
+        return cls(materialize(laid_out.select(*FEATURES, LABEL, _balanced_weight(sizes).alias(WEIGHT))), sizes)
+
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether there is anything to tell apart."""
+        return len(self.class_sizes) == 2
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """The mean and the population deviation of each feature; a constant feature has scale 1."""
+
+    means: Mapping[str, float]
+    scales: Mapping[str, float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaling | None:
+        """Measure the features, or return None without rows. MLlib's scaler would divide by n - 1."""
+        means = ", ".join(f"avg({name})" for name in features)
+        scales = ", ".join(f"if(min({name}) < max({name}), stddev_pop({name}), 1D)" for name in features)
+        count, means, scales = rows.selectExpr("count(*)", f"array({means})", f"array({scales})").first()
+        return cls(dict(zip(features, means)), dict(zip(features, scales))) if count else None
+
+    @property
+    def z_scores(self) -> list[str]:
+        """SQL expressions for the columns ``z_<feature>``."""
+        return [
+            f"({name} - double('{mean!r}')) / double('{self.scales[name]!r}') AS z_{name}"
+            for name, mean in self.means.items()
+        ]
+
+
+def standardize(rows: DataFrame, keep: Sequence[str] = ("row_id", SPLIT)) -> DataFrame:
+    """Return z-scores of all rows on the scale of the training rows; no rows if there are none."""
+    scaling = Scaling.fit(in_split(rows, "train"))
+    if scaling is None:
+        rows, scaling = rows.limit(0), Scaling(dict.fromkeys(FEATURES, 0.0), dict.fromkeys(FEATURES, 1.0))
+    return rows.selectExpr(*keep, *scaling.z_scores)
+
+
+def _class_sizes(rows: DataFrame) -> dict[int, int]:
+    sizes = rows.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
+    return {label: size for label, size in enumerate(sizes) if size}
+
+
+def _balanced_weight(class_sizes: Mapping[int, int]) -> Column:
+    """Weigh rows so that every class counts the same and the weights sum to the number of rows."""
+    per_class = sum(class_sizes.values()) / max(1, len(class_sizes))
+    weights = (F.when(F.col(LABEL) == label, per_class / size) for label, size in class_sizes.items())
+    return F.coalesce(*weights, F.lit(None).cast("double"))

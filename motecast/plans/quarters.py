@@ -1,0 +1,19 @@
+"""Stored tables are laid out by calendar quarter; updates read only the quarters that they touch."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+QUARTER = ("annee", "trimestre")
+
+
+def quarter_number() -> Column:
+    """Number the quarters consecutively, from the partition columns."""
+    return F.col("annee") * 4 + F.col("trimestre")
+
+
+def in_quarters_of(rows: DataFrame) -> Column:
+    """Return a filter for the quarters in which ``rows`` has rows, which prunes partitions.
+
+    The calendar bounds how many there can be.
+    """
+    return quarter_number().isin(rows.agg(F.collect_set(quarter_number())).first()[0])
