@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from motecast.domain import LABEL
 from motecast.operators.profiling import class_balance
 from motecast.plans import cleaning, quality
+from motecast.plans import files as landing
 from motecast.plans.dataset import DatasetSettings, enrich, fill_and_label
-from motecast.scratch import materialize
+from motecast.scratch import materialize_columns
 from motecast.sources.store import Commit, Store
 
 
@@ -25,6 +26,22 @@ def consolidate(
         write_dataset(raw_readings, raw_weather, emissions, commit, settings)
 
 
+def consolidate_files(files: DataFrame, store: Store, settings: DatasetSettings = DatasetSettings()) -> None:
+    """Like ``consolidate``, for the region's stations and straight from landed files; keeps the raw tables too."""
+    readings = landing.raw_table(landing.measurement_files(files), landing.MEASUREMENT_LAYOUT, "air_readings")
+    weather = landing.raw_table(landing.weather_files(files), landing.WEATHER_LAYOUT, "weather_hours")
+    archives = landing.register_archives(files)
+    with store.commit() as commit:
+        sources = commit.replace_all(
+            {
+                "air_readings": lambda: cleaning.in_region(readings),
+                "weather_hours": lambda: weather,
+                "emissions": lambda: landing.load_register(archives, landing.check_archives(archives)),
+            }
+        )
+        write_dataset(*sources.values(), commit, settings)
+
+
 def write_dataset(
     raw_readings: DataFrame,
     raw_weather: DataFrame,
@@ -38,7 +55,7 @@ def write_dataset(
     ``label_balance`` has the size of each class; its null class counts the rows that were dropped.
     """
     readings, weather = cleaning.clean_readings(raw_readings), cleaning.clean_weather(raw_weather)
-    enriched = materialize(enrich(readings, weather, emissions, settings))
+    enriched = materialize_columns(enrich(readings, weather, emissions, settings))
     dataset = commit.replace("consolidated", fill_and_label(enriched, settings))
     stages = {"before_filling": enriched, "after_filling": dataset}
     commit.replace_all(

@@ -14,7 +14,7 @@ from motecast.operators.joins import Lookup
 from motecast.operators.windows import add_row_features, reach_of
 from motecast.plans.features import READING_SERIES, label_feature, lag_features, series_rows
 from motecast.plans.quarters import QUARTER, in_quarters_of
-from motecast.scratch import materialize
+from motecast.scratch import materialize_columns
 from motecast.sources.store import Store
 
 
@@ -26,7 +26,7 @@ def upsert_readings(readings: DataFrame, store: Store, delivery: str) -> None:
     """
     if _done(delivery).items() <= store.progress.items():
         return
-    arrived = materialize(readings.select(STATION, TIME, "line_id", PM25))
+    arrived = materialize_columns(readings.select(STATION, TIME, "line_id", PM25))
     is_placed = F.col(STATION).isNotNull() & F.col(TIME).isNotNull()
     versions = arrived.where(is_placed).withColumns(
         {"first_line_id": F.col("line_id"), **quarter_columns(F.col(TIME))}
@@ -52,7 +52,7 @@ def refresh_features(readings: DataFrame, store: Store, delivery: str) -> None:
     if _done(delivery).items() <= store.progress.items():
         return
     features = {**lag_features(), LABEL: label_feature("forward")}
-    arrived = materialize(series_rows(readings).withColumns(quarter_columns(F.col(TIME))))
+    arrived = materialize_columns(series_rows(readings).withColumns(quarter_columns(F.col(TIME))))
     if "features" in store.tables:
         rows = _corrected_quarters(store.read("features"), arrived, features)
     else:
@@ -71,7 +71,7 @@ def _corrected_quarters(stored: DataFrame, arrived: DataFrame, features: dict) -
     cells = Lookup(_affected_cells(stored, arrived, *reach_of(features)))
     stale = cells.table.where("is_stale").select(*cell)
     context = cells.join_to(stored.where(in_quarters_of(cells.table)), cell, "left_semi")
-    series = materialize(context.select(*arrived.columns).unionByName(arrived).distinct())
+    series = materialize_columns(context.select(*arrived.columns).unionByName(arrived).distinct())
     fresh = cells.join_to(add_row_features(series, READING_SERIES, features), cell, "left_semi", stale)
     unchanged = cells.join_to(stored.where(in_quarters_of(stale)), cell, "left_anti", stale)
     return fresh.unionByName(unchanged).select(*stored.columns)

@@ -2,17 +2,17 @@
 
 import uuid
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, MODEL, STATION, STATION_NAME, TIME
-from motecast.ml.classifiers import add_score, fit_forest, fit_if_possible
+from motecast.ml.classifiers import Forecaster, add_score, fit_forest, fit_if_possible
 from motecast.ml.experiment import FOREST, TREE, Experiment, rank_stations
 from motecast.ml.inputs import TRAIN_SHARE, TrainingSet, model_matrix, scorable_rows
 from motecast.ml.trees import node_profile
 from motecast.operators.metrics import binary_scores, classification_report, confusion_matrix
-from motecast.scratch import materialize
+from motecast.scratch import materialize_columns
 from motecast.sources.store import Commit, Store
 
 
@@ -25,7 +25,7 @@ def compare_models(station_hours: DataFrame, store: Store, train_share: float =
 def write_comparison(experiment: Experiment, commit: Commit) -> None:
     """Fit the tree, the forest and the logistic regression, and write how they do on the test rows."""
     models = experiment.fit_all()
-    forecasts = materialize(experiment.test_forecasts(models))
+    forecasts = materialize_columns(experiment.test_forecasts(models).drop("score"))
     scores = binary_scores(forecasts, [MODEL])
     commit.replace_all(
         {
@@ -47,8 +47,8 @@ def publish_alerts(station_hours: DataFrame, store: Store, refit: bool = False)
     """
     rows = scorable_rows(station_hours)
     if refit or "forest" not in store.progress:
-        rows = materialize(rows)
-        if forest := fit_if_possible(fit_forest, TrainingSet.of(model_matrix(rows))):
+        rows = materialize_columns(rows)
+        if forest := fit_if_possible(fit_forest, TrainingSet(model_matrix(rows))):
             save_forest(forest, store)
     newest = F.max(F.struct(TIME, "row_id", *FEATURES)).alias("newest")
     scored = add_score(rows.groupBy(STATION).agg(newest).select(STATION, "newest.*"), load_forest(store))
@@ -56,14 +56,14 @@ def publish_alerts(station_hours: DataFrame, store: Store, refit: bool = False)
         commit.replace("alerts", scored.select(STATION, "row_id", TIME, "score", (F.col("score") > 0.5).alias("alert")))
 
 
-def save_forest(forest: PipelineModel, store: Store) -> None:
+def save_forest(forest: Forecaster, store: Store) -> None:
     """Make ``forest`` the store's current model."""
     folder = f"forests/{uuid.uuid4().hex}"
     with store.commit({"forest": folder}):
-        forest.save(f"{store.location}/{folder}")
+        forest.classifier.save(f"{store.location}/{folder}")
 
 
-def load_forest(store: Store) -> PipelineModel | None:
+def load_forest(store: Store) -> Forecaster | None:
     """Return the store's current model, if it has one."""
     folder = store.progress.get("forest")
-    return PipelineModel.load(f"{store.location}/{folder}") if folder else None
+    return Forecaster(RandomForestClassificationModel.load(f"{store.location}/{folder}")) if folder else None

@@ -1,38 +1,47 @@
-"""The class-weighted classifiers. Each fit gives a ``PipelineModel`` over the plain feature columns."""
+"""The class-weighted classifiers."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
+    ProbabilisticClassificationModel,
+    ProbabilisticClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL, STATION_NAME
-from motecast.ml.inputs import SPLIT, WEIGHT, Scaling, TrainingSet
+from motecast.ml.inputs import SPLIT, WEIGHT, Scaling, TrainingSet, feature_vector
 from motecast.scratch import small_table
 
-Fit = Callable[[TrainingSet], PipelineModel]
+
+class Forecaster(NamedTuple):
+    """A fitted classifier, and the columns or SQL expressions that make up its feature vector."""
+
+    classifier: ProbabilisticClassificationModel
+    inputs: Sequence[str] = FEATURES
+
+
+Fit = Callable[[TrainingSet], Forecaster]
 
 SEED = 42
 MIN_LEAF_ROWS = 50
 
 
-def fit_tree(training: TrainingSet, max_depth: int = 3, min_leaf_rows: int = MIN_LEAF_ROWS) -> PipelineModel:
+def fit_tree(training: TrainingSet, max_depth: int = 3, min_leaf_rows: int = MIN_LEAF_ROWS) -> Forecaster:
     """Fit one Gini tree, small enough to be read."""
     tree = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, maxBins=128, seed=SEED)
-    return _fit(tree, training)
+    return _fit_trees(tree, training)
 
 
 def fit_forest(
     training: TrainingSet, trees: int = 100, max_depth: int = 5, min_leaf_rows: int = MIN_LEAF_ROWS
-) -> PipelineModel:
+) -> Forecaster:
     """Fit a bootstrap forest that tries the floored square root of the feature count at each split."""
     forest = RandomForestClassifier(
         numTrees=trees,
@@ -41,12 +50,12 @@ def fit_forest(
         featureSubsetStrategy=str(int(len(FEATURES) ** 0.5)),
         seed=SEED,
     )
-    return _fit(forest, training)
+    return _fit_trees(forest, training)
 
 
 def fit_boosted_trees(
     training: TrainingSet, iterations: int = 12, max_depth: int = 3, learning_rate: float = 0.2
-) -> PipelineModel:
+) -> Forecaster:
     """Fit gradient-boosted trees. Every level of every tree is one pass over the rows."""
     boosting = GBTClassifier(
         maxIter=iterations,
@@ -55,10 +64,10 @@ def fit_boosted_trees(
         minInstancesPerNode=MIN_LEAF_ROWS,
         seed=SEED,
     )
-    return _fit(boosting, training)
+    return _fit_trees(boosting, training)
 
 
-def fit_logistic(training: TrainingSet, scaling: Scaling | None = None) -> PipelineModel:
+def fit_logistic(training: TrainingSet, scaling: Scaling | None = None) -> Forecaster:
     """Fit a logistic regression on z-scores, minimising the weighted loss plus ``|coefficients|² / 2``.
 
     MLlib averages the loss over the total weight, so the penalty is divided by it too.
@@ -67,33 +76,31 @@ def fit_logistic(training: TrainingSet, scaling: Scaling | None = None) -> Pipel
     regression = LogisticRegression(
         labelCol=LABEL,
         weightCol=WEIGHT,
-        regParam=1 / sum(training.class_sizes.values()),
+        regParam=1 / training.size,
         standardization=False,
         maxIter=1000,
         tol=1e-9,
     )
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(scaling.z_scores)} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"z_{name}" for name in FEATURES], outputCol="features"),
-        regression,
-    ]
-    return Pipeline(stages=stages).fit(training.rows)
+    z_scores = list(scaling.z_scores.values())
+    return Forecaster(regression.fit(training.rows.select(feature_vector(z_scores), LABEL, WEIGHT)), z_scores)
 
 
-def fit_if_possible(fit: Fit, training: TrainingSet) -> PipelineModel | None:
+def fit_if_possible(fit: Fit, training: TrainingSet) -> Forecaster | None:
     """Fit a model, or return None if the training rows lack a class."""
     return fit(training) if training.has_both_classes else None
 
 
-def add_score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+def add_score(rows: DataFrame, model: Forecaster | None) -> DataFrame:
     """Add ``score``, the probability of an exceedance. Without a model there are no rows."""
     if model is None:
         return rows.limit(0).withColumn("score", F.lit(None).cast("double"))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    classifier = model.classifier.copy().setRawPredictionCol("").setPredictionCol("")
+    scored = classifier.transform(rows.select("*", feature_vector(model.inputs)))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 
 def forecast(
-    rows: DataFrame, model: PipelineModel | None, keep: Sequence[str] = ("row_id", SPLIT, STATION_NAME)
+    rows: DataFrame, model: Forecaster | None, keep: Sequence[str] = ("row_id", SPLIT, STATION_NAME)
 ) -> DataFrame:
     """Return ``keep`` with the label as ``y_true``, the ``score`` and the forecast class ``y_pred``."""
     y_pred = (F.col("score") > 0.5).cast("int")
@@ -105,7 +112,7 @@ def logistic_coefficients(training: TrainingSet) -> DataFrame:
     terms = []
     if training.has_both_classes:
         scaling = Scaling.fit(training.rows)
-        regression = fit_logistic(training, scaling).stages[-1]
+        regression = fit_logistic(training, scaling).classifier
         coefficients = zip(FEATURES, regression.coefficients.toArray().tolist())
         terms = [(name, value, scaling.means[name], scaling.scales[name]) for name, value in coefficients]
         terms.append(("intercept", regression.intercept, None, None))
@@ -113,6 +120,5 @@ def logistic_coefficients(training: TrainingSet) -> DataFrame:
     return small_table(training.rows.sparkSession, terms, schema)
 
 
-def _fit(classifier: Estimator, training: TrainingSet) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, classifier.setLabelCol(LABEL).setWeightCol(WEIGHT)]).fit(training.rows)
+def _fit_trees(classifier: ProbabilisticClassifier, training: TrainingSet) -> Forecaster:
+    return Forecaster(classifier.setLabelCol(LABEL).setWeightCol(WEIGHT).fit(training.vectors()))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from motecast.concurrency import map_concurrently
 from motecast.domain import FEATURES, MODEL, STATION, STATION_NAME, TIME
 from motecast.ml import classifiers
 from motecast.ml.attributions import CONTRIBUTIONS, add_attributions
-from motecast.ml.classifiers import Fit
+from motecast.ml.classifiers import Fit, Forecaster
 from motecast.ml.inputs import TRAIN_SHARE, TrainingSet, in_split, model_matrix, scorable_rows, split_by_time
 from motecast.ml.trees import read_trees
 from motecast.operators.metrics import CELLS, SCORES, binary_scores, with_both_classes
@@ -34,7 +33,7 @@ class Experiment:
         self, matrix: DataFrame, ids: Sequence[str] = ("row_id",), train_share: float = TRAIN_SHARE
     ) -> None:
         self.rows = split_by_time(matrix, ids, train_share)
-        self.training = TrainingSet.of(in_split(self.rows, "train"), ids)
+        self.training = TrainingSet(in_split(self.rows, "train"), ids)
         self.test = in_split(self.rows, "test")
 
     @classmethod
@@ -42,11 +41,11 @@ class Experiment:
         """Set up an experiment on the complete rows of a labelled history."""
         return cls(model_matrix(scorable_rows(station_hours)), train_share=train_share)
 
-    def fit(self, fit: Fit) -> PipelineModel | None:
+    def fit(self, fit: Fit) -> Forecaster | None:
         """Fit one model on the training rows."""
         return classifiers.fit_if_possible(fit, self.training)
 
-    def fit_all(self, candidates: Mapping[str, Fit] = CANDIDATES) -> dict[str, PipelineModel | None]:
+    def fit_all(self, candidates: Mapping[str, Fit] = CANDIDATES) -> dict[str, Forecaster | None]:
         """Fit several models on the same training rows, side by side."""
         return dict(zip(candidates, map_concurrently(self.rows.sparkSession, self.fit, candidates.values())))
 
@@ -54,7 +53,7 @@ class Experiment:
         """Fit one model and forecast the rows of both splits."""
         return classifiers.forecast(self.rows, self.fit(fit))
 
-    def test_forecasts(self, models: Mapping[str, PipelineModel | None]) -> DataFrame:
+    def test_forecasts(self, models: Mapping[str, Forecaster | None]) -> DataFrame:
         """Return the forecasts of each named model for the test rows."""
         return union_all(
             classifiers.forecast(self.test, model, [STATION_NAME]).withColumn(MODEL, F.lit(name))
@@ -63,12 +62,12 @@ class Experiment:
 
     def ranking(self, test_forecasts: DataFrame) -> DataFrame:
         """Rank the models by their F1 score on the test rows."""
-        n_train = F.lit(sum(self.training.class_sizes.values())).cast("long")
+        n_train = F.lit(self.training.size).cast("long")
         return rank_models(test_forecasts).select(
             MODEL, n_train.alias("n_train"), F.col("nb_obs").alias("n_test"), "positives", *CELLS, *SCORES, "rank"
         )
 
-    def explain(self, forest: PipelineModel | None) -> DataFrame:
+    def explain(self, forest: Forecaster | None) -> DataFrame:
         """Split the score of each test row into a base value and one contribution per feature."""
         trees = read_trees(self.rows.sparkSession, forest) if forest else []
         explained = add_attributions(classifiers.add_score(self.test, forest), trees)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import math
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from motecast.operators.running import mark_leading_share
 from motecast.operators.slicing import Series, rows_per_slice
 from motecast.operators.windows import add_row_features
 from motecast.plans.features import HISTORY_SERIES, lag_features
-from motecast.scratch import materialize
+from motecast.scratch import materialize, materialize_columns
 
 TRAIN_SHARE = 0.8
 SPLIT = "split"
@@ -45,7 +46,7 @@ def split_by_time(
     """
     if not 0 < train_share < 1:
         raise ValueError("train_share must lie strictly between 0 and 1.")
-    marked = mark_leading_share(materialize(matrix), Series([], [TIME, STATION], ids), train_share, SPLIT)
+    marked = mark_leading_share(materialize_columns(matrix), Series([], [TIME, STATION], ids), train_share, SPLIT)
     return marked.withColumn(SPLIT, F.when(F.col(SPLIT), "train").otherwise("test"))
 
 
@@ -60,27 +61,42 @@ def add_training_weights(rows: DataFrame) -> DataFrame:
     return rows.withColumn(WEIGHT, F.when(F.col(SPLIT) == "train", weight))
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Features, label and class-balancing weight, stored once for any number of fits."""
+def feature_vector(inputs: Sequence[str] = FEATURES) -> Column:
+    """Return these columns or SQL expressions as the vector ``features`` that MLlib reads."""
+    return array_to_vector(F.expr(f"cast(array({', '.join(inputs)}) AS array<double>)")).alias("features")
 
-    rows: DataFrame
-    class_sizes: Mapping[int, int]
 
-    @classmethod
-    def of(cls, labelled: DataFrame, ids: Sequence[str] = ("row_id",)) -> TrainingSet:
-        """Lay the rows out by their ids, so that seeded fits do not depend on how the input lies."""
-        sizes = _class_sizes(labelled)
-        total = max(1, sum(sizes.values()))
-        partitions = math.ceil(total / rows_per_slice(labelled.sparkSession, total))
-        laid_out = labelled.repartition(partitions, *ids).sortWithinPartitions(*ids)
-        return cls(materialize(laid_out.select(*FEATURES, LABEL, _balanced_weight(sizes).alias(WEIGHT))), sizes)
+class TrainingSet:
+    """Labelled feature rows with class-balancing weights, for any number of fits."""
+
+    def __init__(self, labelled: DataFrame, ids: Sequence[str] = ("row_id",)) -> None:
+        self.class_sizes = _class_sizes(labelled)
+        self.size = sum(self.class_sizes.values())
+        self.rows = labelled.withColumn(WEIGHT, _balanced_weight(self.class_sizes))
+        self._ids = ids
+        self._vectors: DataFrame | None = None
+        self._lock = threading.Lock()
 
     @property
     def has_both_classes(self) -> bool:
         """Whether there is anything to tell apart."""
         return len(self.class_sizes) == 2
 
+    def vectors(self) -> DataFrame:
+        """Return ``features``, label and weight, checkpointed in an order that only the ids decide.
+
+        Trees draw their samples by position. With a fixed layout, a seed gives the same model however
+        the input lies, and a task that is run again draws the same rows.
+        """
+        with self._lock:
+            if self._vectors is None:
+                spark = self.rows.sparkSession
+                most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+                partitions = min(most, self.size // rows_per_slice(spark, 0) + 1)
+                laid_out = self.rows.repartition(partitions, *self._ids).sortWithinPartitions(*self._ids)
+                self._vectors = materialize(laid_out.select(feature_vector(), LABEL, WEIGHT))
+            return self._vectors
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -98,12 +114,9 @@ class Scaling:
         return cls(dict(zip(features, means)), dict(zip(features, scales))) if count else None
 
     @property
-    def z_scores(self) -> list[str]:
-        """SQL expressions for the columns ``z_<feature>``."""
-        return [
-            f"({name} - double('{mean!r}')) / double('{self.scales[name]!r}') AS z_{name}"
-            for name, mean in self.means.items()
-        ]
+    def z_scores(self) -> dict[str, str]:
+        """A SQL expression for the z-score of each feature."""
+        return {name: f"({name} - ({mean!r}D)) / {self.scales[name]!r}D" for name, mean in self.means.items()}
 
 
 def standardize(rows: DataFrame, keep: Sequence[str] = ("row_id", SPLIT)) -> DataFrame:
@@ -111,7 +124,7 @@ def standardize(rows: DataFrame, keep: Sequence[str] = ("row_id", SPLIT)) -> Dat
     scaling = Scaling.fit(in_split(rows, "train"))
     if scaling is None:
         rows, scaling = rows.limit(0), Scaling(dict.fromkeys(FEATURES, 0.0), dict.fromkeys(FEATURES, 1.0))
-    return rows.selectExpr(*keep, *scaling.z_scores)
+    return rows.selectExpr(*keep, *(f"{z_score} AS z_{name}" for name, z_score in scaling.z_scores.items()))
 
 
 def _class_sizes(rows: DataFrame) -> dict[int, int]:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL
+from motecast.ml.classifiers import Forecaster
 from motecast.ml.inputs import TrainingSet
 from motecast.operators.reshape import named
 from motecast.scratch import scratch_location
@@ -25,13 +25,13 @@ class Node(NamedTuple):
     children: tuple[Node, ...] = ()
 
 
-def read_trees(spark: SparkSession, model: PipelineModel) -> list[Node]:
+def read_trees(spark: SparkSession, model: Forecaster) -> list[Node]:
     """Return the roots of a fitted tree or forest. Its depth bounds their size, not the data.
 
     PySpark shows the nodes only in a saved model, so the model is saved and its table read back.
     """
     location = scratch_location(spark, "trees")
-    model.stages[-1].save(location)
+    model.classifier.save(location)
     saved = spark.read.parquet(f"{location}/data")
     is_forest = "treeID" in saved.columns
     table = saved.select("treeID", "nodeData.*") if is_forest else saved.withColumn("treeID", F.lit(0))
@@ -52,7 +52,7 @@ def read_trees(spark: SparkSession, model: PipelineModel) -> list[Node]:
     return [build(tree, number) for tree, number in sorted(nodes) if number == 0]
 
 
-def node_profile(training: TrainingSet, tree: PipelineModel | None) -> DataFrame:
+def node_profile(training: TrainingSet, tree: Forecaster | None) -> DataFrame:
     """Return the rule, training rows, class mix and forecast of each node of a single tree.
 
     The root is node 1, and node i has the children 2i and 2i + 1. Without a tree there are no rows.

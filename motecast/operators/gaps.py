@@ -33,72 +33,68 @@ def impute(
     """Interpolate, then give the remaining nulls the exact median of their interpolated series."""
     slices = series.sliced(rows)
     filled = _interpolate(rows, slices, columns, limit)
-    # A short series is a single slice, so its median needs no further shuffle.
-    is_short = F.col(LONG_SERIES).isNull()
-    medians = {name: [F.median(F.when(is_short, F.col(name))).over(slices.whole)] for name in columns}
     if slices.cut_count:
-        filled = filled.join(F.broadcast(_long_series_medians(filled, columns)), LONG_SERIES, "left")
-        for name in columns:
-            medians[name].append(F.col(f"_median_{name}"))
-    completed = filled.withColumns({name: F.coalesce(name, *medians[name]) for name in columns})
+        filled = (
+            filled.join(F.broadcast(_long_series_medians(filled, columns)), LONG_SERIES, "left")
+            .withColumns({name: F.coalesce(name, f"_median_{name}") for name in columns})
+            .select(*filled.columns)
+        )
+    # Every other series is a single slice, so its median needs no further shuffle.
+    whole = slices.whole
+    completed = filled.withColumns({name: F.coalesce(name, F.median(name).over(whole)) for name in columns})
     return completed.select(*rows.columns)
 
 
 def _long_series_medians(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return one row of medians for each long series; there are no more of those than cuts."""
-    long_rows = assigned.where(F.col(LONG_SERIES).isNotNull())
-    by_column = {
-        f"_median_{name}": F.max(F.when(F.col(VARIABLE) == name, F.col("median"))) for name in columns
-    }
-    medians = quantiles(long_rows, columns, [LONG_SERIES], {"median": 0.5})
-    return medians.groupBy(LONG_SERIES).agg(*named(by_column))
+    long_rows = assigned.where(F.col(LONG_SERIES).isNotNull()).withColumnRenamed(LONG_SERIES, "_series")
+    by_column = {f"_median_{name}": F.max(F.when(F.col(VARIABLE) == name, F.col("median"))) for name in columns}
+    medians = quantiles(long_rows, columns, ["_series"], {"median": 0.5})
+    return pin(medians.groupBy(F.col("_series").alias(LONG_SERIES)).agg(*named(by_column)))
 
 
 def _interpolate(rows: DataFrame, slices: Slices, columns: Sequence[str], limit: int) -> DataFrame:
-    """Fill from anchors: known values, each with its row number within the slice."""
-    window, row = slices.within, F.col("_row")
+    """Fill from anchors: known values, with their row number within the slice in ``_row_<column>``."""
     anchored = (
         slices.assign(rows)
-        .withColumn("_row", F.row_number().over(window).cast("long"))
-        .withColumns({f"_anchor_{name}": _anchor(row, F.col(name)) for name in columns})
-    )
-    nearest, fills = {}, {}
-    for name in columns:
-        previous, following = f"_previous_{name}", f"_following_{name}"
-        nearest[previous] = F.coalesce(_previous(f"_anchor_{name}", window), previous)
-        nearest[following] = F.coalesce(_following(f"_anchor_{name}", window), following)
-        fills[name] = F.coalesce(name, _between(F.col(previous), F.col(following), row, limit))
-    return (
-        slices.attach(anchored, _anchors_beyond(anchored, slices, columns))
-        .withColumns(nearest)
-        .withColumns(fills)
-        .select(*rows.columns, LONG_SERIES, SLICE)
+        .withColumn("_row", F.row_number().over(slices.within))
+        .withColumns({f"_row_{name}": F.expr(f"nvl2(`{name}`, _row, NULL)") for name in columns})
     )
+    nearest = {}
+    for field in _anchor_fields(columns):
+        nearest[f"_previous{field}"] = _previous(field, slices.within)
+        nearest[f"_following{field}"] = _following(field, slices.within)
+    flanked = anchored.withColumns(nearest)
+    if slices.cut_count:
+        flanked = slices.attach(flanked, _anchors_beyond(anchored, slices, columns)).withColumns(
+            {name: F.coalesce(name, f"_beyond{name}") for name in nearest}
+        )
+    filled = flanked.withColumns({name: _fill(name, limit) for name in columns})
+    return filled.select(*rows.columns, LONG_SERIES, SLICE)
 
 
 def _anchors_beyond(anchored: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
-    """Return for each slice the nearest anchors in other slices, renumbered from its own first row."""
+    """Return for each slice the nearest anchors in other slices, numbered from its own first row."""
     window, offset = slices.across, F.col("_offset")
-    ends, beyond = {}, {}
-    for name in columns:
-        ends[f"_first_{name}"] = F.min(f"_anchor_{name}")
-        ends[f"_last_{name}"] = F.max(f"_anchor_{name}")
-        beyond[f"_previous_{name}"] = _moved(_previous(f"_last_{name}", window), -offset)
-        beyond[f"_following_{name}"] = _moved(_following(f"_first_{name}", window), -offset)
+    ends, in_series, beyond = {}, {}, {}
+    for field, row in _anchor_fields(columns).items():
+        shift = offset if field == row else 0
+        first, last = f"_first{field}", f"_last{field}"
+        ends |= {first: F.min_by(field, row), last: F.max_by(field, row)}
+        in_series |= {first: F.col(first) + shift, last: F.col(last) + shift}
+        beyond[f"_beyond_previous{field}"] = _previous(last, window) - shift
+        beyond[f"_beyond_following{field}"] = _following(first, window) - shift
     return pin(
         slices.summarize(anchored, F.count("*").alias("_rows"), *named(ends))
         .withColumn("_offset", F.sum("_rows").over(window) - F.col("_rows"))
-        .withColumns({name: _moved(F.col(name), offset) for name in ends})
+        .withColumns(in_series)
         .select(LONG_SERIES, SLICE, *named(beyond))
     )
 
 
-def _anchor(row: Column, value: Column) -> Column:
-    return F.when(value.isNotNull(), F.struct(row.alias("row"), value.alias("value")))
-
-
-def _moved(anchor: Column, rows: Column) -> Column:
-    return _anchor(anchor["row"] + rows, anchor["value"])
+def _anchor_fields(columns: Sequence[str]) -> dict[str, str]:
+    """Map both fields of each column's anchor, value and row number, to the latter."""
+    return {field: f"_row_{name}" for name in columns for field in (name, f"_row_{name}")}
 
 
 def _previous(column: str, window: WindowSpec) -> Column:
@@ -110,8 +106,9 @@ def _following(column: str, window: WindowSpec) -> Column:
     return F.expr(f"lead(`{column}`) IGNORE NULLS").over(window)
 
 
-def _between(previous: Column, following: Column, row: Column, limit: int) -> Column:
-    back, ahead = row - previous["row"], following["row"] - row
-    line = previous["value"] + (following["value"] - previous["value"]) * back / (back + ahead)
-    nearby = F.least(back, ahead) <= limit
-    return F.when(nearby, F.coalesce(line, previous["value"], following["value"]))
+def _fill(name: str, limit: int) -> Column:
+    previous, following = f"`_previous{name}`", f"`_following{name}`"
+    back, ahead = f"(_row - `_previous_row_{name}`)", f"(`_following_row_{name}` - _row)"
+    line = f"{previous} + ({following} - {previous}) * {back} / ({back} + {ahead})"
+    nearby = f"CASE WHEN least({back}, {ahead}) <= {limit:d} THEN coalesce({line}, {previous}, {following}) END"
+    return F.expr(f"coalesce(`{name}`, {nearby})")

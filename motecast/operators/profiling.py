@@ -29,10 +29,7 @@ def first_known(
 
 def missing_profile(rows: DataFrame) -> DataFrame:
     """Return ``missing``, ``percent`` and ``rank`` of each column with null, NaN or infinite values."""
-    falling = [
-        F.struct((F.count(name) - F.count("*")).alias("negated"), F.lit(name).alias("name"))
-        for name in rows.columns
-    ]
+    falling = [F.expr(f"struct(count(`{name}`) - count(*) AS negated, '{name}' AS name)") for name in rows.columns]
     missing = -F.col("column.negated")
     return (
         blank_non_finite(rows)

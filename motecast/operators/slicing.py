@@ -16,12 +16,14 @@ main job starts, which makes a row's slice a pure function of the row and any ta
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from motecast.operators.reshape import computed_once
 from motecast.scratch import pin
 
 MIN_SLICE_ROWS_SETTING = "spark.motecast.minSliceRows"
@@ -32,7 +34,7 @@ SLICE = "_slice"
 LONG_SERIES = "_long_series"
 BORROWED = "_borrowed"
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 _MIN_SAMPLES_PER_SLICE = 64
 # Sampled rows per slice for each row of reach; a slice then borrows an eighth of its size at most.
 _SAMPLES_PER_BORROWED_ROW = 8
@@ -77,10 +79,12 @@ class Series:
         probe = max(1, rows_per_slice(spark, 0) // _MIN_SAMPLES_PER_SLICE)
         total = self._sample(rows, probe).count() * probe
         size = rows_per_slice(spark, total)
+        if total <= size:
+            return Slices(self, before, after, cuts=None, cut_count=0)
         samples = max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_BORROWED_ROW * (before + after))
         stride = max(1, size // samples)
-        sample = self._sample(rows, stride) if total > size else rows.limit(0)
-        cuts = pin(self._cut_points(sample, max(size // stride, before, after), before, after))
+        spacing = max(size // stride, before + 1, after)
+        cuts = pin(self._cut_points(self._sample(rows, stride), spacing, before, after))
         return Slices(self, before, after, cuts, cuts.select(F.size("place")).first()[0])
 
     def _sample(self, rows: DataFrame, stride: int) -> DataFrame:
@@ -114,7 +118,7 @@ class Slices:
     series: Series
     before: int
     after: int
-    cuts: DataFrame
+    cuts: DataFrame | None
     cut_count: int
 
     def sliced(self, rows: DataFrame, before: int = 0, after: int = 0) -> Slices:
@@ -123,47 +127,40 @@ class Slices:
             raise ValueError(f"These slices reach {self.before} rows back and {self.after} ahead.")
         return self
 
-    @property
+    @functools.cached_property
     def whole(self) -> WindowSpec:
         """The rows of one slice, unordered."""
         return Window.partitionBy(*self.series.keys, LONG_SERIES, SLICE)
 
-    @property
+    @functools.cached_property
     def within(self) -> WindowSpec:
         """The rows of one slice, in order."""
         return self.whole.orderBy(*self.series.order, *self.series.ids)
 
-    @property
+    @functools.cached_property
     def across(self) -> WindowSpec:
         """The summaries of the slices of one series, in order."""
         return Window.partitionBy(LONG_SERIES).orderBy(SLICE)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, and ``LONG_SERIES``: a number for each series that was cut, else null."""
-        position, place = F.col(SLICE), F.col("_place")
-        cut_places = self._lookup("place")
-        rows = rows.withColumns({"_place": self.series.place, SLICE: F.lit(0)})
-        # A binary search among the cuts, unrolled so that it stays in generated code.
-        for power in reversed(range(max(1, self.cut_count.bit_length()))):
-            passed = F.get(cut_places, position + (2**power - 1)) <= place
-            rows = rows.withColumn(SLICE, position + F.when(passed, 2**power).otherwise(0))
-        return rows.withColumn(LONG_SERIES, self._long_series_number()).drop("_place")
+        located = self._locate(rows)
+        return located.withColumn(LONG_SERIES, self._long_series_number()) if self.cut_count else located
 
     def overlap(self, rows: DataFrame) -> DataFrame:
-        """Like ``assign``, with copies of the rows near a cut ``BORROWED`` by the slice beyond."""
+        """Add ``SLICE``, with a copy of each row near a cut ``BORROWED`` by the slice beyond it."""
+        if not self.cut_count:
+            return self._locate(rows)
         own, place = F.col(SLICE), self.series.place
         lent_back = place < F.get(self._lookup("lend_until"), own - 1)
         lent_ahead = place >= F.get(self._lookup("lend_from"), own)
-        reach = {
-            "_first": F.when(lent_back, -1).otherwise(0),
-            "_last": F.when(lent_ahead, 1).otherwise(0),
-        }
+        shifts = "if(_back, if(_ahead, array(0, -1, 1), array(0, -1)), if(_ahead, array(0, 1), array(0)))"
         return (
-            self.assign(rows)
-            .withColumns(reach)
-            .withColumn("_shift", F.explode(F.sequence("_first", "_last")))
+            self._locate(rows)
+            .withColumns({"_back": lent_back, "_ahead": lent_ahead})
+            .withColumn("_shift", F.explode_outer(F.expr(shifts)))
             .withColumns({SLICE: own + F.col("_shift"), BORROWED: F.col("_shift") != 0})
-            .drop(*reach, "_shift")
+            .drop("_back", "_ahead", "_shift")
         )
 
     def summarize(self, assigned: DataFrame, *aggregates: Column) -> DataFrame:
@@ -182,13 +179,27 @@ class Slices:
             assigned = assigned.where(~F.col(BORROWED))
         return assigned.drop(SLICE, LONG_SERIES, BORROWED)
 
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row, by a binary search unrolled into generated code."""
+        in_one_piece = {SLICE: F.lit(0), LONG_SERIES: F.lit(None).cast("int")}
+        if not self.cut_count:
+            if not self.series.keys:
+                # The table was measured to fit one slice. A literal would make Spark warn that it might not.
+                in_one_piece[SLICE] = rows.sparkSession.sql("VALUES (0)").scalar()
+            return rows.withColumns(in_one_piece)
+        position, place, cut_places = F.col(SLICE), F.col("_place"), self._lookup("place")
+        rows = rows.withColumns({**in_one_piece, "_place": self.series.place})
+        for power in reversed(range(self.cut_count.bit_length())):
+            passed = F.get(cut_places, position + (2**power - 1)) <= place
+            rows = rows.withColumn(SLICE, position + F.when(passed, 2**power).otherwise(0))
+        # Pushed through these steps, a later filter on the slice would double in size at each one.
+        return computed_once(rows.drop("_place"), SLICE)
+
     def _lookup(self, name: str) -> Column:
         return self.cuts.select(name).scalar()
 
     def _long_series_number(self) -> Column:
         """Number a series by its first cut, found from the cut at either end of the row's slice."""
-        if not self.cut_count:
-            return F.lit(None).cast("int")
         places, ordinals = self._lookup("place"), self._lookup("ordinal")
         return F.coalesce(
             *(

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motecast.operators.slicing import Series, Slices
 
+_BLOCK_ROWS = 24
+
 
 class RowFeature(NamedTuple):
     """A window expression that reads at most ``before`` earlier and ``after`` later rows."""
@@ -23,11 +25,22 @@ def lagged(column: str, steps: int) -> RowFeature:
 
 
 def trailing_mean(column: str, steps: int, min_values: int) -> RowFeature:
-    """The mean of the previous ``steps`` rows; null unless ``min_values`` of them have a value."""
+    """The mean of the previous ``steps`` rows; null unless ``min_values`` of them have a value.
+
+    Spark adds up a sliding frame anew for every row. The frame is therefore pieced together from
+    lagged sums of short blocks, which all means of a column share. A difference of running sums
+    would be cheaper still, but one huge value would spoil every later mean.
+    """
 
     def over(window: WindowSpec) -> Column:
-        frame = window.rowsBetween(-steps, -1)
-        return F.when(F.count(column).over(frame) >= min_values, F.avg(column).over(frame))
+        def block_sum(skipped: int) -> Column:
+            block = window.rowsBetween(1 - min(_BLOCK_ROWS, steps - skipped), 0)
+            return F.zeroifnull(F.lag(F.sum(column).over(block), skipped + 1).over(window))
+
+        seen = F.count(column).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        values = F.lag(seen, 1, 0).over(window) - F.lag(seen, steps + 1, 0).over(window)
+        total = sum(block_sum(skipped) for skipped in range(0, steps, _BLOCK_ROWS))
+        return F.when(values >= min_values, F.try_divide(total, values))
 
     return RowFeature(over, before=steps)
 

@@ -19,6 +19,7 @@ from motecast.domain import (
 from motecast.functions.calendar import calendar_columns
 from motecast.operators.gaps import DEFAULT_LIMIT, impute
 from motecast.operators.reshape import named
+from motecast.operators.running import add_row_number
 from motecast.operators.slicing import Series
 from motecast.operators.spatial import DISTANCE
 from motecast.operators.windows import add_row_features, reach_of
@@ -33,6 +34,7 @@ from motecast.plans.stations import (
 )
 from motecast.plans.weather import add_weather
 from motecast.scratch import materialize
+from motecast.sources.tables import column_types
 
 ROW_IDS = ("line_id", "weather_line_id")
 
@@ -94,3 +96,8 @@ def fill_and_label(enriched: DataFrame, settings: DatasetSettings) -> DataFrame:
         .select(*enriched.columns, *named(calendar_columns(F.col(TIME))), *LAG_FEATURES, LABEL)
         .where(F.col(LABEL).isNotNull())
     )
+
+
+def as_history(dataset: DataFrame) -> DataFrame:
+    """Present a consolidated dataset as the labelled history that reports and models read."""
+    return add_row_number(dataset, Series([], ROW_IDS), "row_id").select(*column_types("station_hours"))

@@ -11,11 +11,12 @@ counts true hours. The label has two horizons:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motecast.domain import HORIZON, LABEL, PM25, STATION, THRESHOLD, TIME
+from motecast.domain import HORIZON, LABEL, LAG_FEATURES, PM25, STATION, THRESHOLD, TIME
 from motecast.functions.calendar import hour_start
 from motecast.operators import windows
 from motecast.operators.gaps import DEFAULT_LIMIT, interpolate
 from motecast.operators.hourly import HOUR, hours_between, per_hour
+from motecast.operators.profiling import fill_rate
 from motecast.operators.reshape import named
 from motecast.operators.slicing import Series
 from motecast.operators.windows import RowFeature, add_row_features
@@ -62,6 +63,13 @@ def with_lags(readings: DataFrame) -> DataFrame:
     return add_row_features(series_rows(readings), READING_SERIES, lag_features())
 
 
+def lag_fill_rates(readings: DataFrame) -> DataFrame:
+    """Return per station the share of rows that have each lag feature, and that have all of them."""
+    lagged = with_lags(readings).withColumn("all_lags", sum(map(F.col, LAG_FEATURES)))
+    rates = (fill_rate(name).alias(f"{name}_rate") for name in (*LAG_FEATURES, "all_lags"))
+    return lagged.groupBy(STATION).agg(F.count("*").alias("n_rows"), *rates)
+
+
 def exceedance_labels(readings: DataFrame, horizon: str, threshold: float = THRESHOLD) -> DataFrame:
     """Return each reading's largest value within the horizon, and the label that follows from it."""
     peaks = add_row_features(series_rows(readings), READING_SERIES, {"pm25_max_24h": horizon_max(horizon)})

@@ -19,6 +19,8 @@ from motecast.functions.parsing import parse_compact_hour, parse_iso_time, parse
 from motecast.functions.text import base_name, top_folder
 from motecast.operators.joins import Lookup, lookup_join
 from motecast.operators.reshape import as_rows
+from motecast.operators.running import add_row_number
+from motecast.operators.slicing import Series
 from motecast.plans.cleaning import clean_weather, names_air, regional_air_emissions, type_readings
 from motecast.sources import landed
 from motecast.sources.landed import CsvLayout, inspect_files, read_files
@@ -26,6 +28,8 @@ from motecast.sources.tables import column_types
 
 SOURCES = ("air", "weather", "register")
 
+_MAX_RECORDS_PER_FILE = 10**10
+
 
 def _file_columns(table: str, added_on_landing: str) -> dict[str, str]:
     return {name: kind for name, kind in column_types(table).items() if name != added_on_landing}
@@ -170,6 +174,17 @@ def load_weather(files: DataFrame) -> DataFrame:
     return clean_weather(read_files(weather_files(files), WEATHER_LAYOUT), "path")
 
 
+def raw_table(files: DataFrame, layout: CsvLayout, table: str) -> DataFrame:
+    """Return these files as the input table of that name; ``line_id`` follows path, then position."""
+    numbered = add_row_number(files.select("path"), Series([], ["path"]), "file_number")
+    line_id = F.col("file_number") * _MAX_RECORDS_PER_FILE + F.col("record")
+    columns = (
+        parse_number(F.col(name)).alias(name) if kind == "double" else name
+        for name, kind in _file_columns(table, "line_id").items()
+    )
+    return lookup_join(read_files(files, layout), numbered, ["path"]).select(line_id.alias("line_id"), *columns)
+
+
 def check_archives(archives: DataFrame) -> DataFrame:
     """Return for each register archive the ``problem`` that spoils it, and if it names a medium."""
     emissions = inspect_files(archives, EMISSIONS_LAYOUT).withColumn("member", F.lit("emissions.csv"))
@@ -242,7 +257,7 @@ def load_histories(files: DataFrame, statuses: DataFrame) -> DataFrame:
     records = read_files(lookup_join(history_files(files), accepted, ["path"], "left_semi"), HISTORY_LAYOUT)
     types = _file_columns("station_hours", "row_id")
     numbers = {n: parse_number(F.col(n)).try_cast(t) for n, t in types.items() if t in ("double", "bigint", "int")}
-    return records.withColumns({**numbers, TIME: parse_iso_time(F.col(TIME))})
+    return records.drop("record").withColumns({**numbers, TIME: parse_iso_time(F.col(TIME))})
 
 
 def _under(files: DataFrame, folder: str, suffix: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import PM25, STATION, TIME, WEATHER_STATION
@@ -14,7 +14,7 @@ from motecast.operators.profiling import missing_profile, table_summary
 from motecast.operators.reshape import union_all
 from motecast.operators.running import add_running_max
 from motecast.operators.slicing import Series
-from motecast.plans.cleaning import measured
+from motecast.plans.cleaning import NON_NEGATIVE, measured
 from motecast.plans.industry import is_particle
 
 # What the register writes instead of a quantity below its reporting threshold.
@@ -71,6 +71,24 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def negative_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the values below zero in each named table's quantities that cannot be negative."""
+
+    def audit(table: str, column: str) -> dict[str, Column]:
+        return {
+            "table_name": F.lit(table),
+            "column_name": F.lit(column),
+            "n_values": F.count(column),
+            "negatives": F.count_if(F.col(column) < 0),
+            "min_value": F.min(column).cast("double"),
+        }
+
+    return union_all(
+        rows.select(as_rows(audit(name, column) for column in NON_NEGATIVE if column in rows.columns))
+        for name, rows in tables.items()
+    )
+
+
 def emission_censoring(emissions: DataFrame) -> DataFrame:
     """Show per register year how many particle releases are censored, quantified or unplaced."""
     particle = F.col("is_particle")

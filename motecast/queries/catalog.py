@@ -1,0 +1,22 @@
+"""Finding queries by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from motecast.queries import datasets, descriptive, landing, models, series, sources, streams, surroundings
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = (landing, sources, surroundings, series, datasets, descriptive, models, streams)
+
+
+def all_queries() -> dict[str, Query]:
+    """Return every query by its name, topic by topic."""
+    return {
+        name: member
+        for topic in _TOPICS
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motecast.jobs import incremental, storage
-from motecast.jobs.consolidation import consolidate
+from motecast.jobs.consolidation import consolidate, consolidate_files
 from motecast.jobs.study import INPUTS
 from motecast.plans.dataset import DatasetSettings
 from motecast.plans.quarters import QUARTER
@@ -50,6 +50,13 @@ def build_consolidated_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("consolidated")
 
 
+def consolidate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and return the region's consolidated dataset straight from the landed files, with the forward label."""
+    store = inputs.scratch_store(spark)
+    consolidate_files(read_table(spark, data_dir, "landed_files"), store)
+    return store.read("consolidated")
+
+
 def _in_order_of_arrival(readings: DataFrame, count: int) -> dict[str, DataFrame]:
     """Divide readings into ``count`` deliveries of consecutive ``line_id``, named by their range."""
     lowest, highest = readings.agg(F.zeroifnull(F.min("line_id")), F.zeroifnull(F.max("line_id"))).first()

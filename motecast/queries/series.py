@@ -20,6 +20,11 @@ def lag_and_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_lags(inputs.readings(spark, data_dir))
 
 
+def lag_fill_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each station's readings have their lags and rolling means before any gap is filled."""
+    return features.lag_fill_rates(inputs.readings(spark, data_dir))
+
+
 def clock_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, rolling means and label in true clock hours, for series with holes or bursts."""
     return features.clock_hour_features(inputs.readings(spark, data_dir))

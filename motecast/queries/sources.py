@@ -42,6 +42,16 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_values({name: read_table(spark, data_dir, name) for name in names})
 
 
+def negative_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values lie below zero in the quantities that cannot physically be negative."""
+    tables = {
+        "air_readings": cleaning.type_readings(read_table(spark, data_dir, "air_readings")),
+        "weather_hours": inputs.weather(spark, data_dir),
+        "station_hours": inputs.history(spark, data_dir),
+    }
+    return quality.negative_values(tables)
+
+
 def emission_censoring_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's particle emissions is censored, to judge if kilograms are usable."""
     return quality.emission_censoring(inputs.emissions(spark, data_dir))

@@ -4,6 +4,7 @@ import atexit
 import functools
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable
 from pathlib import Path
@@ -13,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from motecast.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SETUP = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -31,18 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:
-    """Return a location in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """Return an unused location in the shared folder, which lasts as long as the application."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a reliable checkpoint, for a plan that reads them several times."""
     context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    with _SETUP:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as Parquet: better for a large table whose readers need few columns."""
+    location = scratch_location(rows.sparkSession, "table")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary of bounded size now, and embed it in later plans as a constant."""
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
@@ -55,6 +68,11 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@functools.cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).create_temporary_child("motecast")
+
+
 @functools.cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="motecast-")

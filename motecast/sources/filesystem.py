@@ -39,6 +39,13 @@ class Folder:
         if self._files.exists(self._path(name)) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def create_temporary_child(self, prefix: str) -> str:
+        """Make a new folder of a unique name, which is removed when the application ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(name))
+        self._files.deleteOnExit(self._path(name))
+        return f"{self.uri}/{name}"
+
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 

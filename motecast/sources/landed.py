@@ -11,6 +11,7 @@ import csv
 import gzip
 import io
 import itertools
+import operator
 import sys
 import unicodedata
 import zipfile
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -97,27 +99,23 @@ def inspect_files(files: DataFrame, layout: CsvLayout, count_rows: bool = False)
         for chunk in _chunks(map(describe, _open_all(batches, layout))):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    return files.select("path", "content").mapInArrow(
-        inspect,
-        "path string, raw_headers array<string>, headers array<string>, problem string, n_rows bigint",
-    )
+    return files.select("path", "content").mapInArrow(inspect, from_arrow_schema(schema))
 
 
 def read_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Return ``path`` and the layout's columns, as text, for each data row of the accepted files.
+    """Return ``path``, ``record`` (from 1) and the layout's columns, as text, of the accepted files.
 
     Columns are matched by header. Absent columns and empty or missing fields are null.
     """
-    names = ["path", *layout.columns]
+    schema = pa.schema({"path": pa.string(), "record": pa.int64(), **dict.fromkeys(layout.columns, pa.string())})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _open_all(batches, layout):
-            for chunk in _chunks(file.records):
-                yield pa.RecordBatch.from_arrays(_columns_of(chunk, file, layout), names)
+        rows = (row for file in _open_all(batches, layout) for row in _rows_of(file, layout.columns))
+        for chunk in _chunks(rows):
+            yield pa.record_batch(list(zip(*chunk)), schema)
 
-    schema = ", ".join(f"`{name}` string" for name in names)
-    records = files.select("path", "content").mapInArrow(read, schema)
-    return records.select("path", *(F.nullif(name, F.lit("")).alias(name) for name in layout.columns))
+    records = files.select("path", "content").mapInArrow(read, from_arrow_schema(schema))
+    return records.withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in layout.columns})
 
 
 class _OpenFile(NamedTuple):
@@ -176,16 +174,14 @@ def _header_problem(headers: list[str], layout: CsvLayout) -> str | None:
     return None
 
 
+def _rows_of(file: _OpenFile, columns: Sequence[str]) -> Iterator[tuple]:
+    """Pick the columns from each record, padded with nulls; an absent column is the last of those."""
+    padding = [None] * len(file.headers)
+    positions = (2 + file.headers.index(name) if name in file.headers else -1 for name in columns)
+    pick = operator.itemgetter(0, 1, *positions)
+    return (pick([file.path, number, *record, *padding]) for number, record in enumerate(file.records, 1))
+
+
 def _chunks(items: Iterator) -> Iterator[list]:
-    items = iter(items)
     while chunk := list(itertools.islice(items, _BATCH_ROWS)):
         yield chunk
-
-
-def _columns_of(records: list[list[str]], file: _OpenFile, layout: CsvLayout) -> list[pa.Array]:
-    fields = {}
-    for header, values in zip(file.headers, itertools.zip_longest(*records)):
-        fields.setdefault(header, values)
-    absent = [None] * len(records)
-    columns = [[file.path] * len(records), *(fields.get(name, absent) for name in layout.columns)]
-    return [pa.array(values, pa.string()) for values in columns]

@@ -61,13 +61,17 @@ class Store:
         return [f"{self.location}/{table}/{name}" for name in self._manifest["tables"][table]["folders"]]
 
     def superseded_folders(self) -> list[str]:
-        """Return the folders of replaced or abandoned writes, which no table uses any more."""
-        used = {
-            f"{table}/{name.split('/')[0]}"
-            for table, entry in self._manifest["tables"].items()
-            for name in entry["folders"]
-        }
-        return [f"{self.location}/{name}" for name in self._folder.glob("*/write=*") if name not in used]
+        """Return the folders of replaced partitions and abandoned writes, which no table uses."""
+        used = {f"{table}/{name}" for table, entry in self._manifest["tables"].items() for name in entry["folders"]}
+
+        def unused(pattern: str) -> Iterator[str]:
+            for name in self._folder.glob(pattern):
+                if any(folder.startswith(f"{name}/") for folder in used):
+                    yield from unused(f"{name}/*=*")
+                elif name not in used:
+                    yield f"{self.location}/{name}"
+
+        return list(unused("*/write=*"))
 
     @contextlib.contextmanager
     def commit(self, progress: Mapping[str, object] | None = None) -> Iterator[Commit]:

@@ -1,0 +1,52 @@
+"""Every query that SQL can state gives the rows of its statement, from a plan that scales."""
+
+import re
+
+import pytest
+
+from motecast.operators.slicing import MIN_SLICE_ROWS_SETTING
+from motecast.queries.catalog import all_queries
+from motecast.queries.statements import has_statement, statement
+from tests.builders import settings, write_odd_tables
+from tests.comparison import assert_same_rows, run_sql
+
+QUERIES = all_queries()
+
+# Queries that between them use every operator that has a separate path for large input.
+SLICED_OR_SALTED = [
+    "reading_quality_audit",
+    "build_consolidated_dataset",
+    "label_agreement",
+    "box_stats_by_station",
+    "ordered_series",
+    "pooled_autocorrelation",
+    "pacf_by_station",
+    "temporal_split",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+def test_query_equals_its_statement(spark, test_data, capsys, name):
+    data_dir = str(test_data / "sf0.01")
+    result = QUERIES[name](spark, data_dir)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert_same_rows(result, run_sql(statement(name), data_dir))
+
+
+@pytest.mark.parametrize("name", SLICED_OR_SALTED)
+def test_large_input_paths_give_the_same_rows(spark, odd_dir, no_broadcast, name):
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "40"}):
+        assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(statement(name), odd_dir))
+
+
+@pytest.mark.parametrize("name", ["clock_hour_features", "station_outages", "exceedance_episodes", "diurnal_cycle"])
+def test_hours_ignore_daylight_saving(spark, odd_dir, name):
+    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(statement(name), odd_dir))
