@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motecast.jobs import collection, consolidation, incremental, modelling, report, storage, study
 from motecast.plans.cleaning import clean_readings
 from motecast.plans.dataset import DatasetSettings, as_history
-from motecast.queries.catalog import all_queries
+from motecast.queries.registry import all_queries
 from motecast.queries.surroundings import nearest_weather_station
 from motecast.session import build_session
 from motecast.sources.filesystem import read_folder

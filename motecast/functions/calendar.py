@@ -66,8 +66,3 @@ def calendar_columns(time: Column) -> dict[str, Column]:
         "is_weekend": (F.weekday(time) >= 5).cast("int"),
         "saison": name_of(season_number(time), SEASON_NAMES),
     }
-
-
-def quarter_columns(time: Column) -> dict[str, Column]:
-    """Return the year and the quarter by which stored tables are laid out."""
-    return {"annee": F.year(time), "trimestre": F.quarter(time)}

@@ -1,108 +1,38 @@
-"""Tables that are kept current by merging deliveries.
+"""Tables that are kept current by merging deliveries of cleaned readings, in any order.
 
 A merge rewrites only the quarters that it changes, and is published together with the name of its
 delivery. After a stop the last complete table is still readable, and offering all deliveries again
 resumes with the first unfinished one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motecast.domain import LABEL, PM25, STATION, TIME
-from motecast.functions.calendar import quarter_columns
-from motecast.operators.joins import Lookup
-from motecast.operators.windows import add_row_features, reach_of
-from motecast.plans.features import READING_SERIES, label_feature, lag_features, series_rows
-from motecast.plans.quarters import QUARTER, in_quarters_of
+from motecast.domain import PM25, STATION, TIME
+from motecast.plans.deliveries import merge_features, merge_revisions
+from motecast.plans.features import series_rows
+from motecast.plans.quarters import QUARTER
 from motecast.scratch import materialize_columns
 from motecast.sources.store import Store
 
 
 def upsert_readings(readings: DataFrame, store: Store, delivery: str) -> None:
-    """Merge cleaned readings into ``current``, which has one row per station and time.
-
-    The highest ``line_id`` wins, even with a null value, so the order of deliveries does not
-    matter. Readings without a station or a time are appended to ``set_aside``.
-    """
-    if _done(delivery).items() <= store.progress.items():
+    """Insert new and update revised readings in ``current``; append unusable ones to ``set_aside``."""
+    step = f"upsert {delivery}"
+    if step in store.progress:
         return
     arrived = materialize_columns(readings.select(STATION, TIME, "line_id", PM25))
     is_placed = F.col(STATION).isNotNull() & F.col(TIME).isNotNull()
-    versions = arrived.where(is_placed).withColumns(
-        {"first_line_id": F.col("line_id"), **quarter_columns(F.col(TIME))}
-    )
-    if "current" in store.tables:
-        versions = versions.unionByName(store.read("current").where(in_quarters_of(versions)))
-    merged = versions.groupBy(STATION, TIME, *QUARTER).agg(
-        F.max("line_id").alias("line_id"),
-        F.min("first_line_id").alias("first_line_id"),
-        F.max_by(PM25, "line_id").alias(PM25),
-    )
-    with store.commit(_done(delivery)) as commit:
-        commit.replace_partitions("current", merged, QUARTER)
+    with store.commit({step: True}) as commit:
+        commit.replace_partitions("current", merge_revisions(arrived.where(is_placed), store.get("current")), QUARTER)
         commit.append("set_aside", arrived.where(~is_placed))
 
 
 def refresh_features(readings: DataFrame, store: Store, delivery: str) -> None:
-    """Add cleaned readings to ``features`` and correct the lags and forward labels that they change.
-
-    Only the station-quarters within reach of a new row are computed again. Readings whose
-    ``line_id`` is stored already are ignored.
-    """
-    if _done(delivery).items() <= store.progress.items():
+    """Add readings to ``features`` and correct the lags and forward labels that they change."""
+    step = f"refresh {delivery}"
+    if step in store.progress:
         return
-    features = {**lag_features(), LABEL: label_feature("forward")}
-    arrived = materialize_columns(series_rows(readings).withColumns(quarter_columns(F.col(TIME))))
-    if "features" in store.tables:
-        rows = _corrected_quarters(store.read("features"), arrived, features)
-    else:
-        rows = add_row_features(arrived, READING_SERIES, features)
-    with store.commit(_done(delivery)) as commit:
-        commit.replace_partitions("features", rows, QUARTER)
-
-
-def _done(delivery: str) -> dict[str, bool]:
-    return {f"delivery {delivery}": True}
-
-
-def _corrected_quarters(stored: DataFrame, arrived: DataFrame, features: dict) -> DataFrame:
-    """Return the new content of every quarter in which some station's features change."""
-    cell = [STATION, *QUARTER]
-    cells = Lookup(_affected_cells(stored, arrived, *reach_of(features)))
-    stale = cells.table.where("is_stale").select(*cell)
-    context = cells.join_to(stored.where(in_quarters_of(cells.table)), cell, "left_semi")
-    series = materialize_columns(context.select(*arrived.columns).unionByName(arrived).distinct())
-    fresh = cells.join_to(add_row_features(series, READING_SERIES, features), cell, "left_semi", stale)
-    unchanged = cells.join_to(stored.where(in_quarters_of(stale)), cell, "left_anti", stale)
-    return fresh.unionByName(unchanged).select(*stored.columns)
-
-
-def _affected_cells(stored: DataFrame, arrived: DataFrame, before: int, after: int) -> DataFrame:
-    """Return the station-quarters whose features may change, and those that their windows read.
-
-    A new row changes ``before`` rows after it and ``after`` rows before it. Distances count stored
-    rows only, which can only make the reach wider than it needs to be.
-    """
-    cells = (
-        stored.select(STATION, *QUARTER, F.lit(False).alias("is_new"))
-        .unionByName(arrived.select(STATION, *QUARTER, F.lit(True).alias("is_new")))
-        .groupBy(STATION, *QUARTER)
-        .agg(F.count_if(~F.col("is_new")).alias("rows"), F.bool_or("is_new").alias("is_new"))
-    )
-    onward = Window.partitionBy(STATION).orderBy(*QUARTER)
-    backward = Window.partitionBy(STATION).orderBy(*map(F.desc, QUARTER))
-    end = F.col("end")
-    start = end - F.col("rows")
-
-    def near(flag: str, rows_after: int, rows_before: int):
-        follows = start - F.max(F.when(F.col(flag), end)).over(onward) < rows_after
-        precedes = F.min(F.when(F.col(flag), start)).over(backward) - end < rows_before
-        return F.col(flag) | follows | precedes
-
-    return (
-        cells.withColumn("end", F.sum("rows").over(onward))
-        .withColumn("is_stale", near("is_new", before, after))
-        .withColumn("is_read", near("is_stale", after, before))
-        .where("is_read")
-        .select(STATION, *QUARTER, "is_stale")
-    )
+    arrived = materialize_columns(series_rows(readings))
+    with store.commit({step: True}) as commit:
+        commit.replace_partitions("features", merge_features(arrived, store.get("features")), QUARTER)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from motecast.domain import FEATURES, MODEL, STATION, STATION_NAME, TIME
 from motecast.ml.classifiers import Forecaster, add_score, fit_forest, fit_if_possible
 from motecast.ml.experiment import FOREST, TREE, Experiment, rank_stations
-from motecast.ml.inputs import TRAIN_SHARE, TrainingSet, model_matrix, scorable_rows
+from motecast.ml.preparation import TRAIN_SHARE, TrainingSet, model_matrix, scorable_rows
 from motecast.ml.trees import node_profile
 from motecast.operators.metrics import binary_scores, classification_report, confusion_matrix
 from motecast.scratch import materialize_columns

@@ -4,7 +4,7 @@ import functools
 
 from pyspark.sql import DataFrame
 
-from motecast.concurrency import map_concurrently
+from motecast.concurrency import run_concurrently
 from motecast.plans import descriptive
 from motecast.scratch import small_table
 from motecast.sources.store import Store
@@ -45,7 +45,7 @@ def write_report(station_hours: DataFrame, store: Store) -> None:
     history = descriptive.prepare_history(station_hours)
     with store.commit() as commit:
         tables = commit.replace_all({build.__name__: functools.partial(build, history) for build in SECTIONS})
-        sizes = map_concurrently(store.spark, lambda rows: (rows.count(), len(rows.columns)), tables.values())
-        index = [(name, number, *size) for number, (name, size) in enumerate(zip(tables, sizes), start=1)]
+        sizes = dict(zip(tables, run_concurrently(store.spark, (rows.count for rows in tables.values()))))
+        index = [(name, number, sizes[name], len(tables[name].columns)) for number, name in enumerate(tables, 1)]
         schema = "section string, section_no int, n_rows bigint, n_columns int"
         commit.replace("index", small_table(store.spark, index, schema).coalesce(1))

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import STUDY_YEARS
-from motecast.functions.calendar import quarter_columns, quarter_name
+from motecast.functions.calendar import quarter_name
 from motecast.functions.parsing import parse_export_time
 from motecast.operators.reshape import computed_once
 from motecast.plans.cleaning import in_region
-from motecast.plans.quarters import QUARTER
+from motecast.plans.quarters import QUARTER, with_quarter
 from motecast.sources.store import Commit, Store
 
 
@@ -28,8 +28,7 @@ def write_quarters(raw: DataFrame, commit: Commit, years: Sequence[int] = STUDY_
     time = F.col("time")
     timed = computed_once(in_region(raw).withColumn("time", _start_time()), "time")
     reason = F.when(time.isNull(), "unreadable time").when(~F.year(time).isin(*years), "outside the period")
-    kept = timed.where(reason.isNull()).withColumns(quarter_columns(time))
-    commit.replace("readings", kept.drop("time"), partition_by=QUARTER)
+    commit.replace("readings", with_quarter(timed.where(reason.isNull()), time).drop("time"), partition_by=QUARTER)
     commit.replace("set_aside", timed.withColumn("reason", reason).where(reason.isNotNull()).drop("time"))
 
 

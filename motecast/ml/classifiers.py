@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL, STATION_NAME
-from motecast.ml.inputs import SPLIT, WEIGHT, Scaling, TrainingSet, feature_vector
+from motecast.ml.preparation import SPLIT, WEIGHT, Scaling, TrainingSet, feature_vector
 from motecast.scratch import small_table
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motecast.concurrency import map_concurrently
+from motecast.concurrency import run_concurrently
 from motecast.domain import FEATURES, MODEL, STATION, STATION_NAME, TIME
 from motecast.ml import classifiers
 from motecast.ml.attributions import CONTRIBUTIONS, add_attributions
 from motecast.ml.classifiers import Fit, Forecaster
-from motecast.ml.inputs import TRAIN_SHARE, TrainingSet, in_split, model_matrix, scorable_rows, split_by_time
+from motecast.ml.preparation import TRAIN_SHARE, TrainingSet, in_split, model_matrix, scorable_rows, split_by_time
 from motecast.ml.trees import read_trees
 from motecast.operators.metrics import CELLS, SCORES, binary_scores, with_both_classes
 from motecast.operators.reshape import as_rows, union_all
@@ -47,7 +48,8 @@ class Experiment:
 
     def fit_all(self, candidates: Mapping[str, Fit] = CANDIDATES) -> dict[str, Forecaster | None]:
         """Fit several models on the same training rows, side by side."""
-        return dict(zip(candidates, map_concurrently(self.rows.sparkSession, self.fit, candidates.values())))
+        fits = (functools.partial(self.fit, fit) for fit in candidates.values())
+        return dict(zip(candidates, run_concurrently(self.rows.sparkSession, fits)))
 
     def forecast(self, fit: Fit) -> DataFrame:
         """Fit one model and forecast the rows of both splits."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL, STATION, STATION_NAME, TIME
 from motecast.functions.calendar import calendar_columns
-from motecast.operators.reshape import blank_non_finite
+from motecast.operators.reshape import VALUE, blank_non_finite
 from motecast.operators.running import mark_leading_share
 from motecast.operators.slicing import Series, rows_per_slice
 from motecast.operators.windows import add_row_features
@@ -63,7 +63,7 @@ def add_training_weights(rows: DataFrame) -> DataFrame:
 
 def feature_vector(inputs: Sequence[str] = FEATURES) -> Column:
     """Return these columns or SQL expressions as the vector ``features`` that MLlib reads."""
-    return array_to_vector(F.expr(f"cast(array({', '.join(inputs)}) AS array<double>)")).alias("features")
+    return array_to_vector(_as_doubles(inputs)).alias("features")
 
 
 class TrainingSet:
@@ -108,10 +108,13 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaling | None:
         """Measure the features, or return None without rows. MLlib's scaler would divide by n - 1."""
-        means = ", ".join(f"avg({name})" for name in features)
-        scales = ", ".join(f"if(min({name}) < max({name}), stddev_pop({name}), 1D)" for name in features)
-        count, means, scales = rows.selectExpr("count(*)", f"array({means})", f"array({scales})").first()
-        return cls(dict(zip(features, means)), dict(zip(features, scales))) if count else None
+        scale = F.when(F.min(VALUE) < F.max(VALUE), F.stddev_pop(VALUE)).otherwise(1.0)
+        values = rows.select(F.posexplode(_as_doubles(features)).alias("feature", VALUE))
+        figures = sorted(values.groupBy("feature").agg(F.avg(VALUE), scale).collect())
+        if not figures:
+            return None
+        _, means, scales = zip(*figures)
+        return cls(dict(zip(features, means)), dict(zip(features, scales)))
 
     @property
     def z_scores(self) -> dict[str, str]:
@@ -127,6 +130,10 @@ def standardize(rows: DataFrame, keep: Sequence[str] = ("row_id", SPLIT)) -> Dat
     return rows.selectExpr(*keep, *(f"{z_score} AS z_{name}" for name, z_score in scaling.z_scores.items()))
 
 
+def _as_doubles(inputs: Sequence[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(inputs)}) AS array<double>)")
+
+
 def _class_sizes(rows: DataFrame) -> dict[int, int]:
     sizes = rows.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
     return {label: size for label, size in enumerate(sizes) if size}

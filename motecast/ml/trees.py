@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL
 from motecast.ml.classifiers import Forecaster
-from motecast.ml.inputs import TrainingSet
+from motecast.ml.preparation import TrainingSet
 from motecast.operators.reshape import named
 from motecast.scratch import scratch_location
 

@@ -27,7 +27,7 @@ from motecast.operators.reshape import computed_once
 from motecast.scratch import pin
 
 MIN_SLICE_ROWS_SETTING = "spark.motecast.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 32_768
 
 SLICE = "_slice"
@@ -35,7 +35,9 @@ LONG_SERIES = "_long_series"
 BORROWED = "_borrowed"
 
 _SLICES_PER_PARTITION = 16
-_MIN_SAMPLES_PER_SLICE = 64
+# A series of up to this many slices stays whole, which is cheaper than passing totals across cuts.
+_UNCUT_SLICES = 3
+_MIN_SAMPLES_PER_SLICE = 128
 # Sampled rows per slice for each row of reach; a slice then borrows an eighth of its size at most.
 _SAMPLES_PER_BORROWED_ROW = 8
 
@@ -76,10 +78,9 @@ class Series:
         Reads the sort columns of ``rows`` up to twice; materialize costly input first.
         """
         spark = rows.sparkSession
-        probe = max(1, rows_per_slice(spark, 0) // _MIN_SAMPLES_PER_SLICE)
-        total = self._sample(rows, probe).count() * probe
+        total, longest = self._estimate_sizes(rows, max(1, rows_per_slice(spark, 0) // _MIN_SAMPLES_PER_SLICE))
         size = rows_per_slice(spark, total)
-        if total <= size:
+        if longest <= _UNCUT_SLICES * size:
             return Slices(self, before, after, cuts=None, cut_count=0)
         samples = max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_BORROWED_ROW * (before + after))
         stride = max(1, size // samples)
@@ -90,6 +91,12 @@ class Series:
     def _sample(self, rows: DataFrame, stride: int) -> DataFrame:
         return rows.where(F.xxhash64(*self.keys, *(self.ids or self.order)) % stride == 0)
 
+    def _estimate_sizes(self, rows: DataFrame, stride: int) -> tuple[int, int]:
+        """Estimate the rows of the table and of its longest series."""
+        sizes = self._sample(rows, stride).groupBy(*self.keys).count()
+        total, longest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+        return total * stride, longest * stride
+
     def _cut_points(self, sample: DataFrame, spacing: int, before: int, after: int) -> DataFrame:
         """Return one row of parallel arrays that describe the cuts in ascending order.
 
@@ -102,8 +109,10 @@ class Series:
             F.lag("place", before).over(window).alias("lend_from"),
             F.lead("place", after).over(window).alias("lend_until"),
             F.row_number().over(window).alias("number"),
+            F.count("*").over(Window.partitionBy("place._key")).alias("samples"),
         )
-        chosen = cuts.where((F.col("number") % spacing == 0) & F.col("lend_until").isNotNull())
+        is_long = F.col("samples") > _UNCUT_SLICES * spacing
+        chosen = cuts.where(is_long & (F.col("number") % spacing == 0) & F.col("lend_until").isNotNull())
         ordinal = (F.col("number") / spacing).cast("int").alias("ordinal")
         cut = F.struct("place", "lend_from", "lend_until", ordinal)
         return chosen.agg(F.sort_array(F.collect_list(cut)).alias("cuts")).select(
@@ -184,7 +193,7 @@ class Slices:
         in_one_piece = {SLICE: F.lit(0), LONG_SERIES: F.lit(None).cast("int")}
         if not self.cut_count:
             if not self.series.keys:
-                # The table was measured to fit one slice. A literal would make Spark warn that it might not.
+                # The table was measured to fit one task. A literal would make Spark warn that it might not.
                 in_one_piece[SLICE] = rows.sparkSession.sql("VALUES (0)").scalar()
             return rows.withColumns(in_one_piece)
         position, place, cut_places = F.col(SLICE), F.col("_place"), self._lookup("place")

@@ -114,8 +114,8 @@ def regional_air_emissions(
 
 
 def names_air() -> Column:
-    """Tell whether the free text in ``milieu`` names air as the receiving medium."""
-    return F.upper("milieu").contains("AIR")
+    """Tell whether the free text in ``milieu`` names air as the receiving medium, in any case."""
+    return F.col("milieu").rlike("(?iu)AIR")
 
 
 def _number(rows: DataFrame, name: str) -> Column:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motecast.concurrency import run_concurrently
 from motecast.domain import (
     LABEL,
     LAG_FEATURES,
@@ -32,7 +33,7 @@ from motecast.plans.stations import (
     complete_weather_stations,
     map_to_weather,
 )
-from motecast.plans.weather import add_weather
+from motecast.plans.weather import WeatherMapping, add_weather
 from motecast.scratch import materialize
 from motecast.sources.tables import column_types
 
@@ -64,9 +65,17 @@ def enrich(
 ) -> DataFrame:
     """Join the cleaned sources, leaving gaps open. A year without a register counts no plants."""
     stations = materialize(air_stations(readings).select(STATION, "lat", "lon"))
-    nearest = map_to_weather(stations, complete_weather_stations(weather, settings.min_weather_values))
-    density = industrial_density(stations, emissions, settings.radius_km).select(STATION, "annee", PLANT_COUNT)
-    return add_weather(add_density(placed(readings), density), weather, nearest).select(
+
+    def with_plants() -> DataFrame:
+        density = industrial_density(stations, emissions, settings.radius_km)
+        return add_density(placed(readings), density.select(STATION, "annee", PLANT_COUNT))
+
+    def weather_mapping() -> WeatherMapping:
+        complete = complete_weather_stations(weather, settings.min_weather_values)
+        return WeatherMapping(map_to_weather(stations, complete))
+
+    rows, mapping = run_concurrently(readings.sparkSession, [with_plants, weather_mapping])
+    return add_weather(rows, weather, mapping).select(
         *ROW_IDS,
         TIME,
         STATION,

@@ -10,7 +10,7 @@ Paths are relative to the landing area:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motecast.domain import REGISTER_YEARS, TIME
@@ -131,28 +131,25 @@ def collection_summary(files: DataFrame, sources: Sequence[str] = SOURCES) -> Da
 
 def header_audit(files: DataFrame) -> DataFrame:
     """Return every header spelling of the measurement files: its name, positions and collisions."""
-    name = F.col("headers")[F.col("index")]
-    fields = F.arrays_zip("raw_headers", "headers")
-    namesakes = F.filter(fields, lambda field: (field["raw_headers"] != "") & (field["headers"] == name))
-    return (
+    layouts = (
         inspect_files(measurement_files(files), MEASUREMENT_LAYOUT)
-        .groupBy("raw_headers", "headers")
-        .count()
-        .select("*", F.posexplode("raw_headers").alias("index", "raw_header"))
+        .groupBy(F.arrays_zip("raw_headers", "headers").alias("fields"))
+        .agg(F.min("path").alias("layout"), F.count("*").alias("files"))
+    )
+    spellings = (
+        layouts.select("layout", "files", F.posexplode("fields"))
+        .selectExpr("layout", "files", "pos", "col.raw_headers AS raw_header", "col.headers AS normalised")
         .where(F.col("raw_header") != "")
-        .select(
-            "raw_header",
-            name.alias("normalised"),
-            (F.col("index") + 1).alias("position"),
-            (F.size(namesakes) > 1).alias("collides"),
-            # A file that repeats a spelling counts once, at the first field that has it.
-            F.when(F.expr("array_position(raw_headers, raw_header) = index + 1"), F.col("count")).alias("files"),
-        )
+        .groupBy("layout", "files", "raw_header", "normalised")
+        .agg(F.count("*").alias("fields"), F.min("pos").alias("first"), F.max("pos").alias("last"))
+    )
+    return (
+        spellings.withColumn("collides", F.sum("fields").over(Window.partitionBy("layout", "normalised")) > 1)
         .groupBy("raw_header", "normalised")
         .agg(
             F.sum("files").alias("files"),
-            F.min("position").alias("min_position"),
-            F.max("position").alias("max_position"),
+            (F.min("first") + 1).alias("min_position"),
+            (F.max("last") + 1).alias("max_position"),
             sum_or_zero(F.when(F.col("collides"), F.col("files"))).alias("colliding_files"),
         )
     )

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 QUARTER = ("annee", "trimestre")
 
 
-def quarter_number() -> Column:
-    """Number the quarters consecutively, from the partition columns."""
-    return F.col("annee") * 4 + F.col("trimestre")
+def with_quarter(rows: DataFrame, time: Column | str) -> DataFrame:
+    """Add the year and the quarter of ``time`` as the ``QUARTER`` columns."""
+    return rows.withColumns({"annee": F.year(time), "trimestre": F.quarter(time)})
 
 
 def in_quarters_of(rows: DataFrame) -> Column:
-    """Return a filter for the quarters in which ``rows`` has rows, which prunes partitions.
-
-    The calendar bounds how many there can be.
-    """
-    return quarter_number().isin(rows.agg(F.collect_set(quarter_number())).first()[0])
+    """Return a partition filter for the quarters that ``rows`` touches; the calendar bounds their number."""
+    quarter = F.col("annee") * 4 + F.col("trimestre")
+    return quarter.isin(rows.agg(F.collect_set(quarter)).first()[0])

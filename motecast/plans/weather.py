@@ -12,6 +12,7 @@ from motecast.operators.spatial import DISTANCE
 
 HOUR_NUMBER = "hour_number"
 MATCH_KEY = (WEATHER_STATION, HOUR_NUMBER)
+OBSERVATION = ("line_id", WEATHER_STATION, "datetime_meteo", *WEATHER)
 
 
 class WeatherMapping:
@@ -27,9 +28,8 @@ class WeatherMapping:
 
     def key_weather(self, weather: DataFrame) -> DataFrame:
         """Keep the timed observations of the stations in use, so that no others are shuffled."""
-        observations = weather.select("line_id", WEATHER_STATION, "datetime_meteo", *WEATHER)
         in_use = self._stations.table.select(WEATHER_STATION).distinct()
-        serving = self._stations.join_to(observations, [WEATHER_STATION], "left_semi", in_use)
+        serving = self._stations.join_to(weather.select(*OBSERVATION), [WEATHER_STATION], "left_semi", in_use)
         return drop_unparsed(serving, "datetime_meteo").select(
             F.col("line_id").alias("weather_line_id"),
             WEATHER_STATION,
@@ -38,14 +38,13 @@ class WeatherMapping:
         )
 
 
-def add_weather(readings: DataFrame, weather: DataFrame, nearest_stations: DataFrame) -> DataFrame:
+def add_weather(readings: DataFrame, weather: DataFrame, mapping: WeatherMapping) -> DataFrame:
     """Join each reading to the observations of its clock hour; no other hour stands in.
 
     A reading without a match stays once, and a repeated weather hour repeats it. Both sides are
     large, so this is a shuffle join. The hour in its key spreads a busy station, and adaptive
     execution splits what skew remains.
     """
-    mapping = WeatherMapping(nearest_stations)
     joined = mapping.key_readings(readings).join(mapping.key_weather(weather), list(MATCH_KEY), "left")
     return joined.select(*readings.columns, "weather_line_id", WEATHER_STATION, DISTANCE, *WEATHER)
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from motecast.domain import LABEL, MODEL, STATION, STATION_NAME, TIME
 from motecast.jobs import modelling
 from motecast.jobs.study import run_study
-from motecast.ml import classifiers, trees
-from motecast.ml import inputs as model_inputs
+from motecast.ml import classifiers, preparation, trees
 from motecast.ml.experiment import FOREST, Experiment, feature_importance, rank_models, rank_stations
 from motecast.operators import metrics
 from motecast.queries import inputs
@@ -16,18 +15,18 @@ from motecast.sources.tables import read_table
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features and the label of every complete row of the labelled history."""
-    return model_inputs.model_matrix(model_inputs.scorable_rows(read_table(spark, data_dir, "station_hours")))
+    return preparation.model_matrix(preparation.scorable_rows(read_table(spark, data_dir, "station_hours")))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows split 80 to 20 by time, with weights that balance the training classes."""
     rows = model_matrix(spark, data_dir).select("row_id", TIME, STATION, LABEL)
-    return model_inputs.add_training_weights(model_inputs.split_by_time(rows))
+    return preparation.add_training_weights(preparation.split_by_time(rows))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of both splits as z-scores on the scale of the training rows."""
-    return model_inputs.standardize(model_inputs.split_by_time(model_matrix(spark, data_dir)))
+    return preparation.standardize(preparation.split_by_time(model_matrix(spark, data_dir)))
 
 
 def decision_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 WITH parsed AS (
     SELECT * REPLACE (
-        CASE WHEN regexp_full_match(t, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN try_cast(t AS DOUBLE) / 10 END AS t,
-        CASE WHEN regexp_full_match(pres, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN try_cast(pres AS DOUBLE) / 10 END AS pres
+        CASE WHEN regexp_full_match(t, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            THEN try_cast(t AS DOUBLE) / 10 END AS t,
+        CASE WHEN regexp_full_match(pres, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            THEN try_cast(pres AS DOUBLE) / 10 END AS pres
     )
     FROM weather_hours
 )

@@ -17,6 +17,7 @@ SELECT modele, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::B
 UNION ALL
 SELECT modele, 'macro_avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes GROUP BY modele
 UNION ALL
-SELECT modele, 'weighted_avg', weighted_avg(p, support), weighted_avg(r, support), weighted_avg(f, support), sum(support)::BIGINT
+SELECT modele, 'weighted_avg', weighted_avg(p, support), weighted_avg(r, support), weighted_avg(f, support),
+    sum(support)::BIGINT
 FROM classes
 GROUP BY modele

@@ -11,7 +11,8 @@ points AS (
     SELECT *, low - spread / 2 + point * 2 * spread / 999 AS x FROM (SELECT *, unnest(range(1000)) AS point FROM scales)
 ),
 curves AS (
-    SELECT variable, class, point, x, sum(repeats * exp(-0.5 * ((x - value) / h) ** 2) / (n * h * sqrt(2 * pi()))) AS exact
+    SELECT variable, class, point, x,
+        sum(repeats * exp(-0.5 * ((x - value) / h) ** 2) / (n * h * sqrt(2 * pi()))) AS exact
     FROM points
     JOIN (SELECT *, count(*) AS repeats FROM distribution_groups GROUP BY ALL) USING (variable, class)
     GROUP BY variable, class, point, x

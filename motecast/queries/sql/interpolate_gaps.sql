@@ -1,6 +1,7 @@
 -- uses: placed_readings
 WITH series_values AS (
-    SELECT *, pm25_brute AS value, row_number() OVER (PARTITION BY code_station ORDER BY datetime_debut, line_id) AS place
+    SELECT *, pm25_brute AS value, row_number() OVER (PARTITION BY code_station ORDER BY datetime_debut, line_id)
+        AS place
     FROM placed_readings
 ),
 anchored AS (

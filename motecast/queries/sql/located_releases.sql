@@ -1,6 +1,7 @@
 SELECT
     e.*,
-    CASE WHEN regexp_full_match(quantite, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(quantite AS DOUBLE))
+    CASE WHEN regexp_full_match(quantite, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(quantite
+        AS DOUBLE))
         THEN try_cast(quantite AS DOUBLE) END AS emission_kg,
     CASE WHEN isfinite(coordonnees_x) THEN coordonnees_x END AS lon,
     CASE WHEN isfinite(coordonnees_y) THEN coordonnees_y END AS lat,

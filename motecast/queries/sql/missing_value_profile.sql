@@ -1,7 +1,8 @@
 -- uses: finite_history
 WITH flags AS (
     SELECT 'air_readings' AS table_name, * FROM (UNPIVOT (
-        SELECT COLUMNS(* EXCLUDE (latitude, longitude)) IS NULL, isfinite(COLUMNS(['latitude', 'longitude'])) IS NOT TRUE
+        SELECT COLUMNS(* EXCLUDE (latitude, longitude)) IS NULL,
+            isfinite(COLUMNS(['latitude', 'longitude'])) IS NOT TRUE
         FROM air_readings
     ) ON COLUMNS(*))
     UNION ALL SELECT 'weather_hours', * FROM (UNPIVOT (

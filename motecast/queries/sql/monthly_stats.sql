@@ -1,7 +1,8 @@
 -- uses: timed_values
 SELECT
     month(datetime_debut)::INTEGER AS mois,
-    ['Jan', 'Fév', 'Mar', 'Avr', 'Mai', 'Juin', 'Juil', 'Août', 'Sep', 'Oct', 'Nov', 'Déc'][month(datetime_debut)] AS month_name,
+    ['Jan', 'Fév', 'Mar', 'Avr', 'Mai', 'Juin', 'Juil', 'Août', 'Sep', 'Oct', 'Nov', 'Déc'][month(datetime_debut)]
+        AS month_name,
     round_even(100 * avg(pm25_brute), 0) / 100 AS mean,
     round_even(100 * stddev_samp(pm25_brute), 0) / 100 AS std,
     round_even(100 * min(pm25_brute), 0) / 100 AS min_value,

@@ -1,6 +1,7 @@
 -- uses: clean_weather finite_history
 WITH numbers AS (
-    SELECT CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN try_cast(text AS DOUBLE) END AS number
+    SELECT CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        THEN try_cast(text AS DOUBLE) END AS number
     FROM (SELECT replace(valeur_brute, ',', '.') AS text FROM air_readings)
 ),
 quantities (table_name, column_name, value) AS (
@@ -14,6 +15,7 @@ quantities (table_name, column_name, value) AS (
         value FOR name IN (pm25_brute, vent_vitesse_ms, humidite_pct, pluie_mm, nb_installations_5km)
     )
 )
-SELECT table_name, column_name, count(value) AS n_values, count(*) FILTER (value < 0) AS negatives, min(value) AS min_value
+SELECT table_name, column_name, count(value) AS n_values, count(*) FILTER (value < 0) AS negatives, min(value)
+    AS min_value
 FROM quantities
 GROUP BY table_name, column_name

@@ -1,8 +1,8 @@
 -- uses: history_values
 WITH variables AS (
     SELECT [
-        'lat', 'lon', 'pm25_brute', 'vent_vitesse_ms', 'vent_direction_deg', 'temperature_c', 'humidite_pct', 'pluie_mm',
-        'nb_installations_5km', 'depasse_seuil_24h'
+        'lat', 'lon', 'pm25_brute', 'vent_vitesse_ms', 'vent_direction_deg', 'temperature_c', 'humidite_pct',
+        'pluie_mm', 'nb_installations_5km', 'depasse_seuil_24h'
     ] AS names
 ),
 pairs AS (

@@ -13,7 +13,8 @@ WITH RECURSIVE orders (pooled, name, r, lag, weights, error, pacf) AS (
     FROM (
         SELECT
             *,
-            (r[lag + 2] - coalesce(list_sum([weights[j] * r[lag + 2 - j] FOR j IN range(1, lag + 1)]), 0)) / error AS step
+            (r[lag + 2] - coalesce(list_sum([weights[j] * r[lag + 2 - j] FOR j IN range(1, lag + 1)]), 0)) / error
+                AS step
         FROM orders
         WHERE lag < 48
     )

@@ -14,8 +14,10 @@ points AS (
 ranked AS (
     SELECT
         *,
-        rank() OVER (PARTITION BY var_x, var_y ORDER BY x) + (count(*) OVER (PARTITION BY var_x, var_y, x) - 1) / 2 AS rank_x,
-        rank() OVER (PARTITION BY var_x, var_y ORDER BY y) + (count(*) OVER (PARTITION BY var_x, var_y, y) - 1) / 2 AS rank_y
+        rank() OVER (PARTITION BY var_x, var_y ORDER BY x)
+            + (count(*) OVER (PARTITION BY var_x, var_y, x) - 1) / 2 AS rank_x,
+        rank() OVER (PARTITION BY var_x, var_y ORDER BY y)
+            + (count(*) OVER (PARTITION BY var_x, var_y, y) - 1) / 2 AS rank_y
     FROM points JOIN pairs USING (var_x, var_y)
 )
 SELECT var_x, var_y, count(x) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rank_x, rank_y) END AS r

@@ -2,7 +2,8 @@
 SELECT
     annee,
     trimestre,
-    annee || ['0101', '0401', '0701', '1001'][trimestre] || '_' || annee || ['0331', '0630', '0930', '1231'][trimestre] AS period_name,
+    annee || ['0101', '0401', '0701', '1001'][trimestre]
+        || '_' || annee || ['0331', '0630', '0930', '1231'][trimestre] AS period_name,
     count(*) AS n_rows,
     count(DISTINCT code_station) AS stations,
     min(datetime_debut) AS first_time,

@@ -2,7 +2,8 @@
 WITH marked AS (
     SELECT
         row_id, datetime_debut, code_station, depasse_seuil_24h,
-        if(row_number() OVER (ORDER BY datetime_debut, code_station, row_id) <= 4 * count(*) OVER () // 5, 'train', 'test') AS split
+        if(row_number() OVER (ORDER BY datetime_debut, code_station, row_id) <= 4 * count(*) OVER () // 5,
+            'train', 'test') AS split
     FROM model_matrix
 )
 SELECT

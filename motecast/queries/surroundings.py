@@ -25,9 +25,8 @@ def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the weather of its hour at the nearest complete weather station."""
-    joined = weather.add_weather(
-        inputs.readings(spark, data_dir), inputs.weather(spark, data_dir), nearest_weather_station(spark, data_dir)
-    )
+    mapping = weather.WeatherMapping(nearest_weather_station(spark, data_dir))
+    joined = weather.add_weather(inputs.readings(spark, data_dir), inputs.weather(spark, data_dir), mapping)
     return joined.select("line_id", "weather_line_id", STATION, TIME, PM25, WEATHER_STATION, DISTANCE, *WEATHER)
 
 

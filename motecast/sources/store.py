@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import contextlib
 import copy
+import functools
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from motecast.concurrency import map_concurrently
+from motecast.concurrency import run_concurrently
 from motecast.sources.delimited import csv_reader, csv_writer
 from motecast.sources.filesystem import Folder
 
@@ -56,6 +57,10 @@ class Store:
             raise KeyError(f"{self.location} holds {self.tables}, but no table {table!r}.")
         return self._load(table, self._manifest["tables"][table])
 
+    def get(self, table: str) -> DataFrame | None:
+        """Return a table, or None if it has not been written yet."""
+        return self.read(table) if table in self.tables else None
+
     def folders(self, table: str) -> list[str]:
         """Return the folders that now hold a table, for tools that read the files directly."""
         return [f"{self.location}/{table}/{name}" for name in self._manifest["tables"][table]["folders"]]
@@ -106,8 +111,12 @@ class Commit:
 
     def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and replace several independent tables side by side."""
-        written = map_concurrently(self._store.spark, lambda name: self.replace(name, builders[name]()), builders)
-        return dict(zip(builders, written))
+
+        def build_and_replace(table: str) -> DataFrame:
+            return self.replace(table, builders[table]())
+
+        actions = (functools.partial(build_and_replace, table) for table in builders)
+        return dict(zip(builders, run_concurrently(self._store.spark, actions)))
 
     def append(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), csv: bool = False

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motecast.domain import PM25, STATION, TIME, WEATHER, WEATHER_STATION
-from motecast.functions.calendar import hour_start, quarter_columns
+from motecast.functions.calendar import hour_start
+from motecast.operators.reshape import union_all
 from motecast.plans.cleaning import clean_readings, clean_weather
 from motecast.plans.features import series_rows
-from motecast.plans.quarters import QUARTER, in_quarters_of
-from motecast.plans.weather import HOUR_NUMBER, MATCH_KEY, WeatherMapping
+from motecast.plans.quarters import QUARTER, in_quarters_of, with_quarter
+from motecast.plans.weather import HOUR_NUMBER, MATCH_KEY, OBSERVATION, WeatherMapping
+from motecast.scratch import materialize
 from motecast.sources.store import Commit, Store
 from motecast.streaming.runner import start
 
@@ -28,20 +30,17 @@ def enrich_with_weather(
     """
     mapping = WeatherMapping(nearest_stations)
 
-    def keyed(batch: DataFrame) -> DataFrame:
-        readings = clean_readings(_side(batch, "reading"))
-        mapped = mapping.key_readings(series_rows(readings)).dropna(subset=WEATHER_STATION)
-        both = mapped.unionByName(mapping.key_weather(clean_weather(_side(batch, "weather"))), True)
-        return both.withColumns(quarter_columns(hour_start(F.col(HOUR_NUMBER))))
-
     def match(batch: DataFrame, commit: Commit) -> None:
-        new = commit.append("arrivals", keyed(batch), partition_by=QUARTER)
+        batch = materialize(batch)
+        keyed_readings = mapping.key_readings(_side(batch, "reading")).dropna(subset=WEATHER_STATION)
+        keyed = union_all([keyed_readings, mapping.key_weather(_side(batch, "weather"))])
+        new = commit.append("arrivals", with_quarter(keyed, hour_start(F.col(HOUR_NUMBER))), partition_by=QUARTER)
         old = store.read("arrivals").where(in_quarters_of(new)) if "arrivals" in store.tables else new.limit(0)
         commit.append("pairs", _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new)))
 
-    wrapped_readings = raw_readings.select(F.struct("*").alias("reading"))
-    wrapped_weather = raw_weather.select(F.struct("*").alias("weather"))
-    return start(wrapped_readings.unionByName(wrapped_weather, allowMissingColumns=True), store, match, every)
+    readings = series_rows(clean_readings(raw_readings)).select(F.struct("*").alias("reading"))
+    weather = clean_weather(raw_weather).select(F.struct(*OBSERVATION).alias("weather"))
+    return start(union_all([readings, weather]), store, match, every)
 
 
 def _side(batch: DataFrame, name: str) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motecast.domain import PM25, STATION, STATION_NAME, THRESHOLD, TIME
-from motecast.functions.calendar import quarter_columns
 from motecast.functions.parsing import parse_export_time
 from motecast.operators.windows import reach_of
-from motecast.plans.cleaning import clean_readings, in_region, measured, placed
+from motecast.plans.cleaning import clean_readings, in_region, placed
+from motecast.plans.deliveries import daily_figures, merge_days
 from motecast.plans.features import lag_features, series_rows
-from motecast.plans.quarters import QUARTER, in_quarters_of
+from motecast.plans.quarters import QUARTER, with_quarter
 from motecast.scratch import materialize
 from motecast.sources.store import Commit, Store
 from motecast.streaming.runner import start
@@ -21,7 +21,7 @@ def ingest_readings(raw: DataFrame, store: Store, every: str | None = None) -> S
 
     def append(batch: DataFrame, commit: Commit) -> None:
         timed = placed(clean_readings(batch)).select("line_id", TIME, STATION, STATION_NAME, PM25)
-        commit.append("readings", timed.withColumns(quarter_columns(F.col(TIME))), partition_by=QUARTER)
+        commit.append("readings", with_quarter(timed, TIME), partition_by=QUARTER)
         commit.append("set_aside", batch.where(parse_export_time(F.col("date_de_debut")).isNull()))
 
     return start(in_region(raw), store, append, every)
@@ -31,37 +31,12 @@ def track_daily_exceedances(
     raw: DataFrame, store: Store, every: str | None = None, threshold: float = THRESHOLD
 ) -> StreamingQuery:
     """Keep ``days`` current: each station's daily figures, corrected whenever late rows arrive."""
-    value, is_above = F.col(PM25), F.col(PM25) > threshold
-
-    def combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(STATION, "day", *QUARTER).agg(
-            F.sum("n_readings").alias("n_readings"),
-            F.sum("sum_pm25").alias("sum_pm25"),
-            (F.sum("sum_pm25") / F.sum("n_readings")).alias("mean_pm25"),
-            F.max("max_pm25").alias("max_pm25"),
-            F.sum("readings_above").alias("readings_above"),
-            F.min("first_exceedance").alias("first_exceedance"),
-        )
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        days = materialize(combine(batch))
-        if "days" in store.tables:
-            days = combine(days.unionByName(store.read("days").where(in_quarters_of(days))))
-        commit.replace_partitions("days", days, QUARTER)
+        arrived = materialize(daily_figures(batch, threshold))
+        commit.replace_partitions("days", merge_days(arrived, store.get("days")), QUARTER)
 
-    each_reading_as_a_day = measured(clean_readings(raw)).withColumns(
-        {
-            "day": F.col(TIME).cast("date"),
-            **quarter_columns(F.col(TIME)),
-            "n_readings": F.lit(1),
-            "sum_pm25": value,
-            "max_pm25": value,
-            "readings_above": is_above.cast("int"),
-            "first_exceedance": F.when(is_above, F.col(TIME)),
-        }
-    )
-    unused = set(clean_readings(raw).columns) - {STATION}
-    return start(each_reading_as_a_day.drop(*unused), store, merge, every)
+    return start(clean_readings(raw).select(STATION, TIME, PM25), store, merge, every)
 
 
 def track_station_features(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -81,6 +56,7 @@ def track_station_features(raw: DataFrame, store: Store, every: str | None = Non
         # Spark applies a limit on ``row_number`` before the shuffle too, so no station floods a task.
         tails = commit.replace("tails", batch.withColumn("age", age).where(F.col("age") <= reach + 1))
         featured = tails.withColumns({name: feature.over(in_order) for name, feature in features.items()})
-        commit.replace("current", featured.where(F.col("age") == 1).select(STATION, "line_id", TIME, PM25, *features))
+        newest = featured.where(F.col("age") == 1).select(STATION, "line_id", TIME, PM25, *features)
+        commit.replace("current", newest)
 
     return start(series_rows(clean_readings(raw)), store, advance, every)

@@ -152,8 +152,8 @@ def odd_register() -> tuple[list[dict], list[dict]]:
     ]
     releases = [("P1", "PM10", "3"), ("P1", "Poussières", "< seuil"), ("P2", "pm10", "4"), ("P3", "PM10", "1,5")]
     emissions = [
-        {"identifiant": plant, "annee": year, "code_departement": "75", "milieu": "Air", "polluant": what, "quantite": kg}
-        for plant, what, kg in [*releases, ("P4", "PM10", "-2"), (None, "PM10", "1"), ("P1", "NOx", "9")]
+        dict(zip(column_types("plant_emissions"), (plant, year, "75", "Air", pollutant, kg)))
+        for plant, pollutant, kg in [*releases, ("P4", "PM10", "-2"), (None, "PM10", "1"), ("P1", "NOx", "9")]
         for year in (2023, 2024)
     ]
     return emissions, sites

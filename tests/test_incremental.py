@@ -41,8 +41,9 @@ def forget_last_batch(store):
 
 def test_the_archive_sets_aside_rows_without_a_usable_time(spark, store):
     records = [reading(1, "FR04A", 0, 1), reading(2, "FR04A", None, 1), reading(3, "FR04A", 20_000, 1)]
+    raw = input_table(spark, "air_readings", [*records, reading(4, "fr04", 0, 1)])
     for _ in range(2):
-        storage.store_readings_by_quarter(input_table(spark, "air_readings", [*records, reading(4, "fr04", 0, 1)]), store)
+        storage.store_readings_by_quarter(raw, store)
     assert tuples(store.read("readings"), "line_id", *QUARTER) == [(1, 2024, 1)]
     assert tuples(store.read("set_aside"), "line_id", "reason") == [(2, "unreadable time"), (3, "outside the period")]
 
@@ -58,7 +59,8 @@ def test_upserts_depend_on_neither_order_nor_repetition_nor_stops(spark, store,
     assert resumed.read("current").count() == 2
     for name, records in [("revised", revised), ("original", original), ("original again", original)]:
         incremental.upsert_readings(delivered(spark, records), resumed, name)
-    assert tuples(resumed.read("current"), "line_id", "first_line_id", "pm25_brute") == [(3, 2, 5), (5, 1, None), (6, 6, 7)]
+    current = tuples(resumed.read("current"), "line_id", "first_line_id", "pm25_brute")
+    assert current == [(3, 2, 5), (5, 1, None), (6, 6, 7)]
     assert tuples(resumed.read("set_aside"), "line_id") == [(7,)]
 
 

@@ -33,11 +33,12 @@ def test_normalise_header(raw, name):
 
 def test_measurement_files_load_whatever_their_dialect(spark, store):
     line = "2024/01/02 12:00:00;FR04A;Écoles;-1,5"
+    reordered = " VALEUR BRUTE ,extra,nom site,code site,Date de début\n"
     files = {
         "air/plain.csv": HEADER + line,
         "air/latin.csv": (HEADER + line).encode("latin-1"),
-        "air/marked.csv": f"﻿{HEADER}\n{line};surplus\n\n".replace("\n", "\r\n"),
-        "air/commas.csv": ' VALEUR BRUTE ,extra,nom site,code site,Date de début\n"-1,5",x,Écoles,FR04A,2024-01-02 12:00:00',
+        "air/marked.csv": f"\ufeff{HEADER}\n{line};surplus\n\n".replace("\n", "\r\n"),
+        "air/commas.csv": reordered + '"-1,5",x,Écoles,FR04A,2024-01-02 12:00:00',
     }
     odd = {
         "air/odd.csv": HEADER + 'n/d;;"a;""b""\nc";nan\n;FR04B\n',
@@ -49,8 +50,10 @@ def test_measurement_files_load_whatever_their_dialect(spark, store):
     }
     collection.load_measurement_files(landed_files(spark, files | odd), store)
     loaded = tuples(store.read("measurements"), "path", "datetime_debut", "code_station", "nom_station", "pm25_brute")
-    assert [row for row in loaded if row[0] in files] == [(path, NOON, "FR04A", "Écoles", -1.5) for path in sorted(files)]
-    assert [row[1:] for row in loaded if row[0] not in files] == [(None, None, 'a;"b"\nc', None), (None, "FR04B", None, None)]
+    alike = [(path, NOON, "FR04A", "Écoles", -1.5) for path in sorted(files)]
+    ragged = [(None, None, 'a;"b"\nc', None), (None, "FR04B", None, None)]
+    assert [row for row in loaded if row[0] in files] == alike
+    assert [row[1:] for row in loaded if row[0] not in files] == ragged
     assert dict(tuples(store.read("rejected"))) == {
         "air/empty.csv": "lacks the columns code_site, date_de_debut, valeur_brute",
         "air/page.csv": "lacks the columns code_site, date_de_debut, valeur_brute",
@@ -73,7 +76,7 @@ def test_a_weather_file_that_is_cut_short_gives_no_row_at_all(spark, store):
 
 
 def test_header_audit_counts_files_not_fields(spark):
-    files = {"air/a.csv": "Zas;;zas ;Zas\n", "air/b.csv": '﻿"Été",Zas', "air/c.csv": '"Été",Zas\n1', "air/d.csv": ""}
+    files = {"air/a.csv": "Zas;;zas ;Zas\n", "air/b.csv": '\ufeff"Été",Zas', "air/c.csv": '"Été",Zas\n1', "air/d.csv": ""}
     assert tuples(landing.header_audit(landed_files(spark, files))) == [
         ("Zas", "zas", 3, 1, 4, 1),
         ("zas ", "zas", 1, 3, 3, 1),
@@ -159,9 +162,10 @@ def test_one_bad_time_refuses_its_history_file(spark, store):
 
 def test_catalogue_survives_odd_pages_and_entries(spark, store):
     wanted = {"title": "HOR_75 2024", "url": "first"}
+    again = wanted | {"url": "again", "format": None}
     listing = json.dumps({"resources": [{"title": "H_91_2021.csv.gz"}]})
     bodies = [
-        json.dumps({"resources": [None, 7, {"title": "HOR_13_2024"}, wanted, wanted | {"url": "again", "format": None}]}),
+        json.dumps({"resources": [None, 7, {"title": "HOR_13_2024"}, wanted, again]}),
         listing,
         None,
         listing[:-1],
@@ -172,7 +176,10 @@ def test_catalogue_survives_odd_pages_and_entries(spark, store):
     ]
     pages = input_table(spark, "weather_catalog", ({"page_id": n, "body": body} for n, body in enumerate(bodies)))
     collection.collect_weather_resources(pages, landed_files(spark, {"weather/H_91_2021.csv.gz": ""}), store)
-    assert tuples(store.read("resources")) == [("HOR_75_2024.csv.gz", "first", 2, "fetch"), ("H_91_2021.csv.gz", "", 1, "skip")]
+    assert tuples(store.read("resources")) == [
+        ("HOR_75_2024.csv.gz", "first", 2, "fetch"),
+        ("H_91_2021.csv.gz", "", 1, "skip"),
+    ]
     assert tuples(store.read("to_fetch")) == [("HOR_75_2024.csv.gz", "first")]
     assert tuples(store.read("unreadable_pages"), "page_id") == [(n,) for n in range(2, len(bodies))]
 

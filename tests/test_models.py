@@ -12,7 +12,7 @@ from motecast.jobs import modelling
 from motecast.ml import classifiers
 from motecast.ml.attributions import CONTRIBUTIONS, add_attributions
 from motecast.ml.experiment import FOREST, LOGISTIC, TREE, Experiment, feature_importance
-from motecast.ml.inputs import TrainingSet, in_split
+from motecast.ml.preparation import TrainingSet, in_split
 from motecast.ml.trees import Node, node_profile
 from motecast.queries.statements import statement
 from motecast.scratch import small_table

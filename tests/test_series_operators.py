@@ -118,7 +118,8 @@ def test_running_max(spark, tiny_slices):
 
 
 def test_rank_puts_null_scores_last_and_breaks_ties_by_code_point(spark):
-    rows = small_table(spark, [("b", 1.0), ("a", None), ("É", 1.0), ("Z", 1.0), ("c", 2.0)], "name string, score double")
+    scores = {"b": 1.0, "a": None, "É": 1.0, "Z": 1.0, "c": 2.0}
+    rows = small_table(spark, scores.items(), "name string, score double")
     ranked = running.add_rank(rows, F.col("score"), "name")
     assert [name for _, name in tuples(ranked, "rank", "name")] == ["c", "Z", "b", "É", "a"]
 

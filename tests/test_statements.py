@@ -5,7 +5,7 @@ import re
 import pytest
 
 from motecast.operators.slicing import MIN_SLICE_ROWS_SETTING
-from motecast.queries.catalog import all_queries
+from motecast.queries.registry import all_queries
 from motecast.queries.statements import has_statement, statement
 from tests.builders import settings, write_odd_tables
 from tests.comparison import assert_same_rows, run_sql

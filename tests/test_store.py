@@ -1,5 +1,6 @@
 """Atomic commits, lossless CSV, and where intermediate results go."""
 
+import gzip
 import math
 from datetime import datetime
 from pathlib import Path
@@ -8,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from motecast.scratch import SHARED_FOLDER_SETTING, materialize, scratch_location, shared_folder, small_table
-from motecast.sources.delimited import csv_reader
+from motecast.sources.delimited import csv_reader, scan_large_files
 from motecast.sources.store import Store
 from motecast.sources.tables import check_schema
 from tests.builders import input_table, tuples
@@ -49,7 +50,7 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, store):
 
 
 def test_csv_round_trip_is_exact(spark, store):
-    texts = [" padded ", "é é", 'a,"b"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#a", "null", "\t"]
+    texts = [" padded ", "é e\u0301", 'a,"b"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#a", "null", "\t"]
     times = [datetime(2024, 3, 31, 2, 30), datetime(2024, 1, 1, 0, 0, 0, 123400), datetime(1, 1, 1), None]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, None]
     rows = [(text, times[n % 4], numbers[n % 4], n) for n, text in enumerate([*texts, "x" * 100_000, None])]
@@ -66,6 +67,13 @@ def test_strict_csv_fails_on_a_bad_time(spark, tmp_path):
         csv_reader(spark, "time timestamp_ntz").load(str(tmp_path)).collect()
 
 
+def test_large_files_are_stacked_by_header_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("Code site;Unité\n007;µg\n".encode("latin-1"))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"valeur;CODE SITE\n1,5;008\n"))
+    rows = scan_large_files(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv.gz")], ";", "ISO-8859-1")
+    assert tuples(rows, "code_site", "unite", "valeur") == [("007", "µg", None), ("008", None, "1,5")]
+
+
 def test_schema_check_names_every_fault(spark):
     history = input_table(spark, "station_hours", [])
     faulty = history.drop("lat").withColumn("row_id", history.row_id.cast("string"))
