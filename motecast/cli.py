@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motecast.jobs import collection, consolidation, incremental, modelling, report, storage, study
 from motecast.plans.cleaning import clean_readings
 from motecast.plans.dataset import DatasetSettings, as_history
+from motecast.plans.periods import DEFAULT_PERIOD, PERIOD_UNITS
 from motecast.queries.registry import all_queries
 from motecast.queries.surroundings import nearest_weather_station
 from motecast.session import build_session
@@ -73,6 +74,7 @@ _FILES = {"--loose-files": {"action": "store_true", "help": "the input is a land
 _HISTORY = {"--consolidated": {"action": "store_true", "help": "the input is the output of a consolidation"}}
 _DELIVERY = {"--delivery": {"required": True, "help": "name of the delivery; each is merged once"}}
 _STREAM = {"--every": {"help": "poll at this interval, such as '5 minutes', instead of ending"}}
+_PERIOD = {"--period": {"choices": PERIOD_UNITS, "default": DEFAULT_PERIOD, "help": "span of a stored partition"}}
 _REFIT = {"--refit": {"action": "store_true", "help": "fit a new forest even if one is saved"}}
 _SETTINGS = {
     f"--{field.name.replace('_', '-')}": {"type": field.type, "default": field.default, "help": "default: %(default)s"}
@@ -117,16 +119,16 @@ COMMANDS = {
     "upsert": Command(
         "merge a delivery of readings into the table of current values",
         lambda run: incremental.upsert_readings(
-            clean_readings(run.table("air_readings")), run.store, run.options.delivery
+            clean_readings(run.table("air_readings")), run.store, run.options.delivery, run.options.period
         ),
-        _DELIVERY,
+        _DELIVERY | _PERIOD,
     ),
     "refresh-features": Command(
         "merge a delivery of readings into the table of lags and labels",
         lambda run: incremental.refresh_features(
-            clean_readings(run.table("air_readings")), run.store, run.options.delivery
+            clean_readings(run.table("air_readings")), run.store, run.options.delivery, run.options.period
         ),
-        _DELIVERY,
+        _DELIVERY | _PERIOD,
     ),
     "consolidate": Command(
         "build the consolidated dataset from the raw tables",
@@ -166,8 +168,10 @@ COMMANDS = {
     ),
     "stream-daily": Command(
         "keep each station's daily figures current",
-        lambda run: readings.track_daily_exceedances(run.stream("air_readings"), run.store, run.options.every),
-        _STREAM,
+        lambda run: readings.track_daily_exceedances(
+            run.stream("air_readings"), run.store, run.options.every, run.options.period
+        ),
+        _STREAM | _PERIOD,
     ),
     "stream-features": Command(
         "keep each station's newest lags ready for scoring",
@@ -182,8 +186,9 @@ COMMANDS = {
             nearest_weather_station(run.spark, run.options.input),
             run.store,
             run.options.every,
+            run.options.period,
         ),
-        _STREAM,
+        _STREAM | _PERIOD,
     ),
     "stream-metrics": Command(
         "keep each model's monthly forecast quality current",

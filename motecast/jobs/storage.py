@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from motecast.domain import STUDY_YEARS
 from motecast.functions.calendar import quarter_name
 from motecast.functions.parsing import parse_export_time
-from motecast.operators.reshape import computed_once
 from motecast.plans.cleaning import in_region
-from motecast.plans.quarters import QUARTER, with_quarter
+from motecast.plans.periods import QUARTER, with_quarter
 from motecast.sources.store import Commit, Store
 
 
@@ -23,13 +22,12 @@ def store_readings_by_quarter(raw: DataFrame, store: Store, years: Sequence[int]
 def write_quarters(raw: DataFrame, commit: Commit, years: Sequence[int] = STUDY_YEARS) -> None:
     """Write the region's raw rows to ``readings``, one folder per quarter.
 
-    Rows whose time is unreadable or outside ``years`` go to ``set_aside`` with that reason.
+    Rows whose time is unreadable or outside ``years`` go to ``set_aside``.
     """
-    time = F.col("time")
-    timed = computed_once(in_region(raw).withColumn("time", _start_time()), "time")
-    reason = F.when(time.isNull(), "unreadable time").when(~F.year(time).isin(*years), "outside the period")
-    commit.replace("readings", with_quarter(timed.where(reason.isNull()), time).drop("time"), partition_by=QUARTER)
-    commit.replace("set_aside", timed.withColumn("reason", reason).where(reason.isNotNull()).drop("time"))
+    timed = in_region(raw).withColumn("time", _start_time())
+    by_quarter = with_quarter(timed, F.when(F.year("time").isin(*years), F.col("time"))).drop("time")
+    commit.drop("readings", "set_aside")
+    commit.append_or_set_aside("readings", "set_aside", by_quarter, QUARTER)
 
 
 def quarter_summary(archive: DataFrame) -> DataFrame:

@@ -29,9 +29,8 @@ def run_study(
     """
     shared_folder(spark)
     check_tables(spark, data_dir, INPUTS)
-    run = f"{data_dir} with {settings}"
-    if store.progress.get("run", run) != run:
-        raise ValueError(f"{store.location} holds the run on {store.progress['run']}; use a new location.")
+    store.fix_setting("input", data_dir)
+    store.fix_setting("settings", repr(settings))
     readings, weather, emissions, sites = (read_table(spark, data_dir, name) for name in INPUTS)
 
     def archive(commit: Commit) -> None:
@@ -51,5 +50,5 @@ def run_study(
             _log.info("Stage %s is finished already", stage.__name__)
             continue
         _log.info("Running stage %s", stage.__name__)
-        with store.commit({"run": run, stage.__name__: True}) as commit:
+        with store.commit({stage.__name__: True}) as commit:
             stage(commit)

@@ -13,22 +13,25 @@ CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 SCORES = ("precision", "recall", "f1_score")
 
 
-def binary_scores(forecasts: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+def binary_scores(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return ``nb_obs``, ``positives``, the four ``CELLS`` and the ``SCORES`` of each group.
 
-    Rows with a class other than 0 and 1 are ignored, and an undefined score is 0. This is a single
-    aggregation, so it works on a stream too.
+    Rows with a class other than 0 and 1 are ignored.
     """
     truth, forecast = F.col("y_true"), F.col("y_pred")
     cells = {name: F.count_if((truth == t) & (forecast == f)) for name, (t, f) in CELLS.items()}
-    return (
+    return add_scores(
         forecasts.where(truth.isin(0, 1) & forecast.isin(0, 1))
         .groupBy(*by)
         .agg(F.count("*").alias("nb_obs"), F.count_if(truth == 1).alias("positives"), *named(cells))
-        .withColumns(_class_scores(F.col("tp"), F.col("fp"), F.col("fn")))
     )
 
 
+def add_scores(cells: DataFrame) -> DataFrame:
+    """Add the ``SCORES`` that follow from the ``CELLS``; an undefined score is 0."""
+    return cells.withColumns(_class_scores(F.col("tp"), F.col("fp"), F.col("fn")))
+
+
 def with_both_classes(scores: DataFrame) -> DataFrame:
     """Keep the groups of ``binary_scores`` in which both classes were observed."""
     return scores.where((F.col("positives") > 0) & (F.col("positives") < F.col("nb_obs")))

@@ -49,8 +49,8 @@ def forward_max(column: str, steps: int) -> RowFeature:
     """The largest value of the next ``steps`` rows; null if the series ends before them."""
 
     def over(window: WindowSpec) -> Column:
-        frame = window.rowsBetween(1, steps)
-        return F.when(F.count("*").over(frame) == steps, F.max(column).over(frame))
+        is_complete = F.lead(F.lit(True), steps).over(window)
+        return F.when(is_complete, F.max(column).over(window.rowsBetween(1, steps)))
 
     return RowFeature(over, after=steps)
 

@@ -26,7 +26,7 @@ from motecast.operators.spatial import DISTANCE
 from motecast.operators.windows import add_row_features, reach_of
 from motecast.plans.cleaning import placed
 from motecast.plans.features import HORIZONS, label_feature, lag_features
-from motecast.plans.industry import RADIUS_KM, add_density, industrial_density
+from motecast.plans.industry import RADIUS_KM, industrial_density
 from motecast.plans.stations import (
     MIN_WEATHER_VALUES,
     air_stations,
@@ -66,16 +66,18 @@ def enrich(
     """Join the cleaned sources, leaving gaps open. A year without a register counts no plants."""
     stations = materialize(air_stations(readings).select(STATION, "lat", "lon"))
 
-    def with_plants() -> DataFrame:
+    def plants_by_year() -> DataFrame:
         density = industrial_density(stations, emissions, settings.radius_km)
-        return add_density(placed(readings), density.select(STATION, "annee", PLANT_COUNT))
+        by_year = F.map_from_entries(F.collect_list(F.struct("annee", PLANT_COUNT)))
+        return density.groupBy(STATION).agg(by_year.alias("plants_by_year"))
 
-    def weather_mapping() -> WeatherMapping:
-        complete = complete_weather_stations(weather, settings.min_weather_values)
-        return WeatherMapping(map_to_weather(stations, complete))
+    def nearest_weather() -> DataFrame:
+        return map_to_weather(stations, complete_weather_stations(weather, settings.min_weather_values))
 
-    rows, mapping = run_concurrently(readings.sparkSession, [with_plants, weather_mapping])
-    return add_weather(rows, weather, mapping).select(
+    # All that is known about a station goes into one lookup, so the readings are joined to it once.
+    plants, nearest = run_concurrently(readings.sparkSession, [plants_by_year, nearest_weather])
+    mapping = WeatherMapping(nearest.join(plants, STATION, "left"))
+    return add_weather(placed(readings), weather, mapping).select(
         *ROW_IDS,
         TIME,
         STATION,
@@ -86,7 +88,7 @@ def enrich(
         DISTANCE,
         PM25,
         *WEATHER,
-        F.zeroifnull(PLANT_COUNT).alias(PLANT_COUNT),
+        F.zeroifnull(F.try_element_at("plants_by_year", F.year(TIME))).alias(PLANT_COUNT),
     )
 
 

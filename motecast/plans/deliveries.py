@@ -1,4 +1,8 @@
-"""What a new delivery of readings changes in a stored table. Results are whole quarters to replace."""
+"""What a new delivery of readings changes in a stored table.
+
+Arrived and stored rows both carry ``PERIOD``. A merge returns the whole new content of each period
+that changes, and reads no others.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,18 +12,18 @@ from motecast.operators.joins import Lookup
 from motecast.operators.windows import add_row_features, reach_of
 from motecast.plans.cleaning import measured
 from motecast.plans.features import READING_SERIES, label_feature, lag_features
-from motecast.plans.quarters import QUARTER, in_quarters_of, with_quarter
+from motecast.plans.periods import PERIOD, in_periods_of
 from motecast.scratch import materialize_columns
 
-_STATION_QUARTER = [STATION, *QUARTER]
+_STATION_PERIOD = [STATION, PERIOD]
 
 
 def merge_revisions(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Keep one row per station and time. The highest ``line_id`` wins, even with a null value."""
-    versions = with_quarter(arrived, TIME).withColumn("first_line_id", F.col("line_id"))
+    versions = arrived.withColumn("first_line_id", F.col("line_id"))
     return (
-        _with_stored_quarters(versions, stored)
-        .groupBy(STATION, TIME, *QUARTER)
+        _with_stored_periods(versions, stored)
+        .groupBy(STATION, TIME, PERIOD)
         .agg(
             F.max("line_id").alias("line_id"),
             F.min("first_line_id").alias("first_line_id"),
@@ -31,7 +35,7 @@ def merge_revisions(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
 def daily_figures(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Summarise readings by station and day, in figures that ``merge_days`` can add up."""
     is_above = F.col(PM25) > threshold
-    days = (
+    return (
         measured(readings)
         .groupBy(STATION, F.col(TIME).cast("date").alias("day"))
         .agg(
@@ -42,14 +46,13 @@ def daily_figures(readings: DataFrame, threshold: float = THRESHOLD) -> DataFram
             F.min(F.when(is_above, F.col(TIME))).alias("first_exceedance"),
         )
     )
-    return with_quarter(days, "day")
 
 
 def merge_days(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Add new ``daily_figures`` to the stored ones."""
     return (
-        _with_stored_quarters(arrived, stored)
-        .groupBy(STATION, "day", *QUARTER)
+        _with_stored_periods(arrived, stored)
+        .groupBy(STATION, "day", PERIOD)
         .agg(
             F.sum("n_readings").alias("n_readings"),
             F.sum("sum_pm25").alias("sum_pm25"),
@@ -61,39 +64,43 @@ def merge_days(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
     )
 
 
-def merge_features(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+def series_lengths(rows: DataFrame) -> DataFrame:
+    """Count the rows of each station and period."""
+    return rows.groupBy(*_STATION_PERIOD).agg(F.count("*").alias("rows"))
+
+
+def merge_features(arrived: DataFrame, stored: DataFrame | None, lengths: DataFrame | None) -> DataFrame:
     """Give new rows their lags and forward label, and correct those of the stored rows around them.
 
-    Only the station-quarters within reach of a new row are computed again. A row that is stored
-    already changes nothing.
+    ``lengths``, the ``series_lengths`` of the stored table, tells which station-periods are within
+    reach of a new row; only those are computed again. A row that is stored already changes nothing.
     """
     features = {**lag_features(), LABEL: label_feature("forward")}
-    arrived = with_quarter(arrived, TIME)
     if stored is None:
         return add_row_features(arrived, READING_SERIES, features)
-    affected = Lookup(_affected_station_quarters(arrived, stored, *reach_of(features)))
+    affected = Lookup(_affected_station_periods(arrived, lengths, *reach_of(features)))
     stale = affected.table.where("is_stale")
-    context = affected.join_to(stored.where(in_quarters_of(affected.table)), _STATION_QUARTER, "left_semi")
+    context = affected.join_to(stored.where(in_periods_of(affected.table)), _STATION_PERIOD, "left_semi")
     series = materialize_columns(context.select(*arrived.columns).unionByName(arrived).distinct())
-    fresh = affected.join_to(add_row_features(series, READING_SERIES, features), _STATION_QUARTER, "left_semi", stale)
-    unchanged = affected.join_to(stored.where(in_quarters_of(stale)), _STATION_QUARTER, "left_anti", stale)
+    fresh = affected.join_to(add_row_features(series, READING_SERIES, features), _STATION_PERIOD, "left_semi", stale)
+    unchanged = affected.join_to(stored.where(in_periods_of(stale)), _STATION_PERIOD, "left_anti", stale)
     return fresh.unionByName(unchanged).select(*stored.columns)
 
 
-def _with_stored_quarters(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _with_stored_periods(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
     if stored is None:
         return arrived
-    return arrived.unionByName(stored.where(in_quarters_of(arrived)).select(*arrived.columns))
+    return arrived.unionByName(stored.where(in_periods_of(arrived)).select(*arrived.columns))
 
 
-def _affected_station_quarters(arrived: DataFrame, stored: DataFrame, before: int, after: int) -> DataFrame:
-    """Return the station-quarters whose features may change, marked ``is_stale``, and those that they read.
+def _affected_station_periods(arrived: DataFrame, lengths: DataFrame, before: int, after: int) -> DataFrame:
+    """Return the station-periods whose features may change, marked ``is_stale``, and those that they read.
 
     A new row is read by ``before`` later and ``after`` earlier rows. Distances count stored rows only,
     which can make the reach wider than it needs to be but never narrower.
     """
-    onward = Window.partitionBy(STATION).orderBy(*QUARTER)
-    backward = Window.partitionBy(STATION).orderBy(*map(F.desc, QUARTER))
+    onward = Window.partitionBy(STATION).orderBy(PERIOD)
+    backward = Window.partitionBy(STATION).orderBy(F.desc(PERIOD))
     end = F.col("rows_so_far")
     start = end - F.col("rows")
 
@@ -103,13 +110,12 @@ def _affected_station_quarters(arrived: DataFrame, stored: DataFrame, before: in
         return flag | follows | precedes
 
     return (
-        stored.select(*_STATION_QUARTER, F.lit(False).alias("is_new"))
-        .unionByName(arrived.select(*_STATION_QUARTER, F.lit(True).alias("is_new")))
-        .groupBy(*_STATION_QUARTER)
-        .agg(F.count_if(~F.col("is_new")).alias("rows"), F.bool_or("is_new").alias("has_new_rows"))
+        lengths.unionByName(arrived.select(*_STATION_PERIOD, F.lit(0).alias("rows")))
+        .groupBy(*_STATION_PERIOD)
+        .agg(F.sum("rows").alias("rows"), (F.min("rows") == 0).alias("has_new_rows"))
         .withColumn("rows_so_far", F.sum("rows").over(onward))
         .withColumn("is_stale", near(F.col("has_new_rows"), before, after))
         .withColumn("is_read", near(F.col("is_stale"), after, before))
         .where("is_read")
-        .select(*_STATION_QUARTER, "is_stale")
+        .select(*_STATION_PERIOD, "is_stale")
     )

@@ -8,7 +8,6 @@ from motecast.functions.calendar import hour_number
 from motecast.operators.joins import Lookup
 from motecast.operators.profiling import fill_rate
 from motecast.operators.reshape import drop_unparsed
-from motecast.operators.spatial import DISTANCE
 
 HOUR_NUMBER = "hour_number"
 MATCH_KEY = (WEATHER_STATION, HOUR_NUMBER)
@@ -19,10 +18,10 @@ class WeatherMapping:
     """Which weather station serves each measuring station; brings both sides to ``MATCH_KEY``."""
 
     def __init__(self, nearest_stations: DataFrame) -> None:
-        self._stations = Lookup(nearest_stations.select(STATION, WEATHER_STATION, DISTANCE))
+        self._stations = Lookup(nearest_stations.drop("nom_station_meteo"))
 
     def key_readings(self, readings: DataFrame) -> DataFrame:
-        """Add the weather station, its distance and the hour to every reading."""
+        """Add the hour, and the columns that the mapping has for its station, to every reading."""
         timed = readings.withColumn(HOUR_NUMBER, hour_number(F.col(TIME)))
         return self._stations.join_to(timed, [STATION], "left")
 
@@ -46,7 +45,7 @@ def add_weather(readings: DataFrame, weather: DataFrame, mapping: WeatherMapping
     execution splits what skew remains.
     """
     joined = mapping.key_readings(readings).join(mapping.key_weather(weather), list(MATCH_KEY), "left")
-    return joined.select(*readings.columns, "weather_line_id", WEATHER_STATION, DISTANCE, *WEATHER)
+    return joined.drop(HOUR_NUMBER)
 
 
 def weather_coverage(with_weather: DataFrame) -> DataFrame:

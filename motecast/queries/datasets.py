@@ -7,7 +7,7 @@ from motecast.jobs import incremental, storage
 from motecast.jobs.consolidation import consolidate, consolidate_files
 from motecast.jobs.study import INPUTS
 from motecast.plans.dataset import DatasetSettings
-from motecast.plans.quarters import QUARTER
+from motecast.plans.periods import PERIOD
 from motecast.queries import inputs
 from motecast.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def upsert_revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.scratch_store(spark)
     for name, delivery in _in_order_of_arrival(inputs.readings(spark, data_dir), 3).items():
         incremental.upsert_readings(delivery, store, name)
-    return store.read("current").drop(*QUARTER)
+    return store.read("current").drop(PERIOD)
 
 
 def refresh_features_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def refresh_features_incrementally(spark: SparkSession, data_dir: str) -> DataFr
     store = inputs.scratch_store(spark)
     for name, delivery in _in_order_of_arrival(inputs.readings(spark, data_dir), 2).items():
         incremental.refresh_features(delivery, store, name)
-    return store.read("features").drop(*QUARTER)
+    return store.read("features").drop(PERIOD)
 
 
 def build_consolidated_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast.domain import MODEL, TIME
-from motecast.plans.quarters import QUARTER
+from motecast.plans.periods import PERIOD
 from motecast.queries import inputs
 from motecast.queries.surroundings import nearest_weather_station
 from motecast.sources.tables import read_table
@@ -22,7 +22,7 @@ def stream_daily_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily PM2.5 figures and first exceedance, late rows included."""
     store = inputs.scratch_store(spark)
     readings.track_daily_exceedances(_reading_stream(spark, data_dir), store).awaitTermination()
-    return store.read("days").drop("sum_pm25", *QUARTER)
+    return store.read("days").drop("sum_pm25", PERIOD)
 
 
 def stream_station_features(spark: SparkSession, data_dir: str) -> DataFrame:

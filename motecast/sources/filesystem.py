@@ -30,14 +30,22 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all; raise if it exists already."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._path(name)) or not self._files.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        target = self._path(new_name)
+        if self._files.exists(target):
+            raise FileExistsError(f"{self.uri}/{new_name}")
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._path(name), target):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.uri}.")
 
     def create_temporary_child(self, prefix: str) -> str:
         """Make a new folder of a unique name, which is removed when the application ends."""

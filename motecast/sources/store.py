@@ -22,9 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from motecast.concurrency import run_concurrently
+from motecast.scratch import small_table
 from motecast.sources.delimited import csv_reader, csv_writer
 from motecast.sources.filesystem import Folder
 
+# Spark's folder name for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Store:
     """The tables at one output location, as of the last commit."""
@@ -32,7 +36,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, location)
-        self._manifest = {"version": 0, "progress": {}, "tables": {}}
+        self._manifest = {"version": 0, "settings": {}, "progress": {}, "tables": {}}
         if commits := self._folder.glob("_commits/*.json"):
             self._manifest = json.loads(self._folder.read_text(commits[-1]))
 
@@ -55,7 +59,7 @@ class Store:
         """Return a table. Later commits do not change what the result reads."""
         if table not in self.tables:
             raise KeyError(f"{self.location} holds {self.tables}, but no table {table!r}.")
-        return self._load(table, self._manifest["tables"][table])
+        return _load(self.spark, f"{self.location}/{table}", self._manifest["tables"][table])
 
     def get(self, table: str) -> DataFrame | None:
         """Return a table, or None if it has not been written yet."""
@@ -78,35 +82,39 @@ class Store:
 
         return list(unused("*/write=*"))
 
+    def fix_setting(self, name: str, value: str) -> None:
+        """Record a setting with the next commit, or raise if the store was written with another value."""
+        recorded = self._manifest["settings"].setdefault(name, value)
+        if recorded != value:
+            raise ValueError(f"{self.location} was written with {name} {recorded}, not {value}; use a new location.")
+
     @contextlib.contextmanager
     def commit(self, progress: Mapping[str, object] | None = None) -> Iterator[Commit]:
         """Publish all writes of the block and ``progress`` together, or nothing if the block raises."""
         manifest = copy.deepcopy(self._manifest)
-        yield Commit(self, manifest["tables"])
+        yield Commit(self.spark, self._folder, manifest["tables"])
         manifest["version"] += 1
         manifest["progress"].update(progress or {})
         self._folder.create_text(f"_commits/{manifest['version']:010d}.json", json.dumps(manifest))
         self._manifest = manifest
 
-    def _load(self, table: str, entry: Mapping) -> DataFrame:
-        schema, root = StructType.fromJson(entry["schema"]), f"{self.location}/{table}"
-        reader = csv_reader(self.spark, schema) if entry["csv"] else self.spark.read.format("parquet")
-        folders = [f"{root}/{name}" for name in entry["folders"]]
-        return reader.schema(schema).option("basePath", root).load(folders).select(*schema.names)
-
 
 class Commit:
     """The writes of one commit. Each returns the rows it wrote, read back from their files."""
 
-    def __init__(self, store: Store, tables: dict) -> None:
-        self._store = store
+    def __init__(self, spark: SparkSession, folder: Folder, tables: dict) -> None:
+        self._spark = spark
+        self._folder = folder
         self._tables = tables
 
-    def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), csv: bool = False
-    ) -> DataFrame:
+    def drop(self, *tables: str) -> None:
+        """Remove tables from the store's listing; their files become superseded."""
+        for table in tables:
+            self._tables.pop(table, None)
+
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), csv: bool = False) -> DataFrame:
         """Make ``rows`` the whole content of a table, as Parquet or CSV."""
-        self._tables.pop(table, None)
+        self.drop(table)
         return self.append(table, rows, partition_by, csv)
 
     def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -116,22 +124,35 @@ class Commit:
             return self.replace(table, builders[table]())
 
         actions = (functools.partial(build_and_replace, table) for table in builders)
-        return dict(zip(builders, run_concurrently(self._store.spark, actions)))
+        return dict(zip(builders, run_concurrently(self._spark, actions)))
 
-    def append(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), csv: bool = False
-    ) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), csv: bool = False) -> DataFrame:
         """Add ``rows`` to a table."""
         written = self._write(table, rows, partition_by, csv)
         return self._record(table, written, kept=self._folders_of(table))
 
+    def append_or_set_aside(self, table: str, aside: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Add ``rows`` to a table, but those whose partition columns are all null to the table ``aside``.
+
+        One pass writes both; the folder of the null partition is then handed to the other table.
+        """
+        written = self._write(table, rows, partition_by, csv=False)
+        [folder] = written["folders"]
+        null_partition = "/".join([table, folder, *(f"{column}={_NULL_PARTITION}" for column in partition_by)])
+        has_rows_aside = bool(self._folder.glob(null_partition))
+        if has_rows_aside:
+            self._folder.move(null_partition, f"{aside}/{folder}")
+        others = _entry(rows.drop(*partition_by), [folder] if has_rows_aside else [], csv=False)
+        self._record(table, written, kept=self._folders_of(table))
+        self._record(aside, others, kept=self._folders_of(aside))
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Replace the partitions in which ``rows`` has rows, and leave the others' files in place."""
         if any("/" not in name for name in self._folders_of(table)):
             raise ValueError(f"Table {table!r} was not written partition by partition.")
         written = self._write(table, rows, partition_by, csv=False)
         pattern = "/".join([*written["folders"], *(f"{column}=*" for column in partition_by)])
-        written["folders"] = Folder(rows.sparkSession, f"{self._store.location}/{table}").glob(pattern)
+        written["folders"] = Folder(rows.sparkSession, f"{self._folder.uri}/{table}").glob(pattern)
         replaced = {name.split("/", 1)[1] for name in written["folders"]}
         kept = [name for name in self._folders_of(table) if name.split("/", 1)[1] not in replaced]
         return self._record(table, written, kept)
@@ -145,9 +166,22 @@ class Commit:
             # Rebalancing gives few files per partition, yet splits a large partition over tasks.
             rows = rows.hint("rebalance", *partition_by)
         writer = csv_writer(rows) if csv else rows.write.format("parquet")
-        writer.partitionBy(*partition_by).save(f"{self._store.location}/{table}/{folder}")
-        return {"csv": csv, "schema": rows.schema.toNullable().jsonValue(), "folders": [folder]}
+        writer.partitionBy(*partition_by).save(f"{self._folder.uri}/{table}/{folder}")
+        return _entry(rows, [folder], csv)
 
     def _record(self, table: str, written: dict, kept: list[str]) -> DataFrame:
         self._tables[table] = {**written, "folders": kept + written["folders"]}
-        return self._store._load(table, written)
+        return _load(self._spark, f"{self._folder.uri}/{table}", written)
+
+
+def _entry(rows: DataFrame, folders: list[str], csv: bool) -> dict:
+    """Describe a table for the manifest."""
+    return {"csv": csv, "schema": rows.schema.toNullable().jsonValue(), "folders": folders}
+
+
+def _load(spark: SparkSession, root: str, entry: Mapping) -> DataFrame:
+    schema = StructType.fromJson(entry["schema"])
+    if not entry["folders"]:
+        return small_table(spark, [], schema.toDDL())
+    reader = csv_reader(spark, schema) if entry["csv"] else spark.read.format("parquet").schema(schema)
+    return reader.load([f"{root}/{name}" for name in entry["folders"]], basePath=root).select(*schema.names)

@@ -9,7 +9,7 @@ from motecast.functions.calendar import hour_start
 from motecast.operators.reshape import union_all
 from motecast.plans.cleaning import clean_readings, clean_weather
 from motecast.plans.features import series_rows
-from motecast.plans.quarters import QUARTER, in_quarters_of, with_quarter
+from motecast.plans.periods import DEFAULT_PERIOD, PERIOD, in_periods_of, with_period
 from motecast.plans.weather import HOUR_NUMBER, MATCH_KEY, OBSERVATION, WeatherMapping
 from motecast.scratch import materialize
 from motecast.sources.store import Commit, Store
@@ -22,20 +22,22 @@ def enrich_with_weather(
     nearest_stations: DataFrame,
     store: Store,
     every: str | None = None,
+    period: str = DEFAULT_PERIOD,
 ) -> StreamingQuery:
     """Append to ``pairs`` each reading with every observation of its hour at its weather station.
 
     Both sides are kept in ``arrivals``. A pair is written by the batch that brings its later half,
-    which looks only into the quarters that it touches.
+    which looks only into the periods that it touches.
     """
+    store.fix_setting("period", period)
     mapping = WeatherMapping(nearest_stations)
 
     def match(batch: DataFrame, commit: Commit) -> None:
         batch = materialize(batch)
         keyed_readings = mapping.key_readings(_side(batch, "reading")).dropna(subset=WEATHER_STATION)
         keyed = union_all([keyed_readings, mapping.key_weather(_side(batch, "weather"))])
-        new = commit.append("arrivals", with_quarter(keyed, hour_start(F.col(HOUR_NUMBER))), partition_by=QUARTER)
-        old = store.read("arrivals").where(in_quarters_of(new)) if "arrivals" in store.tables else new.limit(0)
+        new = commit.append("arrivals", with_period(keyed, hour_start(F.col(HOUR_NUMBER)), period), [PERIOD])
+        old = store.read("arrivals").where(in_periods_of(new)) if "arrivals" in store.tables else new.limit(0)
         commit.append("pairs", _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new)))
 
     readings = series_rows(clean_readings(raw_readings)).select(F.struct("*").alias("reading"))

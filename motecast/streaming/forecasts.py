@@ -6,17 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motecast.domain import MODEL, TIME
 from motecast.functions.calendar import month_start
-from motecast.operators.metrics import CELLS, binary_scores
-from motecast.sources.store import Store
+from motecast.operators.metrics import CELLS, add_scores, binary_scores
+from motecast.sources.store import Commit, Store
 from motecast.streaming.runner import start
 
 
 def track_forecast_metrics(forecasts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``monthly_metrics`` current: each model's confusion counts and F1 score per month.
+    """Keep ``monthly_metrics`` current: each model's confusion counts and F1 score per month."""
+    keys = [MODEL, "month_start"]
+
+    def merge(batch: DataFrame, commit: Commit) -> None:
+        counts = binary_scores(batch, keys).select(*keys, *CELLS)
+        if "monthly_metrics" in store.tables:
+            counts = counts.unionByName(store.read("monthly_metrics").drop("f1_score"))
+        totals = counts.groupBy(*keys).agg(*(F.sum(cell).alias(cell) for cell in CELLS))
+        commit.replace("monthly_metrics", add_scores(totals).select(*keys, *CELLS, "f1_score"))
 
-    One row per model and month is little enough for Spark's own state store to keep for ever.
-    """
     month = month_start(F.col(TIME)).alias("month_start")
-    scores = binary_scores(forecasts.where(F.col(TIME).isNotNull()), [MODEL, month])
-    monthly = scores.select(MODEL, "month_start", *CELLS, "f1_score")
-    return start(monthly, store, lambda batch, commit: commit.replace("monthly_metrics", batch), every, "complete")
+    return start(forecasts.select(MODEL, month, "y_true", "y_pred").dropna(), store, merge, every)

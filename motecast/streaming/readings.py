@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motecast.domain import PM25, STATION, STATION_NAME, THRESHOLD, TIME
-from motecast.functions.parsing import parse_export_time
+from motecast.domain import PM25, STATION, STATION_NAME, TIME
 from motecast.operators.windows import reach_of
-from motecast.plans.cleaning import clean_readings, in_region, placed
+from motecast.plans.cleaning import clean_readings, in_region
 from motecast.plans.deliveries import daily_figures, merge_days
 from motecast.plans.features import lag_features, series_rows
-from motecast.plans.quarters import QUARTER, with_quarter
+from motecast.plans.periods import DEFAULT_PERIOD, PERIOD, QUARTER, with_period, with_quarter
 from motecast.scratch import materialize
 from motecast.sources.store import Commit, Store
 from motecast.streaming.runner import start
@@ -18,23 +17,23 @@ from motecast.streaming.runner import start
 
 def ingest_readings(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append the region's cleaned rows to ``readings`` by quarter, and untimed ones to ``set_aside``."""
+    cleaned = clean_readings(in_region(raw)).select("line_id", TIME, STATION, STATION_NAME, PM25)
 
     def append(batch: DataFrame, commit: Commit) -> None:
-        timed = placed(clean_readings(batch)).select("line_id", TIME, STATION, STATION_NAME, PM25)
-        commit.append("readings", with_quarter(timed, TIME), partition_by=QUARTER)
-        commit.append("set_aside", batch.where(parse_export_time(F.col("date_de_debut")).isNull()))
+        commit.append_or_set_aside("readings", "set_aside", batch, QUARTER)
 
-    return start(in_region(raw), store, append, every)
+    return start(with_quarter(cleaned, TIME), store, append, every)
 
 
 def track_daily_exceedances(
-    raw: DataFrame, store: Store, every: str | None = None, threshold: float = THRESHOLD
+    raw: DataFrame, store: Store, every: str | None = None, period: str = DEFAULT_PERIOD
 ) -> StreamingQuery:
     """Keep ``days`` current: each station's daily figures, corrected whenever late rows arrive."""
+    store.fix_setting("period", period)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        arrived = materialize(daily_figures(batch, threshold))
-        commit.replace_partitions("days", merge_days(arrived, store.get("days")), QUARTER)
+        arrived = materialize(with_period(daily_figures(batch), F.col("day"), period))
+        commit.replace_partitions("days", merge_days(arrived, store.get("days")), [PERIOD])
 
     return start(clean_readings(raw).select(STATION, TIME, PM25), store, merge, every)
 

@@ -28,29 +28,22 @@ def replay(table: DataFrame, columns: Sequence[str], batches: int = 3) -> DataFr
 
 
 def start(
-    stream: DataFrame,
-    store: Store,
-    apply_batch: Callable[[DataFrame, Commit], object],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, apply_batch: Callable[[DataFrame, Commit], None], every: str | None = None
 ) -> StreamingQuery:
     """Commit each micro-batch to ``store``, with the query's checkpoint beside the tables.
 
     The query handles the files that are there and ends, or polls at the interval ``every``, such as
     ``"5 minutes"``. Spark offers a batch again after a stop; one that was committed is skipped.
     """
+    store.fix_setting("stream columns", ", ".join(stream.columns))
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.progress.get("batch", -1):
-            # A stateful query commits its own state only when the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.commit({"batch": batch_id}) as commit:
-            apply_batch(batch, commit)
+        if batch_id > store.progress.get("batch", -1):
+            with store.commit({"batch": batch_id}) as commit:
+                apply_batch(batch, commit)
 
     return (
         stream.writeStream.foreachBatch(commit_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.location}/_checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from motecast.jobs import incremental, storage
 from motecast.plans.cleaning import clean_readings
-from motecast.plans.quarters import QUARTER
+from motecast.plans.periods import PERIOD, QUARTER
 from motecast.queries.statements import statement
 from motecast.queries.surroundings import nearest_weather_station
 from motecast.sources.filesystem import Folder
@@ -45,7 +45,7 @@ def test_the_archive_sets_aside_rows_without_a_usable_time(spark, store):
     for _ in range(2):
         storage.store_readings_by_quarter(raw, store)
     assert tuples(store.read("readings"), "line_id", *QUARTER) == [(1, 2024, 1)]
-    assert tuples(store.read("set_aside"), "line_id", "reason") == [(2, "unreadable time"), (3, "outside the period")]
+    assert tuples(store.read("set_aside"), "line_id", "date_de_debut") == [(2, "n/d"), (3, "2026/07/10 08:00:00")]
 
 
 def test_upserts_depend_on_neither_order_nor_repetition_nor_stops(spark, store, monkeypatch):
@@ -64,6 +64,14 @@ def test_upserts_depend_on_neither_order_nor_repetition_nor_stops(spark, store,
     assert tuples(resumed.read("set_aside"), "line_id") == [(7,)]
 
 
+def test_a_store_keeps_the_period_that_it_was_laid_out_by(spark, store):
+    two_days = delivered(spark, [reading(1, "A", 0, 3), reading(2, "A", 24, 4)])
+    incremental.upsert_readings(two_days, store, "first", period="day")
+    assert [folder[-10:] for folder in store.folders("current")] == ["2024-03-29", "2024-03-30"]
+    with pytest.raises(ValueError, match="written with period day"):
+        incremental.upsert_readings(two_days, Store(spark, store.location), "second", period="month")
+
+
 def test_refreshing_corrects_rows_several_quarters_away_and_no_others(spark, store, tmp_path):
     rng = random.Random(1)
     sparse = [reading(n, "A", n * QUARTER_HOURS / 25, rng.randint(0, 26)) for n in range(400)]
@@ -74,7 +82,7 @@ def test_refreshing_corrects_rows_several_quarters_away_and_no_others(spark, sto
         incremental.refresh_features(delivered(spark, late), store, name)
     land(tmp_path, "air_readings", sparse + late)
     expected = run_sql(statement("refresh_features_incrementally"), str(tmp_path))
-    assert_same_rows(store.read("features").drop(*QUARTER), expected)
+    assert_same_rows(store.read("features").drop(PERIOD), expected)
     assert len(before - set(store.folders("features"))) == 5
 
 
@@ -110,7 +118,7 @@ def test_streams_resume_after_stops_on_either_side_of_a_commit(spark, store, tmp
 def test_ingestion_sets_aside_regional_rows_without_a_time(spark, store, tmp_path):
     land(tmp_path, "air_readings", [reading(1, "FR04A", None, 1), reading(2, "FR05A", None, 1)])
     readings.ingest_readings(watch(spark, tmp_path, "air_readings"), store).awaitTermination()
-    assert tuples(store.read("set_aside"), "line_id", "date_de_debut") == [(1, "n/d")]
+    assert tuples(store.read("set_aside"), "line_id", "datetime_debut") == [(1, None)]
     assert store.read("readings").isEmpty()
 
 

@@ -76,7 +76,12 @@ def test_a_weather_file_that_is_cut_short_gives_no_row_at_all(spark, store):
 
 
 def test_header_audit_counts_files_not_fields(spark):
-    files = {"air/a.csv": "Zas;;zas ;Zas\n", "air/b.csv": '\ufeff"Été",Zas', "air/c.csv": '"Été",Zas\n1', "air/d.csv": ""}
+    files = {
+        "air/twice.csv": "Zas;;zas ;Zas\n",
+        "air/marked.csv": '\ufeff"Été",Zas',
+        "air/quoted.csv": '"Été",Zas\n1',
+        "air/empty.csv": "",
+    }
     assert tuples(landing.header_audit(landed_files(spark, files))) == [
         ("Zas", "zas", 3, 1, 4, 1),
         ("zas ", "zas", 1, 3, 3, 1),

@@ -50,7 +50,8 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, store):
 
 
 def test_csv_round_trip_is_exact(spark, store):
-    texts = [" padded ", "é e\u0301", 'a,"b"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#a", "null", "\t"]
+    texts = [" padded ", "é e\u0301", 'a,"b"', '"', '""', "\\", '\\"', "#a", "null", "\t"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\n"]
     times = [datetime(2024, 3, 31, 2, 30), datetime(2024, 1, 1, 0, 0, 0, 123400), datetime(1, 1, 1), None]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, None]
     rows = [(text, times[n % 4], numbers[n % 4], n) for n, text in enumerate([*texts, "x" * 100_000, None])]
