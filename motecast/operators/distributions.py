@@ -1,19 +1,22 @@
 """Histograms and Gaussian kernel density curves, with their own scale for each group."""
 
+import functools
+import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motecast.functions.numbers import finite
 from motecast.operators.joins import Lookup
 from motecast.operators.reshape import VALUE, VARIABLE, long_form
 
 # Lifts a value that lies on a bin edge into the upper bin, whatever the rounding of the width.
 _EDGE_TOLERANCE = 1e-9
-# Beyond this many bandwidths the kernel is exactly 0 in double precision.
-_KERNEL_SUPPORT = 39
 _SMALLEST_DENSITY = 1e-12
+# The largest |z * d| in the series of ``_kernel_density``; k terms then err by under 2.5 * 0.45^k / k!.
+_SERIES_ARGUMENT = 0.45
 
 
 def histograms(
@@ -51,46 +54,68 @@ def histograms(
     )
 
 
-def density_curves(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), points: int = 1000
-) -> DataFrame:
-    """Return the exact kernel density of each group that has two distinct values.
+def density_curves(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), points: int = 1000) -> DataFrame:
+    """Return the kernel density, to twelve digits, of each group that has two distinct values.
 
     The bandwidth follows Scott's rule, and the points reach half the range beyond either extreme.
-    Each distinct value is spread only over the points where its kernel is not zero.
+    A density below 1e-12 is given as 0.
     """
-    keys = [*by, VARIABLE]
-    values = long_form(rows, columns, by).dropna(subset=keys)
-    grids = _density_grids(values, keys, points)
-    masses = grids.join_to(values.groupBy(*keys, VALUE).count(), keys)
-    curves = _sum_kernels(masses, grids.table, by, points, _KERNEL_SUPPORT * F.col("_bandwidth"))
+    # All kernels from further away than this many bandwidths add up to less than 1e-24.
+    reach = F.sqrt(2 * (55 + F.greatest(-F.log("_bandwidth"), F.lit(0))))
+    curves = _kernel_density(rows, columns, by, points, reach, terms=12)
     density = F.col("density")
     return curves.withColumn("density", F.when(density < _SMALLEST_DENSITY, 0.0).otherwise(density))
 
 
-def binned_density_curves(
+def approximate_density_curves(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), points: int = 1000
 ) -> DataFrame:
-    """Return ``density_curves`` to within 1% of each curve's peak, at a cost set by the grid.
+    """Return ``density_curves`` to within 1% of each curve's peak, for a fraction of the work per group."""
+    # Five bandwidths beyond the nearest point, a kernel has fallen to 4e-6 of its value there.
+    reach = 5 + F.col("_step") / (2 * F.col("_bandwidth"))
+    return _kernel_density(rows, columns, by, points, reach, terms=4)
+
+
+def _kernel_density(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], points: int, reach: Column, terms: int
+) -> DataFrame:
+    """Sum the kernels by a fast Gauss transform, so that the shuffle does not grow with the rows.
 
-    Values in a cell of width w are merged at their mean, which changes a kernel z bandwidths away
-    by about (z * w / bandwidth)² / 8 of itself. Cells are sized to keep that at 0.5% for every z
-    that matters: up to four bandwidths beyond the nearest point.
+    In bandwidths from the centre of a narrow cell, let a value lie at d and a point at z. Their
+    kernel is exp(-z²/2) * exp(-d²/2) * exp(z * d). With the last factor expanded in powers of z, all
+    values of a cell reduce to a few sums, and only cells are spread over the points within ``reach``.
     """
     keys = [*by, VARIABLE]
     values = long_form(rows, columns, by).dropna(subset=keys)
-    grids = _density_grids(values, keys, points)
-    bandwidth, step = F.col("_bandwidth"), F.col("_step")
-    cell_width = 0.2 * bandwidth / (4 + step / (2 * bandwidth))
-    masses = (
+    grids = Lookup(_density_grids(values, keys, points).withColumn("_reach", reach))
+    start, step, bandwidth, reach, d, z = map(F.col, ("_start", "_step", "_bandwidth", "_reach", "_d", "_z"))
+    position, cell_width = (F.col(VALUE) - start) / bandwidth, 2 * _SERIES_ARGUMENT / reach
+    powers = itertools.accumulate(range(1, terms), lambda term, k: term * d * (1 / k), initial=F.col("_weight"))
+    cells = (
         grids.join_to(values, keys)
-        .groupBy(*grids.table.columns, F.floor((F.col(VALUE) - F.col("_start")) / cell_width))
-        .agg(F.avg(VALUE).alias(VALUE), F.count("*").alias("count"))
+        .withColumn("_centre", F.rint(position / cell_width) * cell_width)
+        .withColumn("_d", position - F.col("_centre"))
+        .withColumn("_weight", F.exp(-d * d / 2))
+        .groupBy(*grids.table.columns, "_centre")
+        .agg(*(F.sum(power).alias(f"_sum{k}") for k, power in enumerate(powers)))
+    )
+    centre, spacing = F.col("_centre"), step / bandwidth
+    first = F.greatest(F.floor((centre - reach) / spacing), F.lit(0)).cast("int")
+    last = F.least(F.ceil((centre + reach) / spacing), F.lit(points - 1)).cast("int")
+    series = functools.reduce(lambda higher, k: higher * z + F.col(f"_sum{k}"), reversed(range(terms)), F.lit(0.0))
+    sums = (
+        cells.withColumn("point", F.explode(F.sequence(first, last)))
+        .withColumn("_z", F.col("point") * spacing - centre)
+        .groupBy(*keys, "point")
+        .agg(F.sum(F.exp(-z * z / 2) * series).alias("_kernels"))
+    )
+    density = F.zeroifnull("_kernels") / (F.col("_n") * bandwidth * math.sqrt(2 * math.pi))
+    return _on_full_grid(grids.table, sums, keys, "point", points).select(
+        VARIABLE, *by, "point", (start + F.col("point") * step).alias("x"), density.alias("density")
     )
-    return _sum_kernels(masses, grids.table, by, points, step + 6 * bandwidth)
 
 
-def _density_grids(values: DataFrame, keys: Sequence[str], points: int) -> Lookup:
+def _density_grids(values: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
     spread = F.max(VALUE) - F.min(VALUE)
     grids = values.groupBy(*keys).agg(
         F.count("*").alias("_n"),
@@ -98,27 +123,7 @@ def _density_grids(values: DataFrame, keys: Sequence[str], points: int) -> Looku
         (F.min(VALUE) - spread / 2).alias("_start"),
         (2 * spread / (points - 1)).alias("_step"),
     )
-    return Lookup(grids.where((F.col("_step") > 0) & (F.col("_bandwidth") > 0)))
-
-
-def _sum_kernels(
-    masses: DataFrame, grids: DataFrame, by: Sequence[str], points: int, reach: Column
-) -> DataFrame:
-    """Spread each weighted value over the points within ``reach`` of it and add up the kernels."""
-    keys = [*by, VARIABLE]
-    value, start, step, bandwidth = map(F.col, (VALUE, "_start", "_step", "_bandwidth"))
-    first = F.greatest(F.floor((value - reach - start) / step), F.lit(0))
-    last = F.least(F.ceil((value + reach - start) / step), F.lit(points - 1))
-    x = start + F.col("point") * step
-    sums = (
-        masses.withColumn("point", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-        .groupBy(*keys, "point")
-        .agg(F.sum(F.col("count") * F.exp(-(((x - value) / bandwidth) ** 2) / 2)).alias("_sum"))
-    )
-    density = F.zeroifnull("_sum") / (F.col("_n") * bandwidth * math.sqrt(2 * math.pi))
-    return _on_full_grid(grids, sums, keys, "point", points).select(
-        VARIABLE, *by, "point", x.alias("x"), density.alias("density")
-    )
+    return grids.where((F.col("_step") > 0) & (finite(F.col("_bandwidth")) > 0))
 
 
 def _on_full_grid(

@@ -93,7 +93,7 @@ def class_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_station_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth PM2.5 density for every station, to within one percent of its peak."""
-    return distributions.binned_density_curves(inputs.history(spark, data_dir), [PM25], [STATION]).drop(VARIABLE)
+    return distributions.approximate_density_curves(inputs.history(spark, data_dir), [PM25], [STATION]).drop(VARIABLE)
 
 
 def box_stats_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def test_histogram_closes_its_last_bin_and_widens_a_constant(spark):
 
 
 @pytest.mark.parametrize(
-    ("estimate", "share_of_peak"), [(distributions.density_curves, 1e-9), (distributions.binned_density_curves, 0.01)]
+    ("estimate", "share_of_peak"), [(distributions.density_curves, 0), (distributions.approximate_density_curves, 0.01)]
 )
 def test_density_curves(spark, estimate, share_of_peak):
     rng = np.random.default_rng(3)
@@ -120,7 +120,7 @@ def test_density_curves(spark, estimate, share_of_peak):
         x = np.linspace(values.min() - np.ptp(values) / 2, values.max() + np.ptp(values) / 2, 1000)
         exact = kernel_density(values, x)
         np.testing.assert_allclose(curve.x, x, atol=1e-9)
-        np.testing.assert_allclose(curve.density, exact, rtol=0, atol=share_of_peak * exact.max())
+        np.testing.assert_allclose(curve.density, exact, rtol=1e-9, atol=1e-12 + share_of_peak * exact.max())
 
 
 def test_pearson_equals_pandas(spark, variables):
