@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.operators.joins import lookup_join
+from motecast.operators.reshape import union_all
 from motecast.plans import catalog
 from motecast.plans import files as landing
 from motecast.plans.cleaning import in_region
@@ -43,7 +44,7 @@ def collect_measurement_exports(files: DataFrame, store: Store) -> None:
                 "problem",
             )
         )
-        commit.replace("exports", report.unionByName(stored) if stored else report)
+        commit.replace("exports", union_all([report, *stored]))
 
 
 def collect_emission_archives(files: DataFrame, store: Store) -> None:
@@ -56,7 +57,7 @@ def collect_emission_archives(files: DataFrame, store: Store) -> None:
     checks = materialize(landing.check_archives(pending))
     with store.commit() as commit:
         commit.append("unpacked", landing.load_register(pending, checks))
-        commit.replace("archives", checks.unionByName(unpacked) if unpacked else checks)
+        commit.replace("archives", union_all([checks, *unpacked]))
     if store.read("archives").agg(F.bool_and(F.col("problem").isNotNull())).first()[0]:
         raise NothingCollectedError(f"Every archive failed; see the table 'archives' in {store.location}.")
     with store.commit() as commit:
@@ -104,11 +105,9 @@ def load_history_files(files: DataFrame, store: Store) -> None:
         commit.replace("history", landing.load_histories(files, statuses))
 
 
-def _unfinished(
-    files: DataFrame, store: Store, ledger: str, is_finished: str
-) -> tuple[DataFrame, DataFrame | None]:
-    """Return the files that earlier runs have not finished, and the ledger rows of those they have."""
+def _unfinished(files: DataFrame, store: Store, ledger: str, is_finished: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Return the files that earlier runs have not finished, and any ledger rows of those they have."""
     if ledger not in store.tables:
-        return files, None
+        return files, []
     finished = store.read(ledger).where(is_finished)
-    return lookup_join(files, finished.select("path"), ["path"], "left_anti"), finished
+    return lookup_join(files, finished.select("path"), ["path"], "left_anti"), [finished]

@@ -39,7 +39,7 @@ def consolidate_files(files: DataFrame, store: Store, settings: DatasetSettings
                 "emissions": lambda: landing.load_register(archives, landing.check_archives(archives)),
             }
         )
-        write_dataset(*sources.values(), commit, settings)
+        write_dataset(sources["air_readings"], sources["weather_hours"], sources["emissions"], commit, settings)
 
 
 def write_dataset(

@@ -75,7 +75,8 @@ class Series:
     def sliced(self, rows: DataFrame, before: int = 0, after: int = 0) -> Slices:
         """Choose cut points for windows that reach ``before`` rows back and ``after`` rows ahead.
 
-        Reads the sort columns of ``rows`` up to twice; materialize costly input first.
+        This reads the sort columns once, and again if a series is long. ``rows`` must give the same
+        rows every time; materialize input that is costly or not deterministic.
         """
         spark = rows.sparkSession
         total, longest = self._estimate_sizes(rows, max(1, rows_per_slice(spark, 0) // _MIN_SAMPLES_PER_SLICE))
@@ -89,6 +90,7 @@ class Series:
         return Slices(self, before, after, cuts, cuts.select(F.size("place")).first()[0])
 
     def _sample(self, rows: DataFrame, stride: int) -> DataFrame:
+        """Draw about every ``stride``-th row, for planning only; no result is computed from it."""
         return rows.where(F.xxhash64(*self.keys, *(self.ids or self.order)) % stride == 0)
 
     def _estimate_sizes(self, rows: DataFrame, stride: int) -> tuple[int, int]:
@@ -163,13 +165,13 @@ class Slices:
         own, place = F.col(SLICE), self.series.place
         lent_back = place < F.get(self._lookup("lend_until"), own - 1)
         lent_ahead = place >= F.get(self._lookup("lend_from"), own)
-        shifts = "if(_back, if(_ahead, array(0, -1, 1), array(0, -1)), if(_ahead, array(0, 1), array(0)))"
+        shifts = F.sequence(F.when(lent_back, -1).otherwise(0), F.when(lent_ahead, 1).otherwise(0))
         return (
             self._locate(rows)
-            .withColumns({"_back": lent_back, "_ahead": lent_ahead})
-            .withColumn("_shift", F.explode_outer(F.expr(shifts)))
+            .withColumn("_shift", shifts)
+            .withColumn("_shift", F.explode_outer("_shift"))
             .withColumns({SLICE: own + F.col("_shift"), BORROWED: F.col("_shift") != 0})
-            .drop("_back", "_ahead", "_shift")
+            .drop("_shift")
         )
 
     def summarize(self, assigned: DataFrame, *aggregates: Column) -> DataFrame:

@@ -210,8 +210,9 @@ def pm25_weather_scatter(history: DataFrame, columns: Sequence[str] = WEATHER) -
     """Every distinct point of each variable against PM2.5, with the variable's rank correlation."""
     points = long_form(history.dropna(subset=PM25), columns, [PM25]).groupBy(VARIABLE, VALUE, PM25).count()
     pairs = [(name, PM25) for name in columns]
-    one_per_column = correlation.spearman(history.select("row_id", PM25, *columns), pairs)
-    return points.join(F.broadcast(one_per_column), F.col(VARIABLE) == F.col("var_x")).select(
+    correlations = correlation.spearman(history.select("row_id", PM25, *columns), pairs)
+    # The broadcast holds one row for each of ``columns``.
+    return points.join(F.broadcast(correlations), F.col(VARIABLE) == F.col("var_x")).select(
         VARIABLE, F.col(VALUE).alias("x"), PM25, F.col("count").alias("n_rows"), F.col("r").alias("spearman_r")
     )
 

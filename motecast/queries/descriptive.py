@@ -8,7 +8,7 @@ from motecast.operators import correlation, distributions
 from motecast.operators.reshape import VARIABLE
 from motecast.plans import descriptive
 from motecast.queries import inputs
-from motecast.sources.tables import read_table
+from motecast.sources.tables import check_tables, read_table
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +149,7 @@ def pooled_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole descriptive report and return its index."""
+    check_tables(spark, data_dir, ["station_hours"])
     store = inputs.scratch_store(spark)
     write_report(read_table(spark, data_dir, "station_hours"), store)
     return store.read("index")

@@ -19,6 +19,7 @@ from motecast.sources.filesystem import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETUP = threading.Lock()
+_OWN_FOLDERS: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +38,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, name: str) -> str:
     """Return an unused location in the shared folder, which lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{name}-{uuid.uuid4().hex}"
+    with _SETUP:
+        owner = spark.sparkContext.applicationId, shared_folder(spark)
+        if owner not in _OWN_FOLDERS:
+            _OWN_FOLDERS[owner] = Folder(spark, shared_folder(spark)).create_temporary_child("motecast")
+    return f"{_OWN_FOLDERS[owner]}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,11 +73,6 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-@functools.cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).create_temporary_child("motecast")
-
-
 @functools.cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="motecast-")

@@ -132,13 +132,13 @@ class Commit:
         return self._record(table, written, kept=self._folders_of(table))
 
     def append_or_set_aside(self, table: str, aside: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Add ``rows`` to a table, but those whose partition columns are all null to the table ``aside``.
+        """Add ``rows`` to a table, but those whose first partition column is null to the table ``aside``.
 
         One pass writes both; the folder of the null partition is then handed to the other table.
         """
         written = self._write(table, rows, partition_by, csv=False)
         [folder] = written["folders"]
-        null_partition = "/".join([table, folder, *(f"{column}={_NULL_PARTITION}" for column in partition_by)])
+        null_partition = f"{table}/{folder}/{partition_by[0]}={_NULL_PARTITION}"
         has_rows_aside = bool(self._folder.glob(null_partition))
         if has_rows_aside:
             self._folder.move(null_partition, f"{aside}/{folder}")

@@ -27,10 +27,14 @@ def enrich_with_weather(
     """Append to ``pairs`` each reading with every observation of its hour at its weather station.
 
     Both sides are kept in ``arrivals``. A pair is written by the batch that brings its later half,
-    which looks only into the periods that it touches.
+    which looks only into the periods that it touches. The first start stores ``nearest_stations``
+    as ``mapping``, and restarts keep to it.
     """
     store.fix_setting("period", period)
-    mapping = WeatherMapping(nearest_stations)
+    if "mapping" not in store.tables:
+        with store.commit() as first:
+            first.replace("mapping", nearest_stations)
+    mapping = WeatherMapping(store.read("mapping"))
 
     def match(batch: DataFrame, commit: Commit) -> None:
         batch = materialize(batch)

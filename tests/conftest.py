@@ -12,6 +12,9 @@ from motecast.session import build_session
 from motecast.sources.store import Store
 from tests.builders import settings
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler does not pay off.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": SHORT_JOB_OPTIONS,
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
