@@ -4,12 +4,14 @@ import argparse
 import dataclasses
 import logging
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from motecast.jobs import collection, consolidation, incremental, modelling, report, storage, study
+from motecast.ml.experiment import Experiment
+from motecast.ml.preparation import SplitSettings
 from motecast.plans.cleaning import clean_readings
 from motecast.plans.dataset import DatasetSettings, as_history
 from motecast.plans.periods import DEFAULT_PERIOD, PERIOD_UNITS
@@ -18,10 +20,12 @@ from motecast.queries.surroundings import nearest_weather_station
 from motecast.session import build_session
 from motecast.sources.filesystem import read_folder
 from motecast.sources.store import Store
-from motecast.sources.tables import SCHEMAS, check_tables, read_table, table_path
+from motecast.sources.tables import RAW_SOURCES, SCHEMAS, check_tables, read_table, table_path
 from motecast.streaming import enrichment, forecasts, readings
 from motecast.streaming.runner import watch_folder
 
+Settings = TypeVar("Settings", DatasetSettings, SplitSettings)
+
 
 class Run:
     """The inputs, the output store and the options of one invocation."""
@@ -46,15 +50,24 @@ class Run:
             return read_folder(self.spark, self.options.input)
         return self.table("landed_files")
 
-    def history(self) -> DataFrame:
-        """The labelled history."""
+    def labelled_rows(self) -> DataFrame:
+        """The consolidated dataset or the labelled history, whichever the input is."""
         if self.options.consolidated:
-            return as_history(Store(self.spark, self.options.input).read("consolidated"))
+            return Store(self.spark, self.options.input).read("consolidated")
         return self.table("station_hours")
 
-    def settings(self) -> DatasetSettings:
-        """The settings of the consolidated dataset."""
-        return DatasetSettings(*(getattr(self.options, field.name) for field in dataclasses.fields(DatasetSettings)))
+    def history(self) -> DataFrame:
+        """The labelled rows, with the columns of the history."""
+        return as_history(self.labelled_rows()) if self.options.consolidated else self.labelled_rows()
+
+    def experiment(self) -> Experiment:
+        """The labelled rows, split for training."""
+        set_up = Experiment.on_dataset if self.options.consolidated else Experiment.on_history
+        return set_up(self.labelled_rows(), self.settings(SplitSettings))
+
+    def settings(self, kind: type[Settings]) -> Settings:
+        """The settings of this kind, from the options named after its fields."""
+        return kind(*(getattr(self.options, field.name) for field in dataclasses.fields(kind)))
 
     def query(self) -> None:
         """Store the result of the named query."""
@@ -70,16 +83,21 @@ class Command(NamedTuple):
     options: dict[str, dict] = {}
 
 
+def _options_of(defaults: Settings) -> dict[str, dict]:
+    return {
+        f"--{name.replace('_', '-')}": {"type": type(default), "default": default, "help": "default: %(default)s"}
+        for name, default in dataclasses.asdict(defaults).items()
+    }
+
+
 _FILES = {"--loose-files": {"action": "store_true", "help": "the input is a landing folder, not a data folder"}}
 _HISTORY = {"--consolidated": {"action": "store_true", "help": "the input is the output of a consolidation"}}
 _DELIVERY = {"--delivery": {"required": True, "help": "name of the delivery; each is merged once"}}
 _STREAM = {"--every": {"help": "poll at this interval, such as '5 minutes', instead of ending"}}
 _PERIOD = {"--period": {"choices": PERIOD_UNITS, "default": DEFAULT_PERIOD, "help": "span of a stored partition"}}
 _REFIT = {"--refit": {"action": "store_true", "help": "fit a new forest even if one is saved"}}
-_SETTINGS = {
-    f"--{field.name.replace('_', '-')}": {"type": field.type, "default": field.default, "help": "default: %(default)s"}
-    for field in dataclasses.fields(DatasetSettings)
-}
+_DATASET = _options_of(DatasetSettings())
+_SPLIT = _options_of(SplitSettings())
 
 COMMANDS = {
     "collect-measurements": Command(
@@ -132,34 +150,40 @@ COMMANDS = {
     ),
     "consolidate": Command(
         "build the consolidated dataset from the raw tables",
-        lambda run: consolidation.consolidate(*map(run.table, study.INPUTS), run.store, run.settings()),
-        _SETTINGS,
+        lambda run: consolidation.consolidate(*map(run.table, RAW_SOURCES), run.store, run.settings(DatasetSettings)),
+        _DATASET,
     ),
     "consolidate-files": Command(
         "build the consolidated dataset from landed files",
-        lambda run: consolidation.consolidate_files(run.files(), run.store, run.settings()),
-        _FILES | _SETTINGS,
+        lambda run: consolidation.consolidate_files(run.files(), run.store, run.settings(DatasetSettings)),
+        _FILES | _DATASET,
     ),
     "export": Command(
-        "publish the labelled history as CSV", lambda run: storage.export_csv(run.history(), run.store), _HISTORY
+        "publish the labelled rows as CSV",
+        lambda run: storage.export_csv(run.labelled_rows(), run.store),
+        _HISTORY,
     ),
     "report": Command(
-        "write the descriptive report", lambda run: report.write_report(run.history(), run.store), _HISTORY
+        "write the descriptive report",
+        lambda run: report.write_report(run.history(), run.store),
+        _HISTORY,
     ),
     "compare-models": Command(
         "fit three models and rank them on the test period",
-        lambda run: modelling.compare_models(run.history(), run.store),
-        _HISTORY,
+        lambda run: modelling.compare_models(run.experiment(), run.store),
+        _HISTORY | _SPLIT,
     ),
     "alerts": Command(
         "forecast the next 24 hours of every station from a saved forest",
-        lambda run: modelling.publish_alerts(run.history(), run.store, run.options.refit),
-        _HISTORY | _REFIT,
+        lambda run: modelling.publish_alerts(run.table("station_hours"), run.store, run.options.refit),
+        _REFIT,
     ),
     "study": Command(
         "run or resume the whole study, from raw tables to ranked models",
-        lambda run: study.run_study(run.spark, run.options.input, run.store, run.settings()),
-        _SETTINGS,
+        lambda run: study.run_study(
+            run.spark, run.options.input, run.store, run.settings(DatasetSettings), run.settings(SplitSettings)
+        ),
+        _DATASET | _SPLIT,
     ),
     "stream-ingest": Command(
         "append the region's cleaned readings as they land",

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from motecast.domain import FEATURES, MODEL, STATION, STATION_NAME, TIME
 from motecast.ml.classifiers import Forecaster, add_score, fit_forest, fit_if_possible
 from motecast.ml.experiment import FOREST, TREE, Experiment, rank_stations
-from motecast.ml.preparation import TRAIN_SHARE, TrainingSet, model_matrix, scorable_rows
+from motecast.ml.preparation import TrainingSet, model_matrix, scorable_rows
 from motecast.ml.trees import node_profile
 from motecast.operators.metrics import binary_scores, classification_report, confusion_matrix
 from motecast.scratch import materialize_columns
 from motecast.sources.store import Commit, Store
 
 
-def compare_models(station_hours: DataFrame, store: Store, train_share: float = TRAIN_SHARE) -> None:
-    """Fit and judge the candidate models on a labelled history; see ``write_comparison``."""
+def compare_models(experiment: Experiment, store: Store) -> None:
+    """Replace the comparison of the candidate models; see ``write_comparison``."""
     with store.commit() as commit:
-        write_comparison(Experiment.on_history(station_hours, train_share), commit)
+        write_comparison(experiment, commit)
 
 
 def write_comparison(experiment: Experiment, commit: Commit) -> None:

@@ -8,19 +8,22 @@ from motecast.jobs.consolidation import write_dataset
 from motecast.jobs.modelling import write_comparison
 from motecast.jobs.storage import write_quarters
 from motecast.ml.experiment import Experiment
+from motecast.ml.preparation import SplitSettings
 from motecast.plans.cleaning import regional_air_emissions
-from motecast.plans.dataset import ROW_IDS, DatasetSettings
+from motecast.plans.dataset import DatasetSettings
 from motecast.scratch import shared_folder
 from motecast.sources.store import Commit, Store
-from motecast.sources.tables import check_tables, read_table
-
-INPUTS = ("air_readings", "weather_hours", "plant_emissions", "plant_sites")
+from motecast.sources.tables import RAW_SOURCES, check_tables, read_table
 
 _log = logging.getLogger(__name__)
 
 
 def run_study(
-    spark: SparkSession, data_dir: str, store: Store, settings: DatasetSettings = DatasetSettings()
+    spark: SparkSession,
+    data_dir: str,
+    store: Store,
+    settings: DatasetSettings = DatasetSettings(),
+    split: SplitSettings = SplitSettings(),
 ) -> None:
     """Archive the region's readings and emissions, consolidate them, and compare the models.
 
@@ -28,10 +31,10 @@ def run_study(
     with its first unfinished stage; a store cannot be resumed with other inputs or settings.
     """
     shared_folder(spark)
-    check_tables(spark, data_dir, INPUTS)
+    check_tables(spark, data_dir, RAW_SOURCES)
     store.fix_setting("input", data_dir)
-    store.fix_setting("settings", repr(settings))
-    readings, weather, emissions, sites = (read_table(spark, data_dir, name) for name in INPUTS)
+    store.fix_setting("settings", f"{settings} and {split}")
+    readings, weather, emissions, sites = (read_table(spark, data_dir, name) for name in RAW_SOURCES)
 
     def archive(commit: Commit) -> None:
         write_quarters(readings, commit)
@@ -41,9 +44,7 @@ def run_study(
         write_dataset(store.read("readings"), weather, store.read("emissions"), commit, settings)
 
     def model(commit: Commit) -> None:
-        dataset = store.read("consolidated")
-        complete = dataset.dropna(subset=[name for name in dataset.columns if name != "weather_line_id"])
-        write_comparison(Experiment(complete, ROW_IDS), commit)
+        write_comparison(Experiment.on_dataset(store.read("consolidated"), split), commit)
 
     for stage in (archive, consolidate, model):
         if store.progress.get(stage.__name__):

@@ -1,4 +1,4 @@
-"""Fitting on the earlier rows and judging on the later ones."""
+"""Fitting on the earlier rows and evaluating on the later ones."""
 
 from __future__ import annotations
 
@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.concurrency import run_concurrently
-from motecast.domain import FEATURES, MODEL, STATION, STATION_NAME, TIME
+from motecast.domain import FEATURES, LABEL, MODEL, STATION, STATION_NAME, TIME
 from motecast.ml import classifiers
 from motecast.ml.attributions import CONTRIBUTIONS, add_attributions
 from motecast.ml.classifiers import Fit, Forecaster
-from motecast.ml.preparation import TRAIN_SHARE, TrainingSet, in_split, model_matrix, scorable_rows, split_by_time
+from motecast.ml.preparation import SplitSettings, TrainingSet, in_split, model_matrix, scorable_rows, split_by_time
 from motecast.ml.trees import read_trees
 from motecast.operators.metrics import CELLS, SCORES, binary_scores, with_both_classes
 from motecast.operators.reshape import as_rows, union_all
 from motecast.operators.running import add_rank
+from motecast.plans.dataset import ROW_IDS
 
 TREE, FOREST, LOGISTIC = "CART", "Random Forest", "Régression logistique"
 CANDIDATES: Mapping[str, Fit] = {
@@ -30,17 +31,22 @@ CANDIDATES: Mapping[str, Fit] = {
 class Experiment:
     """Model rows split by time. If the training rows lack a class, no model is fitted: it is None."""
 
-    def __init__(
-        self, matrix: DataFrame, ids: Sequence[str] = ("row_id",), train_share: float = TRAIN_SHARE
-    ) -> None:
-        self.rows = split_by_time(matrix, ids, train_share)
+    def __init__(self, matrix: DataFrame, ids: Sequence[str], split: SplitSettings) -> None:
+        self.rows = split_by_time(matrix, ids, split)
         self.training = TrainingSet(in_split(self.rows, "train"), ids)
         self.test = in_split(self.rows, "test")
+        self._ids = ids
 
     @classmethod
-    def on_history(cls, station_hours: DataFrame, train_share: float = TRAIN_SHARE) -> Experiment:
+    def on_history(cls, station_hours: DataFrame, split: SplitSettings = SplitSettings()) -> Experiment:
         """Set up an experiment on the complete rows of a labelled history."""
-        return cls(model_matrix(scorable_rows(station_hours)), train_share=train_share)
+        return cls(model_matrix(scorable_rows(station_hours)), ["row_id"], split)
+
+    @classmethod
+    def on_dataset(cls, consolidated: DataFrame, split: SplitSettings = SplitSettings()) -> Experiment:
+        """Set up an experiment on the complete rows of a consolidated dataset; filled weather counts."""
+        complete = consolidated.dropna(subset=[name for name in consolidated.columns if name not in ROW_IDS])
+        return cls(complete.select(*ROW_IDS, STATION, STATION_NAME, TIME, *FEATURES, LABEL), ROW_IDS, split)
 
     def fit(self, fit: Fit) -> Forecaster | None:
         """Fit one model on the training rows."""
@@ -73,7 +79,7 @@ class Experiment:
         """Split the score of each test row into a base value and one contribution per feature."""
         trees = read_trees(self.rows.sparkSession, forest) if forest else []
         explained = add_attributions(classifiers.add_score(self.test, forest), trees)
-        return explained.select("row_id", STATION, STATION_NAME, TIME, "score", "base_value", *CONTRIBUTIONS)
+        return explained.select(*self._ids, STATION, STATION_NAME, TIME, "score", "base_value", *CONTRIBUTIONS)
 
 
 def rank_models(forecasts: DataFrame) -> DataFrame:
@@ -83,7 +89,7 @@ def rank_models(forecasts: DataFrame) -> DataFrame:
 
 
 def rank_stations(forecasts: DataFrame) -> DataFrame:
-    """Rank each model's stations by F1 score. A station that saw one class only cannot be judged."""
+    """Rank each model's stations by F1 score. A station that saw one class only cannot be scored."""
     scores = binary_scores(forecasts.where(F.col(STATION_NAME).isNotNull()), [MODEL, STATION_NAME])
     return add_rank(with_both_classes(scores), F.col("f1_score"), STATION_NAME, [MODEL])
 

@@ -17,9 +17,8 @@ from motecast.operators.running import mark_leading_share
 from motecast.operators.slicing import Series, rows_per_slice
 from motecast.operators.windows import add_row_features
 from motecast.plans.features import HISTORY_SERIES, lag_features
-from motecast.scratch import materialize, materialize_columns
+from motecast.scratch import materialize, materialize_columns, pin
 
-TRAIN_SHARE = 0.8
 SPLIT = "split"
 WEIGHT = "weight"
 
@@ -37,17 +36,36 @@ def model_matrix(scorable: DataFrame) -> DataFrame:
     return complete.select("row_id", STATION, STATION_NAME, TIME, *FEATURES, LABEL)
 
 
+@dataclass(frozen=True)
+class SplitSettings:
+    """The share of rows that train, and the hours to leave unused before the test period.
+
+    A forward label looks 24 hours ahead, so a gap of that length keeps test values out of training labels.
+    """
+
+    train_share: float = 0.8
+    gap_hours: int = 0
+
+    def __post_init__(self) -> None:
+        if not 0 < self.train_share < 1 or self.gap_hours < 0:
+            raise ValueError("train_share must lie strictly between 0 and 1, and gap_hours must not be negative.")
+
+
 def split_by_time(
-    matrix: DataFrame, ids: Sequence[str] = ("row_id",), train_share: float = TRAIN_SHARE
+    matrix: DataFrame, ids: Sequence[str] = ("row_id",), settings: SplitSettings = SplitSettings()
 ) -> DataFrame:
     """Add ``split``: ``train`` for exactly the earliest share of the rows, ``test`` for the rest.
 
-    Station and ``ids`` decide among rows of the same time. The matrix is computed once.
+    Station and ``ids`` decide among rows of the same time. Rows that fall in the gap are marked ``gap``
+    instead of ``train``. The matrix is computed once.
     """
-    if not 0 < train_share < 1:
-        raise ValueError("train_share must lie strictly between 0 and 1.")
-    marked = mark_leading_share(materialize_columns(matrix), Series([], [TIME, STATION], ids), train_share, SPLIT)
-    return marked.withColumn(SPLIT, F.when(F.col(SPLIT), "train").otherwise("test"))
+    in_time_order = Series([], [TIME, STATION], ids)
+    marked = mark_leading_share(materialize_columns(matrix), in_time_order, settings.train_share, "is_early")
+    split = F.when(~F.col("is_early"), "test")
+    if settings.gap_hours:
+        test_start = pin(marked.where(~F.col("is_early")).agg(F.min(TIME))).scalar()
+        split = split.when(F.timestamp_add("HOUR", F.lit(settings.gap_hours), TIME) >= test_start, "gap")
+    return marked.withColumn(SPLIT, split.otherwise("train")).drop("is_early")
 
 
 def in_split(rows: DataFrame, name: str) -> DataFrame:

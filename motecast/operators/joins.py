@@ -1,13 +1,14 @@
 """An equi-join that neither broadcasts blindly nor sends a hot key to one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from motecast.operators.slicing import rows_per_slice
-from motecast.scratch import materialize, pin
+from motecast.operators.slicing import rows_per_slice, sizing_sample
+from motecast.scratch import materialize, small_table
 
 BROADCAST_BYTES_SETTING = "spark.motecast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -39,31 +40,38 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup(table).join_to(rows, on, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, ids: Sequence[str] = ()) -> DataFrame:
     """Shuffle-join, spreading each hot key of ``rows`` over as many tasks as its size calls for.
 
     Only the matches of hot keys are copied. A key is hot if it fills more than a slice, so there
-    are at most ``MAX_SLICES`` of them to broadcast. The salt is a hash of the row, never a random
-    number, so that a retried task sends every row where it went the first time.
+    are at most ``MAX_SLICES`` of them to broadcast. The salt is a hash of ``ids``, or of the whole
+    row, and never a random number, so a retried task sends every row where it went the first time.
     """
-    key_hash = F.xxhash64(*on)
-    sizes = materialize(rows.groupBy(key_hash.alias("_key_hash")).count())
-    limit = rows_per_slice(rows.sparkSession, sizes.agg(F.sum("count")).first()[0] or 0)
-    hot = sizes.where(F.col("count") > limit)
-    shards = F.broadcast(pin(hot.select("_key_hash", F.ceil(F.col("count") / limit).alias("_shards"))))
+    key_hash, row_ids = F.xxhash64(*on), ids or rows.columns
+    hot_keys = _shards_of_hot_keys(rows, key_hash, row_ids)
+    if not hot_keys:
+        return rows.join(table, list(on), how)
+    shards = F.broadcast(small_table(rows.sparkSession, hot_keys.items(), "_key_hash bigint, _shards int"))
 
     def with_shards(side: DataFrame) -> DataFrame:
         joined = side.withColumn("_key_hash", key_hash).join(shards, "_key_hash", "left")
         return joined.select(*side.columns, F.coalesce("_shards", F.lit(1)).alias("_shards"))
 
     same_key_types = {name: F.col(name).cast(rows.schema[name].dataType) for name in on}
-    one_salt = F.pmod(F.xxhash64(*rows.columns), "_shards")
+    one_salt = F.pmod(F.xxhash64(*row_ids), "_shards")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     spread = with_shards(rows).withColumn("_salt", one_salt).drop("_shards")
     copied = with_shards(table.withColumns(same_key_types)).withColumn("_salt", every_salt)
     return spread.join(copied.drop("_shards"), [*on, "_salt"], how).drop("_salt")
 
 
+def _shards_of_hot_keys(rows: DataFrame, key_hash: Column, ids: Sequence[str]) -> dict[int, int]:
+    sample, stride = sizing_sample(rows, ids)
+    sizes = materialize(sample.groupBy(key_hash).agg((F.count("*") * stride).alias("size")))
+    limit = rows_per_slice(rows.sparkSession, sizes.agg(F.sum("size")).first()[0] or 0)
+    return {key: math.ceil(size / limit) for key, size in sizes.where(F.col("size") > limit).collect()}
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("long")
     for field in table.schema:

@@ -50,6 +50,17 @@ def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
     return max(smallest, total_rows // slices + 1)
 
 
+def sizing_sample(rows: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, int]:
+    """Return a sample in which any group of a slice's size shows, and how many rows each stands for."""
+    stride = max(1, rows_per_slice(rows.sparkSession, 0) // _MIN_SAMPLES_PER_SLICE)
+    return _hash_sample(rows, ids, stride), stride
+
+
+def _hash_sample(rows: DataFrame, ids: Sequence[str], stride: int) -> DataFrame:
+    """Draw about one row in ``stride``. Samples only decide how work is divided, never a result."""
+    return rows.where(F.xxhash64(*ids) % stride == 0)
+
+
 @dataclass(frozen=True)
 class Series:
     """How rows form series: grouped by ``keys`` and sorted by ``order``, then by ``ids``.
@@ -78,24 +89,25 @@ class Series:
         This reads the sort columns once, and again if a series is long. ``rows`` must give the same
         rows every time; materialize input that is costly or not deterministic.
         """
-        spark = rows.sparkSession
-        total, longest = self._estimate_sizes(rows, max(1, rows_per_slice(spark, 0) // _MIN_SAMPLES_PER_SLICE))
-        size = rows_per_slice(spark, total)
+        total, longest = self._estimate_sizes(rows)
+        size = rows_per_slice(rows.sparkSession, total)
         if longest <= _UNCUT_SLICES * size:
             return Slices(self, before, after, cuts=None, cut_count=0)
         samples = max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_BORROWED_ROW * (before + after))
         stride = max(1, size // samples)
         spacing = max(size // stride, before + 1, after)
-        cuts = pin(self._cut_points(self._sample(rows, stride), spacing, before, after))
+        cuts = pin(self._cut_points(_hash_sample(rows, self._identity, stride), spacing, before, after))
         return Slices(self, before, after, cuts, cuts.select(F.size("place")).first()[0])
 
-    def _sample(self, rows: DataFrame, stride: int) -> DataFrame:
-        """Draw about every ``stride``-th row, for planning only; no result is computed from it."""
-        return rows.where(F.xxhash64(*self.keys, *(self.ids or self.order)) % stride == 0)
+    @property
+    def _identity(self) -> list[str]:
+        """Columns that tell rows apart. Without the order, a sample is drawn before times are parsed."""
+        return [*self.keys, *(self.ids or self.order)]
 
-    def _estimate_sizes(self, rows: DataFrame, stride: int) -> tuple[int, int]:
+    def _estimate_sizes(self, rows: DataFrame) -> tuple[int, int]:
         """Estimate the rows of the table and of its longest series."""
-        sizes = self._sample(rows, stride).groupBy(*self.keys).count()
+        sample, stride = sizing_sample(rows, self._identity)
+        sizes = sample.groupBy(*self.keys).count()
         total, longest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
         return total * stride, longest * stride
 

@@ -34,7 +34,7 @@ from motecast.plans.stations import (
     map_to_weather,
 )
 from motecast.plans.weather import WeatherMapping, add_weather
-from motecast.scratch import materialize
+from motecast.scratch import materialize, materialize_columns
 from motecast.sources.tables import column_types
 
 ROW_IDS = ("line_id", "weather_line_id")
@@ -110,5 +110,6 @@ def fill_and_label(enriched: DataFrame, settings: DatasetSettings) -> DataFrame:
 
 
 def as_history(dataset: DataFrame) -> DataFrame:
-    """Present a consolidated dataset as the labelled history that reports and models read."""
-    return add_row_number(dataset, Series([], ROW_IDS), "row_id").select(*column_types("station_hours"))
+    """Present a consolidated dataset as the labelled history that the report reads."""
+    numbered = add_row_number(dataset, Series([], ROW_IDS), "row_id")
+    return materialize_columns(numbered.select(*column_types("station_hours")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from motecast.domain import STATION, TIME, WEATHER, WEATHER_STATION
 from motecast.functions.calendar import hour_number
-from motecast.operators.joins import Lookup
+from motecast.operators.joins import Lookup, salted_join
 from motecast.operators.profiling import fill_rate
 from motecast.operators.reshape import drop_unparsed
 
@@ -41,10 +41,10 @@ def add_weather(readings: DataFrame, weather: DataFrame, mapping: WeatherMapping
     """Join each reading to the observations of its clock hour; no other hour stands in.
 
     A reading without a match stays once, and a repeated weather hour repeats it. Both sides are
-    large, so this is a shuffle join. The hour in its key spreads a busy station, and adaptive
-    execution splits what skew remains.
+    large, so this is a shuffle join. The hour in its key spreads a busy station; a burst within one
+    hour, or a mass of rows without station and time, is salted.
     """
-    joined = mapping.key_readings(readings).join(mapping.key_weather(weather), list(MATCH_KEY), "left")
+    joined = salted_join(mapping.key_readings(readings), mapping.key_weather(weather), MATCH_KEY, "left", ["line_id"])
     return joined.drop(HOUR_NUMBER)
 
 

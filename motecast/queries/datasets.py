@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from motecast.jobs import incremental, storage
 from motecast.jobs.consolidation import consolidate, consolidate_files
-from motecast.jobs.study import INPUTS
 from motecast.plans.dataset import DatasetSettings
 from motecast.plans.periods import PERIOD
 from motecast.queries import inputs
-from motecast.sources.tables import read_table
+from motecast.sources.tables import RAW_SOURCES, read_table
 
 
 def store_readings_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def refresh_features_incrementally(spark: SparkSession, data_dir: str) -> DataFr
 def build_consolidated_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return the consolidated dataset from the raw sources, with the trailing label."""
     store = inputs.scratch_store(spark)
-    sources = [read_table(spark, data_dir, name) for name in INPUTS]
+    sources = [read_table(spark, data_dir, name) for name in RAW_SOURCES]
     consolidate(*sources, store, DatasetSettings(horizon="trailing"))
     return store.read("consolidated")
 

@@ -88,7 +88,7 @@ def latest_station_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a tree, a forest and a logistic regression, and rank them on the test period."""
     store = inputs.scratch_store(spark)
-    modelling.compare_models(read_table(spark, data_dir, "station_hours"), store)
+    modelling.compare_models(_experiment(spark, data_dir), store)
     return store.read("model_ranking")
 
 

@@ -53,7 +53,7 @@ def negative_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emission_censoring_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each year's particle emissions is censored, to judge if kilograms are usable."""
+    """How much of each year's particle emissions is censored, to tell if kilograms are usable."""
     return quality.emission_censoring(inputs.emissions(spark, data_dir))
 
 

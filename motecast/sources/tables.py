@@ -35,6 +35,9 @@ SCHEMAS = {
     "weather_catalog": "page_id bigint, body string",
 }
 
+# The tables that the consolidated dataset is built from.
+RAW_SOURCES = ("air_readings", "weather_hours", "plant_emissions", "plant_sites")
+
 
 def column_types(name: str) -> dict[str, str]:
     """Return the declared type of each column of a table, in order."""

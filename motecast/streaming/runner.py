@@ -15,7 +15,9 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder. A query reads each file once, by its name."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark would ignore a file that lands with a modification time over a week old.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(folder)
 
 
 def replay(table: DataFrame, columns: Sequence[str], batches: int = 3) -> DataFrame:

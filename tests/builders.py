@@ -53,11 +53,13 @@ def input_table(spark: SparkSession, name: str, records: Iterable[Mapping]) -> D
     return spark.createDataFrame(arrow_table(name, records), SCHEMAS[name])
 
 
-def land(data_dir: Path, name: str, records: Iterable[Mapping]) -> None:
+def land(data_dir: Path, name: str, records: Iterable[Mapping]) -> Path:
     """Add one more file to an input table."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, records), file)
+    return file
 
 
 def landed_files(spark: SparkSession, contents: Mapping[str, bytes | str]) -> DataFrame:

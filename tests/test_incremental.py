@@ -1,5 +1,6 @@
 """Merged deliveries and streams end up where one batch over everything would."""
 
+import os
 import random
 from pathlib import Path
 
@@ -115,11 +116,14 @@ def test_streams_resume_after_stops_on_either_side_of_a_commit(spark, store, tmp
     assert_same_rows(run().read(table).select(expected.column_names), expected)
 
 
-def test_ingestion_sets_aside_regional_rows_without_a_time(spark, store, tmp_path):
+def test_ingestion_sets_aside_untimed_rows_and_takes_files_of_any_age(spark, store, tmp_path):
     land(tmp_path, "air_readings", [reading(1, "FR04A", None, 1), reading(2, "FR05A", None, 1)])
     readings.ingest_readings(watch(spark, tmp_path, "air_readings"), store).awaitTermination()
-    assert tuples(store.read("set_aside"), "line_id", "datetime_debut") == [(1, None)]
     assert store.read("readings").isEmpty()
+    os.utime(land(tmp_path, "air_readings", [reading(3, "FR04A", 0, 1)]), (1e9, 1e9))
+    readings.ingest_readings(watch(spark, tmp_path, "air_readings"), store).awaitTermination()
+    assert tuples(store.read("readings"), "line_id") == [(3,)]
+    assert tuples(store.read("set_aside"), "line_id", "datetime_debut") == [(1, None)]
 
 
 def test_readings_meet_their_weather_whichever_lands_first(spark, store, tmp_path):

@@ -1,6 +1,7 @@
 """The large jobs, run through the command line."""
 
 import gzip
+from unittest import mock
 
 import pyarrow.compute as pc
 import pytest
@@ -102,6 +103,20 @@ def test_loose_files_consolidate_like_the_tables_that_they_hold(spark, store, da
     assert history.select("row_id").distinct().count() == expected.num_rows
 
 
+@pytest.mark.parametrize("command", [name for name in cli.COMMANDS if name != "query"])
+def test_every_command_hands_its_store_to_a_job(spark, store, test_data, monkeypatch, command):
+    jobs = mock.Mock()
+    batch_jobs = ["collection", "consolidation", "incremental", "modelling", "report", "storage", "study"]
+    for name in [*batch_jobs, "enrichment", "forecasts", "readings", "Experiment"]:
+        stand_in = mock.create_autospec(getattr(cli, name))
+        jobs.attach_mock(stand_in, name)
+        monkeypatch.setattr(cli, name, stand_in)
+    required = ["--delivery", "first"] if "--delivery" in cli.COMMANDS[command].options else []
+    run(spark, store, command, test_data / "sf0.001", *required)
+    stores = [given for call in jobs.mock_calls for given in call.args if isinstance(given, Store)]
+    assert [given.location for given in stores] == [store.location]
+
+
 def test_a_query_can_be_stored_by_name(spark, store, data_dir, capsys):
     written = run(spark, store, "query", data_dir, "forecast_metrics_by_station")
     expected = run_sql(statement("forecast_metrics_by_station"), data_dir)

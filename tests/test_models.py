@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from motecast.jobs import modelling
 from motecast.ml import classifiers
 from motecast.ml.attributions import CONTRIBUTIONS, add_attributions
 from motecast.ml.experiment import FOREST, LOGISTIC, TREE, Experiment, feature_importance
-from motecast.ml.preparation import TrainingSet, in_split
+from motecast.ml.preparation import SplitSettings, TrainingSet, in_split, split_by_time
 from motecast.ml.trees import Node, node_profile
 from motecast.queries.statements import statement
 from motecast.scratch import small_table
@@ -44,6 +45,13 @@ def test_models_recover_the_signal_on_held_out_rows(experiment, models, name):
     assert (forecasts.y_pred == forecasts.y_true).groupby(forecasts.y_true).mean().mean() > 0.8
 
 
+def test_a_gap_takes_the_last_hours_from_training_only(experiment):
+    rows = split_by_time(experiment.rows.drop("split"), settings=SplitSettings(gap_hours=24)).toPandas()
+    times = dict(list(rows.groupby("split").datetime_debut))
+    assert len(times["test"]) == experiment.test.count()
+    assert times["train"].max() < times["gap"].min() == times["test"].min() - timedelta(hours=24)
+
+
 def test_the_forest_depends_neither_on_the_layout_of_its_input_nor_on_saving(experiment, models, store):
     reshuffled = TrainingSet(in_split(experiment.rows, "train").repartition(5, "temperature_c"))
     modelling.save_forest(classifiers.fit_forest(reshuffled), store)
@@ -118,8 +126,7 @@ def test_attributions_add_up_to_the_score_and_point_at_the_signal(experiment, mo
 
 
 def test_the_comparison_writes_consistent_tables(experiment, store):
-    with store.commit() as commit:
-        modelling.write_comparison(experiment, commit)
+    modelling.compare_models(experiment, store)
     ranking = store.read("model_ranking").toPandas().sort_values("rank")
     assert set(ranking.modele) == {TREE, FOREST, LOGISTIC}
     assert list(ranking["rank"]) == [1, 2, 3] and ranking.f1_score.is_monotonic_decreasing
@@ -132,7 +139,7 @@ def test_the_comparison_writes_consistent_tables(experiment, store):
 
 
 def test_training_rows_of_one_class_give_empty_tables(history, store):
-    modelling.compare_models(history.withColumn(LABEL, F.lit(0)), store)
+    modelling.compare_models(Experiment.on_history(history.withColumn(LABEL, F.lit(0))), store)
     assert len(store.tables) == 6
     assert all(store.read(table).isEmpty() for table in store.tables)
 
