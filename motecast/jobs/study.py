@@ -32,7 +32,7 @@ def run_study(
     """
     shared_folder(spark)
     check_tables(spark, data_dir, RAW_SOURCES)
-    store.fix_setting("input", data_dir)
+    store.fix_setting("input", str(data_dir))
     store.fix_setting("settings", f"{settings} and {split}")
     readings, weather, emissions, sites = (read_table(spark, data_dir, name) for name in RAW_SOURCES)
 

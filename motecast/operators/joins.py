@@ -1,14 +1,15 @@
 """An equi-join that neither broadcasts blindly nor sends a hot key to one task."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from motecast.functions.numbers import sum_or_zero
+from motecast.operators.reshape import union_all
 from motecast.operators.slicing import rows_per_slice, sizing_sample
-from motecast.scratch import materialize, small_table
+from motecast.scratch import materialize, pin
 
 BROADCAST_BYTES_SETTING = "spark.motecast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -40,36 +41,59 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup(table).join_to(rows, on, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, ids: Sequence[str] = ()) -> DataFrame:
-    """Shuffle-join, spreading each hot key of ``rows`` over as many tasks as its size calls for.
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, ids: Sequence[str] = ()) -> DataFrame:
+    """Shuffle-join, spreading a key that is hot on either side over as many tasks as its size calls for.
 
-    Only the matches of hot keys are copied. A key is hot if it fills more than a slice, so there
-    are at most ``MAX_SLICES`` of them to broadcast. The salt is a hash of ``ids``, or of the whole
-    row, and never a random number, so a retried task sends every row where it went the first time.
+    Each side splits its rows of a hot key into shards, and copies them to every shard of the other
+    side. A key is hot if it fills more than a slice, so at most ``MAX_SLICES`` are broadcast. A row's
+    shard is a hash of those ``ids`` that its side has, or else of all its values. It is never a random
+    number, so a retried task that computes the same rows sends them where they went the first time.
     """
-    key_hash, row_ids = F.xxhash64(*on), ids or rows.columns
-    hot_keys = _shards_of_hot_keys(rows, key_hash, row_ids)
-    if not hot_keys:
-        return rows.join(table, list(on), how)
-    shards = F.broadcast(small_table(rows.sparkSession, hot_keys.items(), "_key_hash bigint, _shards int"))
-
-    def with_shards(side: DataFrame) -> DataFrame:
-        joined = side.withColumn("_key_hash", key_hash).join(shards, "_key_hash", "left")
-        return joined.select(*side.columns, F.coalesce("_shards", F.lit(1)).alias("_shards"))
-
-    same_key_types = {name: F.col(name).cast(rows.schema[name].dataType) for name in on}
-    one_salt = F.pmod(F.xxhash64(*row_ids), "_shards")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    spread = with_shards(rows).withColumn("_salt", one_salt).drop("_shards")
-    copied = with_shards(table.withColumns(same_key_types)).withColumn("_salt", every_salt)
-    return spread.join(copied.drop("_shards"), [*on, "_salt"], how).drop("_salt")
-
-
-def _shards_of_hot_keys(rows: DataFrame, key_hash: Column, ids: Sequence[str]) -> dict[int, int]:
-    sample, stride = sizing_sample(rows, ids)
-    sizes = materialize(sample.groupBy(key_hash).agg((F.count("*") * stride).alias("size")))
-    limit = rows_per_slice(rows.sparkSession, sizes.agg(F.sum("size")).first()[0] or 0)
-    return {key: math.ceil(size / limit) for key, size in sizes.where(F.col("size") > limit).collect()}
+    right = right.withColumns({name: F.col(name).cast(left.schema[name].dataType) for name in on})
+    if how in ("left_semi", "left_anti"):
+        right = right.select(*on).distinct()
+    sides = {"_left": left, "_right": right.dropna(subset=list(on))}
+    side_ids = {name: _identifying_columns(side, ids) for name, side in sides.items()}
+    hot_keys = _shards_of_hot_keys(sides, side_ids, on)
+    if hot_keys.isEmpty():
+        return left.join(right, list(on), how)
+
+    def salted(own: str, other: str) -> DataFrame:
+        shards = hot_keys.withColumnsRenamed({own: "_own_shards", other: "_other_shards"})
+        side = sides[own].join(F.broadcast(shards), F.struct(*on) == F.col("_key"), "left")
+        return side.fillna(1, ["_own_shards", "_other_shards"]).select(
+            *sides[own].columns,
+            F.pmod(F.xxhash64(*side_ids[own]), "_own_shards").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col("_other_shards") - 1)).alias(other),
+            (F.col("_other_shards") > 1).alias(f"{own}_is_copy"),
+        )
+
+    joined = salted("_left", "_right").join(salted("_right", "_left"), [*on, *sides], how)
+    if how == "left":
+        # A copied row has a match in some shard, so a shard without one must not keep it.
+        joined = joined.where(~F.col("_left_is_copy") | F.col("_right_is_copy").isNotNull())
+    return joined.drop(*sides, "_left_is_copy", "_right_is_copy")
+
+
+def _identifying_columns(side: DataFrame, ids: Sequence[str]) -> list[str]:
+    plain = [field.name for field in side.schema if isinstance(field.dataType, AtomicType)]
+    return [name for name in ids if name in plain] or plain
+
+
+def _shards_of_hot_keys(
+    sides: Mapping[str, DataFrame], side_ids: Mapping[str, Sequence[str]], on: Sequence[str]
+) -> DataFrame:
+    """Return ``_key`` and, under the name of each side, the number of shards that its rows need."""
+
+    def weighted_sample(name: str) -> DataFrame:
+        sample, stride = sizing_sample(sides[name], side_ids[name])
+        return sample.select(F.struct(*on).alias("_key"), F.lit(stride).alias(name))
+
+    samples = union_all(map(weighted_sample, sides))
+    sizes = materialize(samples.groupBy("_key").agg(*(sum_or_zero(name).alias(name) for name in sides)))
+    limit = rows_per_slice(sizes.sparkSession, sum(sizes.agg(*map(sum_or_zero, sides)).first()))
+    shards = (F.greatest(F.ceil(F.col(name) / limit), F.lit(1)).alias(name) for name in sides)
+    return pin(sizes.where(F.greatest(*sides) > limit).select("_key", *shards))
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -17,11 +17,12 @@ from motecast.domain import REGISTER_YEARS, TIME
 from motecast.functions.numbers import rounded_ratio, sum_or_zero
 from motecast.functions.parsing import parse_compact_hour, parse_iso_time, parse_number
 from motecast.functions.text import base_name, top_folder
-from motecast.operators.joins import Lookup, lookup_join
+from motecast.operators.joins import lookup_join
 from motecast.operators.reshape import as_rows
 from motecast.operators.running import add_row_number
 from motecast.operators.slicing import Series
 from motecast.plans.cleaning import clean_weather, names_air, regional_air_emissions, type_readings
+from motecast.scratch import materialize
 from motecast.sources import landed
 from motecast.sources.landed import CsvLayout, inspect_files, read_files
 from motecast.sources.tables import column_types
@@ -100,9 +101,9 @@ def register_archives(files: DataFrame, years: Sequence[int] = REGISTER_YEARS) -
 
 def inventory(files: DataFrame) -> DataFrame:
     """Return folder, name and size of every file, and how many files its folder has."""
-    sizes = Lookup(files.select("path", top_folder(F.col("path")).alias("folder"), _size(files)))
-    per_folder = sizes.table.groupBy("folder").agg(F.count("*").alias("folder_files"))
-    return sizes.join_to(sizes.table, ["folder"], part=per_folder).select(
+    sizes = materialize(files.select("path", top_folder(F.col("path")).alias("folder"), _size(files)))
+    per_folder = sizes.groupBy("folder").agg(F.count("*").alias("folder_files"))
+    return lookup_join(sizes, per_folder, ["folder"]).select(
         "path",
         "folder",
         base_name(F.col("path")).alias("file_name"),

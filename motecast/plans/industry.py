@@ -9,6 +9,7 @@ from motecast.operators.correlation import pearson
 from motecast.operators.joins import lookup_join
 from motecast.operators.spatial import DISTANCE, within_radius
 from motecast.plans.cleaning import measured
+from motecast.scratch import materialize
 
 RADIUS_KM = 5.0
 EMITTED_KG = "densite_emission_pm_kg"
@@ -16,6 +17,8 @@ EMITTED_KG = "densite_emission_pm_kg"
 # Words by which the register's free text names particles.
 _PARTICLE_WORDS = "PM|Poussi|particule"
 
+_AT = ("lat", "lon")
+
 
 def is_particle() -> Column:
     """Tell whether ``polluant`` names particles, in any case."""
@@ -27,7 +30,7 @@ def plants_near_stations(
 ) -> DataFrame:
     """List by station and year each particle-emitting plant in the radius, with its releases."""
     return (
-        _neighbours(stations, emissions, radius_km)
+        _neighbours(stations.select(STATION, *_AT), emissions, radius_km)
         .groupBy(STATION, "annee", "identifiant")
         .agg(
             F.min(DISTANCE).alias(DISTANCE),
@@ -38,15 +41,21 @@ def plants_near_stations(
 
 
 def industrial_density(stations: DataFrame, emissions: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
-    """Count the plants and sum their particles in the radius, for every station and register year."""
-    years = emissions.where(is_particle()).agg(F.collect_set("annee")).scalar()
-    every_year = stations.select(STATION, years.alias("years")).select(STATION, F.explode("years").alias("annee"))
-    return (
-        _neighbours(stations, emissions, radius_km)
-        .unionByName(every_year, allowMissingColumns=True)
-        .groupBy(STATION, "annee")
-        .agg(F.count_distinct("identifiant").alias(PLANT_COUNT), sum_or_zero("emission_kg").alias(EMITTED_KG))
+    """Count the plants and sum their particles in the radius, for every station and register year.
+
+    Stations that share a position share the work, so a placeholder such as (0, 0) on many stations
+    and many plants does not pair them all.
+    """
+    places = materialize(stations.select(STATION, *_AT))
+    per_position = (
+        _neighbours(places.select(*_AT).distinct(), emissions, radius_km)
+        .groupBy(*_AT, "annee")
+        .agg(F.count_distinct("identifiant").alias(PLANT_COUNT), F.sum("emission_kg").alias(EMITTED_KG))
     )
+    years = emissions.where(is_particle()).agg(F.collect_set("annee")).scalar()
+    every_year = places.withColumn("annee", years).withColumn("annee", F.explode("annee"))
+    joined = lookup_join(every_year, per_position, [*_AT, "annee"], "left")
+    return joined.select(STATION, "annee", PLANT_COUNT, EMITTED_KG).fillna(0, [PLANT_COUNT, EMITTED_KG])
 
 
 def add_density(readings: DataFrame, density: DataFrame) -> DataFrame:
@@ -73,12 +82,12 @@ def pollution_vs_industry(readings: DataFrame, density: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(stations: DataFrame, emissions: DataFrame, radius_km: float) -> DataFrame:
-    """Pair stations with plants, after summing each plant's releases by year and position."""
-    plants = (
+def _neighbours(centres: DataFrame, emissions: DataFrame, radius_km: float) -> DataFrame:
+    """Pair positions with plants, after summing each plant's releases by year and position."""
+    # Stored, because the last digits of a sum could differ on a retry and with them the salt of its row.
+    plants = materialize(
         emissions.where(is_particle())
         .groupBy("annee", "identifiant", F.col("lat").alias("plant_lat"), F.col("lon").alias("plant_lon"))
         .agg(F.count("*").alias("emission_rows"), sum_or_zero("emission_kg").alias("emission_kg"))
     )
-    centres = stations.select(STATION, "lat", "lon")
-    return within_radius(centres, ("lat", "lon"), plants, ("plant_lat", "plant_lon"), radius_km)
+    return within_radius(centres, _AT, plants, ("plant_lat", "plant_lon"), radius_km)

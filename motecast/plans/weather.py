@@ -44,8 +44,8 @@ def add_weather(readings: DataFrame, weather: DataFrame, mapping: WeatherMapping
     large, so this is a shuffle join. The hour in its key spreads a busy station; a burst within one
     hour, or a mass of rows without station and time, is salted.
     """
-    joined = salted_join(mapping.key_readings(readings), mapping.key_weather(weather), MATCH_KEY, "left", ["line_id"])
-    return joined.drop(HOUR_NUMBER)
+    sides = mapping.key_readings(readings), mapping.key_weather(weather)
+    return salted_join(*sides, MATCH_KEY, "left", ids=["line_id", "weather_line_id"]).drop(HOUR_NUMBER)
 
 
 def weather_coverage(with_weather: DataFrame) -> DataFrame:

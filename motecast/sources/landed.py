@@ -16,7 +16,7 @@ import sys
 import unicodedata
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import PurePosixPath
 from typing import BinaryIO, NamedTuple
 
@@ -92,14 +92,11 @@ def inspect_files(files: DataFrame, layout: CsvLayout, count_rows: bool = False)
     fields = {"path": pa.string(), "raw_headers": texts, "headers": texts, "problem": pa.string()}
     schema = pa.schema({**fields, "n_rows": pa.int64()})
 
-    def describe(file: _OpenFile) -> dict:
-        return {**file._asdict(), "n_rows": sum(1 for _ in file.records) if count_rows else None}
+    def describe(file: _OpenFile) -> Iterator[tuple]:
+        n_rows = sum(1 for _ in file.records) if count_rows else None
+        yield file.path, file.raw_headers, file.headers, file.problem, n_rows
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(map(describe, _open_all(batches, layout))):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
-
-    return files.select("path", "content").mapInArrow(inspect, from_arrow_schema(schema))
+    return _map_files(files, layout, describe, schema)
 
 
 def read_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -108,13 +105,7 @@ def read_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
     Columns are matched by header. Absent columns and empty or missing fields are null.
     """
     schema = pa.schema({"path": pa.string(), "record": pa.int64(), **dict.fromkeys(layout.columns, pa.string())})
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for file in _open_all(batches, layout) for row in _rows_of(file, layout.columns))
-        for chunk in _chunks(rows):
-            yield pa.record_batch(list(zip(*chunk)), schema)
-
-    records = files.select("path", "content").mapInArrow(read, from_arrow_schema(schema))
+    records = _map_files(files, layout, lambda file: _rows_of(file, layout.columns), schema)
     return records.withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in layout.columns})
 
 
@@ -123,14 +114,22 @@ class _OpenFile(NamedTuple):
     problem: str | None
     raw_headers: Sequence[str] = ()
     headers: Sequence[str] = ()
-    records: Iterator[list[str]] | tuple[()] = ()
+    records: Iterable[list[str]] = ()
 
 
-def _open_all(batches: Iterator[pa.RecordBatch], layout: CsvLayout) -> Iterator[_OpenFile]:
-    csv.field_size_limit(2**31 - 1)
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            yield _open(path.as_py(), content.as_py(), layout)
+def _map_files(
+    files: DataFrame, layout: CsvLayout, rows_of: Callable[[_OpenFile], Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """Open the files of each task one at a time, and hand on their rows in batches of bounded size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        contents = (pair for batch in batches for pair in zip(batch["path"], batch["content"]))
+        rows = (row for path, content in contents for row in rows_of(_open(path.as_py(), content.as_py(), layout)))
+        while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*chunk)), schema)
+
+    return files.select("path", "content").mapInArrow(run, from_arrow_schema(schema))
 
 
 def _open(path: str, content: bytes, layout: CsvLayout) -> _OpenFile:
@@ -180,8 +179,3 @@ def _rows_of(file: _OpenFile, columns: Sequence[str]) -> Iterator[tuple]:
     positions = (2 + file.headers.index(name) if name in file.headers else -1 for name in columns)
     pick = operator.itemgetter(0, 1, *positions)
     return (pick([file.path, number, *record, *padding]) for number, record in enumerate(file.records, 1))
-
-
-def _chunks(items: Iterator) -> Iterator[list]:
-    while chunk := list(itertools.islice(items, _BATCH_ROWS)):
-        yield chunk

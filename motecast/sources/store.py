@@ -15,6 +15,7 @@ import contextlib
 import copy
 import functools
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -29,6 +30,8 @@ from motecast.sources.filesystem import Folder
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_log = logging.getLogger(__name__)
+
 
 class Store:
     """The tables at one output location, as of the last commit."""
@@ -97,6 +100,7 @@ class Store:
         manifest["progress"].update(progress or {})
         self._folder.create_text(f"_commits/{manifest['version']:010d}.json", json.dumps(manifest))
         self._manifest = manifest
+        _log.info("Committed version %d of %s", manifest["version"], self.location)
 
 
 class Commit:

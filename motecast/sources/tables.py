@@ -46,7 +46,7 @@ def column_types(name: str) -> dict[str, str]:
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

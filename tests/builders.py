@@ -8,9 +8,11 @@ import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast.sources.tables import SCHEMAS, column_types
@@ -42,6 +44,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextlib.contextmanager
+def stopped_at(owner: object, step: str) -> Iterator[None]:
+    """Expect the block to be cut short, as by a crash, when it reaches this function of ``owner``."""
+    with mock.patch.object(owner, step, side_effect=InterruptedError("stopped by the test")):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
     """Build rows of an input table; columns that a record leaves out are null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in column_types(name).items()})

@@ -5,7 +5,6 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from motecast.jobs import incremental, storage
 from motecast.plans.cleaning import clean_readings
@@ -18,7 +17,7 @@ from motecast.sources.tables import SCHEMAS, table_path
 from motecast.streaming import enrichment, forecasts, readings
 from motecast.streaming.runner import watch_folder
 from tests import builders
-from tests.builders import input_table, land, reading, tuples
+from tests.builders import input_table, land, reading, stopped_at, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 QUARTER_HOURS = 2200
@@ -49,12 +48,11 @@ def test_the_archive_sets_aside_rows_without_a_usable_time(spark, store):
     assert tuples(store.read("set_aside"), "line_id", "date_de_debut") == [(2, "n/d"), (3, "2026/07/10 08:00:00")]
 
 
-def test_upserts_depend_on_neither_order_nor_repetition_nor_stops(spark, store, monkeypatch):
+def test_upserts_depend_on_neither_order_nor_repetition_nor_stops(spark, store):
     revised = [reading(5, "A", 0, None), reading(6, "A", QUARTER_HOURS, 7), reading(7, None, 0, 1)]
     original = [reading(1, "A", 0, 3), reading(2, "A", 0.5, 4), reading(3, "A", 0.5, 5)]
     incremental.upsert_readings(delivered(spark, revised), store, "revised")
-    with monkeypatch.context() as stopped, pytest.raises(TypeError):
-        stopped.setattr(Folder, "create_text", None)
+    with stopped_at(Folder, "create_text"):
         incremental.upsert_readings(delivered(spark, original), store, "original")
     resumed = Store(spark, store.location)
     assert resumed.read("current").count() == 2
@@ -96,7 +94,7 @@ def test_refreshing_corrects_rows_several_quarters_away_and_no_others(spark, sto
         (forecasts.track_forecast_metrics, "monthly_metrics", "stream_forecast_metrics"),
     ],
 )
-def test_streams_resume_after_stops_on_either_side_of_a_commit(spark, store, tmp_path, monkeypatch, job, table, query):
+def test_streams_resume_after_stops_on_either_side_of_a_commit(spark, store, tmp_path, job, table, query):
     on_forecasts = job is forecasts.track_forecast_metrics
     source = "forecast_log" if on_forecasts else "air_readings"
     records = builders.odd_forecasts() if on_forecasts else builders.odd_readings()
@@ -109,8 +107,7 @@ def test_streams_resume_after_stops_on_either_side_of_a_commit(spark, store, tmp
     land(tmp_path, source, records[::2])
     forget_last_batch(run())
     land(tmp_path, source, records[1::2])
-    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
-        stopped.setattr(Folder, "create_text", None)
+    with stopped_at(Folder, "create_text"):
         run()
     expected = run_sql(statement(query), str(tmp_path))
     assert_same_rows(run().read(table).select(expected.column_names), expected)

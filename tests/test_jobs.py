@@ -13,7 +13,7 @@ from motecast.queries.statements import statement
 from motecast.sources.store import Store
 from motecast.sources.tables import check_schema, column_types
 from tests import builders
-from tests.builders import tuples
+from tests.builders import stopped_at, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -43,9 +43,8 @@ def test_the_report_holds_every_section_and_an_index(spark, store, data_dir):
     assert tuples(written.read("index")) == sorted(index)
 
 
-def test_the_study_resumes_without_redoing_finished_stages(spark, store, data_dir, monkeypatch):
-    with monkeypatch.context() as stopped, pytest.raises(TypeError):
-        stopped.setattr(study, "Experiment", None)
+def test_the_study_resumes_without_redoing_finished_stages(spark, store, data_dir):
+    with stopped_at(study, "write_comparison"):
         run(spark, store, "study", data_dir)
     finished = Store(spark, store.location).folders("consolidated")
     resumed = run(spark, store, "study", data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from motecast.operators import spatial
 from motecast.operators.joins import BROADCAST_BYTES_SETTING, Lookup, lookup_join, salted_join
+from motecast.plans.industry import industrial_density
 from motecast.scratch import small_table
 from tests.builders import settings, tuples
 
@@ -44,16 +45,20 @@ def nearest(spark, origins, targets):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, tiny_slices, no_broadcast, how):
-    keys = [1] * 60 + [None] * 30 + [2, 3, 3]
-    rows = small_table(spark, [(key, number) for number, key in enumerate(keys)], "key bigint, id int")
-    table = small_table(spark, [(1, "a"), (1, "b"), (3, "c"), (4, "d"), (None, "e")], "key int, name string")
+    left_keys = [1] * 60 + [None] * 30 + [2, 3, 3, 5] + [6] * 20
+    right_keys = [1, 1, 3, 4] + [None] * 30 + [6] * 20
+    rows = small_table(spark, enumerate(left_keys), "id int, key bigint")
+    copies = [(0, 5)] * 40
+    table = small_table(spark, [*enumerate(right_keys), *copies], "other_id int, key int")
     assert tuples(lookup_join(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 
 
-def test_salting_spreads_a_hot_key(spark, tiny_slices, no_broadcast):
-    rows = spark.range(3000).withColumn("key", F.least(F.col("id"), F.lit(100)))
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_salting_spreads_a_hot_key(spark, tiny_slices, no_broadcast, hot_side):
+    skewed, even = spark.range(3000).withColumn("key", F.least("id", F.lit(100))), spark.range(101).toDF("key")
+    sides = (skewed, even) if hot_side == "left" else (even, skewed)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = salted_join(rows, spark.range(101).toDF("key"), ["key"], "inner")
+        joined = salted_join(*sides, ["key"], "left")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000
     assert max(sizes) < 750
@@ -90,3 +95,12 @@ def test_nearest_gives_a_tie_to_the_lowest_key(spark):
 
 def test_nearest_without_targets_keeps_the_origins(spark):
     assert nearest(spark, [(0.0, 0.0)], UNUSABLE) == [(0, None, None)]
+
+
+def test_density_does_not_pair_all_stations_and_plants_of_one_position(spark):
+    origin = {"lat": F.lit(0.0), "lon": F.lit(0.0)}
+    stations = spark.range(50_000).toDF("code_station").withColumns(origin)
+    releases = {"annee": F.lit(2024), "polluant": F.lit("PM10"), "emission_kg": F.lit(2.0)}
+    emissions = spark.range(50_000).toDF("identifiant").withColumns(origin | releases)
+    density = industrial_density(stations, emissions).groupBy("annee", "nb_installations_5km", "densite_emission_pm_kg")
+    assert tuples(density.count()) == [(2024, 50_000, 100_000.0, 50_000)]

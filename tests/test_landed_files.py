@@ -11,7 +11,7 @@ from motecast.plans import files as landing
 from motecast.sources.filesystem import read_folder
 from motecast.sources.landed import normalise_header
 from motecast.sources.store import Commit, Store
-from tests.builders import input_table, landed_files, tuples, zipped
+from tests.builders import input_table, landed_files, stopped_at, tuples, zipped
 
 NOON = datetime(2024, 1, 2, 12)
 HEADER = "Date de début;code site;nom site;valeur brute\n"
@@ -89,7 +89,7 @@ def test_header_audit_counts_files_not_fields(spark):
     ]
 
 
-def test_exports_are_collected_once_despite_a_stop_and_a_rerun(spark, store, monkeypatch):
+def test_exports_are_collected_once_despite_a_stop_and_a_rerun(spark, store):
     first = {export_path("a"): HEADER + "n/d;FR04A;;1,5\nn/d;FR04A;;1,5\nn/d; FR04B\nn/d;FR05C\n"}
     everything = first | {
         export_path("b"): HEADER + "n/d;FR04B;;2\n",
@@ -98,8 +98,7 @@ def test_exports_are_collected_once_despite_a_stop_and_a_rerun(spark, store, mon
         "air/e/pm25_20240230_20240331.csv": HEADER + "n/d;FR04E\n",
     }
     collection.collect_measurement_exports(landed_files(spark, first), store)
-    with monkeypatch.context() as stopped, pytest.raises(TypeError):
-        stopped.setattr(Commit, "replace", None)
+    with stopped_at(Commit, "replace"):
         collection.collect_measurement_exports(landed_files(spark, everything), store)
     for _ in range(2):
         reopened = Store(spark, store.location)
