@@ -22,8 +22,8 @@ def binary(value: Column) -> Column:
 
 
 def round_half_even(value: Column, decimals: int) -> Column:
-    """Round as NumPy does: scale, take the nearest whole number (the even one on a tie), unscale."""
-    return F.rint(value * 10**decimals) / 10**decimals
+    """Round a tie to the even neighbour, also where the order of summing has moved it in its last digits."""
+    return F.rint(F.round(value * 10**decimals, 7)) / 10**decimals
 
 
 def rounded_ratio(part: Column, whole: Column, decimals: int) -> Column:

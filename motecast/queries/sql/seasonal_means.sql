@@ -7,7 +7,7 @@ SELECT
         WHEN datetime_debut IS NOT NULL THEN 'hiver'
     END AS saison,
     list_position(['hiver', 'printemps', 'ete', 'automne'], saison) AS season_no,
-    round_even(100 * avg(pm25_brute), 0) / 100 AS mean,
+    round_even(round(100 * avg(pm25_brute), 7), 0) / 100 AS mean,
     count(*) AS n
 FROM timed_values
 GROUP BY saison

@@ -12,6 +12,6 @@ SELECT
     avg(class) AS exceedance_rate,
     round_even(100 * sum(class) / count(class), 0)::INTEGER AS exceedance_pct,
     coalesce(exceedance_pct > 20, false) AS highlighted,
-    row_number() OVER (ORDER BY round_even(100 * mean, 0) DESC NULLS LAST, nom_station) AS rank
+    row_number() OVER (ORDER BY round_even(round(100 * mean, 7), 0) DESC NULLS LAST, nom_station) AS rank
 FROM labelled
 GROUP BY nom_station

@@ -5,7 +5,7 @@ WITH stations AS (
         avg(pm25_brute) AS mean,
         stddev_samp(pm25_brute) AS std,
         count(*) AS n,
-        row_number() OVER (ORDER BY round_even(100 * mean, 0) DESC, nom_station) AS from_top,
+        row_number() OVER (ORDER BY round_even(round(100 * mean, 7), 0) DESC, nom_station) AS from_top,
         count(*) OVER () + 1 - from_top AS from_bottom
     FROM finite_history
     WHERE nom_station IS NOT NULL AND pm25_brute IS NOT NULL

@@ -55,6 +55,11 @@ def test_quarter_name(spark):
     check(spark, calendar.quarter_name, "timestamp_ntz", {datetime(2024, 6, 30, 23): "20240401_20240630"})
 
 
+def test_means_round_ties_to_even(spark):
+    examples = {(10.01 + 10.02) / 2: 10.02, 0.285: 0.28, 0.575: 0.58, 1.005: 1.0, 1.00501: 1.01, None: None}
+    check(spark, lambda mean: numbers.round_half_even(mean, 2), "double", examples)
+
+
 def test_ratios_round_ties_to_even(spark):
     examples = {5: 0.0, 15: 0.2, 25: 0.2, 35: 0.4, 115: 1.2}
     check(spark, lambda part: numbers.rounded_ratio(part, F.lit(100), 1), "bigint", examples)

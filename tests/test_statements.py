@@ -1,9 +1,11 @@
 """Every query that SQL can state gives the rows of its statement, from a plan that scales."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from motecast.operators.joins import BROADCAST_BYTES_SETTING
 from motecast.operators.slicing import MIN_SLICE_ROWS_SETTING
 from motecast.queries.registry import all_queries
 from motecast.queries.statements import has_statement, statement
@@ -22,31 +24,62 @@ SLICED_OR_SALTED = [
     "pooled_autocorrelation",
     "pacf_by_station",
     "temporal_split",
+    "refresh_features_incrementally",
+    "class_histograms",
+    "class_density_curves",
 ]
+# The odd rows span the night in which daylight saving skips an hour.
+BY_CLOCK_HOUR = ["clock_hour_features", "station_outages", "exceedance_episodes", "diurnal_cycle"]
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """Start all selected queries of a class side by side; one alone would leave most cores idle."""
 
+    def run(name):
+        rows = QUERIES[name](spark, data_dir)
+        return rows.select("*"), rows.toArrow()
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_equals_its_statement(spark, test_data, capsys, name):
-    data_dir = str(test_data / "sf0.01")
-    result = QUERIES[name](spark, data_dir)
-    result.explain()
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with settings(spark, request.cls.session_settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+def check(name, results, data_dir, capsys):
+    rows, computed = results[name].result()
+    rows.explain()
     plan = capsys.readouterr().out
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
-    assert_same_rows(result, run_sql(statement(name), data_dir))
+    assert_same_rows(computed, run_sql(statement(name), data_dir))
+
+
+class TestOnTheSampleTables:
+    session_settings = {}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, test_data):
+        return str(test_data / "sf0.01")
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+    def test_query_equals_its_statement(self, name, results, data_dir, capsys):
+        check(name, results, data_dir, capsys)
 
 
-@pytest.mark.parametrize("name", SLICED_OR_SALTED)
-def test_large_input_paths_give_the_same_rows(spark, odd_dir, no_broadcast, name):
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "40"}):
-        assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(statement(name), odd_dir))
+class TestOnOddRowsTakenForALargeTable:
+    session_settings = {
+        MIN_SLICE_ROWS_SETTING: "40",
+        BROADCAST_BYTES_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
-@pytest.mark.parametrize("name", ["clock_hour_features", "station_outages", "exceedance_episodes", "diurnal_cycle"])
-def test_hours_ignore_daylight_saving(spark, odd_dir, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(statement(name), odd_dir))
+    @pytest.mark.parametrize("name", SLICED_OR_SALTED + BY_CLOCK_HOUR)
+    def test_query_equals_its_statement(self, name, results, data_dir, capsys):
+        check(name, results, data_dir, capsys)

@@ -7,8 +7,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-
-from motecast.scratch import SHARED_FOLDER_SETTING, materialize, scratch_location, shared_folder, small_table
+from pyspark.sql import functions as F
+
+from motecast.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_columns,
+    scratch_location,
+    shared_folder,
+    small_table,
+)
 from motecast.sources.delimited import csv_reader, scan_large_files
 from motecast.sources.store import Store
 from motecast.sources.tables import check_schema
@@ -91,6 +99,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in scratch_location(spark, "table")
 
 
+@pytest.mark.parametrize("keep", [materialize, materialize_columns])
+def test_intermediate_results_outlive_the_executors_copies(spark, keep):
+    unrepeatable = F.expr("reflect('java.util.UUID', 'randomUUID')")
+    kept = keep(spark.range(20).select(unrepeatable.alias("value")).repartition(3, "value"))
+    before = tuples(kept)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert tuples(kept, "value") == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
