@@ -47,9 +47,7 @@ def spearman(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return _correlate_ranks(rows, columns, pairs, _rank_table(rows, columns, coarse=()), coarse=())
 
 
-def approximate_spearman_matrix(
-    rows: DataFrame, columns: Sequence[str], tolerance: float = 0.01
-) -> DataFrame:
+def approximate_spearman_matrix(rows: DataFrame, columns: Sequence[str], tolerance: float = 0.01) -> DataFrame:
     """Return ``spearman_matrix`` to within ``tolerance``, without shuffling continuous values.
 
     Values that agree to about 0.1% share a rank, which keeps the rank table small enough to

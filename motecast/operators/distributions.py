@@ -19,9 +19,7 @@ _SMALLEST_DENSITY = 1e-12
 _SERIES_ARGUMENT = 0.45
 
 
-def histograms(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bins: int = 30
-) -> DataFrame:
+def histograms(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bins: int = 30) -> DataFrame:
     """Return ``bins`` equal bins, empty ones too, from each group's minimum to its maximum.
 
     The last bin is closed, a constant group spans its value ± 0.5, and each group's area is 1.
@@ -31,9 +29,7 @@ def histograms(
     margin = F.when(F.min(VALUE) == F.max(VALUE), 0.5).otherwise(0.0)
     low, high = F.min(VALUE) - margin, F.max(VALUE) + margin
     scales = Lookup(
-        values.groupBy(*keys).agg(
-            F.count("*").alias("_n"), low.alias("_low"), ((high - low) / bins).alias("_width")
-        )
+        values.groupBy(*keys).agg(F.count("*").alias("_n"), low.alias("_low"), ((high - low) / bins).alias("_width"))
     )
     width = F.col("_width")
     position = F.floor(F.try_divide(F.col(VALUE) - F.col("_low"), width) + _EDGE_TOLERANCE)
@@ -126,8 +122,6 @@ def _density_grids(values: DataFrame, keys: Sequence[str], points: int) -> DataF
     return grids.where((F.col("_step") > 0) & (finite(F.col("_bandwidth")) > 0))
 
 
-def _on_full_grid(
-    groups: DataFrame, figures: DataFrame, keys: Sequence[str], index: str, size: int
-) -> DataFrame:
+def _on_full_grid(groups: DataFrame, figures: DataFrame, keys: Sequence[str], index: str, size: int) -> DataFrame:
     grid = groups.withColumn(index, F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
     return grid.join(figures, [*keys, index], "left")

@@ -27,9 +27,7 @@ def interpolate(
     return _interpolate(rows, series.sliced(rows), columns, limit).select(*rows.columns)
 
 
-def impute(
-    rows: DataFrame, series: Series | Slices, columns: Sequence[str], limit: int = DEFAULT_LIMIT
-) -> DataFrame:
+def impute(rows: DataFrame, series: Series | Slices, columns: Sequence[str], limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Interpolate, then give the remaining nulls the exact median of their interpolated series."""
     slices = series.sliced(rows)
     filled = _interpolate(rows, slices, columns, limit)

@@ -15,9 +15,7 @@ from motecast.operators.reshape import named
 HOUR = "_hour"
 
 
-def per_hour(
-    rows: DataFrame, keys: Sequence[str], time: str, aggregates: Mapping[str, Column]
-) -> DataFrame:
+def per_hour(rows: DataFrame, keys: Sequence[str], time: str, aggregates: Mapping[str, Column]) -> DataFrame:
     """Aggregate by ``keys`` and ``HOUR``, the number of the clock hour."""
     return rows.groupBy(*keys, hour_number(F.col(time)).alias(HOUR)).agg(*named(aggregates))
 

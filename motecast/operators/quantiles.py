@@ -35,9 +35,7 @@ def quantiles(
     return _quantiles_of_counts(_value_counts(rows, columns, by), [*by, VARIABLE], probabilities)
 
 
-def approximate_quartiles(
-    rows: DataFrame, column: str, by: Sequence[str], rank_error: float = 0.002
-) -> DataFrame:
+def approximate_quartiles(rows: DataFrame, column: str, by: Sequence[str], rank_error: float = 0.002) -> DataFrame:
     """Return exact count and extremes, and quartiles from a mergeable sketch, in one pass."""
     sketch = F.percentile_approx(column, list(QUARTILES.values()), round(1 / rank_error))
     estimates = {name: sketch[index] for index, name in enumerate(QUARTILES)}
@@ -119,9 +117,7 @@ def _value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     return materialize(long_form(rows, columns, by).groupBy(*by, VARIABLE, VALUE).count())
 
 
-def _quantiles_of_counts(
-    counts: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]
-) -> DataFrame:
+def _quantiles_of_counts(counts: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
     first = F.col("count_before")
     last = first + F.col("count") - 1
 

@@ -15,9 +15,7 @@ def add_surrounding_totals(rows: DataFrame, series: Series, counts: Sequence[str
     assigned = slices.assign(rows)
     per_slice = slices.summarize(assigned, *(F.sum(name).alias(name) for name in counts))
     beyond = _surrounding_totals(counts, slices.across)
-    carried = per_slice.select(
-        LONG_SERIES, SLICE, *(total.alias(f"_{name}") for name, total in beyond.items())
-    )
+    carried = per_slice.select(LONG_SERIES, SLICE, *(total.alias(f"_{name}") for name, total in beyond.items()))
     local = assigned.withColumns(_surrounding_totals(counts, slices.within))
     totals = slices.attach(local, carried).withColumns(
         {name: F.col(name) + F.zeroifnull(f"_{name}") for name in beyond}

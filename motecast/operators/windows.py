@@ -75,9 +75,7 @@ def reach_of(features: Mapping[str, RowFeature]) -> tuple[int, int]:
     )
 
 
-def add_row_features(
-    rows: DataFrame, series: Series | Slices, features: Mapping[str, RowFeature]
-) -> DataFrame:
+def add_row_features(rows: DataFrame, series: Series | Slices, features: Mapping[str, RowFeature]) -> DataFrame:
     """Add one column for each feature. Series never mix, and long ones are spread over tasks."""
     slices = series.sliced(rows, *reach_of(features))
     window = slices.within

@@ -60,9 +60,7 @@ class DatasetSettings:
                 raise ValueError(f"{name} must not be negative.")
 
 
-def enrich(
-    readings: DataFrame, weather: DataFrame, emissions: DataFrame, settings: DatasetSettings
-) -> DataFrame:
+def enrich(readings: DataFrame, weather: DataFrame, emissions: DataFrame, settings: DatasetSettings) -> DataFrame:
     """Join the cleaned sources, leaving gaps open. A year without a register counts no plants."""
     stations = materialize(air_stations(readings).select(STATION, "lat", "lon"))
 

@@ -25,9 +25,7 @@ def is_particle() -> Column:
     return F.col("polluant").rlike(f"(?i){_PARTICLE_WORDS}")
 
 
-def plants_near_stations(
-    stations: DataFrame, emissions: DataFrame, radius_km: float = RADIUS_KM
-) -> DataFrame:
+def plants_near_stations(stations: DataFrame, emissions: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """List by station and year each particle-emitting plant in the radius, with its releases."""
     return (
         _neighbours(stations.select(STATION, *_AT), emissions, radius_km)

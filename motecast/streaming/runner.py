@@ -11,9 +11,7 @@ from motecast.scratch import scratch_location
 from motecast.sources.store import Commit, Store
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
-) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that land in a folder. A query reads each file once, by its name."""
     # By default Spark would ignore a file that lands with a modification time over a week old.
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

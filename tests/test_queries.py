@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the rows of its statement, from a plan that scales."""
+"""Every query runs, and one that SQL can state gives the rows of its statement from a plan that scales."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -83,3 +83,23 @@ class TestOnOddRowsTakenForALargeTable:
     @pytest.mark.parametrize("name", SLICED_OR_SALTED + BY_CLOCK_HOUR)
     def test_query_equals_its_statement(self, name, results, data_dir, capsys):
         check(name, results, data_dir, capsys)
+
+
+class TestQueriesThatSqlCannotState:
+    session_settings = {}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, test_data):
+        return str(test_data / "sf0.001")
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
+    def test_query_gives_rows_and_a_forecast_beats_chance(self, name, results):
+        rows = results[name].result()[1].to_pandas()
+        assert len(rows) > 0
+        if "split" in rows:
+            held_out = rows[rows.split == "test"]
+            assert (held_out.y_pred == held_out.y_true).groupby(held_out.y_true).mean().mean() > 0.65
+        if "tp" in rows:
+            tp, fp, fn, tn = rows[["tp", "fp", "fn", "tn"]].sum()
+            assert (tp / (tp + fn) + tn / (tn + fp)) / 2 > 0.65
