@@ -24,16 +24,24 @@ WEIGHT = "weight"
 
 
 def scorable_rows(station_hours: DataFrame) -> DataFrame:
-    """Add lags and calendar to the labelled history, and keep the rows that have all features."""
-    series = blank_non_finite(station_hours).dropna(subset=[STATION, TIME])
-    lagged = add_row_features(series, HISTORY_SERIES, lag_features())
-    return lagged.withColumns(calendar_columns(F.col(TIME))).dropna(subset=list(FEATURES))
+    """Return the rows of the labelled history that have all features, lags and calendar included.
+
+    ``can_train`` marks those that also have a label and a value in every column of the history.
+    """
+    history = blank_non_finite(station_hours).dropna(subset=[STATION, TIME])
+    is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in history.columns))
+    marked = history.withColumn("can_train", is_complete & F.col(LABEL).isin(0, 1))
+    return (
+        add_row_features(marked, HISTORY_SERIES, lag_features())
+        .withColumns(calendar_columns(F.col(TIME)))
+        .select("row_id", STATION, STATION_NAME, TIME, *FEATURES, LABEL, "can_train")
+        .dropna(subset=list(FEATURES))
+    )
 
 
 def model_matrix(scorable: DataFrame) -> DataFrame:
-    """Keep the ``scorable_rows`` that are labelled and complete in every column."""
-    complete = scorable.dropna().where(F.col(LABEL).isin(0, 1))
-    return complete.select("row_id", STATION, STATION_NAME, TIME, *FEATURES, LABEL)
+    """Keep the ``scorable_rows`` that a model can learn from."""
+    return scorable.where("can_train").drop("can_train")
 
 
 @dataclass(frozen=True)

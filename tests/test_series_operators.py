@@ -150,7 +150,7 @@ def test_imputation_reaches_across_many_empty_slices(spark, tiny_slices, uneven)
     assert_each_series(gaps.impute(frame(spark, series), SERIES, ["value"]), "value", series, imputed)
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 20), st.none() | st.floats(-99, 99)), min_size=3, max_size=12))
 def test_interpolation_equals_pandas(spark, tiny_slices, runs):
     series = {"a": [value for blanks, last in runs for value in [None] * blanks + [last]]}
