@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -45,15 +45,14 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
     """Shuffle-join, spreading a key that is hot on either side over as many tasks as its size calls for.
 
     Each side splits its rows of a hot key into shards, and copies them to every shard of the other
-    side. A key is hot if it fills more than a slice, so at most ``MAX_SLICES`` are broadcast. A row's
-    shard is a hash of those ``ids`` that its side has, or else of all its values. It is never a random
-    number, so a retried task that computes the same rows sends them where they went the first time.
+    side. A key is hot if it fills more than a slice, so at most ``MAX_SLICES`` are broadcast. ``ids``
+    names columns that identify the rows of either side, which makes finding the hot keys cheaper.
     """
     right = right.withColumns({name: F.col(name).cast(left.schema[name].dataType) for name in on})
     if how in ("left_semi", "left_anti"):
         right = right.select(*on).distinct()
     sides = {"_left": left, "_right": right.dropna(subset=list(on))}
-    side_ids = {name: _identifying_columns(side, ids) for name, side in sides.items()}
+    side_ids = {name: [column for column in ids if column in side.columns] for name, side in sides.items()}
     hot_keys = _shards_of_hot_keys(sides, side_ids, on)
     if hot_keys.isEmpty():
         return left.join(right, list(on), how)
@@ -63,7 +62,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
         side = sides[own].join(F.broadcast(shards), F.struct(*on) == F.col("_key"), "left")
         return side.fillna(1, ["_own_shards", "_other_shards"]).select(
             *sides[own].columns,
-            F.pmod(F.xxhash64(*side_ids[own]), "_own_shards").alias(own),
+            F.pmod(_salt(sides[own], side_ids[own]), "_own_shards").alias(own),
             F.explode(F.sequence(F.lit(0), F.col("_other_shards") - 1)).alias(other),
             (F.col("_other_shards") > 1).alias(f"{own}_is_copy"),
         )
@@ -75,9 +74,13 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
     return joined.drop(*sides, "_left_is_copy", "_right_is_copy")
 
 
-def _identifying_columns(side: DataFrame, ids: Sequence[str]) -> list[str]:
-    plain = [field.name for field in side.schema if isinstance(field.dataType, AtomicType)]
-    return [name for name in ids if name in plain] or plain
+def _salt(side: DataFrame, ids: Sequence[str]) -> Column:
+    """Hash a row, never drawing a random number, so that a retried task sends it to the same shard.
+
+    Without ids there may be masses of equal rows, which the number of their input partition sets apart.
+    """
+    values = [field.name for field in side.schema if isinstance(field.dataType, AtomicType)]
+    return F.xxhash64(*ids) if ids else F.hash(*values).cast("long") + F.spark_partition_id()
 
 
 def _shards_of_hot_keys(

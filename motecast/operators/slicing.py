@@ -53,12 +53,15 @@ def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
 def sizing_sample(rows: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, int]:
     """Return a sample in which any group of a slice's size shows, and how many rows each stands for."""
     stride = max(1, rows_per_slice(rows.sparkSession, 0) // _MIN_SAMPLES_PER_SLICE)
-    return _hash_sample(rows, ids, stride), stride
+    return _sample(rows, ids, stride), stride
 
 
-def _hash_sample(rows: DataFrame, ids: Sequence[str], stride: int) -> DataFrame:
-    """Draw about one row in ``stride``. Samples only decide how work is divided, never a result."""
-    return rows.where(F.xxhash64(*ids) % stride == 0)
+def _sample(rows: DataFrame, ids: Sequence[str], stride: int) -> DataFrame:
+    """Draw about one row in ``stride``. Samples only decide how work is divided, never a result.
+
+    A draw by the hash of ``ids`` is pushed down to the scan, so that other rows are not even parsed.
+    """
+    return rows.where(F.xxhash64(*ids) % stride == 0) if ids else rows.sample(fraction=1 / stride, seed=0)
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,7 @@ class Series:
         samples = max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_BORROWED_ROW * (before + after))
         stride = max(1, size // samples)
         spacing = max(size // stride, before + 1, after)
-        cuts = pin(self._cut_points(_hash_sample(rows, self._identity, stride), spacing, before, after))
+        cuts = pin(self._cut_points(_sample(rows, self._identity, stride), spacing, before, after))
         return Slices(self, before, after, cuts, cuts.select(F.size("place")).first()[0])
 
     @property

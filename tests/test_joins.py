@@ -53,12 +53,13 @@ def test_salting_changes_no_result(spark, tiny_slices, no_broadcast, how):
     assert tuples(lookup_join(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 
 
-@pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_salting_spreads_a_hot_key(spark, tiny_slices, no_broadcast, hot_side):
-    skewed, even = spark.range(3000).withColumn("key", F.least("id", F.lit(100))), spark.range(101).toDF("key")
+@pytest.mark.parametrize(("hot_side", "ids"), [("left", ["id"]), ("right", ["id"]), ("left", [])])
+def test_salting_spreads_a_hot_key_even_of_exact_copies(spark, tiny_slices, no_broadcast, hot_side, ids):
+    skewed = spark.range(3000, numPartitions=100).select(*ids, F.least("id", F.lit(100)).alias("key"))
+    even = spark.range(101).toDF("key")
     sides = (skewed, even) if hot_side == "left" else (even, skewed)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = salted_join(*sides, ["key"], "left")
+        joined = salted_join(*sides, ["key"], "left", ids)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000
     assert max(sizes) < 750
