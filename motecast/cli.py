@@ -3,7 +3,8 @@
 import argparse
 import dataclasses
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import MappingProxyType
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,7 @@ class Command(NamedTuple):
 
     purpose: str
     run: Callable[[Run], StreamingQuery | None]
-    options: dict[str, dict] = {}
+    options: Mapping[str, dict] = MappingProxyType({})
 
 
 def _options_of(defaults: Settings) -> dict[str, dict]:

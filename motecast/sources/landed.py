@@ -11,6 +11,7 @@ import csv
 import gzip
 import io
 import itertools
+import lzma
 import operator
 import sys
 import unicodedata
@@ -31,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 1 << 20
 _BATCH_ROWS = 10_000
-_UNPACK_ERRORS = (OSError, EOFError, KeyError, RuntimeError, ValueError, zlib.error, zipfile.BadZipFile)
+_UNPACK_ERRORS = (OSError, EOFError, KeyError, RuntimeError, ValueError, lzma.LZMAError, zlib.error, zipfile.BadZipFile)
 
 
 def lower_header(raw: str) -> str:

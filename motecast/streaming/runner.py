@@ -19,12 +19,12 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, fil
 
 
 def replay(table: DataFrame, columns: Sequence[str], batches: int = 3) -> DataFrame:
-    """Stream these columns of a stored table in several batches, to backfill a streaming job."""
+    """Stream a stored table in several batches, to backfill a streaming job. Other columns read as null."""
     spark = table.sparkSession
     rows, folder = table.select(*columns), scratch_location(spark, "replay")
     rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / batches))).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table.schema, max(1, math.ceil(files / batches)))
+    return watch_folder(spark, folder, table.schema, max(1, files // batches))
 
 
 def start(
@@ -35,6 +35,7 @@ def start(
     The query handles the files that are there and ends, or polls at the interval ``every``, such as
     ``"5 minutes"``. Spark offers a batch again after a stop; one that was committed is skipped.
     """
+    # Keeps another streaming job from taking over this checkpoint and skipping the files it lists.
     store.fix_setting("stream columns", ", ".join(stream.columns))
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:

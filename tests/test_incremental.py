@@ -118,17 +118,27 @@ def test_ingestion_sets_aside_untimed_rows_and_takes_files_of_any_age(spark, sto
     readings.ingest_readings(watch(spark, tmp_path, "air_readings"), store).awaitTermination()
     assert store.read("readings").isEmpty()
     os.utime(land(tmp_path, "air_readings", [reading(3, "FR04A", 0, 1)]), (1e9, 1e9))
-    readings.ingest_readings(watch(spark, tmp_path, "air_readings"), store).awaitTermination()
+    polling = readings.ingest_readings(watch(spark, tmp_path, "air_readings"), store, every="1 second")
+    polling.processAllAvailable()
+    polling.stop()
     assert tuples(store.read("readings"), "line_id") == [(3,)]
     assert tuples(store.read("set_aside"), "line_id", "datetime_debut") == [(1, None)]
+    with pytest.raises(ValueError, match="use a new location"):
+        readings.track_station_features(watch(spark, tmp_path, "air_readings"), store)
 
 
 def test_readings_meet_their_weather_whichever_lands_first(spark, store, tmp_path):
     whole = builders.write_odd_tables(tmp_path / "whole")
     nearest = nearest_weather_station(spark, whole)
-    for half in (0, 1):
-        land(tmp_path, "air_readings", builders.odd_readings()[half::2])
-        land(tmp_path, "weather_hours", builders.odd_weather()[half::2])
+    measured, observed = builders.odd_readings(), builders.odd_weather()
+    landings = [
+        {"air_readings": measured[::2], "weather_hours": observed[::2]},
+        {"weather_hours": observed[1::2]},
+        {"air_readings": measured[1::2]},
+    ]
+    for landing in landings:
+        for table, records in landing.items():
+            land(tmp_path, table, records)
         streams = watch(spark, tmp_path, "air_readings"), watch(spark, tmp_path, "weather_hours")
         enrichment.enrich_with_weather(*streams, nearest, store).awaitTermination()
         forget_last_batch(store)
