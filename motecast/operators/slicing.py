@@ -17,14 +17,14 @@ main job starts, which makes a row's slice a pure function of the row and any ta
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motecast.operators.reshape import computed_once
-from motecast.scratch import pin
+from motecast.scratch import materialize_columns, pin
 
 MIN_SLICE_ROWS_SETTING = "spark.motecast.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -205,6 +205,18 @@ class Slices:
             assigned = assigned.where(~F.col(BORROWED))
         return assigned.drop(SLICE, LONG_SERIES, BORROWED)
 
+    def apply_separately(self, rows: DataFrame, steps: Callable[[DataFrame, Slices], DataFrame]) -> DataFrame:
+        """Run a chain of operators on the short and on the long series, and unite the results.
+
+        Long series are shuffled anew by each operator. Kept apart from them, the short ones stay
+        partitioned and sorted by their key, and pass through the whole chain in one shuffle.
+        """
+        if not self.cut_count:
+            return steps(rows, self)
+        assigned, is_long = self.assign(rows), F.col(LONG_SERIES).isNotNull()
+        short = steps(self.release(assigned.where(~is_long)), replace(self, cuts=None, cut_count=0))
+        return short.unionByName(steps(materialize_columns(self.release(assigned.where(is_long))), self))
+
     def _locate(self, rows: DataFrame) -> DataFrame:
         """Count the cuts at or before each row, by a binary search unrolled into generated code."""
         in_one_piece = {SLICE: F.lit(0), LONG_SERIES: F.lit(None).cast("int")}

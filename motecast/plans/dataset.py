@@ -21,7 +21,7 @@ from motecast.functions.calendar import calendar_columns
 from motecast.operators.gaps import DEFAULT_LIMIT, impute
 from motecast.operators.reshape import named
 from motecast.operators.running import add_row_number
-from motecast.operators.slicing import Series
+from motecast.operators.slicing import Series, Slices
 from motecast.operators.spatial import DISTANCE
 from motecast.operators.windows import add_row_features, reach_of
 from motecast.plans.cleaning import placed
@@ -97,11 +97,14 @@ def fill_and_label(enriched: DataFrame, settings: DatasetSettings) -> DataFrame:
     last, since dropping them earlier would move every lag. ``enriched`` is read several times.
     """
     features = {**lag_features(), LABEL: label_feature(settings.horizon, "unfilled", settings.threshold)}
-    slices = _SERIES.sliced(enriched, *reach_of(features))
-    rows = enriched.withColumn("unfilled", F.col(PM25))
-    filled = impute(rows, slices, [PM25, *WEATHER], settings.fill_limit)
+
+    def fill_then_look_around(rows: DataFrame, slices: Slices) -> DataFrame:
+        filled = impute(rows.withColumn("unfilled", F.col(PM25)), slices, [PM25, *WEATHER], settings.fill_limit)
+        return add_row_features(filled, slices, features)
+
     return (
-        add_row_features(filled, slices, features)
+        _SERIES.sliced(enriched, *reach_of(features))
+        .apply_separately(enriched, fill_then_look_around)
         .select(*enriched.columns, *named(calendar_columns(F.col(TIME))), *LAG_FEATURES, LABEL)
         .where(F.col(LABEL).isNotNull())
     )
