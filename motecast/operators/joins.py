@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from motecast.functions.numbers import sum_or_zero
 from motecast.operators.reshape import union_all
 from motecast.operators.slicing import rows_per_slice, sizing_sample
-from motecast.scratch import materialize, pin
+from motecast.scratch import materialize, materialize_measured, pin
 
 BROADCAST_BYTES_SETTING = "spark.motecast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -19,9 +19,15 @@ class Lookup:
     """The smaller side of one or more joins, computed once and measured."""
 
     def __init__(self, table: DataFrame) -> None:
-        self.table = materialize(table)
+        self.table, size = materialize_measured(table, count=F.count("*"), bytes=sum_or_zero(_row_bytes(table)))
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.fits_broadcast = _size_in_bytes(self.table) <= int(limit)
+        self.count = size["count"]
+        self.fits_broadcast = size["bytes"] <= int(limit)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it fits: all that a join on a key that cannot be hot needs."""
+        return F.broadcast(self.table) if self.fits_broadcast else self.table
 
     def join_to(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", part: DataFrame | None = None
@@ -99,11 +105,11 @@ def _shards_of_hot_keys(
     return pin(sizes.where(F.greatest(*sides) > limit).select("_key", *shards))
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _row_bytes(table: DataFrame) -> Column:
     row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
         elif not isinstance(field.dataType, AtomicType):
             row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return row_bytes

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     return _temporary_folder()
 
@@ -54,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and take the named aggregates over them in the same pass."""
+    totals = Observation()
+    stored = materialize(rows.observe(totals, *(column.alias(name) for name, column in aggregates.items())))
+    return stored, totals.get
+
+
 def materialize_columns(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet: better for a large table whose readers need few columns."""
     location = scratch_location(rows.sparkSession, "table")
