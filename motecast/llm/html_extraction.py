@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMOOTHING_LINES = 1.0
+# How much more the text beside a page's main heading weighs when the content is chosen.
+_TITLE_BONUS = 3
 
 # HTML elements, by the part that they play in a page.
+_PAGE = frozenset("html body".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote p pre".split())
 _CONTAINERS = frozenset("article body center div form html main section td".split())
@@ -75,7 +78,7 @@ def main_text(html: str | None) -> str:
     ratios = eligible * np.array([line.plain_chars / max(line.tags, 1) for line in page.lines])
     smoothed = smooth(ratios)
     threshold = min(cluster_threshold(smoothed), smoothed[eligible].max())
-    region = _content_region(page, eligible & (smoothed >= threshold), ratios >= threshold)
+    region = _content_region(page, eligible, smoothed >= threshold, ratios >= threshold)
     return "\n\n".join(page.lines[number].text for number in np.flatnonzero(eligible & region))
 
 
@@ -98,7 +101,7 @@ def cluster_threshold(ratios: np.ndarray) -> float:
 
 @dataclass(eq=False)
 class _Element:
-    """An element and the lines from ``start`` to ``end`` that it holds. ``kind`` hashes its path of tags and classes."""
+    """An element, which holds the lines from ``start`` to ``end``. ``kind`` hashes its path of tags and classes."""
 
     tag: str
     parent: _Element | None = None
@@ -110,6 +113,10 @@ class _Element:
     is_unread: bool = False
     holds_title: bool = False
 
+    @property
+    def is_titled_part(self) -> bool:
+        return self.holds_title and self.tag not in _PAGE
+
     def lineage(self) -> Iterator[_Element]:
         element = self
         while element:
@@ -229,11 +236,13 @@ def _eligible_lines(page: _Page) -> np.ndarray:
     chars_before = np.cumsum([0, *(line.plain_chars for line in page.lines)])
     for block in page.blocks:
         # A form or a class such as "has-sidebar" may well wrap the whole article.
-        wraps_article = block.holds_title and 2 * (chars_before[block.end] - chars_before[block.start]) > chars_before[-1]
-        if block.is_furniture and not (wraps_article and block.tag in _CONTAINERS):
+        holds_most_text = 2 * (chars_before[block.end] - chars_before[block.start]) > chars_before[-1]
+        if holds_most_text and block.holds_title and block.tag in _CONTAINERS:
+            continue
+        if block.is_furniture:
             eligible[block.start : block.end] = False
-        elif block.is_header and not (wraps_article and block.tag in _CONTAINERS):
-            heads_page = block.parent.tag in ("html", "body")
+        elif block.is_header:
+            heads_page = block.parent.tag in _PAGE
             eligible[block.start : block.end] &= is_heading[block.start : block.end] & (not heads_page)
     declared = np.zeros_like(eligible)
     for block in page.blocks:
@@ -242,39 +251,45 @@ def _eligible_lines(page: _Page) -> np.ndarray:
     return eligible & declared if (eligible & declared).any() else eligible
 
 
-def _content_region(page: _Page, in_high_cluster: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
-    """Mark the lines of the element that holds the bulk of the high cluster, and the headings that lead up to it.
+def _content_region(page: _Page, eligible: np.ndarray, is_high: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
+    """Mark the lines of the element that holds the bulk of the high cluster, and the prose right around it.
 
     Ending the region with an element keeps short first and last paragraphs, which smoothing would lose.
     """
-    votes, holders = Counter(), {}
-    for number in np.flatnonzero(in_high_cluster):
-        holder = _container(page.lines[number].block)
-        votes[holder.kind] += page.lines[number].plain_chars
-        holders.setdefault(holder.kind, []).append(holder)
-    alike = holders[votes.most_common(1)[0][0]]
-    root = next(element for element in alike[0].lineage() if element.end >= alike[-1].end)
+    votes = Counter()
+    for number in np.flatnonzero(eligible & is_high):
+        votes[_container(page.lines[number].block)] += page.lines[number].plain_chars
+    bulk = max(votes, key=lambda holder: votes[holder] * (_TITLE_BONUS if holder.is_titled_part else 1))
+    # An article may be cut into several like elements; unlike a side column, those hold nothing but content.
+    parts = [h for h in votes if h is bulk or (h.kind == bulk.kind and _is_all_content(h, eligible, is_dense))]
+    root = next(element for element in parts[0].lineage() if element.end >= parts[-1].end)
     root = next((element for element in root.lineage() if element.tag == "article"), root)
 
-    region = np.zeros(len(page.lines), bool)
-    region[root.start : root.end] = True
-    if root.tag in ("html", "body"):
+    def prose_of(holder: _Element) -> np.ndarray:
+        return np.array([line.block.tag in _PROSE and line.block.parent is holder for line in page.lines])
+
+    if root.tag in _PAGE:
         # No element sets the content apart, so the ratios decide for all but the page's own paragraphs.
-        is_own_prose = np.array([line.block.tag in _PROSE and line.block.parent is root for line in page.lines])
         is_boxed = np.array([line.block.tag in _CONTAINERS for line in page.lines])
-        return is_own_prose | (in_high_cluster & (is_dense | ~is_boxed))
-    start = root.start
-    while not root.holds_title and root.tag != "article" and start and page.lines[start - 1].block.tag in _HEADINGS:
-        start -= 1
-        region[start] = True
+        return prose_of(root) | (is_high & (is_dense | ~is_boxed))
+    region, start = np.zeros(len(page.lines), bool), root.start
+    if not root.holds_title and root.tag != "article":
+        region |= prose_of(root.parent) & (root.parent.tag not in _PAGE)
+        while start and page.lines[start - 1].block.tag in _HEADINGS:
+            start -= 1
+    region[start : root.end] = True
     return region
 
 
+def _is_all_content(element: _Element, eligible: np.ndarray, is_dense: np.ndarray) -> bool:
+    return eligible[element.start : element.end].all() and is_dense[element.start : element.end].any()
+
+
 def _container(block: _Element) -> _Element:
     """Return the nearest element that groups lines. A section counts as part of the element around it."""
     for element in block.lineage():
         groups_lines = element.tag in _CONTAINERS and element.end - element.start > 1
-        is_part = element.tag == "section" and element.parent.tag not in ("html", "body")
+        is_part = element.tag == "section" and element.parent.tag not in _PAGE
         if element.tag in ("article", "main", "body", "html") or (groups_lines and not is_part):
             break
     return element
