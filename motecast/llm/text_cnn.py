@@ -7,6 +7,7 @@ whole text, each keeps its strongest response, and a logistic unit weighs those
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ from motecast.llm.words import Ragged, hash_words
 _TABLES = 3
 _BITS_PER_TABLE = 64 // _TABLES
 _WORDS_PER_STEP = 8192
+# A word that marks class 1 is taken to fall in class 0 this much as often as other words do.
+_MARKER_LEAK = 0.1
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]"
 
@@ -35,8 +38,9 @@ class Training:
     min_steps: int = 300
     batch_texts: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.1
     word_dropout: float = 0.3
+    expected_markers: int = 20
     seed: int = 0
 
 
@@ -77,8 +81,9 @@ def predict(network: Network, words: Ragged) -> np.ndarray:
 
 
 def fit(texts: Sequence[np.ndarray], labels: np.ndarray, training: Training = Training()) -> Network:
-    """Fit a network to hashed texts by backpropagation, on batches that hold both classes equally.
+    """Fit a network to hashed texts by backpropagation.
 
+    Every batch holds both classes equally, weighted back to their shares among the texts.
     Texts without words teach nothing. If that leaves a class without examples, every text scores near 0.
     """
     random = np.random.default_rng(training.seed)
@@ -86,25 +91,29 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, training: Training = Tr
     network, reach = _initial_network(training, random)
     if not all(classes):
         return network
-    network.embeddings[:, 0] = _class_evidence(classes, len(network.embeddings)) / _TABLES
+    vocabulary, belief = _markers(classes, training.expected_markers)
+    for rows in embedding_rows(vocabulary, len(network.embeddings)):
+        np.maximum.at(network.embeddings[:, 0], rows, belief / _TABLES)
 
     dense = network[1:]
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in dense]
     half = training.batch_texts // 2
-    targets = np.repeat([0.0, 1.0], half)
+    sizes = np.array([len(members) for members in classes])
+    targets, importance = np.repeat([0.0, 1.0], half), np.repeat(sizes / sizes.sum() / half, half)
     steps = max(training.min_steps, training.epochs * len(texts) // training.batch_texts)
     for step in range(1, steps + 1):
         drawn = [members[index] for members in classes for index in random.integers(len(members), size=half)]
         batch = Ragged.of_sizes(np.concatenate(drawn), [len(text) for text in drawn])
-        gradients, rows, row_gradients = _gradients(network, batch, targets, training.word_dropout, random)
-        decay = 1 - (step - 1) / steps
+        is_dropped = random.random(len(batch.values)) < training.word_dropout
+        gradients, rows, row_gradients = _gradients(network, batch, is_dropped, targets, importance)
+        pace = 1 - (step - 1) / steps
         for weights, gradient, (mean, square) in zip(dense, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             adam_step = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-            weights -= training.learning_rate * decay * adam_step
+            weights -= training.learning_rate * pace * adam_step
         network.filters[~reach] = 0
-        np.subtract.at(network.embeddings, rows, training.embedding_rate * decay * row_gradients)
+        np.subtract.at(network.embeddings, rows, training.embedding_rate * pace * row_gradients)
         network.embeddings[-1] = 0
     return network
 
@@ -125,34 +134,33 @@ def _initial_network(training: Training, random: np.random.Generator) -> tuple[N
     return network, reach
 
 
-def _class_evidence(classes: Sequence[Sequence[np.ndarray]], n_rows: int) -> np.ndarray:
-    """Tell for each embedding row, from 0 to 1, how surely its words mark class 1.
+def _markers(classes: Sequence[Sequence[np.ndarray]], expected: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the words of class 1, and how likely each is to mark the class if ``expected`` words do.
 
     Max pooling passes gradients to a few windows of a text only. Started at random, it settles on
-    whatever rare words a text has; started from this Wilson bound, it looks at the telling ones.
+    whatever rare words a text has; with these values in the embeddings, it looks at the telling ones.
     """
-    holders = np.zeros((2, n_rows), np.float32)
-    for counts, members in zip(holders, classes):
-        for text in members:
-            counts[_buckets(text, n_rows)] += 1
-    total, z = np.maximum(holders.sum(axis=0), 1), 2.0
-    lower_bound = (holders[1] + z * z / 2 - z * np.sqrt(holders[0] * holders[1] / total + z * z / 4)) / (total + z * z)
-    base_rate = len(classes[1]) / sum(map(len, classes))
-    return np.maximum(lower_bound - base_rate, 0) / (1 - base_rate)
+    clean, marked = (np.concatenate([np.unique(text) for text in members]) for members in classes)
+    vocabulary, hits = np.unique(marked, return_counts=True)
+    clean.sort()
+    misses = np.searchsorted(clean, vocabulary, "right") - np.searchsorted(clean, vocabulary)
+    rate = len(marked) / (len(marked) + len(clean))
+    evidence = hits * np.log((1 - _MARKER_LEAK * (1 - rate)) / rate) + misses * np.log(_MARKER_LEAK)
+    return vocabulary, _sigmoid(evidence + np.log(expected / len(vocabulary))).astype(np.float32)
 
 
 def _gradients(
-    network: Network, batch: Ragged, targets: np.ndarray, dropout: float, random: np.random.Generator
+    network: Network, batch: Ragged, is_dropped: np.ndarray, targets: np.ndarray, importance: np.ndarray
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Return the log loss's gradients for the dense weights, the embedding rows in play, and their gradients."""
     rows, places = _table_rows(batch, len(network.embeddings), network.width), _places(batch, network.width)
-    rows[:, random.random(rows.shape[1]) < dropout] = len(network.embeddings) - 1
+    rows[:, places[is_dropped]] = len(network.embeddings) - 1
     windows = _windows(network, rows, places)
     responses = network.filters @ windows.T
-    best = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(batch.bounds, batch.bounds[1:])])
+    best = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(batch.bounds)])
     pooled = np.maximum(responses[np.arange(len(responses)), best] + network.filter_bias, 0)
 
-    error = (_sigmoid(pooled @ network.output + network.output_bias) - targets) / len(targets)
+    error = (_sigmoid(pooled @ network.output + network.output_bias) - targets) * importance
     at_pooled = error[:, None] * network.output * (pooled > 0)
     dense = [np.einsum("tf,tfw->fw", at_pooled, windows[best]), at_pooled.sum(axis=0), error @ pooled, error.sum()]
     at_words = (at_pooled[:, :, None] * network.filters).reshape(-1, network.embeddings.shape[1])
@@ -160,7 +168,7 @@ def _gradients(
     return dense, rows[:, seen].ravel(), np.tile(at_words, (_TABLES, 1)).astype(np.float32)
 
 
-def _buckets(hashes: np.ndarray, n_rows: int) -> np.ndarray:
+def embedding_rows(hashes: np.ndarray, n_rows: int) -> np.ndarray:
     """Return one embedding row per table and word, each from other bits of the word's hash."""
     size, table = n_rows // _TABLES, np.arange(_TABLES)[:, None]
     bits = (hashes.view(np.int64) >> (table * _BITS_PER_TABLE)) & ((1 << _BITS_PER_TABLE) - 1)
@@ -174,7 +182,7 @@ def _places(words: Ragged, width: int) -> np.ndarray:
 
 def _table_rows(words: Ragged, n_rows: int, width: int) -> np.ndarray:
     """Return the embedding rows along that line; padding takes the last row, which stays zero."""
-    return np.insert(_buckets(words.values, n_rows), np.repeat(words.bounds[1:], width - 1), n_rows - 1, axis=1)
+    return np.insert(embedding_rows(words.values, n_rows), np.repeat(words.bounds[1:], width - 1), n_rows - 1, axis=1)
 
 
 def _windows(network: Network, rows: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -148,7 +148,7 @@ def _score(network: Broadcast, text: Column) -> Column:
     @F.arrow_udf("double")
     def toxicity_score(texts: pa.Array) -> pa.Array:
         weights = text_cnn.Network(*network.value)
-        parts = portions([pa.record_batch({"text": texts})], "text")
-        return pa.array(np.concatenate([[], *(text_cnn.predict(weights, text_cnn.words_of(part["text"])) for part in parts)]))
+        parts = (text_cnn.words_of(part["text"]) for part in portions([pa.record_batch({"text": texts})], "text"))
+        return pa.array(np.concatenate([[], *(text_cnn.predict(weights, words) for words in parts)]))
 
     return toxicity_score(text)
