@@ -193,7 +193,8 @@ def format_chats(
     rows = records.select(F.struct("*").alias("row"), F.try_parse_json(json).alias("value"))
     for name, step in steps.items():
         rows = rows.withColumn(name, step)
-    return rows.select(*(F.col("row")[name].alias(name) for name in records.columns if name.lower() not in steps), *steps)
+    others = (F.col("row")[name].alias(name) for name in records.columns if name.lower() not in steps)
+    return rows.select(*others, *steps)
 
 
 def gather_turns(

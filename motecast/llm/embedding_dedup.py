@@ -11,7 +11,7 @@ first block that finds it. A task returns link counts and a spanning forest, nev
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -111,7 +111,8 @@ def embedding_duplicates(
     subspaces = functools.partial(Subspaces, block_size=block_size, min_cosine=min_cosine, grid_bits=grid_bits)
 
     points = distinct.withColumnRenamed("first", "id")
-    placed = points.mapInArrow(functools.partial(_place, subspaces), f"{points.schema.toDDL()}, group long, anchor boolean")
+    schema = f"{points.schema.toDDL()}, group long, anchor boolean"
+    placed = points.mapInArrow(functools.partial(_place, subspaces), schema)
     tiles = tiled(placed.withColumn("weight", F.size("content")), tile_values)
     found = materialize(map_tiles(tiles, functools.partial(_join_tile, subspaces), "id long, other long, links long"))
 
@@ -142,7 +143,7 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _place(subspaces: functools.partial, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(subspaces: Callable[[int], Subspaces], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copy each vector to the ``group`` of every cell that it lives in, as an ``anchor``, or visits."""
     for batch in batches:
         lengths = pc.list_value_length(batch["content"])
@@ -155,10 +156,11 @@ def _place(subspaces: functools.partial, batches: Iterator[pa.RecordBatch]) -> I
                 for block in range(space.blocks):
                     point, cell, is_home = space.cells(rotated[:, block])
                     group = (length << _FIELD_BITS | block) << _FIELD_BITS | cell
-                    yield rows.take(point).append_column("group", pa.array(group)).append_column("anchor", pa.array(is_home))
+                    copies = rows.take(point).append_column("group", pa.array(group))
+                    yield copies.append_column("anchor", pa.array(is_home))
 
 
-def _join_tile(subspaces: functools.partial, tile: pa.RecordBatch) -> dict[str, np.ndarray]:
+def _join_tile(subspaces: Callable[[int], Subspaces], tile: pa.RecordBatch) -> dict[str, np.ndarray]:
     """Return for each linked vector of a tile how many rows it links to there, and one ``other`` of its tree."""
     length, block = divmod(tile["group"][0].as_py() >> _FIELD_BITS, 1 << _FIELD_BITS)
     space, vectors = subspaces(length), _matrix(tile["content"])
@@ -167,7 +169,7 @@ def _join_tile(subspaces: functools.partial, tile: pa.RecordBatch) -> dict[str,
         tile[name].to_numpy(zero_copy_only=False) for name in ("id", "size", "anchor", "left", "right")
     )
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for pairs in _pairs_in_range(rotated[:, block], is_left, is_right, space.budget):
+    for pairs in _range_join(rotated[:, block], is_left, is_right, space.budget):
         # Two vectors of the same cell meet in both orders.
         pairs = pairs[:, ~is_home[pairs[1]] | (ids[pairs[0]] < ids[pairs[1]])]
         for left, right in np.array_split(pairs, 1 + pairs.shape[1] * length // _VALUES_PER_STEP, axis=1):
@@ -182,7 +184,7 @@ def _join_tile(subspaces: functools.partial, tile: pa.RecordBatch) -> dict[str,
     return {"id": ids[links > 0], "other": ids[roots][links > 0], "links": links[links > 0]}
 
 
-def _pairs_in_range(points: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, budget: float) -> Iterator[np.ndarray]:
+def _range_join(points: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, budget: float) -> Iterator[np.ndarray]:
     """Yield, a bounded number at a time, the left and right positions within a squared distance of ``budget``.
 
     A sweep along the last coordinate narrows the search. Two more coordinates make a matrix product

@@ -57,8 +57,8 @@ class Mixture:
         explicit = [target for target in self.targets.values() if not isinstance(target, Tempered)]
         if not 0 < self.token_share <= 1 or any(weight < 0 for target in explicit for weight in target.values()):
             raise ValueError("The token share must be above 0 and at most 1, and no weight may be negative.")
-        counts = (target.max_values if isinstance(target, Tempered) else len(target) for target in self.targets.values())
-        if math.prod(count + 1 for count in counts) > MAX_CELLS:
+        counts = [target.max_values for target in self.targets.values() if isinstance(target, Tempered)]
+        if math.prod(count + 1 for count in [*counts, *map(len, explicit)]) > MAX_CELLS:
             raise ValueError(f"The targets tell more than {MAX_CELLS} combinations apart.")
 
 
@@ -113,7 +113,7 @@ def mix(rows: DataFrame, mixture: Mixture, id_col: str = "doc_id", tokens_col: s
         for target, values, level in zip(mixture.targets.values(), named.values(), levels)
     ]
     probabilities = rake(counts, levels, weights, mixture.token_share * counts.sum())
-    table = small_table(rows.sparkSession, zip(numbers.tolist(), probabilities.tolist()), "cell long, probability double")
+    table = small_table(rows.sparkSession, zip(numbers, probabilities), "cell long, probability double")
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), id_col), 11) / 2.0**53
     drawn = rows.select(F.struct("*").alias("row"), cell.alias("cell"), draw.alias("draw"))
@@ -148,7 +148,9 @@ def rake(
     allowed = np.all([weight[level] > 0 for level, weight in zip(levels, weights)], axis=0)
     tokens = tokens * allowed
     factors = allowed * min(1.0, budget / tokens.sum() if tokens.any() else 1.0)
-    targets = [_attainable(weight, np.bincount(level, tokens, len(weight)), budget) for level, weight in zip(levels, weights)]
+    targets = [
+        _attainable(weight, np.bincount(level, tokens, len(weight)), budget) for level, weight in zip(levels, weights)
+    ]
     for _ in range(max_sweeps):
         before = np.minimum(factors, 1)
         for level, target in reversed(list(zip(levels, targets))):

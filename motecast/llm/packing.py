@@ -52,13 +52,14 @@ def pack(pieces: DataFrame, capacity: int, id_col: str = "doc_id", evolution: Ev
     sharded = rows.where(fits).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
 
     sizes = sharded.groupBy("shard").agg(F.sort_array(F.collect_list(length.cast("int")), asc=False).alias("sizes"))
-    bins = _best_packings(sizes, shards, capacity, evolution).select("shard", F.posexplode("packing").alias("item", "bin"))
+    best = _best_packings(sizes, shards, capacity, evolution)
+    bins = best.select("shard", F.posexplode("packing").alias("item", "bin"))
     item = F.row_number().over(Window.partitionBy("shard").orderBy(length.desc(), "key")) - 1
     filled = F.sum(length).over(Window.partitionBy("shard", "bin").orderBy("item"))
     placed = sharded.withColumn("item", item).join(bins, ["shard", "item"])
-    return placed.select(
-        "row.*", (F.col("bin").cast("long") * shards + F.col("shard")).alias("sequence_id"), (filled - length).alias("offset")
-    ).unionByName(rows.where(~fits).select("row.*"), allowMissingColumns=True)
+    sequence_id = F.col("bin").cast("long") * shards + F.col("shard")
+    packed = placed.select("row.*", sequence_id.alias("sequence_id"), (filled - length).alias("offset"))
+    return packed.unionByName(rows.where(~fits).select("row.*"), allowMissingColumns=True)
 
 
 def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -120,10 +120,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_location(spark, "archives")
     warc.write_archives(read(spark, data_dir, "pages"), location)
     captures = warc.assemble_captures(warc.read_records(spark, location, keep_payloads=False))
-    response = F.struct(*(f"response.{name}" for name in ("record_type", "refers_to", "payload_bytes", "payload_digest")))
+    payload = ["response.payload_bytes", "response.payload_digest"]
+    response = F.struct("response.record_type", "response.refers_to", *payload)
     page_id = warc.metadata_field("page-id").cast("long")
     pages = materialize_columns(captures.select("capture_id", response.alias("response"), page_id.alias("page_id")))
-    return warc.resolve_revisits(pages, F.struct("page_id", "response.payload_bytes", "response.payload_digest")).select(
+    return warc.resolve_revisits(pages, F.struct("page_id", *payload)).select(
         "page_id",
         "original.payload_bytes",
         "original.payload_digest",

@@ -56,14 +56,14 @@ class Encoder:
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         old, new = self._word_ids, self._encode_each(coded.dictionary[known:], _WORDS_PER_CALL)
         self._words = coded.dictionary
-        self._word_ids = Ragged(np.append(old.values, new.values), np.append(old.bounds, old.bounds[-1] + new.bounds[1:]))
+        self._word_ids = Ragged.of_sizes(np.append(old.values, new.values), np.append(old.sizes, new.sizes))
         return coded.indices[known:]
 
     def _encode_each(self, texts: pa.Array, per_call: int) -> Ragged:
         values, sizes = [np.empty(0, "<u4")], []
         for start in range(0, len(texts), per_call):
-            encodings = self._tokenizer.encode_batch_fast(texts[start : start + per_call].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
+            some = texts[start : start + per_call].to_pylist()
+            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             values.append(np.fromiter(chain.from_iterable(ids), "<u4"))
             sizes += map(len, ids)
         return Ragged.of_sizes(np.concatenate(values), sizes)

@@ -6,6 +6,7 @@ confirmed on the full digest, and the longest confirmed rule decides.
 """
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def _index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
 def _expression_digests(label_counts: list[int], path_lengths: list[int]) -> Column:
     """Hash the suffixes and prefixes of those lengths that some rule has; no others can match."""
 
-    def cut(lengths: list[int], part) -> Column:
+    def cut(lengths: list[int], part: Callable[[Column], Column]) -> Column:
         return F.array_distinct(F.transform(F.lit(sorted(lengths)).cast("array<int>"), part))
 
     suffixes = cut(label_counts, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count))

@@ -3,7 +3,7 @@
 import functools
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -63,10 +63,11 @@ class _Crawl:
             ("metadata", metadata, f"page-id: {page_id}\r\n".encode()),
         ]
         common = {"WARC-Date": self.date, "WARC-Target-URI": uri}
-        return b"".join(
-            warc_format.packed_record({"WARC-Record-ID": self.record_id(page_id, part)} | common | own, block, self.gzip_level)
-            for part, own, block in records
-        )
+        packed = b""
+        for part, own, block in records:
+            headers = {"WARC-Record-ID": self.record_id(page_id, part), **common, **own}
+            packed += warc_format.packed_record(headers, block, self.gzip_level)
+        return packed
 
 
 def write_archives(
@@ -88,7 +89,8 @@ def write_archives(
     count as the one with the greatest page, and other columns are ignored. An archive takes about
     ``archive_bytes`` of pages. Spark's own writer commits the files, so a lost task leaves none behind.
     """
-    content = F.struct(F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"), F.col(url_col).alias("url"))
+    payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
+    content = F.struct(payload.alias("payload"), F.col(url_col).alias("url"))
     own = identified_content(pages.select(F.col(id_col).alias("id"), content.alias("page")), "id", "page")
     own = own.select("id", "content.url", "content.payload")
     revisitable = own.where(F.octet_length("payload") >= min_revisit_bytes)
@@ -156,8 +158,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("record")).alias("companions")
     )
 
-    def companions_where(condition) -> Column:
-        return F.filter(F.coalesce("companions", F.array()), lambda item: condition(F.coalesce(item["record_type"], F.lit(""))))
+    def companions_where(condition: Callable[[Column], Column]) -> Column:
+        listed = F.coalesce("companions", F.array())
+        return F.filter(listed, lambda item: condition(F.coalesce(item["record_type"], F.lit(""))))
 
     return mains.join(attached, "capture_id", "full").select(
         "capture_id",
