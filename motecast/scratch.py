@@ -2,6 +2,7 @@
 
 import atexit
 import functools
+import json
 import shutil
 import tempfile
 import threading
@@ -10,7 +11,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,10 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows``, and take the named aggregates over them in the same pass."""
-    totals = Observation()
-    stored = materialize(rows.observe(totals, *(column.alias(name) for name, column in aggregates.items())))
-    return stored, totals.get
+    """Materialize ``rows``, and take the named numeric aggregates over them in the same pass."""
+    # An ``Observation`` would make the session, and with it MLlib's fitted regressions, unserializable.
+    observed = rows.observe("totals", *(column.alias(name) for name, column in aggregates.items()))
+    stored = materialize(observed)
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("totals").json())
 
 
 def materialize_columns(rows: DataFrame) -> DataFrame:
