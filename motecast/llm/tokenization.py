@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids."""
 
+import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,59 +14,69 @@ from motecast.llm.batches import portions
 from motecast.llm.keys import identified_content
 from motecast.llm.words import Ragged, ranges
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 750_000
 
 _PORTION_BYTES = 8 << 20
 _TEXTS_PER_CALL = 64
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
+_DIVIDER = "\x7f"
 # A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
 _PROBE = " It's  a\ttest,\n\n(of 12 words) é \u0301x\r\n's\x0b\x0cEND. "
 
 
 class Encoder:
-    """A tokenizer. If it ignores white space, each distinct word is encoded once and then remembered."""
+    """A tokenizer. If it ignores white space, words are encoded on their own and the frequent ones remembered."""
 
     def __init__(self, definition: str, max_cached_words: int = MAX_CACHED_WORDS) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._max_cached_words = max_cached_words
-        self._words = pa.array([], pa.string())
-        self._word_ids = self._encode_each(self._words, 1)
-        whole, by_word = (self._encode_each(pa.array(texts), 1).values for texts in ([_PROBE], _PROBE.split()))
-        self._ignores_white_space = np.array_equal(whole, by_word)
+        self._words, self._word_ids, self._uses = pa.array([], pa.string()), self._encode_each([]), np.zeros(0, int)
+        self._divider_ids = self._encode_each([_DIVIDER]).values.to_numpy()
+        whole, by_word = (self._encode_each(texts).values for texts in ([_PROBE], _PROBE.split()))
+        self._ignores_white_space = whole.equals(by_word)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Return the ids of each text, without added special tokens."""
         if not self._ignores_white_space:
-            return self._encode_each(texts, _TEXTS_PER_CALL)
+            ids = pa.concat_arrays([self._encode_each([]), *map(self._encode_each, _lists(texts, _TEXTS_PER_CALL))])
+            return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        codes = self._learn(split.flatten())
-        of_words = pa.LargeListArray.from_arrays(self._word_ids.bounds, self._word_ids.values).take(codes)
-        return Ragged(of_words.values.to_numpy(), of_words.offsets.to_numpy()[split.offsets.to_numpy()])
+        places = self._learn(split.flatten())
+        ids = self._word_ids.take(places)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()])
 
-    def _learn(self, words: pa.Array) -> pa.Array:
+    def _learn(self, words: pa.Array) -> np.ndarray:
         """Return each word's place in the cache, after adding those that are new."""
         if len(self._words) > self._max_cached_words:
-            # Words that came early tend to be the frequent ones.
-            kept = self._max_cached_words * 3 // 4
-            values, bounds = self._word_ids
-            self._words, self._word_ids = self._words[:kept], Ragged(values[: bounds[kept]], bounds[: kept + 1])
+            kept = np.sort(np.argsort(self._uses, kind="stable")[-self._max_cached_words :])
+            self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
+            self._uses = self._uses[kept]
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        old, new = self._word_ids, self._encode_each(coded.dictionary[known:], _WORDS_PER_CALL)
-        self._words = coded.dictionary
-        self._word_ids = Ragged.of_sizes(np.append(old.values, new.values), np.append(old.sizes, new.sizes))
-        return coded.indices[known:]
+        self._words, places = coded.dictionary, coded.indices[known:].to_numpy()
+        new_ids = map(self._encode_words, _lists(self._words[known:], _WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        self._uses = np.bincount(places, minlength=known) + np.pad(self._uses, (0, len(self._words) - known))
+        return places
 
-    def _encode_each(self, texts: pa.Array, per_call: int) -> Ragged:
-        values, sizes = [np.empty(0, "<u4")], []
-        for start in range(0, len(texts), per_call):
-            some = texts[start : start + per_call].to_pylist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            values.append(np.fromiter(chain.from_iterable(ids), "<u4"))
-            sizes += map(len, ids)
-        return Ragged.of_sizes(np.concatenate(values), sizes)
+    def _encode_words(self, words: list[str]) -> pa.LargeListArray:
+        """Encode words as one text with dividers, which takes half the time, unless their ids hide the dividers."""
+        ids = self._encode_each([f" {_DIVIDER} ".join([*words, ""])]).values.to_numpy()
+        is_divider = np.isin(ids, self._divider_ids)
+        if len(self._divider_ids) != 1 or is_divider.sum() != len(words):
+            return self._encode_each(words)
+        ends = np.flatnonzero(is_divider) - np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~is_divider])
+
+    def _encode_each(self, texts: list[str]) -> pa.LargeListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+
+
+def _lists(texts: pa.Array, size: int) -> Iterator[list[str]]:
+    return (texts[start : start + size].to_numpy(zero_copy_only=False).tolist() for start in range(0, len(texts), size))
 
 
 def token_pieces(
@@ -85,6 +95,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A Python worker keeps its copy of a broadcast, so the encoder's words carry over to its next task.
         if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in portions(batches, "content", _PORTION_BYTES):
             encoded = shared.value["encoder"].encode(batch["content"].fill_null(""))

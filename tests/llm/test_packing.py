@@ -50,7 +50,7 @@ def encoders(request):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*" \n\x0b\x1c\xa0́Σİ's1.", "<|endoftext|>"]) | st.text(max_size=3))))
+@given(st.lists(st.lists(st.sampled_from([*" \n\x0b\x7f\x1c\xa0́Σİ's1.", "<|endoftext|>"]) | st.text(max_size=3))))
 def test_remembering_words_changes_no_id(encoders, fragments):
     encoder, tokenizer = encoders
     texts = ["".join(parts) for parts in fragments]
