@@ -20,18 +20,24 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
 
     The smallest id of a component has no row. Each pass lets every task contract its share of the
     links to stars, and then moves each id up to its parent's parent. Tasks are dealt by the larger
-    end of a link, so even a component that holds most ids is spread evenly.
+    end of a link, so even a component that holds most ids is spread evenly. No task holds much more
+    than ``links_per_task`` links; once no more than that are left, one last task settles them.
     """
+
+    def contracted(dealt: DataFrame) -> DataFrame:
+        return materialize(dealt.mapInArrow(_contract, LINK_SCHEMA))
+
     links, size = materialize_measured(links.select("id", "other"), count=F.count("*"))
     dealt_by = ["id", "other"]
-    while True:
-        tasks = max(1, math.ceil(size["count"] / links_per_task))
-        stars = materialize(links.repartition(tasks, *dealt_by).mapInArrow(_contract, LINK_SCHEMA))
-        if tasks == 1 or (inner := materialize(_inner_nodes(stars))).isEmpty():
-            return stars.withColumnRenamed("other", "component")
+    while size["count"] > links_per_task:
+        stars = contracted(links.repartition(math.ceil(size["count"] / links_per_task), *dealt_by))
+        inner = materialize(_inner_nodes(stars))
+        if inner.isEmpty():
+            return stars.toDF("id", "component")
         raised = join_groups(stars, inner, "other", "left").select("id", F.coalesce("parent", "other").alias("other"))
         links, size = materialize_measured(raised, count=F.count("*"))
         dealt_by = ["id"]
+    return contracted(links.coalesce(1)).toDF("id", "component")
 
 
 def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:

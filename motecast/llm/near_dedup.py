@@ -182,4 +182,5 @@ def _link_tile(similarity: Similarity, tile: pa.RecordBatch) -> dict[str, np.nda
             shared = np.add.reduceat(hits, np.cumsum(counts) - counts, dtype=np.int64)
             united = component[np.append(others[similarity.reached(shared, sizes[others], sizes[text])], text)]
             component[np.isin(component, united)] = united.min()
-    return {"id": known[known != component], "other": component[known != component]}
+    merged, first = np.unique(known[known != component], return_index=True)
+    return {"id": merged, "other": component[known != component][first]}
