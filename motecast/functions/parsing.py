@@ -22,6 +22,12 @@ def parse_number(text: Column, decimal_comma: bool = False) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
+def parse_integer(text: Column, kind: str = "bigint") -> Column:
+    """Read a whole number that fits the type ``kind``: ``3.0`` is one, ``3.5`` is not."""
+    number = parse_number(text)
+    return F.when(number == F.rint(number), F.coalesce(text.try_cast(kind), number.try_cast(kind)))
+
+
 def parse_iso_time(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm:ss`` as a wall-clock time."""
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))

@@ -7,9 +7,9 @@ from motecast.operators.joins import lookup_join
 from motecast.operators.reshape import union_all
 from motecast.plans import catalog
 from motecast.plans import files as landing
-from motecast.plans.cleaning import in_region
+from motecast.plans.cleaning import clean_weather, in_region, type_readings
 from motecast.scratch import materialize
-from motecast.sources.landed import inspect_files, read_files
+from motecast.sources.landed import ParsedFiles
 from motecast.sources.store import Store
 
 
@@ -25,13 +25,14 @@ def collect_measurement_exports(files: DataFrame, store: Store) -> None:
     """
     pending, stored = _unfinished(landing.quarterly_exports(files), store, "exports", "status = 'stored'")
     quarter = {"quarter_start": landing.export_date(1)}
-    kept = in_region(read_files(pending, landing.MEASUREMENT_LAYOUT)).withColumns(quarter)
+    parsed = ParsedFiles(pending, landing.MEASUREMENT_LAYOUT)
+    kept = in_region(parsed.rows()).withColumns(quarter)
     status = F.when(F.col("problem").isNotNull(), "rejected").when(F.col("rows").isNull(), "empty")
     with store.commit() as commit:
         written = commit.append("measurements", kept, partition_by=list(quarter), csv=True)
         counts = written.groupBy("path").agg(F.count("*").alias("rows"), F.count_distinct("code_site").alias("codes"))
         report = (
-            inspect_files(pending, landing.MEASUREMENT_LAYOUT, count_rows=True)
+            parsed.verdicts()
             .join(counts, "path", "left")
             .withColumns(quarter)
             .select(
@@ -54,14 +55,14 @@ def collect_emission_archives(files: DataFrame, store: Store) -> None:
     others for the next run. Raises ``NothingCollectedError`` if every archive has failed.
     """
     pending, unpacked = _unfinished(landing.register_archives(files), store, "archives", "problem IS NULL")
-    checks = materialize(landing.check_archives(pending))
+    archives = landing.parse_archives(pending)
+    checks = materialize(landing.check_archives(archives))
     with store.commit() as commit:
-        commit.append("unpacked", landing.load_register(pending, checks))
+        commit.append("unpacked", landing.load_register(archives, checks))
         commit.replace("archives", union_all([checks, *unpacked]))
     if store.read("archives").agg(F.bool_and(F.col("problem").isNotNull())).first()[0]:
         raise NothingCollectedError(f"Every archive failed; see the table 'archives' in {store.location}.")
-    with store.commit() as commit:
-        commit.replace("register", store.read("unpacked"), csv=True)
+    store.publish_csv("register", store.read("unpacked"))
 
 
 def collect_weather_resources(pages: DataFrame, files: DataFrame, store: Store) -> None:
@@ -77,32 +78,29 @@ def collect_weather_resources(pages: DataFrame, files: DataFrame, store: Store)
 
 
 def load_measurement_files(files: DataFrame, store: Store) -> None:
-    """Write the typed ``measurements`` of all files, and the ``rejected`` files with their reason."""
+    """Write the typed ``measurements`` of all files, negative values too, and why any file was ``rejected``."""
+    parsed = ParsedFiles(landing.measurement_files(files), landing.READING_LAYOUT)
     with store.commit() as commit:
         commit.replace_all(
-            {
-                "measurements": lambda: landing.load_measurements(files),
-                "rejected": lambda: landing.rejected(landing.measurement_files(files), landing.MEASUREMENT_LAYOUT),
-            }
+            {"measurements": lambda: type_readings(parsed.rows(), "path"), "rejected": lambda: landing.rejected(parsed)}
         )
 
 
 def load_weather_files(files: DataFrame, store: Store) -> None:
-    """Write the typed ``weather`` of all files, and the ``rejected`` files with their reason."""
+    """Write the typed ``weather`` of all files, in proper units, and why any file was ``rejected``."""
+    parsed = ParsedFiles(landing.weather_files(files), landing.WEATHER_LAYOUT)
     with store.commit() as commit:
         commit.replace_all(
-            {
-                "weather": lambda: landing.load_weather(files),
-                "rejected": lambda: landing.rejected(landing.weather_files(files), landing.WEATHER_LAYOUT),
-            }
+            {"weather": lambda: clean_weather(parsed.rows(), "path"), "rejected": lambda: landing.rejected(parsed)}
         )
 
 
 def load_history_files(files: DataFrame, store: Store) -> None:
     """Write each saved history's status to ``files``, and the rows of the good ones to ``history``."""
+    parsed = ParsedFiles(landing.history_files(files), landing.HISTORY_LAYOUT)
     with store.commit() as commit:
-        statuses = commit.replace("files", landing.validate_histories(files))
-        commit.replace("history", landing.load_histories(files, statuses))
+        statuses = commit.replace("files", landing.validate_histories(parsed))
+        commit.replace("history", landing.load_histories(parsed, statuses))
 
 
 def _unfinished(files: DataFrame, store: Store, ledger: str, is_finished: str) -> tuple[DataFrame, list[DataFrame]]:

@@ -47,8 +47,7 @@ def quarter_summary(archive: DataFrame) -> DataFrame:
 
 def export_csv(rows: DataFrame, store: Store) -> None:
     """Publish ``rows`` as the CSV table ``export``, in place of an earlier export."""
-    with store.commit() as commit:
-        commit.replace("export", rows, csv=True)
+    store.publish_csv("export", rows)
 
 
 def _start_time() -> Column:

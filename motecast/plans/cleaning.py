@@ -25,10 +25,10 @@ from motecast.operators.reshape import drop_unparsed
 NON_NEGATIVE = (PM25, "vent_vitesse_ms", "humidite_pct", "pluie_mm", PLANT_COUNT)
 
 
-def type_readings(raw: DataFrame, identity: str = "line_id") -> DataFrame:
+def type_readings(raw: DataFrame, *keep: str) -> DataFrame:
     """Rename and type raw measurement rows. Unreadable values become null; no row is dropped."""
     return raw.select(
-        identity,
+        *keep,
         parse_export_time(F.col("date_de_debut")).alias(TIME),
         F.col("code_site").alias(STATION),
         F.col("nom_site").alias(STATION_NAME),
@@ -42,7 +42,7 @@ def type_readings(raw: DataFrame, identity: str = "line_id") -> DataFrame:
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Type raw measurement rows and blank negative values, marking them ``was_negative``."""
     was_negative = F.coalesce(F.col(PM25) < 0, F.lit(False))
-    marked = type_readings(raw).withColumn("was_negative", was_negative)
+    marked = type_readings(raw, "line_id").withColumn("was_negative", was_negative)
     return blank_negatives(marked).select(
         "line_id", TIME, STATION, STATION_NAME, "type_station", PM25, "was_negative", "lat", "lon"
     )

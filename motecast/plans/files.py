@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 
 from motecast.domain import REGISTER_YEARS, TIME
 from motecast.functions.numbers import rounded_ratio, sum_or_zero
-from motecast.functions.parsing import parse_compact_hour, parse_iso_time, parse_number
+from motecast.functions.parsing import parse_compact_hour, parse_integer, parse_iso_time, parse_number
 from motecast.functions.text import base_name, top_folder
 from motecast.operators.joins import lookup_join
 from motecast.operators.reshape import as_rows
 from motecast.operators.running import add_row_number
 from motecast.operators.slicing import Series
-from motecast.plans.cleaning import clean_weather, names_air, regional_air_emissions, type_readings
+from motecast.plans.cleaning import names_air, regional_air_emissions
 from motecast.scratch import materialize
 from motecast.sources import landed
-from motecast.sources.landed import CsvLayout, inspect_files, read_files
+from motecast.sources.landed import CsvLayout, ParsedFiles
 from motecast.sources.tables import column_types
 
 SOURCES = ("air", "weather", "register")
 
-_MAX_RECORDS_PER_FILE = 10**10
+_MAX_RECORDS_PER_FILE = 10**12
 
 
 def _file_columns(table: str, added_on_landing: str) -> dict[str, str]:
@@ -56,6 +56,9 @@ MEASUREMENT_LAYOUT = CsvLayout(
     separators=";,",
     fallback=("latin-1", "strict"),
 )
+READING_LAYOUT = MEASUREMENT_LAYOUT._replace(
+    columns=[*MEASUREMENT_LAYOUT.required, "nom_site", "type_d_implantation", "latitude", "longitude"]
+)
 WEATHER_LAYOUT = CsvLayout(
     list(_file_columns("weather_hours", "line_id")),
     required=("num_poste", "aaaammjjhh"),
@@ -133,7 +136,8 @@ def collection_summary(files: DataFrame, sources: Sequence[str] = SOURCES) -> Da
 def header_audit(files: DataFrame) -> DataFrame:
     """Return every header spelling of the measurement files: its name, positions and collisions."""
     layouts = (
-        inspect_files(measurement_files(files), MEASUREMENT_LAYOUT)
+        ParsedFiles(measurement_files(files), MEASUREMENT_LAYOUT._replace(columns=()))
+        .verdicts()
         .groupBy(F.arrays_zip("raw_headers", "headers").alias("fields"))
         .agg(F.min("path").alias("layout"), F.count("*").alias("files"))
     )
@@ -156,37 +160,36 @@ def header_audit(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Return ``path`` and ``problem`` of the files that ``layout`` rejects."""
-    return inspect_files(files, layout).select("path", "problem").dropna()
-
+def rejected(parsed: ParsedFiles) -> DataFrame:
+    """Return ``path`` and ``problem`` of the rejected files."""
+    return parsed.verdicts().select("path", "problem").dropna()
 
-def load_measurements(files: DataFrame) -> DataFrame:
-    """Return the typed rows of all accepted measurement files; negative values stay."""
-    used = [*MEASUREMENT_LAYOUT.required, "nom_site", "type_d_implantation", "latitude", "longitude"]
-    return type_readings(read_files(measurement_files(files), MEASUREMENT_LAYOUT._replace(columns=used)), "path")
 
+def in_file_order(rows: DataFrame, files: DataFrame, name: str = "line_id") -> DataFrame:
+    """Replace ``record`` by an id that follows ``path``, then position; ``files`` lists each path once."""
+    numbered = add_row_number(materialize(files.select("path")), Series([], ["path"]), "file_number")
+    identity = F.col("file_number") * _MAX_RECORDS_PER_FILE + F.col("record")
+    return lookup_join(rows, numbered, ["path"]).select(identity.alias(name), *rows.drop("record").columns)
 
-def load_weather(files: DataFrame) -> DataFrame:
-    """Return the typed rows, in proper units, of all accepted weather files."""
-    return clean_weather(read_files(weather_files(files), WEATHER_LAYOUT), "path")
 
-
-def raw_table(files: DataFrame, layout: CsvLayout, table: str) -> DataFrame:
-    """Return these files as the input table of that name; ``line_id`` follows path, then position."""
-    numbered = add_row_number(files.select("path"), Series([], ["path"]), "file_number")
-    line_id = F.col("file_number") * _MAX_RECORDS_PER_FILE + F.col("record")
+def raw_table(parsed: ParsedFiles, table: str) -> DataFrame:
+    """Return the rows of these files as the input table of that name."""
     columns = (
         parse_number(F.col(name)).alias(name) if kind == "double" else name
-        for name, kind in _file_columns(table, "line_id").items()
+        for name, kind in column_types(table).items()
     )
-    return lookup_join(read_files(files, layout), numbered, ["path"]).select(line_id.alias("line_id"), *columns)
+    return in_file_order(parsed.rows(), parsed.verdicts()).select(*columns)
+
 
+def parse_archives(archives: DataFrame) -> ParsedFiles:
+    """Read the emissions, as layout 0, and the sites, as layout 1, out of register archives."""
+    return ParsedFiles(archives, EMISSIONS_LAYOUT, SITES_LAYOUT)
 
-def check_archives(archives: DataFrame) -> DataFrame:
+
+def check_archives(archives: ParsedFiles) -> DataFrame:
     """Return for each register archive the ``problem`` that spoils it, and if it names a medium."""
-    emissions = inspect_files(archives, EMISSIONS_LAYOUT).withColumn("member", F.lit("emissions.csv"))
-    sites = inspect_files(archives, SITES_LAYOUT).withColumn("member", F.lit("etablissements.csv"))
+    emissions = archives.verdicts(0).withColumn("member", F.lit("emissions.csv"))
+    sites = archives.verdicts(1).withColumn("member", F.lit("etablissements.csv"))
     has_medium = (F.col("member") == "emissions.csv") & F.array_contains("headers", "milieu")
     return (
         emissions.unionByName(sites)
@@ -198,34 +201,30 @@ def check_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def load_register(archives: DataFrame, checks: DataFrame) -> DataFrame:
+def load_register(archives: ParsedFiles, checks: DataFrame) -> DataFrame:
     """Return the region's located releases to air from the archives that ``checks`` found sound.
 
     An edition that names no medium lists releases to air only, so all of its rows count.
     """
     sound = checks.where(F.col("problem").isNull()).select("path", "has_medium")
-    emissions = lookup_join(read_files(archives, EMISSIONS_LAYOUT), sound, ["path"])
-    located = regional_air_emissions(
-        emissions, read_files(archives, SITES_LAYOUT), "path", names_air() | ~F.col("has_medium")
-    )
+    emissions = lookup_join(archives.rows(0), sound, ["path"])
+    located = regional_air_emissions(emissions, archives.rows(1), "path", names_air() | ~F.col("has_medium"))
     return located.withColumn("annee", _archive_year()).select(
         "path", "annee", "identifiant", "milieu", "polluant", "emission_kg", "lon", "lat", "code_epsg"
     )
 
 
-def validate_histories(files: DataFrame) -> DataFrame:
+def validate_histories(histories: ParsedFiles) -> DataFrame:
     """Return each saved history's ``status``, and the size and period of those that are ``ok``.
 
     A file is refused as ``missing_column`` without a time column, and as ``bad_time`` for a single
     malformed time.
     """
-    histories = history_files(files)
     contents = (
-        read_files(histories, HISTORY_LAYOUT._replace(columns=[TIME]))
+        histories.rows()
         .withColumn("time", parse_iso_time(F.col(TIME)))
         .groupBy("path")
         .agg(
-            F.count("*").alias("rows"),
             (F.count(TIME) > F.count("time")).alias("has_bad_time"),
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
@@ -233,13 +232,13 @@ def validate_histories(files: DataFrame) -> DataFrame:
     )
     refusal = F.when(F.col("problem").isNotNull(), "missing_column").when(F.col("has_bad_time"), "bad_time")
     figures = {
-        "n_rows": F.zeroifnull("rows"),
+        "n_rows": F.col("n_rows"),
         "n_columns": F.size("headers"),
         "first_time": F.col("first_time"),
         "last_time": F.col("last_time"),
     }
     return (
-        inspect_files(histories, HISTORY_LAYOUT)
+        histories.verdicts()
         .join(contents, "path", "left")
         .select(
             "path",
@@ -249,13 +248,18 @@ def validate_histories(files: DataFrame) -> DataFrame:
     )
 
 
-def load_histories(files: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Return the typed rows of the saved histories that ``validate_histories`` found ``ok``."""
-    accepted = statuses.where(F.col("status") == "ok").select("path")
-    records = read_files(lookup_join(history_files(files), accepted, ["path"], "left_semi"), HISTORY_LAYOUT)
+def load_histories(histories: ParsedFiles, statuses: DataFrame) -> DataFrame:
+    """Return the files that ``validate_histories`` found ``ok`` as one labelled history, in file order."""
+
+    def typed(name: str, kind: str) -> Column:
+        text = F.col(name)
+        if kind in ("int", "bigint"):
+            return parse_integer(text, kind)
+        return {"double": parse_number(text), "timestamp_ntz": parse_iso_time(text)}.get(kind, text)
+
+    rows = in_file_order(histories.rows(), statuses.where(F.col("status") == "ok"), "row_id")
     types = _file_columns("station_hours", "row_id")
-    numbers = {n: parse_number(F.col(n)).try_cast(t) for n, t in types.items() if t in ("double", "bigint", "int")}
-    return records.drop("record").withColumns({**numbers, TIME: parse_iso_time(F.col(TIME))})
+    return rows.select("row_id", *(typed(name, kind).alias(name) for name, kind in types.items()))
 
 
 def _under(files: DataFrame, folder: str, suffix: str) -> DataFrame:

@@ -1,13 +1,10 @@
-"""CSV through Spark's own source: the lossless dialect that jobs publish, and very large foreign files."""
-
-from collections.abc import Sequence
+"""CSV through Spark's own source: the lossless dialect that jobs publish."""
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from motecast.operators.reshape import blank_non_finite, union_all
-from motecast.sources.landed import normalise_header
+from motecast.operators.reshape import blank_non_finite
 
 # Comma-separated UTF-8 with a header, in which spaces, quotes and line breaks survive.
 _DIALECT = {
@@ -40,22 +37,3 @@ def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader
         .options(mode="FAILFAST", enforceSchema=False, multiLine=True, **_DIALECT)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
     )
-
-
-def scan_large_files(
-    spark: SparkSession, paths: Sequence[str], separator: str = ",", encoding: str = "UTF-8"
-) -> DataFrame:
-    """Stack a few plain or gzipped files of any size by their normalised headers, as text.
-
-    Unlike a landed file, a plain file read this way is split over many tasks, so its fields must not
-    hold line breaks. Each path may also be a folder or pattern of files that share one header.
-    """
-
-    def scan(path: str) -> DataFrame:
-        rows = spark.read.csv(path, header=True, sep=separator, encoding=encoding, escape='"', enforceSchema=False)
-        names = [normalise_header(raw) for raw in rows.columns]
-        if len(set(names)) < len(names):
-            raise ValueError(f"{path} names a column twice: {names}.")
-        return rows.toDF(*names)
-
-    return union_all(map(scan, paths))

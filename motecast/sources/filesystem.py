@@ -1,9 +1,18 @@
 """Small operations on any file system that Spark can reach: HDFS, an object store or local disk."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+
+
+class File(NamedTuple):
+    """A file's path relative to its folder, its size, and when it was changed, in milliseconds."""
+
+    name: str
+    size: int
+    modified: int
 
 
 class Folder:
@@ -20,6 +29,21 @@ class Folder:
         matches = self._files.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString()[len(self.uri) + 1 :] for match in matches)
 
+    def count(self, pattern: str) -> int:
+        """Return how many paths match ``pattern``."""
+        return len(self._files.globStatus(self._path(pattern)) or [])
+
+    def files(self) -> Iterator[File]:
+        """Yield every file at or below this location, whatever its name or size."""
+        pending = [self._new_path(self.uri)]
+        while pending:
+            for entry in self._files.listStatus(pending.pop()):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    pending.append(path)
+                else:
+                    yield File(path.toString()[len(self.uri) + 1 :], entry.getLen(), entry.getModificationTime())
+
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))
@@ -56,15 +80,3 @@ class Folder:
 
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
-
-
-def read_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Return relative ``path``, ``content`` and ``bytes`` of the files under a location.
-
-    This presents a landing folder as a table of landed files. Content is read only if it is used.
-    Spark leaves out empty and hidden files, and a file may hold up to 2 GB.
-    """
-    root = Folder(spark, location).uri
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative = F.substr("path", F.lit(len(root) + 2))
-    return files.select(relative.alias("path"), "content", F.col("length").alias("bytes"))

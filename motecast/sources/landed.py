@@ -1,9 +1,9 @@
 """CSV files as they land: plain, gzipped or zipped, with headers, separators and encodings that vary.
 
-Input is a table of ``path`` and ``content``. Spark's CSV source cannot serve here: it matches
-columns by position, reads no ZIP, and keeps the first half of a broken file. Executors therefore
-stream each file through Python's CSV tokenizer and hand back text columns as Arrow batches.
-Typing, filtering and joining stay in Spark.
+Input is a table of ``path`` and ``content``, or the listing of a folder. Spark's CSV source cannot serve
+here: it matches columns by position, reads no ZIP, and keeps the first half of a broken file. Executors
+therefore stream each file through Arrow's CSV reader, or Python's where its rows are ragged, and hand back
+text columns together with a verdict on the file. Typing, filtering and joining stay in Spark.
 """
 
 import codecs
@@ -12,26 +12,32 @@ import gzip
 import io
 import itertools
 import lzma
-import operator
 import sys
 import unicodedata
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import PurePosixPath
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO, NamedTuple, TextIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.csv as pa_csv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from motecast.scratch import materialize_columns
+from motecast.sources.loose import open_listed, separator_in
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 1 << 20
 _BATCH_ROWS = 10_000
+_NAMES = pa.list_(pa.string())
+_VERDICT = {"raw_headers": _NAMES, "headers": _NAMES, "problem": pa.string(), "n_rows": pa.int64()}
 _UNPACK_ERRORS = (OSError, EOFError, KeyError, RuntimeError, ValueError, lzma.LZMAError, zlib.error, zipfile.BadZipFile)
 
 
@@ -84,73 +90,131 @@ class CsvLayout(NamedTuple):
     unique_headers: bool = True
 
 
-def inspect_files(files: DataFrame, layout: CsvLayout, count_rows: bool = False) -> DataFrame:
-    """Return for each file its ``raw_headers``, its ``headers`` and the ``problem`` that rejects it.
-
-    With ``count_rows``, ``n_rows`` is the number of rows that ``read_files`` gives for the file.
-    """
-    texts = pa.list_(pa.string())
-    fields = {"path": pa.string(), "raw_headers": texts, "headers": texts, "problem": pa.string()}
-    schema = pa.schema({**fields, "n_rows": pa.int64()})
-
-    def describe(file: _OpenFile) -> Iterator[tuple]:
-        n_rows = sum(1 for _ in file.records) if count_rows else None
-        yield file.path, file.raw_headers, file.headers, file.problem, n_rows
-
-    return _map_files(files, layout, describe, schema)
-
+class ParsedFiles:
+    """The rows of some files and the verdict on each, under one or more layouts, from a single scan."""
+
+    def __init__(self, files: DataFrame, *layouts: CsvLayout) -> None:
+        if "uri" in files.columns:
+            is_plain = len(layouts) == 1 and layouts[0].unpack is plain
+            contents = open_listed(files, layouts[0].separators if is_plain else None)
+        else:
+            # One row group may hold many files; rebalancing deals them out by size.
+            contents = files.select("path", "content").hint("rebalance", "path")
+        texts = {name: pa.string() for layout in layouts for name in layout.columns}
+        schema = pa.schema({"layout": pa.int64(), "path": pa.string(), "record": pa.int64(), **_VERDICT, **texts})
+
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            csv.field_size_limit(2**31 - 1)
+            pieces = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+            parts = (
+                _batch(schema, layout=number, path=piece["path"], **columns)
+                for piece in pieces
+                for number, layout in enumerate(layouts)
+                for columns in _parse_file(layout, **piece)
+            )
+            return _merged(parts)
+
+        self._layouts = layouts
+        self._parsed = materialize_columns(contents.mapInArrow(parse, from_arrow_schema(schema)))
+
+    def rows(self, layout: int = 0) -> DataFrame:
+        """Return ``path``, ``record`` and the columns of the layout with this number, as text, of the accepted files.
+
+        ``record`` grows along a file. Columns are matched by header; absent ones and empty fields are null.
+        """
+        own = self._parsed.where((F.col("layout") == layout) & (F.col("record") > 0))
+        return own.select("path", "record", *self._layouts[layout].columns)
+
+    def verdicts(self, layout: int = 0) -> DataFrame:
+        """Return for each file its ``raw_headers``, ``headers``, any ``problem`` that rejects it, and ``n_rows``."""
+        own = self._parsed.where((F.col("layout") == layout) & (F.col("record") == 0))
+        return own.groupBy("path", "raw_headers", "headers", "problem").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def _parse_file(
+    layout: CsvLayout, path: str, content: bytes, records_before: int | None = None, is_utf8: bool | None = None
+) -> Iterator[dict]:
+    """Yield the columns of a file's rows, batch by batch, and then those of its verdict as record 0."""
+
+    def verdict(problem: str | None, raw_headers: Sequence[str] = (), headers: Sequence[str] = (), n_rows: int = 0):
+        return {"record": [0], "raw_headers": raw_headers, "headers": headers, "problem": problem, "n_rows": n_rows}
+
+    def reopen() -> BinaryIO:
+        stream = layout.unpack(path, content)
+        if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+            stream.seek(0)
+        return stream
 
-def read_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Return ``path``, ``record`` (from 1) and the layout's columns, as text, of the accepted files.
-
-    Columns are matched by header. Absent columns and empty or missing fields are null.
-    """
-    schema = pa.schema({"path": pa.string(), "record": pa.int64(), **dict.fromkeys(layout.columns, pa.string())})
-    records = _map_files(files, layout, lambda file: _rows_of(file, layout.columns), schema)
-    return records.withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in layout.columns})
-
-
-class _OpenFile(NamedTuple):
-    path: str
-    problem: str | None
-    raw_headers: Sequence[str] = ()
-    headers: Sequence[str] = ()
-    records: Iterable[list[str]] = ()
+    try:
+        is_utf8 = _is_utf8(layout.unpack(path, content)) if is_utf8 is None else is_utf8
+    except _UNPACK_ERRORS as error:
+        yield verdict(f"cannot be unpacked: {error}")
+        return
+    if (codec := ("utf-8", "strict") if is_utf8 else layout.fallback) is None:
+        yield verdict("is not UTF-8")
+        return
+    lines = io.TextIOWrapper(reopen(), *codec, newline="")
+    header_line = lines.readline()
+    separator = separator_in(header_line, layout.separators)
+    raw_headers = next(csv.reader([header_line], delimiter=separator))
+    headers = [layout.header_name(raw) for raw in raw_headers]
+    problem, n_rows = _header_problem(list(itertools.compress(headers, raw_headers)), layout), 0
+    if not problem and (positions := {name: headers.index(name) for name in layout.columns if name in headers}):
+        for columns in _read_columns(reopen(), lines, separator, len(headers), list(positions.values())):
+            first = (records_before or 0) + n_rows + 1
+            yield {"record": np.arange(first, first + len(columns[0])), **dict(zip(positions, columns))}
+            n_rows += len(columns[0])
+    yield verdict(problem, raw_headers, headers, n_rows)
+
+
+def _read_columns(
+    stream: BinaryIO, lines: TextIO, separator: str, width: int, positions: Sequence[int]
+) -> Iterator[list[pa.Array]]:
+    """Let Arrow read ``stream`` while its rows are regular, and then let Python read on from there in ``lines``."""
+    names, done = [str(position) for position in range(width)], 0
+    options = (
+        pa_csv.ReadOptions(use_threads=False, skip_rows=1, column_names=names, encoding=lines.encoding),
+        pa_csv.ParseOptions(delimiter=separator, newlines_in_values=True),
+        pa_csv.ConvertOptions(
+            include_columns=[names[position] for position in positions],
+            column_types=dict.fromkeys(names, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
+    )
+    try:
+        for batch in pa_csv.open_csv(stream, *options):
+            yield batch.columns
+            done += batch.num_rows
+    except pa.ArrowInvalid:
+        records = itertools.islice(filter(None, csv.reader(lines, delimiter=separator)), done, None)
+        while chunk := [record + [""] * (width - len(record)) for record in itertools.islice(records, _BATCH_ROWS)]:
+            yield [pa.array([record[position] or None for record in chunk], pa.string()) for position in positions]
 
 
-def _map_files(
-    files: DataFrame, layout: CsvLayout, rows_of: Callable[[_OpenFile], Iterator[tuple]], schema: pa.Schema
-) -> DataFrame:
-    """Open the files of each task one at a time, and hand on their rows in batches of bounded size."""
+def _batch(schema: pa.Schema, record: Sequence[int], **columns: object) -> pa.RecordBatch:
+    """Build a batch from arrays and from single values, which all its rows get. Other columns are null."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        contents = (pair for batch in batches for pair in zip(batch["path"], batch["content"]))
-        rows = (row for path, content in contents for row in rows_of(_open(path.as_py(), content.as_py(), layout)))
-        while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), schema)
+    def column(field: pa.Field) -> pa.Array:
+        given = pa.array(record, field.type) if field.name == "record" else columns.get(field.name)
+        if given is None:
+            return pa.nulls(len(record), field.type)
+        return given if isinstance(given, pa.Array) else pa.repeat(pa.scalar(given, field.type), len(record))
 
-    return files.select("path", "content").mapInArrow(run, from_arrow_schema(schema))
+    return pa.record_batch(list(map(column, schema)), schema)
 
 
-def _open(path: str, content: bytes, layout: CsvLayout) -> _OpenFile:
-    try:
-        codec = ("utf-8", "strict") if _is_utf8(layout.unpack(path, content)) else layout.fallback
-    except _UNPACK_ERRORS as error:
-        return _OpenFile(path, f"cannot be unpacked: {error}")
-    if codec is None:
-        return _OpenFile(path, "is not UTF-8")
-    stream = layout.unpack(path, content)
-    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        stream.seek(0)
-    lines = io.TextIOWrapper(stream, *codec, newline="")
-    header_line = lines.readline()
-    separator = next((s for s in layout.separators if s in header_line), layout.separators[-1])
-    raw_headers = next(csv.reader([header_line], delimiter=separator))
-    headers = [layout.header_name(raw) for raw in raw_headers]
-    problem = _header_problem(list(itertools.compress(headers, raw_headers)), layout)
-    records = () if problem else filter(None, csv.reader(lines, delimiter=separator))
-    return _OpenFile(path, problem, raw_headers, headers, records)
+def _merged(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the batches of small files, so that each does not travel alone."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += part.num_rows
+        if rows >= _BATCH_ROWS:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _is_utf8(stream: BinaryIO) -> bool:
@@ -172,11 +236,3 @@ def _header_problem(headers: list[str], layout: CsvLayout) -> str | None:
     if layout.unique_headers and len(set(headers)) < len(headers):
         return "names a column twice"
     return None
-
-
-def _rows_of(file: _OpenFile, columns: Sequence[str]) -> Iterator[tuple]:
-    """Pick the columns from each record, padded with nulls; an absent column is the last of those."""
-    padding = [None] * len(file.headers)
-    positions = (2 + file.headers.index(name) if name in file.headers else -1 for name in columns)
-    pick = operator.itemgetter(0, 1, *positions)
-    return (pick([file.path, number, *record, *padding]) for number, record in enumerate(file.records, 1))

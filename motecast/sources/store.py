@@ -7,19 +7,23 @@ A store takes one writer at a time.
 
     <location>/_commits/0000000002.json
     <location>/<table>/write=<id>/[<column>=<value>/]part-*
+    <location>/<published table>/part-*.csv
 """
 
 from __future__ import annotations
 
+import bisect
 import contextlib
 import copy
 import functools
+import itertools
 import json
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motecast.concurrency import run_concurrently
@@ -29,6 +33,10 @@ from motecast.sources.filesystem import Folder
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Where published tables are drafted, and where their earlier editions are kept.
+_EDITIONS = "_editions"
+# This many appended folders of a size are merged into one.
+_MERGED_AT_ONCE = 8
 
 _log = logging.getLogger(__name__)
 
@@ -40,8 +48,8 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, location)
         self._manifest = {"version": 0, "settings": {}, "progress": {}, "tables": {}}
-        if commits := self._folder.glob("_commits/*.json"):
-            self._manifest = json.loads(self._folder.read_text(commits[-1]))
+        if version := _last_version(self._folder):
+            self._manifest = json.loads(self._folder.read_text(_manifest_name(version)))
 
     @property
     def location(self) -> str:
@@ -68,9 +76,31 @@ class Store:
         """Return a table, or None if it has not been written yet."""
         return self.read(table) if table in self.tables else None
 
+    def get_partitions(self, table: str, touched: DataFrame) -> DataFrame | None:
+        """Return just the partitions that ``touched``, a table of partition columns, has rows in."""
+        if table not in self.tables:
+            return None
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in touched.columns))
+        wanted, entry = set(touched.agg(F.collect_set(name)).first()[0]), self._manifest["tables"][table]
+        folders = [folder for folder in entry["folders"] if folder.partition("/")[2] in wanted]
+        return _load(self.spark, f"{self.location}/{table}", {**entry, "folders": folders})
+
     def folders(self, table: str) -> list[str]:
         """Return the folders that now hold a table, for tools that read the files directly."""
-        return [f"{self.location}/{table}/{name}" for name in self._manifest["tables"][table]["folders"]]
+        return [f"{self.location}/{table}/{name}".rstrip("/") for name in self._manifest["tables"][table]["folders"]]
+
+    def publish_csv(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the only content of the folder ``<location>/<table>``, for tools that know no manifest.
+
+        The files are written elsewhere and then swapped in; the edition before becomes a superseded folder.
+        """
+        draft = f"{_EDITIONS}/{table}-{uuid.uuid4().hex}"
+        csv_writer(rows).save(f"{self.location}/{draft}")
+        with self.commit() as commit:
+            if self._folder.count(table):
+                self._folder.move(table, f"{draft}-before")
+            self._folder.move(draft, table)
+            commit.record(table, _entry(rows, [""], csv=True), kept=[])
 
     def superseded_folders(self) -> list[str]:
         """Return the folders of replaced partitions and abandoned writes, which no table uses."""
@@ -83,7 +113,7 @@ class Store:
                 elif name not in used:
                     yield f"{self.location}/{name}"
 
-        return list(unused("*/write=*"))
+        return [*unused("*/write=*"), *unused(f"{_EDITIONS}/*")]
 
     def fix_setting(self, name: str, value: str) -> None:
         """Record a setting with the next commit, or raise if the store was written with another value."""
@@ -98,7 +128,7 @@ class Store:
         yield Commit(self.spark, self._folder, manifest["tables"])
         manifest["version"] += 1
         manifest["progress"].update(progress or {})
-        self._folder.create_text(f"_commits/{manifest['version']:010d}.json", json.dumps(manifest))
+        self._folder.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
         self._manifest = manifest
         _log.info("Committed version %d of %s", manifest["version"], self.location)
 
@@ -116,10 +146,10 @@ class Commit:
         for table in tables:
             self._tables.pop(table, None)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), csv: bool = False) -> DataFrame:
-        """Make ``rows`` the whole content of a table, as Parquet or CSV."""
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a table."""
         self.drop(table)
-        return self.append(table, rows, partition_by, csv)
+        return self.append(table, rows)
 
     def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and replace several independent tables side by side."""
@@ -131,9 +161,8 @@ class Commit:
         return dict(zip(builders, run_concurrently(self._spark, actions)))
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), csv: bool = False) -> DataFrame:
-        """Add ``rows`` to a table."""
-        written = self._write(table, rows, partition_by, csv)
-        return self._record(table, written, kept=self._folders_of(table))
+        """Add ``rows`` to a table, as Parquet or CSV."""
+        return self._add(table, self._write(table, rows, partition_by, csv), partition_by)
 
     def append_or_set_aside(self, table: str, aside: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add ``rows`` to a table, but those whose first partition column is null to the table ``aside``.
@@ -147,8 +176,8 @@ class Commit:
         if has_rows_aside:
             self._folder.move(null_partition, f"{aside}/{folder}")
         others = _entry(rows.drop(*partition_by), [folder] if has_rows_aside else [], csv=False)
-        self._record(table, written, kept=self._folders_of(table))
-        self._record(aside, others, kept=self._folders_of(aside))
+        self._add(table, written, partition_by)
+        self._add(aside, others, partition_by=())
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Replace the partitions in which ``rows`` has rows, and leave the others' files in place."""
@@ -159,7 +188,28 @@ class Commit:
         written["folders"] = Folder(rows.sparkSession, f"{self._folder.uri}/{table}").glob(pattern)
         replaced = {name.split("/", 1)[1] for name in written["folders"]}
         kept = [name for name in self._folders_of(table) if name.split("/", 1)[1] not in replaced]
-        return self._record(table, written, kept)
+        return self.record(table, written, kept)
+
+    def record(self, table: str, written: dict, kept: list[str]) -> DataFrame:
+        """List a table as the ``kept`` folders and those just ``written``."""
+        self._tables[table] = {**written, "folders": kept + written["folders"]}
+        return _load(self._spark, f"{self._folder.uri}/{table}", written)
+
+    def _add(self, table: str, written: dict, partition_by: Sequence[str]) -> DataFrame:
+        """Append folders, and merge the latest as a counter carries its digits.
+
+        After n appends a table has about 7 * log8(n) folders at most, and no row was copied over log8(n) times.
+        """
+        appends = self._tables.get(table, {}).get("appends", 0) + len(written["folders"])
+        added = self.record(table, {**written, "appends": appends}, self._folders_of(table))
+        due = 1
+        while written["folders"] and appends % _MERGED_AT_ONCE == 0:
+            appends, due = appends // _MERGED_AT_ONCE, due + _MERGED_AT_ONCE - 1
+        if due > 1:
+            entry = self._tables[table]
+            latest = _load(self._spark, f"{self._folder.uri}/{table}", {**entry, "folders": entry["folders"][-due:]})
+            entry["folders"][-due:] = self._write(table, latest, partition_by, entry["csv"])["folders"]
+        return added
 
     def _folders_of(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self._tables else []
@@ -173,9 +223,19 @@ class Commit:
         writer.partitionBy(*partition_by).save(f"{self._folder.uri}/{table}/{folder}")
         return _entry(rows, [folder], csv)
 
-    def _record(self, table: str, written: dict, kept: list[str]) -> DataFrame:
-        self._tables[table] = {**written, "folders": kept + written["folders"]}
-        return _load(self._spark, f"{self._folder.uri}/{table}", written)
+
+def _manifest_name(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
+def _last_version(folder: Folder) -> int:
+    """Find the newest manifest by bisection, without listing them all. Versions count from 1 without gaps."""
+
+    def is_absent(version: int) -> bool:
+        return not folder.count(_manifest_name(version))
+
+    beyond = next(2**power for power in itertools.count() if is_absent(2**power))
+    return bisect.bisect_left(range(1, beyond), True, key=is_absent)
 
 
 def _entry(rows: DataFrame, folders: list[str], csv: bool) -> dict:

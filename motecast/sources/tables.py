@@ -1,10 +1,13 @@
 """The input tables. Each lies in a data folder as ``<name>.parquet``, a file or a folder of files."""
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from motecast.sources.filesystem import Folder
+
 SCHEMAS = {
     "air_readings": """
         line_id bigint, date_de_debut string, date_de_fin string, organisme string,
@@ -54,6 +57,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """Return a digest that changes when a file of one of these tables is added, removed or rewritten."""
+    listings = [sorted(Folder(spark, table_path(data_dir, name)).files()) for name in names]
+    return hashlib.sha256(repr(listings).encode()).hexdigest()[:16]
+
+
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise if one of these tables is absent, or lacks a declared column or its type."""
     for name in names:

@@ -78,6 +78,14 @@ def landed_files(spark: SparkSession, contents: Mapping[str, bytes | str]) -> Da
     return input_table(spark, "landed_files", ({"path": path, "content": data} for path, data in encoded.items()))
 
 
+def write_files(folder: Path, contents: Mapping[str, bytes | str]) -> str:
+    """Lay the same files out in a folder."""
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def zipped(members: Mapping[str, bytes | str]) -> bytes:
     """Build a ZIP archive."""
     buffer = io.BytesIO()

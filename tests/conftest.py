@@ -29,6 +29,12 @@ def spark(tmp_path_factory):
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.maxMetadataStringLength": "300",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -39,6 +45,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

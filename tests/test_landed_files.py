@@ -1,17 +1,21 @@
 """Collecting and loading landed files. The files, including the broken ones, are made up for the tests."""
 
+import csv
 import gzip
+import io
 import json
+import random
 from datetime import date, datetime
 
 import pytest
 
 from motecast.jobs import collection
 from motecast.plans import files as landing
-from motecast.sources.filesystem import read_folder
-from motecast.sources.landed import normalise_header
+from motecast.sources.landed import CsvLayout, ParsedFiles, normalise_header
+from motecast.sources.loose import read_folder
 from motecast.sources.store import Commit, Store
-from tests.builders import input_table, landed_files, stopped_at, tuples, zipped
+from tests.builders import input_table, landed_files, settings, stopped_at, tuples, write_files, zipped
+from tests.plans import executed
 
 NOON = datetime(2024, 1, 2, 12)
 HEADER = "Date de début;code site;nom site;valeur brute\n"
@@ -138,6 +142,7 @@ def test_archives_are_unpacked_once_and_failures_are_recorded(spark, store):
             (2022, "A", None, "PM10", 3.0, 2.3, 48.8, "4326"),
         ]
         assert tuples(store.read("archives").dropna(), "path") == [("register/x/2023.zip",), ("register/x/2024.zip",)]
+        assert spark.read.csv(f"{store.location}/register", header=True).count() == 4
 
 
 def test_collection_fails_if_every_archive_does(spark, store):
@@ -149,7 +154,7 @@ def test_collection_fails_if_every_archive_does(spark, store):
 def test_one_bad_time_refuses_its_history_file(spark, store):
     header = "pm25_brute,datetime_debut,depasse_seuil_24h\n"
     files = {
-        "processed/a.csv": header + "1.5,2024-01-02 12:00:00,1.0\n2,,\n",
+        "processed/a.csv": header + "1.5,2024-01-02 12:00:00,1.0\n2,,0.5\n",
         "processed/b.csv": header + "3,2024-01-02 12:00:00,0\n4,2024/01/02 12:00:00,0\n",
         "processed/c.csv": header,
         "processed/d.csv": "",
@@ -202,6 +207,74 @@ def test_a_landing_folder_reads_as_landed_files(spark, tmp_path):
 
 def test_raw_rows_are_numbered_by_path_and_position(spark):
     files = landed_files(spark, {"air/b.csv": HEADER + ";c\n;d\n", "air/a.csv": HEADER + ";a\n\n;b\n"})
-    raw = landing.raw_table(files, landing.MEASUREMENT_LAYOUT, "air_readings")
+    raw = landing.raw_table(ParsedFiles(files, landing.MEASUREMENT_LAYOUT), "air_readings")
     assert raw.dtypes == input_table(spark, "air_readings", []).dtypes
     assert [code for _, code in tuples(raw, "line_id", "code_site")] == list("abcd")
+
+
+def test_a_folder_with_empty_and_hidden_files_is_handled_like_the_same_files_in_a_table(spark, tmp_path):
+    export = HEADER + "n/d;FR04A;É;1\n"
+    contents = {
+        export_path("lot é [1] %20+"): export.encode("latin-1"),
+        export_path("_draft"): "\ufeff" + export,
+        export_path("broken lines"): export + 'n/d;FR04B;"two\nlines";2',
+        export_path("empty"): "",
+        "air/.hidden.csv": export,
+        "air/_DONE": "done",
+    }
+    outcomes = []
+    for files in (landed_files(spark, contents), read_folder(spark, write_files(tmp_path / "landing", contents))):
+        collected, loaded = (Store(spark, str(tmp_path / f"{job}{len(outcomes)}")) for job in ("collect", "load"))
+        collection.collect_measurement_exports(files, collected)
+        collection.load_measurement_files(files, loaded)
+        tables = [landing.inventory(files), landing.collection_summary(files), collected.read("exports")]
+        outcomes.append([tuples(table) for table in [*tables, *map(loaded.read, loaded.tables)]])
+    assert outcomes[0] == outcomes[1]
+    assert [len(table) for table in outcomes[1]] == [6, 3, 4, 5, 1]
+
+
+def test_a_large_loose_file_is_read_by_several_tasks_in_order_and_in_one_encoding(spark, tmp_path):
+    # Only the last line shows that the file is Latin-1.
+    names = [*(f"Ã© {number}" for number in range(30_000)), "é"]
+    content = HEADER + "".join(f'n/d;"FR04;A";{name};1\r\n' for name in names)
+    files = read_folder(spark, write_files(tmp_path, {"air/large.csv": content.encode("latin-1")}))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}), executed(spark) as work:
+        parsed = ParsedFiles(files, landing.READING_LAYOUT)
+    assert 0 < max(work.rows_scanned("large.csv")) < len(names) / 2
+    assert [name for _, name in tuples(parsed.rows(), "record", "nom_site")] == names
+    assert tuples(parsed.verdicts(), "problem", "n_rows") == [(None, len(names))]
+
+
+def test_regular_and_ragged_files_read_as_pythons_csv_module_reads_them(spark):
+    draw = random.Random(0)
+    fields = ["", "x", " é ", '""', '"a;b"', '"a""b"', 'a"b', '"a"b', '"a\r\nb"', "NA", "\0", "\\"]
+
+    def body(widths):
+        lines = (";".join(draw.choices(fields, k=draw.choice(widths))) for _ in range(draw.randrange(6)))
+        return "".join(line + draw.choice(["\n", "\r\n", "\r", "\n\n"]) for line in lines) + draw.choice(["", '1;"2'])
+
+    bodies = {f"{number:03d}": body([2] if number % 2 else [1, 2, 3]) for number in range(300)}
+    bodies["ragged late"] = "1;2\n" * 300_000 + "3\n"
+    files = landed_files(spark, {path: f"a;b\n{text}" for path, text in bodies.items()})
+    assert tuples(ParsedFiles(files, CsvLayout(["a", "b"], separators=";")).rows()) == [
+        (path, number, *(field or None for field in [*record, ""][:2]))
+        for path, text in bodies.items()
+        for number, record in enumerate(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";")), 1)
+    ]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        collection.collect_measurement_exports,
+        collection.collect_emission_archives,
+        collection.load_measurement_files,
+        collection.load_weather_files,
+        collection.load_history_files,
+    ],
+)
+def test_a_job_scans_the_landed_files_once(spark, store, test_data, job):
+    files = spark.read.parquet(str(test_data / "sf0.001" / "landed_files.parquet"))
+    with executed(spark) as work:
+        job(files, store)
+    assert sum(work.rows_scanned("landed_files.parquet")) == files.count()

@@ -1,6 +1,5 @@
 """Atomic commits, lossless CSV, and where intermediate results go."""
 
-import gzip
 import math
 from datetime import datetime
 from pathlib import Path
@@ -9,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from motecast.jobs import storage
 from motecast.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
@@ -17,7 +17,7 @@ from motecast.scratch import (
     shared_folder,
     small_table,
 )
-from motecast.sources.delimited import csv_reader, scan_large_files
+from motecast.sources.delimited import csv_reader
 from motecast.sources.store import Store
 from motecast.sources.tables import check_schema
 from tests.builders import input_table, tuples
@@ -65,8 +65,7 @@ def test_csv_round_trip_is_exact(spark, store):
     rows = [(text, times[n % 4], numbers[n % 4], n) for n, text in enumerate([*texts, "x" * 100_000, None])]
     schema = "text string, time timestamp_ntz, number double, id int"
     for _ in range(2):
-        with store.commit() as commit:
-            commit.replace("export", small_table(spark, [*rows, ("", None, math.nan, -1)], schema), csv=True)
+        store.publish_csv("export", small_table(spark, [*rows, ("", None, math.nan, -1)], schema))
     assert sorted(tuples(store.read("export")), key=lambda row: row[3]) == [(None, None, None, -1), *rows]
 
 
@@ -76,11 +75,21 @@ def test_strict_csv_fails_on_a_bad_time(spark, tmp_path):
         csv_reader(spark, "time timestamp_ntz").load(str(tmp_path)).collect()
 
 
-def test_large_files_are_stacked_by_header_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes("Code site;Unité\n007;µg\n".encode("latin-1"))
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"valeur;CODE SITE\n1,5;008\n"))
-    rows = scan_large_files(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv.gz")], ";", "ISO-8859-1")
-    assert tuples(rows, "code_site", "unite", "valeur") == [("007", "µg", None), ("008", None, "1,5")]
+def test_a_published_folder_holds_only_the_current_rows(spark, store):
+    for size in (5, 3):
+        storage.export_csv(spark.range(size), store)
+    assert tuples(spark.read.csv(f"{store.location}/export", header=True)) == [("0",), ("1",), ("2",)]
+    [earlier_edition] = store.superseded_folders()
+    assert spark.read.csv(earlier_edition, header=True).count() == 5
+
+
+def test_many_appends_keep_the_folder_list_short(spark, store, monkeypatch):
+    monkeypatch.setattr("motecast.sources.store._MERGED_AT_ONCE", 3)
+    for number in range(20):
+        with store.commit() as commit:
+            assert commit.append("table", spark.range(number, number + 1)).first().id == number
+        assert len(store.folders("table")) <= 5
+    assert tuples(Store(spark, store.location).read("table")) == [(number,) for number in range(20)]
 
 
 def test_schema_check_names_every_fault(spark):
