@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motecast.operators.joins import Lookup
+from motecast.operators.joins import Lookup, salted_join
 from motecast.operators.reshape import VALUE, numeric_columns, require_columns
 from motecast.operators.running import add_surrounding_totals
 from motecast.operators.slicing import Series
@@ -125,10 +125,13 @@ def _rank_table(rows: DataFrame, columns: Sequence[str], coarse: Collection[str]
     counts = (
         rows.select(values.alias("_values"), cells.alias("_cells"), *present)
         .select("*", F.posexplode("_cells").alias("_column", "_cell"))
-        .where(F.col("_cell").isNotNull())
         .withColumn(VALUE, F.col("_values")[F.col("_column")])
         .groupBy("_column", "_cell")
-        .agg((F.min(VALUE) < F.max(VALUE)).alias("_mixed"), *(F.count_if(p).alias(p) for p in partners))
+        .agg(
+            F.count("*").alias("_rows"),
+            (F.min(VALUE) < F.max(VALUE)).alias("_mixed"),
+            *(F.count_if(F.col(partner) & F.col("_cell").isNotNull()).alias(partner) for partner in partners),
+        )
     )
     totals = add_surrounding_totals(materialize(counts), Series(["_column"], ["_cell"]), partners)
     ranks = (F.expr(f"({p}_before - {p}_after) / 2 AS _rank{p}") for p in partners)
@@ -138,14 +141,21 @@ def _rank_table(rows: DataFrame, columns: Sequence[str], coarse: Collection[str]
 def _correlate_ranks(
     rows: DataFrame, columns: Sequence[str], pairs: Sequence[Pair], ranks: Lookup, coarse: Collection[str]
 ) -> DataFrame:
+    """Look up each column's ranks. Only columns with too many cells to broadcast shuffle the rows; they go first."""
     indices = range(len(columns))
-    for own, name in enumerate(columns):
-        own_ranks = ranks.table.where(F.col("_column") == own).selectExpr(
+    of_column = [ranks.table.where(F.col("_column") == own) for own in indices]
+    lookups = [ranks if ranks.fits_broadcast else Lookup(table) for table in of_column]
+    for own in sorted(indices, key=lambda own: lookups[own].fits_broadcast):
+        own_ranks = of_column[own].selectExpr(
             "_cell", *(f"_rank_with{partner} AS _rank{own}_with{partner}" for partner in indices)
         )
-        rows = ranks.join_to(rows.withColumn("_cell", _cell(name, coarse)), ["_cell"], "left", own_ranks)
-        if not ranks.fits_broadcast:
-            rows = materialize(rows)
+        rows = rows.withColumn("_cell", _cell(columns[own], coarse)).drop(columns[own])
+        if lookups[own].fits_broadcast:
+            rows = rows.join(F.broadcast(own_ranks), "_cell", "left")
+        else:
+            # The rank table has counted every cell, so the rows need not be sampled for hot ones.
+            sizes = of_column[own].select("_cell", F.col("_rows").alias("size"))
+            rows = salted_join(rows, own_ranks, ["_cell"], "left", left_sizes=sizes)
     flat = F.array(*(f"_rank{own}_with{partner}" for own in indices for partner in indices))
     packed = rows.select(flat.alias("_ranks"))
     return _correlate(packed, columns, pairs, lambda own, other: F.col("_ranks")[own * len(columns) + other])

@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from motecast.operators.joins import lookup_join
 from motecast.operators.quantiles import quantiles
 from motecast.operators.reshape import VARIABLE, named
 from motecast.operators.slicing import LONG_SERIES, SLICE, Series, Slices
-from motecast.scratch import pin
+from motecast.scratch import materialize_columns, pin
 
 DEFAULT_LIMIT = 6
+MAX_WINDOW_MEDIAN_ROWS = 250_000
 
 
 def interpolate(
@@ -29,26 +31,28 @@ def interpolate(
 
 def impute(rows: DataFrame, series: Series | Slices, columns: Sequence[str], limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Interpolate, then give the remaining nulls the exact median of their interpolated series."""
-    slices = series.sliced(rows)
-    filled = _interpolate(rows, slices, columns, limit)
-    if slices.cut_count:
-        filled = (
-            filled.join(F.broadcast(_long_series_medians(filled, columns)), LONG_SERIES, "left")
-            .withColumns({name: F.coalesce(name, f"_median_{name}") for name in columns})
-            .select(*filled.columns)
-        )
-    # Every other series is a single slice, so its median needs no further shuffle.
-    whole = slices.whole
-    completed = filled.withColumns({name: F.coalesce(name, F.median(name).over(whole)) for name in columns})
-    return completed.select(*rows.columns)
 
+    def fill(part: DataFrame, slices: Slices) -> DataFrame:
+        return fill_with_medians(interpolate(part, slices, columns, limit), slices, columns)
+
+    return series.sliced(rows).apply_separately(rows, fill)
 
-def _long_series_medians(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return one row of medians for each long series; there are no more of those than cuts."""
-    long_rows = assigned.where(F.col(LONG_SERIES).isNotNull()).withColumnRenamed(LONG_SERIES, "_series")
+
+def fill_with_medians(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
+    """Give the nulls of each column the exact median of their series.
+
+    A window holds the values of a series in memory, so it serves only where all series are short.
+    Otherwise the rows are stored once, and their medians come from value counts.
+    """
+    if not slices.cut_count and slices.longest_uncut <= MAX_WINDOW_MEDIAN_ROWS:
+        filled = {name: F.coalesce(name, F.median(name).over(slices.whole)) for name in columns}
+        return slices.release(slices.assign(rows).withColumns(filled))
+    stored = materialize_columns(rows).withColumn("_series", slices.series.key)
     by_column = {f"_median_{name}": F.max(F.when(F.col(VARIABLE) == name, F.col("median"))) for name in columns}
-    medians = quantiles(long_rows, columns, ["_series"], {"median": 0.5})
-    return pin(medians.groupBy(F.col("_series").alias(LONG_SERIES)).agg(*named(by_column)))
+    medians = quantiles(stored, columns, slices.series.keys, {"median": 0.5})
+    per_series = medians.groupBy(slices.series.key.alias("_series")).agg(*named(by_column))
+    filled = {name: F.coalesce(name, f"_median_{name}") for name in columns}
+    return lookup_join(stored, per_series, ["_series"], "left").withColumns(filled).select(*rows.columns)
 
 
 def _interpolate(rows: DataFrame, slices: Slices, columns: Sequence[str], limit: int) -> DataFrame:

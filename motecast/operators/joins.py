@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from motecast.functions.numbers import sum_or_zero
 from motecast.operators.reshape import union_all
 from motecast.operators.slicing import rows_per_slice, sizing_sample
-from motecast.scratch import materialize, materialize_measured, pin
+from motecast.scratch import materialize_measured, pin
 
 BROADCAST_BYTES_SETTING = "spark.motecast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -30,16 +30,24 @@ class Lookup:
         return F.broadcast(self.table) if self.fits_broadcast else self.table
 
     def join_to(
-        self, rows: DataFrame, on: Sequence[str], how: str = "inner", part: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        part: DataFrame | None = None,
+        sizes: DataFrame | None = None,
     ) -> DataFrame:
-        """Join ``rows`` to the table, or to a ``part`` of it that was selected from ``table``."""
+        """Join ``rows`` to the table, or to a ``part`` of it that was selected from ``table``.
+
+        ``sizes``, if known, are the ``key_sizes`` of ``rows``.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be joined as {how!r}.")
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table if part is None else part), list(on), how)
         if part is not None:
-            return lookup_join(rows, part, on, how)
-        return salted_join(rows, self.table, on, how)
+            return Lookup(part).join_to(rows, on, how, sizes=sizes)
+        return salted_join(rows, self.table, on, how, left_sizes=sizes)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,20 +55,35 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup(table).join_to(rows, on, how)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, ids: Sequence[str] = ()) -> DataFrame:
+def key_sizes(rows: DataFrame, on: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
+    """Return the keys of a sample, with the ``size`` that each row stands for. A key's sizes add up."""
+    sample, stride = sizing_sample(rows, ids)
+    return sample.select(*on, F.lit(stride).alias("size"))
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    ids: Sequence[str] = (),
+    left_sizes: DataFrame | None = None,
+) -> DataFrame:
     """Shuffle-join, spreading a key that is hot on either side over as many tasks as its size calls for.
 
     Each side splits its rows of a hot key into shards, and copies them to every shard of the other
     side. A key is hot if it fills more than a slice, so at most ``MAX_SLICES`` are broadcast. ``ids``
     names columns that identify the rows of either side, which makes finding the hot keys cheaper.
+    Given its ``key_sizes``, the left side is not evaluated for that at all.
     """
     right = right.withColumns({name: F.col(name).cast(left.schema[name].dataType) for name in on})
     if how in ("left_semi", "left_anti"):
         right = right.select(*on).distinct()
     sides = {"_left": left, "_right": right.dropna(subset=list(on))}
     side_ids = {name: [column for column in ids if column in side.columns] for name, side in sides.items()}
-    hot_keys = _shards_of_hot_keys(sides, side_ids, on)
-    if hot_keys.isEmpty():
+    sizes = {name: key_sizes(side, on, side_ids[name]) for name, side in sides.items()}
+    hot_keys = _shards_of_hot_keys(sizes if left_sizes is None else {**sizes, "_left": left_sizes}, on)
+    if hot_keys is None:
         return left.join(right, list(on), how)
 
     def salted(own: str, other: str) -> DataFrame:
@@ -89,20 +112,18 @@ def _salt(side: DataFrame, ids: Sequence[str]) -> Column:
     return F.xxhash64(*ids) if ids else F.hash(*values).cast("long") + F.spark_partition_id()
 
 
-def _shards_of_hot_keys(
-    sides: Mapping[str, DataFrame], side_ids: Mapping[str, Sequence[str]], on: Sequence[str]
-) -> DataFrame:
-    """Return ``_key`` and, under the name of each side, the number of shards that its rows need."""
-
-    def weighted_sample(name: str) -> DataFrame:
-        sample, stride = sizing_sample(sides[name], side_ids[name])
-        return sample.select(F.struct(*on).alias("_key"), F.lit(stride).alias(name))
-
-    samples = union_all(map(weighted_sample, sides))
-    sizes = materialize(samples.groupBy("_key").agg(*(sum_or_zero(name).alias(name) for name in sides)))
-    limit = rows_per_slice(sizes.sparkSession, sum(sizes.agg(*map(sum_or_zero, sides)).first()))
-    shards = (F.greatest(F.ceil(F.col(name) / limit), F.lit(1)).alias(name) for name in sides)
-    return pin(sizes.where(F.greatest(*sides) > limit).select("_key", *shards))
+def _shards_of_hot_keys(sizes: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame | None:
+    """Return each hot ``_key``, if there is any, and under the name of each side the shards that its rows need."""
+    key, largest = F.struct(*on).alias("_key"), F.greatest(*sizes)
+    stacked = union_all(side.select(key, F.col("size").alias(name)) for name, side in sizes.items())
+    by_key, overall = materialize_measured(
+        stacked.groupBy("_key").agg(*(sum_or_zero(name).alias(name) for name in sizes)),
+        total=sum(map(sum_or_zero, sizes)),
+        largest=F.zeroifnull(F.max(largest)),
+    )
+    limit = rows_per_slice(by_key.sparkSession, overall["total"])
+    shards = (F.greatest(F.ceil(F.col(name) / limit), F.lit(1)).alias(name) for name in sizes)
+    return pin(by_key.where(largest > limit).select("_key", *shards)) if overall["largest"] > limit else None
 
 
 def _row_bytes(table: DataFrame) -> Column:

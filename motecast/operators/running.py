@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from motecast.operators.slicing import LONG_SERIES, SLICE, Series
+from motecast.operators.slicing import LONG_SERIES, SLICE, Series, Slices
 from motecast.scratch import materialize, pin
 
 
-def add_surrounding_totals(rows: DataFrame, series: Series, counts: Sequence[str]) -> DataFrame:
+def add_surrounding_totals(rows: DataFrame, series: Series | Slices, counts: Sequence[str]) -> DataFrame:
     """Add ``<name>_before`` and ``<name>_after``: a count summed over all earlier and later rows."""
     slices = series.sliced(rows)
     assigned = slices.assign(rows)
@@ -50,7 +50,7 @@ def add_running_max(rows: DataFrame, series: Series, column: str, name: str) ->
     return slices.release(merged).drop("_carried")
 
 
-def add_row_number(rows: DataFrame, series: Series, name: str) -> DataFrame:
+def add_row_number(rows: DataFrame, series: Series | Slices, name: str) -> DataFrame:
     """Number the rows of each series from 1 without gaps."""
     counted = add_surrounding_totals(rows.withColumn("_rows", F.lit(1)), series, ["_rows"])
     return counted.select(*rows.columns, (F.col("_rows_before") + 1).alias(name))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motecast.operators.reshape import computed_once
-from motecast.scratch import materialize_columns, pin
+from motecast.scratch import materialize, materialize_columns, pin
 
 MIN_SLICE_ROWS_SETTING = "spark.motecast.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -40,6 +40,8 @@ _UNCUT_SLICES = 3
 _MIN_SAMPLES_PER_SLICE = 128
 # Sampled rows per slice for each row of reach; a slice then borrows an eighth of its size at most.
 _SAMPLES_PER_BORROWED_ROW = 8
+# One task sorts the sample for this many cuts.
+_CUTS_PER_TASK = 64
 
 
 def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
@@ -95,12 +97,15 @@ class Series:
         total, longest = self._estimate_sizes(rows)
         size = rows_per_slice(rows.sparkSession, total)
         if longest <= _UNCUT_SLICES * size:
-            return Slices(self, before, after, cuts=None, cut_count=0)
+            return Slices(self, before, after, cuts=None, cut_count=0, longest_uncut=longest)
         samples = max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_BORROWED_ROW * (before + after))
         stride = max(1, size // samples)
         spacing = max(size // stride, before + 1, after)
-        cuts = pin(self._cut_points(_sample(rows, self._identity, stride), spacing, before, after))
-        return Slices(self, before, after, cuts, cuts.select(F.size("place")).first()[0])
+        places = _sample(rows, self._identity, stride).select(self.place.alias("place"), F.lit(0).alias("range"))
+        if (ranges := total // (stride * spacing * _CUTS_PER_TASK)) > 1:
+            places = materialize(places).repartitionByRange(ranges, "place").withColumn("range", F.spark_partition_id())
+        cuts = pin(_cut_points(places, spacing, before, after))
+        return Slices(self, before, after, cuts, cuts.select(F.size("place")).first()[0], _UNCUT_SLICES * size)
 
     @property
     def _identity(self) -> list[str]:
@@ -114,27 +119,30 @@ class Series:
         total, longest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
         return total * stride, longest * stride
 
-    def _cut_points(self, sample: DataFrame, spacing: int, before: int, after: int) -> DataFrame:
-        """Return one row of parallel arrays that describe the cuts in ascending order.
 
-        Sampled rows are real rows. So between a cut and the sampled row ``before`` places earlier
-        lie at least ``before`` rows, however unevenly the series is spread, and likewise ahead.
-        """
-        window = Window.partitionBy("place._key").orderBy("place")
-        cuts = sample.select(self.place.alias("place")).select(
-            "place",
-            F.lag("place", before).over(window).alias("lend_from"),
-            F.lead("place", after).over(window).alias("lend_until"),
-            F.row_number().over(window).alias("number"),
-            F.count("*").over(Window.partitionBy("place._key")).alias("samples"),
-        )
-        is_long = F.col("samples") > _UNCUT_SLICES * spacing
-        chosen = cuts.where(is_long & (F.col("number") % spacing == 0) & F.col("lend_until").isNotNull())
-        ordinal = (F.col("number") / spacing).cast("int").alias("ordinal")
-        cut = F.struct("place", "lend_from", "lend_until", ordinal)
-        return chosen.agg(F.sort_array(F.collect_list(cut)).alias("cuts")).select(
-            "cuts.place", "cuts.lend_from", "cuts.lend_until", "cuts.ordinal"
-        )
+def _cut_points(places: DataFrame, spacing: int, before: int, after: int) -> DataFrame:
+    """Return one row of parallel arrays that describe the cuts in ascending order.
+
+    Sampled rows are real rows. So between a cut and the sampled row ``before`` places earlier
+    lie at least ``before`` rows, however unevenly the series is spread, and likewise ahead.
+    Each ``range`` of the sample is cut by a task of its own.
+    """
+    in_range = Window.partitionBy("range", "place._key")
+    window = in_range.orderBy("place")
+    cuts = places.select(
+        "place",
+        F.lag("place", before).over(window).alias("lend_from"),
+        F.lead("place", after).over(window).alias("lend_until"),
+        F.row_number().over(window).alias("number"),
+        F.count("*").over(in_range).alias("samples"),
+    )
+    is_long = F.col("samples") > _UNCUT_SLICES * spacing
+    chosen = cuts.where(is_long & (F.col("number") % spacing == 0) & F.col("lend_until").isNotNull())
+    numbered = chosen.withColumn("ordinal", F.row_number().over(Window.partitionBy("place._key").orderBy("place")))
+    cut = F.struct("place", "lend_from", "lend_until", "ordinal")
+    return numbered.agg(F.sort_array(F.collect_list(cut)).alias("cuts")).select(
+        "cuts.place", "cuts.lend_from", "cuts.lend_until", "cuts.ordinal"
+    )
 
 
 @dataclass(frozen=True)
@@ -146,6 +154,7 @@ class Slices:
     after: int
     cuts: DataFrame | None
     cut_count: int
+    longest_uncut: int
 
     def sliced(self, rows: DataFrame, before: int = 0, after: int = 0) -> Slices:
         """Return these same slices, provided that they were cut for windows of this reach."""
@@ -221,9 +230,6 @@ class Slices:
         """Count the cuts at or before each row, by a binary search unrolled into generated code."""
         in_one_piece = {SLICE: F.lit(0), LONG_SERIES: F.lit(None).cast("int")}
         if not self.cut_count:
-            if not self.series.keys:
-                # The table was measured to fit one task. A literal would make Spark warn that it might not.
-                in_one_piece[SLICE] = rows.sparkSession.sql("VALUES (0)").scalar()
             return rows.withColumns(in_one_piece)
         position, place, cut_places = F.col(SLICE), F.col("_place"), self._lookup("place")
         rows = rows.withColumns({**in_one_piece, "_place": self.series.place})

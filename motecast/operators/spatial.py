@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motecast.concurrency import run_concurrently
 from motecast.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km, is_usable_position
 from motecast.operators.joins import Lookup, lookup_join
+from motecast.scratch import materialize
 
 Position = tuple[str, str]
 
@@ -68,9 +70,14 @@ def nearest(
     """
     lowest = F.min_by(F.struct(*targets.columns), target_key).alias("_target")
     one_per_position = targets.where(_is_usable(target_at)).groupBy(*target_at).agg(lowest)
-    sites = Lookup(_located(one_per_position.select("_target.*"), target_at))
-    boxes = Lookup(_boxes(sites.table))
-    levels = _levels_to_search(boxes.table)
+
+    def index_targets() -> tuple[Lookup, Lookup, range]:
+        sites = Lookup(_located(one_per_position.select("_target.*"), target_at))
+        boxes = Lookup(_boxes(sites.table))
+        return sites, boxes, _levels_to_search(boxes.table)
+
+    stored_origins = functools.partial(materialize, origins)
+    origins, (sites, boxes, levels) = run_concurrently(origins.sparkSession, [stored_origins, index_targets])
 
     def boxes_on(level: int) -> DataFrame:
         return boxes.table.where(F.col("_level") == level)
@@ -90,6 +97,8 @@ def nearest(
             .where(F.col("_bound").isNull() | (nearest_corner <= F.col("_bound")))
             .select(*origins.columns, *_AXES, F.col("_cell").alias("_parent"))
         )
+        if not boxes.fits_broadcast:
+            search = materialize(search)
     members = sites.table.select(*targets.columns, _cell(F.lit(levels[-1])).alias("_parent"))
     return (
         sites.join_to(search, ["_parent"], "left", members)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from motecast.domain import STATION, TIME, WEATHER, WEATHER_STATION
 from motecast.functions.calendar import hour_number
-from motecast.operators.joins import Lookup, salted_join
+from motecast.operators.joins import Lookup, key_sizes, salted_join
 from motecast.operators.profiling import fill_rate
 from motecast.operators.reshape import drop_unparsed
+from motecast.scratch import materialize
 
 HOUR_NUMBER = "hour_number"
 MATCH_KEY = (WEATHER_STATION, HOUR_NUMBER)
+ROW_IDS = ("line_id", "weather_line_id")
 OBSERVATION = ("line_id", WEATHER_STATION, "datetime_meteo", *WEATHER)
 
 
@@ -20,15 +22,23 @@ class WeatherMapping:
     def __init__(self, nearest_stations: DataFrame) -> None:
         self._stations = Lookup(nearest_stations.drop("nom_station_meteo"))
 
-    def key_readings(self, readings: DataFrame) -> DataFrame:
-        """Add the hour, and the columns that the mapping has for its station, to every reading."""
+    def key_readings(self, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add the hour, and what the mapping has for its station, to every reading.
+
+        The second table holds the result's ``key_sizes``. One sample serves for them and for this join.
+        """
         timed = readings.withColumn(HOUR_NUMBER, hour_number(F.col(TIME)))
-        return self._stations.join_to(timed, [STATION], "left")
+        sizes = key_sizes(timed, [STATION, HOUR_NUMBER], ["line_id"])
+        if not self._stations.fits_broadcast:
+            sizes = materialize(sizes.groupBy(STATION, HOUR_NUMBER).agg(F.sum("size").alias("size")))
+        keyed = self._stations.join_to(timed, [STATION], "left", sizes=sizes)
+        return keyed, sizes.join(self._stations.hinted, STATION, "left")
 
     def key_weather(self, weather: DataFrame) -> DataFrame:
-        """Keep the timed observations of the stations in use, so that no others are shuffled."""
-        in_use = self._stations.table.select(WEATHER_STATION).distinct()
-        serving = self._stations.join_to(weather.select(*OBSERVATION), [WEATHER_STATION], "left_semi", in_use)
+        """Keep the timed observations; if that takes no shuffle, only those of the stations in use."""
+        serving = weather.select(*OBSERVATION)
+        if self._stations.fits_broadcast:
+            serving = self._stations.join_to(serving, [WEATHER_STATION], "left_semi")
         return drop_unparsed(serving, "datetime_meteo").select(
             F.col("line_id").alias("weather_line_id"),
             WEATHER_STATION,
@@ -44,8 +54,8 @@ def add_weather(readings: DataFrame, weather: DataFrame, mapping: WeatherMapping
     large, so this is a shuffle join. The hour in its key spreads a busy station; a burst within one
     hour, or a mass of rows without station and time, is salted.
     """
-    sides = mapping.key_readings(readings), mapping.key_weather(weather)
-    return salted_join(*sides, MATCH_KEY, "left", ids=["line_id", "weather_line_id"]).drop(HOUR_NUMBER)
+    keyed, sizes = mapping.key_readings(readings)
+    return salted_join(keyed, mapping.key_weather(weather), MATCH_KEY, "left", ROW_IDS, sizes).drop(HOUR_NUMBER)
 
 
 def weather_coverage(with_weather: DataFrame) -> DataFrame:
