@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from motecast.functions.numbers import finite
 from motecast.operators.joins import Lookup
-from motecast.operators.reshape import VALUE, VARIABLE, long_form
+from motecast.operators.reshape import VALUE, VARIABLE
+from motecast.operators.tallies import ROWS, Tally, tallied_values
 
 # Lifts a value that lies on a bin edge into the upper bin, whatever the rounding of the width.
 _EDGE_TOLERANCE = 1e-9
@@ -25,18 +26,18 @@ def histograms(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     The last bin is closed, a constant group spans its value ± 0.5, and each group's area is 1.
     """
     keys = [*by, VARIABLE]
-    values = long_form(rows, columns, by).dropna(subset=keys)
+    values = tallied_values(rows, columns, by).dropna(subset=keys)
     margin = F.when(F.min(VALUE) == F.max(VALUE), 0.5).otherwise(0.0)
     low, high = F.min(VALUE) - margin, F.max(VALUE) + margin
     scales = Lookup(
-        values.groupBy(*keys).agg(F.count("*").alias("_n"), low.alias("_low"), ((high - low) / bins).alias("_width"))
+        values.groupBy(*keys).agg(F.sum(ROWS).alias("_n"), low.alias("_low"), ((high - low) / bins).alias("_width"))
     )
     width = F.col("_width")
     position = F.floor(F.try_divide(F.col(VALUE) - F.col("_low"), width) + _EDGE_TOLERANCE)
     counts = (
         scales.join_to(values, keys)
         .groupBy(*keys, F.least(position, F.lit(bins - 1)).cast("int").alias("bin"))
-        .count()
+        .agg(F.sum(ROWS).alias("count"))
     )
     bin_low = F.col("_low") + F.col("bin") * width
     return _on_full_grid(scales.table, counts, keys, "bin", bins).select(
@@ -82,7 +83,7 @@ def _kernel_density(
     values of a cell reduce to a few sums, and only cells are spread over the points within ``reach``.
     """
     keys = [*by, VARIABLE]
-    values = long_form(rows, columns, by).dropna(subset=keys)
+    values = tallied_values(rows, columns, by).dropna(subset=keys)
     grids = Lookup(_density_grids(values, keys, points).withColumn("_reach", reach))
     start, step, bandwidth, reach, d, z = map(F.col, ("_start", "_step", "_bandwidth", "_reach", "_d", "_z"))
     position, cell_width = (F.col(VALUE) - start) / bandwidth, 2 * _SERIES_ARGUMENT / reach
@@ -91,7 +92,7 @@ def _kernel_density(
         grids.join_to(values, keys)
         .withColumn("_centre", F.rint(position / cell_width) * cell_width)
         .withColumn("_d", position - F.col("_centre"))
-        .withColumn("_weight", F.exp(-d * d / 2))
+        .withColumn("_weight", F.col(ROWS) * F.exp(-d * d / 2))
         .groupBy(*grids.table.columns, "_centre")
         .agg(*(F.sum(power).alias(f"_sum{k}") for k, power in enumerate(powers)))
     )
@@ -114,8 +115,8 @@ def _kernel_density(
 def _density_grids(values: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
     spread = F.max(VALUE) - F.min(VALUE)
     grids = values.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        (F.stddev_samp(VALUE) * F.count("*") ** -0.2).alias("_bandwidth"),
+        F.sum(ROWS).alias("_n"),
+        (Tally(values).deviation(VALUE) * F.sum(ROWS) ** -0.2).alias("_bandwidth"),
         (F.min(VALUE) - spread / 2).alias("_start"),
         (2 * spread / (points - 1)).alias("_step"),
     )

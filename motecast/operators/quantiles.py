@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.operators.joins import lookup_join
-from motecast.operators.reshape import VALUE, VARIABLE, as_rows, long_form, named
+from motecast.operators.reshape import VALUE, VARIABLE, named
 from motecast.operators.running import add_surrounding_totals
 from motecast.operators.slicing import Series
-from motecast.scratch import materialize
+from motecast.operators.tallies import ROWS, Tally, tallied_values
+from motecast.scratch import materialize, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -53,22 +54,15 @@ def approximate_quartiles(rows: DataFrame, column: str, by: Sequence[str], rank_
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return count, mean, sample deviation, extremes and exact quartiles of each column."""
-
-    def moments(name: str) -> dict[str, Column]:
-        value = F.col(name).cast("double")
-        return {
-            VARIABLE: F.lit(name),
-            "n": F.count(value),
-            "mean": F.avg(value),
-            "std": F.stddev_samp(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-        }
-
+    counts = _value_counts(rows, columns, by=())
+    values = counts.withColumnRenamed("count", ROWS)
+    tally = Tally(values)
+    figures = {"mean": tally.mean, "std": tally.deviation, "min_value": tally.least, "max_value": tally.greatest}
+    moments = values.groupBy(VARIABLE).agg(*(figure(VALUE).alias(name) for name, figure in figures.items()))
     return (
-        rows.select(as_rows(moments(name) for name in columns))
-        .join(quantiles(rows, columns).drop("n"), VARIABLE, "left")
-        .select(VARIABLE, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
+        small_table(rows.sparkSession, [(name,) for name in columns], f"{VARIABLE} string")
+        .join(moments.join(_quantiles_of_counts(counts, [VARIABLE], QUARTILES), VARIABLE), VARIABLE, "left")
+        .select(VARIABLE, F.zeroifnull("n").alias("n"), "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 
 
@@ -114,7 +108,8 @@ def _outlier_side(value: Column) -> Column:
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return materialize(long_form(rows, columns, by).groupBy(*by, VARIABLE, VALUE).count())
+    values = tallied_values(rows, columns, by)
+    return materialize(values.groupBy(*by, VARIABLE, VALUE).agg(F.sum(ROWS).alias("count")))
 
 
 def _quantiles_of_counts(counts: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:

@@ -1,6 +1,11 @@
-"""The tables of the descriptive report. Each takes the labelled history from ``prepare_history``."""
+"""The tables of the descriptive report.
+
+Each takes the labelled history from ``prepare_history``, or the form of it in ``CondensedHistory`` that
+keeps the columns which it reads.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +19,17 @@ from motecast.operators.profiling import class_balance
 from motecast.operators.reshape import VALUE, VARIABLE, as_rows, blank_non_finite, long_form
 from motecast.operators.running import add_rank, add_row_number
 from motecast.operators.slicing import Series
+from motecast.operators.tallies import Tally, condense, condense_columns
 from motecast.plans.features import HISTORY_SERIES
 from motecast.scratch import materialize
 
 MEASURES = (PM25, *WEATHER)
+QUANTITIES = (*MEASURES, PLANT_COUNT)
 CLASS_VARIABLES = ("vent_vitesse_ms", "vent_direction_deg", "temperature_c", "humidite_pct")
 RUSH_HOURS = (7, 8, 9, 17, 18, 19)
 HIGHLIGHT_PERCENT = 20
 MAX_LAG = 48
+MAP_YEAR = 2024
 
 # All stations in one time order; rows without a station come last within their time.
 _POOLED_SERIES = Series([], [TIME, "no_station", STATION], ["row_id"])
@@ -32,14 +40,40 @@ def prepare_history(station_hours: DataFrame) -> DataFrame:
     return blank_non_finite(station_hours)
 
 
+class CondensedHistory(NamedTuple):
+    """The history with rows merged as far as each group of tables allows."""
+
+    hours: DataFrame
+    station_days: DataFrame
+    period_values: DataFrame
+    station_values: DataFrame
+    class_values: DataFrame
+
+
+def condense_history(history: DataFrame) -> CondensedHistory:
+    """Condense the history in two scans."""
+    day, same_value = F.col(TIME).cast("date"), {"_value": F.col(PM25)}
+    # One date stands for all days of the same month and weekday.
+    month_start = F.make_date(F.lit(2001), F.month(TIME), F.lit(1))
+    like_day = F.date_add(month_start, F.pmod(F.weekday(TIME) - F.weekday(month_start), F.lit(7)))
+    station = {name: F.col(name) for name in (STATION_NAME, "lat", "lon", PLANT_COUNT, LABEL)}
+    views = [
+        {TIME: F.timestamp_add("HOUR", F.hour(TIME), day.cast("timestamp_ntz"))},
+        {TIME: day.cast("timestamp_ntz"), **station},
+        {TIME: like_day.cast("timestamp_ntz"), **same_value},
+        {STATION_NAME: F.col(STATION_NAME), **same_value},
+    ]
+    return CondensedHistory(*condense(history, PM25, views), condense_columns(history, QUANTITIES, [LABEL]))
+
+
 def describe_variables(history: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of PM2.5, the weather and the plant count."""
-    return quantiles.describe(history, [*MEASURES, PLANT_COUNT])
+    return quantiles.describe(history, QUANTITIES)
 
 
 def label_balance(history: DataFrame) -> DataFrame:
     """Rows and shares of the calm, the exceeding and the unlabelled class."""
-    return class_balance(history.groupBy(LABEL).count(), LABEL)
+    return class_balance(history.groupBy(LABEL).agg(Tally(history).count().alias("count")), LABEL)
 
 
 def pm25_histogram(history: DataFrame, bins: int = 30) -> DataFrame:
@@ -66,7 +100,7 @@ def box_stats_by_period(history: DataFrame) -> DataFrame:
     """Box-plot figures of PM2.5 overall, per calendar month and per weekday, from one scan."""
     periods = {"all": F.lit(0), "month": F.month(TIME), "weekday": F.weekday(TIME)}
     scopes = as_rows({"scope": F.lit(scope), "period": period} for scope, period in periods.items())
-    return quantiles.box_stats(history.select(PM25, scopes).dropna(), PM25, ["scope", "period"])
+    return quantiles.box_stats(history.select("*", scopes).dropna(subset="period"), PM25, ["scope", "period"])
 
 
 def box_stats_by_station(history: DataFrame) -> DataFrame:
@@ -82,7 +116,8 @@ def station_outlier_readings(history: DataFrame) -> DataFrame:
 
 def monthly_stats(history: DataFrame) -> DataFrame:
     """Mean, deviation and extremes of PM2.5 per calendar month, all years pooled."""
-    figures = {"mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    tally = Tally(history)
+    figures = {"mean": tally.mean, "std": tally.deviation, "min_value": tally.least, "max_value": tally.greatest}
     return (
         _timed_values(history)
         .groupBy(F.month(TIME).alias("mois"))
@@ -93,30 +128,33 @@ def monthly_stats(history: DataFrame) -> DataFrame:
 
 def seasonal_means(history: DataFrame) -> DataFrame:
     """Mean PM2.5 per season."""
+    tally = Tally(history)
     return (
         _timed_values(history)
         .groupBy(season_number(F.col(TIME)).alias("season_no"))
-        .agg(round_half_even(F.avg(PM25), 2).alias("mean"), F.count("*").alias("n"))
+        .agg(round_half_even(tally.mean(PM25), 2).alias("mean"), tally.count().alias("n"))
         .select(name_of(F.col("season_no"), SEASON_NAMES).alias("saison"), "*")
     )
 
 
 def weekday_stats(history: DataFrame) -> DataFrame:
     """Mean, deviation and count of PM2.5 per weekday."""
+    tally = Tally(history)
     return _per_weekday(
         _timed_values(history).withColumn("jour_semaine", F.weekday(TIME)),
-        round_half_even(F.avg(PM25), 2).alias("mean"),
-        round_half_even(F.stddev_samp(PM25), 2).alias("std"),
-        F.count("*").alias("n"),
+        round_half_even(tally.mean(PM25), 2).alias("mean"),
+        round_half_even(tally.deviation(PM25), 2).alias("std"),
+        tally.count().alias("n"),
     )
 
 
 def diurnal_cycle(history: DataFrame) -> DataFrame:
     """Mean PM2.5 per hour of day, with the rush hours marked."""
+    tally = Tally(history)
     return (
         _timed_values(history)
         .groupBy(F.hour(TIME).alias("heure"))
-        .agg(F.avg(PM25).alias("mean"), F.count("*").alias("n"))
+        .agg(tally.mean(PM25).alias("mean"), tally.count().alias("n"))
         .withColumn("is_rush_hour", F.col("heure").isin(*RUSH_HOURS))
     )
 
@@ -126,7 +164,7 @@ def weekday_hour_matrix(history: DataFrame) -> DataFrame:
     cells = (
         _timed_values(history)
         .groupBy(F.weekday(TIME).alias("jour_semaine"), F.hour(TIME).alias("heure"))
-        .agg(F.avg(PM25).alias("mean"))
+        .agg(Tally(history).mean(PM25).alias("mean"))
     )
     hours = (F.expr(f"max(mean) FILTER (WHERE heure = {hour}) AS h{hour:02d}") for hour in range(24))
     return _per_weekday(cells, *hours)
@@ -141,16 +179,17 @@ def ordered_series(history: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
 def station_comparison(history: DataFrame) -> DataFrame:
     """Stations ranked by mean PM2.5, with their exceedance rate; high rates are highlighted."""
-    label = binary(F.col(LABEL))
+    tally = Tally(history)
     stations = (
         _named(history)
+        .withColumn(LABEL, binary(F.col(LABEL)))
         .groupBy(STATION_NAME)
         .agg(
-            F.avg(PM25).alias("mean"),
-            F.stddev_samp(PM25).alias("std"),
-            F.count(TIME).alias("nb_obs"),
-            F.avg(label).alias("exceedance_rate"),
-            rounded_ratio(100 * F.sum(label), F.count(label), 0).cast("int").alias("exceedance_pct"),
+            tally.mean(PM25).alias("mean"),
+            tally.deviation(PM25).alias("std"),
+            tally.count(TIME).alias("nb_obs"),
+            tally.mean(LABEL).alias("exceedance_rate"),
+            rounded_ratio(100 * tally.total(F.col(LABEL)), tally.count(LABEL), 0).cast("int").alias("exceedance_pct"),
         )
         .withColumn("highlighted", F.zeroifnull("exceedance_pct") > HIGHLIGHT_PERCENT)
     )
@@ -164,7 +203,7 @@ def station_exceedance_counts(history: DataFrame) -> DataFrame:
         _named(history)
         .groupBy(STATION_NAME)
         .agg(
-            F.count_if(exceeds).alias("exceedance_rows"),
+            Tally(history).count(F.when(exceeds, True)).alias("exceedance_rows"),
             F.count_distinct(F.when(exceeds, F.col(TIME).cast("date"))).alias("exceedance_days"),
         )
     )
@@ -173,11 +212,12 @@ def station_exceedance_counts(history: DataFrame) -> DataFrame:
 
 def top_bottom_stations(history: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` most and least polluted stations, by mean rounded to two decimals, then name."""
+    tally = Tally(history)
     stations = materialize(
         _named(history)
         .dropna(subset=PM25)
         .groupBy(STATION_NAME)
-        .agg(F.avg(PM25).alias("mean"), F.stddev_samp(PM25).alias("std"), F.count("*").alias("n"))
+        .agg(tally.mean(PM25).alias("mean"), tally.deviation(PM25).alias("std"), tally.count().alias("n"))
         .select(F.struct((-round_half_even(F.col("mean"), 2)).alias("order"), "*").alias("station"))
     )
 
@@ -189,30 +229,42 @@ def top_bottom_stations(history: DataFrame, count: int = 5) -> DataFrame:
     return side("top", True).unionByName(side("bottom", False)).drop("order")
 
 
-def station_year_map(history: DataFrame, year: int = 2024) -> DataFrame:
+def station_year_map(history: DataFrame, year: int = MAP_YEAR) -> DataFrame:
     """One map point per station name and position in ``year``, and the centre of those points."""
     start, end = (F.expr(f"TIMESTAMP_NTZ '{first:04d}-01-01'") for first in (year, year + 1))
+    tally = Tally(history)
     points = materialize(
         history.where((F.col(TIME) >= start) & (F.col(TIME) < end))
         .dropna(subset=[STATION_NAME, "lat", "lon"])
         .groupBy(STATION_NAME, "lat", "lon")
-        .agg(F.avg(PM25).alias("mean_pm25"), F.avg(PLANT_COUNT).alias("mean_installations"))
+        .agg(tally.mean(PM25).alias("mean_pm25"), tally.mean(PLANT_COUNT).alias("mean_installations"))
     )
     return points.withColumns({f"centre_{axis}": points.agg(F.avg(axis)).scalar() for axis in ("lat", "lon")})
 
 
+def pearson_matrix(history: DataFrame) -> DataFrame:
+    """The linear correlation of every pair of numeric columns; a label other than 0 or 1 counts as none."""
+    return correlation.pearson_matrix(history.drop("row_id").withColumn(LABEL, binary(F.col(LABEL))))
+
+
 def spearman_matrix(history: DataFrame) -> DataFrame:
     """The rank correlation of every pair among PM2.5 and the weather."""
-    return correlation.spearman_matrix(history.select("row_id", *MEASURES), MEASURES)
+    return correlation.spearman_matrix(history, MEASURES)
+
 
+def pm25_weather_scatter(
+    history: DataFrame, columns: Sequence[str] = WEATHER, correlations: DataFrame | None = None
+) -> DataFrame:
+    """Every distinct point of each variable against PM2.5, with the variable's rank correlation.
 
-def pm25_weather_scatter(history: DataFrame, columns: Sequence[str] = WEATHER) -> DataFrame:
-    """Every distinct point of each variable against PM2.5, with the variable's rank correlation."""
+    Pass the ``spearman_matrix`` as ``correlations`` if it is at hand.
+    """
     points = long_form(history.dropna(subset=PM25), columns, [PM25]).groupBy(VARIABLE, VALUE, PM25).count()
-    pairs = [(name, PM25) for name in columns]
-    correlations = correlation.spearman(history.select("row_id", PM25, *columns), pairs)
-    # The broadcast holds one row for each of ``columns``.
-    return points.join(F.broadcast(correlations), F.col(VARIABLE) == F.col("var_x")).select(
+    if correlations is None:
+        correlations = correlation.spearman(history, [(name, PM25) for name in columns])
+    # The broadcast holds one row for each variable.
+    with_pm25 = F.broadcast(correlations.where(F.col("var_y") == PM25))
+    return points.join(with_pm25, F.col(VARIABLE) == F.col("var_x")).select(
         VARIABLE, F.col(VALUE).alias("x"), PM25, F.col("count").alias("n_rows"), F.col("r").alias("spearman_r")
     )
 
@@ -234,6 +286,11 @@ def pooled_autocorrelation(history: DataFrame, max_lag: int = MAX_LAG) -> DataFr
     return _long_enough(autocorrelation(_pooled(history), _POOLED_SERIES, PM25, max_lag), max_lag)
 
 
+def autocorrelation_in_order(series: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
+    """The same as ``pooled_autocorrelation``, from the table that ``ordered_series`` gave."""
+    return _long_enough(autocorrelation(series, Series([], ["seq"]), PM25, max_lag), max_lag)
+
+
 def _labelled(history: DataFrame) -> DataFrame:
     return history.where(F.col(LABEL).isin(0, 1))
 

@@ -113,7 +113,7 @@ def station_outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear correlation of every pair of numeric columns."""
-    return correlation.pearson_matrix(inputs.history(spark, data_dir).drop("row_id"))
+    return descriptive.pearson_matrix(inputs.history(spark, data_dir))
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,12 @@ WITH variables AS (
 pairs AS (
     SELECT var_x, unnest(names) AS var_y FROM (SELECT names, unnest(names) AS var_x FROM variables)
 ),
+usable AS (
+    FROM history_values WHERE variable <> 'depasse_seuil_24h' OR value IN (0, 1)
+),
 points AS (
     SELECT a.variable AS var_x, b.variable AS var_y, a.value AS x, b.value AS y
-    FROM history_values a JOIN history_values b USING (row_id)
+    FROM usable a JOIN usable b USING (row_id)
 )
 SELECT var_x, var_y, count(x) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
 FROM pairs LEFT JOIN points USING (var_x, var_y)
