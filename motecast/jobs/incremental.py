@@ -1,43 +1,46 @@
 """Tables that are kept current by merging deliveries of cleaned readings, in any order.
 
-A merge rewrites only the periods that it changes, and is published together with the name of its
+A merge rewrites only the partitions that it changes, and is published together with the name of its
 delivery. After a stop the last complete table is still readable, and offering all deliveries again
 resumes with the first unfinished one.
 """
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import PM25, STATION, TIME
 from motecast.plans.deliveries import merge_features, merge_revisions, series_lengths
 from motecast.plans.features import series_rows
-from motecast.plans.periods import DEFAULT_PERIOD, PERIOD, with_period
+from motecast.plans.periods import PARTITION, Layout
 from motecast.scratch import materialize_columns
 from motecast.sources.store import Store
 
 
-def upsert_readings(readings: DataFrame, store: Store, delivery: str, period: str = DEFAULT_PERIOD) -> None:
+def upsert_readings(readings: DataFrame, store: Store, delivery: str, layout: Layout = Layout()) -> None:
     """Insert new and update revised readings in ``current``; append unusable ones to ``set_aside``."""
-    store.fix_setting("period", period)
+    store.fix_setting("layout", str(layout))
     step = f"upsert {delivery}"
     if step in store.progress:
         return
     arrived = materialize_columns(readings.select(STATION, TIME, "line_id", PM25))
     is_placed = F.col(STATION).isNotNull() & F.col(TIME).isNotNull()
-    merged = merge_revisions(with_period(arrived.where(is_placed), F.col(TIME), period), store.get("current"))
+    stored = functools.partial(store.get_partitions, "current")
+    merged = merge_revisions(layout.place(arrived.where(is_placed), F.col(TIME)), stored)
     with store.commit({step: True}) as commit:
-        commit.replace_partitions("current", merged, [PERIOD])
+        commit.replace_partitions("current", merged, PARTITION)
         commit.append("set_aside", arrived.where(~is_placed))
 
 
-def refresh_features(readings: DataFrame, store: Store, delivery: str, period: str = DEFAULT_PERIOD) -> None:
+def refresh_features(readings: DataFrame, store: Store, delivery: str, layout: Layout = Layout()) -> None:
     """Add readings to ``features`` and correct the lags and forward labels that they change."""
-    store.fix_setting("period", period)
+    store.fix_setting("layout", str(layout))
     step = f"refresh {delivery}"
     if step in store.progress:
         return
-    arrived = materialize_columns(with_period(series_rows(readings), F.col(TIME), period))
-    merged = merge_features(arrived, store.get("features"), store.get("series_lengths"))
+    arrived = materialize_columns(layout.place(series_rows(readings), F.col(TIME)))
+    merged = merge_features(arrived, functools.partial(store.get_partitions, "features"), store.get("series_lengths"))
     with store.commit({step: True}) as commit:
-        written = commit.replace_partitions("features", merged, [PERIOD])
-        commit.replace_partitions("series_lengths", series_lengths(written), [PERIOD])
+        written = commit.replace_partitions("features", merged, PARTITION)
+        commit.replace_partitions("series_lengths", series_lengths(written), PARTITION)

@@ -1,29 +1,42 @@
 """What a new delivery of readings changes in a stored table.
 
-Arrived and stored rows both carry ``PERIOD``. A merge returns the whole new content of each period
-that changes, and reads no others.
+Arrived and stored rows both carry the ``PARTITION`` columns. A merge returns the whole new content of
+each partition that changes, and reads no others.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motecast.domain import LABEL, PM25, STATION, THRESHOLD, TIME
 from motecast.operators.joins import Lookup
 from motecast.operators.windows import add_row_features, reach_of
-from motecast.plans.cleaning import measured
+from motecast.plans.cleaning import measured, placed
 from motecast.plans.features import READING_SERIES, label_feature, lag_features
-from motecast.plans.periods import PERIOD, in_periods_of
+from motecast.plans.periods import BUCKET, PARTITION, PERIOD
 from motecast.scratch import materialize_columns
 
 _STATION_PERIOD = [STATION, PERIOD]
 
+# Gives the stored rows in the partitions that a table of ``PARTITION`` columns names; None if nothing is stored.
+Fetch = Callable[[DataFrame], DataFrame | None]
+
+
+def in_order_of_arrival(readings: DataFrame, count: int) -> dict[str, DataFrame]:
+    """Divide readings into ``count`` named deliveries of consecutive ``line_id``, even in their usable rows."""
+    shares = [number / count for number in range(1, count)]
+    cuts = placed(readings).agg(F.percentile_approx("line_id", shares)).first()[0] or [0] * len(shares)
+    is_beyond = [F.lit(True), *(F.col("line_id") > cut for cut in cuts), F.lit(False)]
+    return {f"{n + 1} of {count}": readings.where(is_beyond[n] & ~is_beyond[n + 1]) for n in range(count)}
+
 
-def merge_revisions(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+def merge_revisions(arrived: DataFrame, fetch: Fetch) -> DataFrame:
     """Keep one row per station and time. The highest ``line_id`` wins, even with a null value."""
     versions = arrived.withColumn("first_line_id", F.col("line_id"))
     return (
-        _with_stored_periods(versions, stored)
-        .groupBy(STATION, TIME, PERIOD)
+        _with_stored_rows(versions, fetch)
+        .groupBy(STATION, TIME, *PARTITION)
         .agg(
             F.max("line_id").alias("line_id"),
             F.min("first_line_id").alias("first_line_id"),
@@ -48,11 +61,11 @@ def daily_figures(readings: DataFrame, threshold: float = THRESHOLD) -> DataFram
     )
 
 
-def merge_days(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+def merge_days(arrived: DataFrame, fetch: Fetch) -> DataFrame:
     """Add new ``daily_figures`` to the stored ones."""
     return (
-        _with_stored_periods(arrived, stored)
-        .groupBy(STATION, "day", PERIOD)
+        _with_stored_rows(arrived, fetch)
+        .groupBy(STATION, "day", *PARTITION)
         .agg(
             F.sum("n_readings").alias("n_readings"),
             F.sum("sum_pm25").alias("sum_pm25"),
@@ -66,31 +79,30 @@ def merge_days(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 def series_lengths(rows: DataFrame) -> DataFrame:
     """Count the rows of each station and period."""
-    return rows.groupBy(*_STATION_PERIOD).agg(F.count("*").alias("rows"))
+    return rows.groupBy(STATION, *PARTITION).agg(F.count("*").alias("rows"))
 
 
-def merge_features(arrived: DataFrame, stored: DataFrame | None, lengths: DataFrame | None) -> DataFrame:
+def merge_features(arrived: DataFrame, fetch: Fetch, lengths: DataFrame | None) -> DataFrame:
     """Give new rows their lags and forward label, and correct those of the stored rows around them.
 
     ``lengths``, the ``series_lengths`` of the stored table, tells which station-periods are within
     reach of a new row; only those are computed again. A row that is stored already changes nothing.
     """
     features = {**lag_features(), LABEL: label_feature("forward")}
-    if stored is None:
+    if lengths is None:
         return add_row_features(arrived, READING_SERIES, features)
     affected = Lookup(_affected_station_periods(arrived, lengths, *reach_of(features)))
     stale = affected.table.where("is_stale")
-    context = affected.join_to(stored.where(in_periods_of(affected.table)), _STATION_PERIOD, "left_semi")
+    context = affected.join_to(fetch(affected.table.select(*PARTITION)), _STATION_PERIOD, "left_semi")
     series = materialize_columns(context.select(*arrived.columns).unionByName(arrived).distinct())
     fresh = affected.join_to(add_row_features(series, READING_SERIES, features), _STATION_PERIOD, "left_semi", stale)
-    unchanged = affected.join_to(stored.where(in_periods_of(stale)), _STATION_PERIOD, "left_anti", stale)
-    return fresh.unionByName(unchanged).select(*stored.columns)
+    unchanged = affected.join_to(fetch(stale.select(*PARTITION)), _STATION_PERIOD, "left_anti", stale)
+    return fresh.unionByName(unchanged).select(*arrived.columns, *features)
 
 
-def _with_stored_periods(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
-    if stored is None:
-        return arrived
-    return arrived.unionByName(stored.where(in_periods_of(arrived)).select(*arrived.columns))
+def _with_stored_rows(arrived: DataFrame, fetch: Fetch) -> DataFrame:
+    stored = fetch(arrived.select(*PARTITION))
+    return arrived if stored is None else arrived.unionByName(stored.select(*arrived.columns))
 
 
 def _affected_station_periods(arrived: DataFrame, lengths: DataFrame, before: int, after: int) -> DataFrame:
@@ -110,12 +122,12 @@ def _affected_station_periods(arrived: DataFrame, lengths: DataFrame, before: in
         return flag | follows | precedes
 
     return (
-        lengths.unionByName(arrived.select(*_STATION_PERIOD, F.lit(0).alias("rows")))
-        .groupBy(*_STATION_PERIOD)
+        lengths.unionByName(arrived.select(STATION, *PARTITION, F.lit(0).alias("rows")))
+        .groupBy(STATION, *PARTITION)
         .agg(F.sum("rows").alias("rows"), (F.min("rows") == 0).alias("has_new_rows"))
         .withColumn("rows_so_far", F.sum("rows").over(onward))
         .withColumn("is_stale", near(F.col("has_new_rows"), before, after))
         .withColumn("is_read", near(F.col("is_stale"), after, before))
         .where("is_read")
-        .select(*_STATION_PERIOD, "is_stale")
+        .select(*_STATION_PERIOD, BUCKET, "is_stale")
     )

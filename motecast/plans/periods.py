@@ -1,32 +1,50 @@
-"""How stored tables are laid out in time: archives by quarter, merged tables by a period of choice."""
+"""How stored tables are laid out: archives by quarter, merged tables by period and station bucket."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motecast.domain import STATION
+
 QUARTER = ("annee", "trimestre")
 
-PERIOD = "period_start"
-PERIOD_UNITS = ("quarter", "month", "week", "day")
-DEFAULT_PERIOD = "quarter"
+PERIOD, BUCKET = PARTITION = ("period_start", "bucket")
+PERIOD_UNITS = ("year", "quarter", "month", "week", "day")
 
 
-def with_quarter(rows: DataFrame, time: Column | str) -> DataFrame:
-    """Add the year and the quarter of ``time`` as the ``QUARTER`` columns."""
-    return rows.withColumns({"annee": F.year(time), "trimestre": F.quarter(time)})
+@dataclass(frozen=True)
+class Layout:
+    """The partitions of a merged table: the span of a period, and into how many buckets stations are hashed.
+
+    A merge reads and rewrites only the partitions that it touches. Current readings touch one period and a
+    late row one bucket of another, so the larger the network, the shorter the period and the more buckets.
+    """
 
+    period: str = "week"
+    buckets: int = 8
 
-def with_period(rows: DataFrame, time: Column, unit: str) -> DataFrame:
-    """Add ``PERIOD``, the first day of the period of ``time``.
+    def __post_init__(self) -> None:
+        if self.period not in PERIOD_UNITS or self.buckets < 1:
+            raise ValueError(f"The period must be one of {PERIOD_UNITS}, and there must be a bucket or more.")
 
-    A merge rewrites every period that it touches, so the larger the network, the shorter the unit.
-    """
-    if unit not in PERIOD_UNITS:
-        raise ValueError(f"The period must be one of {PERIOD_UNITS}, not {unit!r}.")
-    day = time.cast("date")
-    return rows.withColumn(PERIOD, day if unit == "day" else F.trunc(day, unit))
+    def place(self, rows: DataFrame, time: Column, station: str = STATION) -> DataFrame:
+        """Add the ``PARTITION`` columns."""
+        day = time.cast("date")
+        first_day = day if self.period == "day" else F.trunc(day, self.period)
+        return rows.withColumns({PERIOD: first_day, BUCKET: F.pmod(F.hash(station), F.lit(self.buckets))})
+
+
+# Every batch of a backfill spans all years and stations, so finer partitions would only add files.
+BACKFILL = Layout("year", 4)
+
+
+def with_quarter(rows: DataFrame, time: Column | str) -> DataFrame:
+    """Add the year and the quarter of ``time`` as the ``QUARTER`` columns."""
+    return rows.withColumns({"annee": F.year(time), "trimestre": F.quarter(time)})
 
 
-def in_periods_of(rows: DataFrame) -> Column:
-    """Return a partition filter for the periods that ``rows`` touches; the calendar bounds their number."""
-    first_day = F.unix_date(PERIOD)
-    return first_day.isin(rows.agg(F.collect_set(first_day)).first()[0])
+def in_partitions_of(rows: DataFrame) -> Column:
+    """Return a filter for the partitions that ``rows`` touches; calendar and layout bound their number."""
+    name = F.concat_ws("/", *PARTITION)
+    return name.isin(rows.agg(F.collect_set(name)).first()[0])

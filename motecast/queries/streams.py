@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast.domain import MODEL, TIME
-from motecast.plans.periods import PERIOD
+from motecast.plans.periods import BACKFILL, PARTITION
 from motecast.queries import inputs
 from motecast.queries.surroundings import nearest_weather_station
 from motecast.sources.tables import read_table
@@ -21,8 +21,8 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily PM2.5 figures and first exceedance, late rows included."""
     store = inputs.scratch_store(spark)
-    readings.track_daily_exceedances(_reading_stream(spark, data_dir), store).awaitTermination()
-    return store.read("days").drop("sum_pm25", PERIOD)
+    readings.track_daily_exceedances(_reading_stream(spark, data_dir), store, layout=BACKFILL).awaitTermination()
+    return store.read("days").drop("sum_pm25", *PARTITION)
 
 
 def stream_station_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def stream_weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.scratch_store(spark)
     weather = read_table(spark, data_dir, "weather_hours")
     streams = _reading_stream(spark, data_dir), replay(weather, weather.columns)
-    enrichment.enrich_with_weather(*streams, nearest_weather_station(spark, data_dir), store).awaitTermination()
+    nearest = nearest_weather_station(spark, data_dir)
+    enrichment.enrich_with_weather(*streams, nearest, store, layout=BACKFILL).awaitTermination()
     return store.read("pairs")
 
 

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motecast.concurrency import run_concurrently
 from motecast.domain import PM25, STATION, TIME, WEATHER, WEATHER_STATION
 from motecast.functions.calendar import hour_start
+from motecast.operators.joins import lookup_join, salted_join
 from motecast.operators.reshape import union_all
 from motecast.plans.cleaning import clean_readings, clean_weather
 from motecast.plans.features import series_rows
-from motecast.plans.periods import DEFAULT_PERIOD, PERIOD, in_periods_of, with_period
-from motecast.plans.weather import HOUR_NUMBER, MATCH_KEY, OBSERVATION, WeatherMapping
-from motecast.scratch import materialize
+from motecast.plans.periods import PARTITION, Layout, in_partitions_of
+from motecast.plans.weather import HOUR_NUMBER, MATCH_KEY, OBSERVATION, ROW_IDS, WeatherMapping
+from motecast.scratch import materialize_columns
 from motecast.sources.store import Commit, Store
 from motecast.streaming.runner import start
 
@@ -22,40 +24,48 @@ def enrich_with_weather(
     nearest_stations: DataFrame,
     store: Store,
     every: str | None = None,
-    period: str = DEFAULT_PERIOD,
+    layout: Layout = Layout(),
 ) -> StreamingQuery:
     """Append to ``pairs`` each reading with every observation of its hour at its weather station.
 
-    Both sides are kept in ``arrivals``. A pair is written by the batch that brings its later half,
-    which looks only into the periods that it touches. The first start stores ``nearest_stations``
-    as ``mapping``, and restarts keep to it.
+    The sides are kept in ``readings`` and ``weather``. A pair is written by the batch that brings its later
+    half, which fetches from the other side only the partitions and hours that it touches. The first start
+    stores ``nearest_stations`` as ``mapping``, and restarts keep to it.
     """
-    store.fix_setting("period", period)
+    store.fix_setting("layout", str(layout))
     if "mapping" not in store.tables:
         with store.commit() as first:
             first.replace("mapping", nearest_stations)
     mapping = WeatherMapping(store.read("mapping"))
 
     def match(batch: DataFrame, commit: Commit) -> None:
-        batch = materialize(batch)
-        keyed_readings = mapping.key_readings(_side(batch, "reading")).dropna(subset=WEATHER_STATION)
-        keyed = union_all([keyed_readings, mapping.key_weather(_side(batch, "weather"))])
-        new = commit.append("arrivals", with_period(keyed, hour_start(F.col(HOUR_NUMBER)), period), [PERIOD])
-        old = store.read("arrivals").where(in_periods_of(new)) if "arrivals" in store.tables else new.limit(0)
-        commit.append("pairs", _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new)))
+        def keep(table: str, keyed: DataFrame, other_table: str) -> tuple[DataFrame, list[DataFrame]]:
+            """Store one side of the batch; return it with any rows of the other side that await it."""
+            new = commit.append(table, layout.place(keyed, hour_start(F.col(HOUR_NUMBER)), WEATHER_STATION), PARTITION)
+            if other_table not in store.tables:
+                return new, []
+            nearby = store.read(other_table).where(in_partitions_of(new))
+            return new, [materialize_columns(lookup_join(nearby, new.select(*MATCH_KEY), MATCH_KEY, "left_semi"))]
+
+        batch = materialize_columns(batch)
+        readings = mapping.key_readings(_side(batch, "reading"))[0].dropna(subset=WEATHER_STATION)
+        weather = mapping.key_weather(_side(batch, "weather"))
+        (readings, old_weather), (weather, old_readings) = run_concurrently(
+            store.spark, [lambda: keep("readings", readings, "weather"), lambda: keep("weather", weather, "readings")]
+        )
+        late_pairs = [pair_up(waiting, weather) for waiting in old_readings]
+        commit.append("pairs", union_all([pair_up(readings, union_all([weather, *old_weather])), *late_pairs]))
 
     readings = series_rows(clean_readings(raw_readings)).select(F.struct("*").alias("reading"))
     weather = clean_weather(raw_weather).select(F.struct(*OBSERVATION).alias("weather"))
     return start(union_all([readings, weather]), store, match, every)
 
 
-def _side(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+def pair_up(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Join keyed readings to keyed observations, spreading a burst within one hour over several tasks."""
+    paired = salted_join(readings.drop(*PARTITION), weather.drop(*PARTITION), MATCH_KEY, "inner", ROW_IDS)
+    return paired.select(*ROW_IDS, STATION, TIME, PM25, WEATHER_STATION, *WEATHER)
 
 
-def _pairs(with_readings: DataFrame, with_weather: DataFrame) -> DataFrame:
-    readings = with_readings.dropna(subset="line_id").select(*MATCH_KEY, "line_id", STATION, TIME, PM25)
-    weather = with_weather.dropna(subset="weather_line_id").select(*MATCH_KEY, "weather_line_id", *WEATHER)
-    return readings.join(weather, list(MATCH_KEY)).select(
-        "line_id", "weather_line_id", STATION, TIME, PM25, WEATHER_STATION, *WEATHER
-    )
+def _side(batch: DataFrame, name: str) -> DataFrame:
+    return batch.select(f"{name}.*").dropna(subset="line_id")

@@ -1,5 +1,7 @@
 """Streaming jobs on raw measurement rows."""
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from motecast.operators.windows import reach_of
 from motecast.plans.cleaning import clean_readings, in_region
 from motecast.plans.deliveries import daily_figures, merge_days
 from motecast.plans.features import lag_features, series_rows
-from motecast.plans.periods import DEFAULT_PERIOD, PERIOD, QUARTER, with_period, with_quarter
+from motecast.plans.periods import PARTITION, QUARTER, Layout, with_quarter
 from motecast.scratch import materialize
 from motecast.sources.store import Commit, Store
 from motecast.streaming.runner import start
@@ -26,14 +28,15 @@ def ingest_readings(raw: DataFrame, store: Store, every: str | None = None) -> S
 
 
 def track_daily_exceedances(
-    raw: DataFrame, store: Store, every: str | None = None, period: str = DEFAULT_PERIOD
+    raw: DataFrame, store: Store, every: str | None = None, layout: Layout = Layout()
 ) -> StreamingQuery:
     """Keep ``days`` current: each station's daily figures, corrected whenever late rows arrive."""
-    store.fix_setting("period", period)
+    store.fix_setting("layout", str(layout))
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        arrived = materialize(with_period(daily_figures(batch), F.col("day"), period))
-        commit.replace_partitions("days", merge_days(arrived, store.get("days")), [PERIOD])
+        arrived = materialize(layout.place(daily_figures(batch), F.col("day")))
+        stored = functools.partial(store.get_partitions, "days")
+        commit.replace_partitions("days", merge_days(arrived, stored), PARTITION)
 
     return start(clean_readings(raw).select(STATION, TIME, PM25), store, merge, every)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from motecast.scratch import scratch_location
+from motecast.sources.filesystem import Folder
 from motecast.sources.store import Commit, Store
 
 
@@ -23,7 +24,7 @@ def replay(table: DataFrame, columns: Sequence[str], batches: int = 3) -> DataFr
     spark = table.sparkSession
     rows, folder = table.select(*columns), scratch_location(spark, "replay")
     rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / batches))).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files = Folder(spark, folder).count("part-*")
     return watch_folder(spark, folder, table.schema, max(1, files // batches))
 
 

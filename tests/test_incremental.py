@@ -5,10 +5,14 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from motecast.domain import PM25, STATION, TIME, WEATHER
 from motecast.jobs import incremental, storage
 from motecast.plans.cleaning import clean_readings
-from motecast.plans.periods import PERIOD, QUARTER
+from motecast.plans.deliveries import in_order_of_arrival
+from motecast.plans.periods import PARTITION, QUARTER, Layout
+from motecast.plans.weather import MATCH_KEY
 from motecast.queries.statements import statement
 from motecast.queries.surroundings import nearest_weather_station
 from motecast.sources.filesystem import Folder
@@ -17,8 +21,9 @@ from motecast.sources.tables import SCHEMAS, table_path
 from motecast.streaming import enrichment, forecasts, readings
 from motecast.streaming.runner import watch_folder
 from tests import builders
-from tests.builders import input_table, land, reading, stopped_at, tuples
+from tests.builders import input_table, land, reading, settings, stopped_at, tuples
 from tests.comparison import assert_same_rows, run_sql
+from tests.plans import executed
 
 QUARTER_HOURS = 2200
 
@@ -65,23 +70,52 @@ def test_upserts_depend_on_neither_order_nor_repetition_nor_stops(spark, store):
 
 def test_a_store_keeps_the_period_that_it_was_laid_out_by(spark, store):
     two_days = delivered(spark, [reading(1, "A", 0, 3), reading(2, "A", 24, 4)])
-    incremental.upsert_readings(two_days, store, "first", period="day")
-    assert [folder[-10:] for folder in store.folders("current")] == ["2024-03-29", "2024-03-30"]
-    with pytest.raises(ValueError, match="written with period day"):
-        incremental.upsert_readings(two_days, Store(spark, store.location), "second", period="month")
+    incremental.upsert_readings(two_days, store, "first", Layout("day", 1))
+    assert [folder[-19:] for folder in store.folders("current")] == ["2024-03-29/bucket=0", "2024-03-30/bucket=0"]
+    with pytest.raises(ValueError, match="written with layout"):
+        incremental.upsert_readings(two_days, Store(spark, store.location), "second", Layout("month", 1))
+
+
+@pytest.mark.parametrize(
+    ("merge", "table"), [(incremental.upsert_readings, "current"), (incremental.refresh_features, "features")]
+)
+def test_one_late_row_reads_and_rewrites_only_its_own_bucket(spark, store, merge, table):
+    network = [reading(number, f"S{number % 40}", number // 40, 1) for number in range(400)]
+    merge(delivered(spark, network), store, "first")
+    before = set(store.folders(table))
+    with executed(spark) as work:
+        merge(delivered(spark, [reading(999, "S7", 3.5, 2)]), store, "late")
+    [rewritten] = before - set(store.folders(table))
+    assert len(before) == Layout().buckets and store.read(table).count() == 401
+    assert work.rows_scanned(rewritten.rpartition("/")[0]) == work.rows_scanned(rewritten) != []
+
+
+def test_sparse_ids_still_give_two_deliveries_with_usable_rows(spark):
+    records = [*(reading(number, "A", number, 1) for number in range(100)), reading(1000, None, 0, 1)]
+    assert [delivery.count() for delivery in in_order_of_arrival(delivered(spark, records), 2).values()] == [50, 51]
+
+
+def test_a_burst_within_one_hour_is_paired_by_several_tasks(spark, tiny_slices, no_broadcast):
+    def side(identity, count, *columns):
+        return spark.range(count).toDF(identity).withColumns(dict.fromkeys([*MATCH_KEY, *columns], F.col(identity) * 0))
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = enrichment.pair_up(side("line_id", 3000, STATION, TIME, PM25), side("weather_line_id", 1, *WEATHER))
+        sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 1000
 
 
 def test_refreshing_corrects_rows_several_quarters_away_and_no_others(spark, store, tmp_path):
     rng = random.Random(1)
     sparse = [reading(n, "A", n * QUARTER_HOURS / 25, rng.randint(0, 26)) for n in range(400)]
     late = [reading(1000, "A", 7.5 * QUARTER_HOURS, 99), reading(1001, "B", 7.5 * QUARTER_HOURS, 1)]
-    incremental.refresh_features(delivered(spark, sparse), store, "first")
+    incremental.refresh_features(delivered(spark, sparse), store, "first", Layout("quarter", 1))
     before = set(store.folders("features"))
     for name in ("late", "late again"):
-        incremental.refresh_features(delivered(spark, late), store, name)
+        incremental.refresh_features(delivered(spark, late), store, name, Layout("quarter", 1))
     land(tmp_path, "air_readings", sparse + late)
     expected = run_sql(statement("refresh_features_incrementally"), str(tmp_path))
-    assert_same_rows(store.read("features").drop(PERIOD), expected)
+    assert_same_rows(store.read("features").drop(*PARTITION), expected)
     assert len(before - set(store.folders("features"))) == 5
 
 
