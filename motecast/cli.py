@@ -10,22 +10,25 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from motecast.jobs import collection, consolidation, incremental, modelling, report, storage, study
-from motecast.ml.experiment import Experiment
+from motecast.domain import STUDY_YEARS
+from motecast.jobs import analysis, collection, consolidation, incremental, modelling, report, storage, study
+from motecast.jobs.report import ReportSettings
+from motecast.ml.experiment import Experiment, ModelSettings
 from motecast.ml.preparation import SplitSettings
+from motecast.ml.validation import SettingsGrid
 from motecast.plans.cleaning import clean_readings
 from motecast.plans.dataset import DatasetSettings, as_history
-from motecast.plans.periods import DEFAULT_PERIOD, PERIOD_UNITS
+from motecast.plans.periods import Layout
 from motecast.queries.registry import all_queries
 from motecast.queries.surroundings import nearest_weather_station
 from motecast.session import build_session
-from motecast.sources.filesystem import read_folder
+from motecast.sources.loose import read_folder
 from motecast.sources.store import Store
 from motecast.sources.tables import RAW_SOURCES, SCHEMAS, check_tables, read_table, table_path
 from motecast.streaming import enrichment, forecasts, readings
 from motecast.streaming.runner import watch_folder
 
-Settings = TypeVar("Settings", DatasetSettings, SplitSettings)
+Settings = TypeVar("Settings", DatasetSettings, Layout, ModelSettings, ReportSettings, SettingsGrid, SplitSettings)
 
 
 class Run:
@@ -85,20 +88,26 @@ class Command(NamedTuple):
 
 
 def _options_of(defaults: Settings) -> dict[str, dict]:
-    return {
-        f"--{name.replace('_', '-')}": {"type": type(default), "default": default, "help": "default: %(default)s"}
-        for name, default in dataclasses.asdict(defaults).items()
-    }
+    return {f"--{name.replace('_', '-')}": _option(default) for name, default in dataclasses.asdict(defaults).items()}
+
+
+def _option(default: object) -> dict:
+    values = {"type": type(default[0]), "nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+    return {**values, "default": default, "help": "default: %(default)s"}
 
 
 _FILES = {"--loose-files": {"action": "store_true", "help": "the input is a landing folder, not a data folder"}}
 _HISTORY = {"--consolidated": {"action": "store_true", "help": "the input is the output of a consolidation"}}
 _DELIVERY = {"--delivery": {"required": True, "help": "name of the delivery; each is merged once"}}
 _STREAM = {"--every": {"help": "poll at this interval, such as '5 minutes', instead of ending"}}
-_PERIOD = {"--period": {"choices": PERIOD_UNITS, "default": DEFAULT_PERIOD, "help": "span of a stored partition"}}
+_PARTS = {"--parts": {**_option(analysis.PARTS), "choices": analysis.PARTS}}
+_YEARS = {"--years": _option(STUDY_YEARS[1:])}
 _REFIT = {"--refit": {"action": "store_true", "help": "fit a new forest even if one is saved"}}
 _DATASET = _options_of(DatasetSettings())
 _SPLIT = _options_of(SplitSettings())
+_MODELS = _options_of(ModelSettings())
+_REPORT = _options_of(ReportSettings())
+_LAYOUT = _options_of(Layout())
 
 COMMANDS = {
     "collect-measurements": Command(
@@ -138,16 +147,16 @@ COMMANDS = {
     "upsert": Command(
         "merge a delivery of readings into the table of current values",
         lambda run: incremental.upsert_readings(
-            clean_readings(run.table("air_readings")), run.store, run.options.delivery, run.options.period
+            clean_readings(run.table("air_readings")), run.store, run.options.delivery, run.settings(Layout)
         ),
-        _DELIVERY | _PERIOD,
+        _DELIVERY | _LAYOUT,
     ),
     "refresh-features": Command(
         "merge a delivery of readings into the table of lags and labels",
         lambda run: incremental.refresh_features(
-            clean_readings(run.table("air_readings")), run.store, run.options.delivery, run.options.period
+            clean_readings(run.table("air_readings")), run.store, run.options.delivery, run.settings(Layout)
         ),
-        _DELIVERY | _PERIOD,
+        _DELIVERY | _LAYOUT,
     ),
     "consolidate": Command(
         "build the consolidated dataset from the raw tables",
@@ -159,6 +168,16 @@ COMMANDS = {
         lambda run: consolidation.consolidate_files(run.files(), run.store, run.settings(DatasetSettings)),
         _FILES | _DATASET,
     ),
+    "consolidate-collected": Command(
+        "collect new files, consolidate all that is collected, and publish it as CSV",
+        lambda run: consolidation.consolidate_collected(
+            run.files(),
+            None if run.options.loose_files else run.table("weather_hours"),
+            run.store,
+            run.settings(DatasetSettings),
+        ),
+        _FILES | _DATASET,
+    ),
     "export": Command(
         "publish the labelled rows as CSV",
         lambda run: storage.export_csv(run.labelled_rows(), run.store),
@@ -166,13 +185,33 @@ COMMANDS = {
     ),
     "report": Command(
         "write the descriptive report",
-        lambda run: report.write_report(run.history(), run.store),
-        _HISTORY,
+        lambda run: report.write_report(run.history(), run.store, run.settings(ReportSettings)),
+        _HISTORY | _REPORT,
     ),
     "compare-models": Command(
         "fit three models and rank them on the test period",
-        lambda run: modelling.compare_models(run.experiment(), run.store),
-        _HISTORY | _SPLIT,
+        lambda run: modelling.compare_models(run.experiment(), run.store, run.settings(ModelSettings)),
+        _HISTORY | _SPLIT | _MODELS,
+    ),
+    "analyse": Command(
+        "load saved CSV datasets, and write the report, the model comparison or both",
+        lambda run: analysis.analyse_saved_datasets(
+            run.files(),
+            run.store,
+            run.options.parts,
+            *map(run.settings, (ReportSettings, ModelSettings, SplitSettings)),
+        ),
+        _FILES | _PARTS | _REPORT | _MODELS | _SPLIT,
+    ),
+    "select-settings": Command(
+        "choose tree count, depth and leaf size on a validation period",
+        lambda run: modelling.choose_settings(run.experiment(), run.store, run.settings(SettingsGrid)),
+        _HISTORY | _SPLIT | _options_of(SettingsGrid()),
+    ),
+    "backtest": Command(
+        "rank the models and a naive forecast year by year",
+        lambda run: modelling.backtest_models(run.history(), run.store, run.options.years, run.settings(ModelSettings)),
+        _HISTORY | _YEARS | _MODELS,
     ),
     "alerts": Command(
         "forecast the next 24 hours of every station from a saved forest",
@@ -182,9 +221,9 @@ COMMANDS = {
     "study": Command(
         "run or resume the whole study, from raw tables to ranked models",
         lambda run: study.run_study(
-            run.spark, run.options.input, run.store, run.settings(DatasetSettings), run.settings(SplitSettings)
+            run.spark, run.options.input, run.store, *map(run.settings, (DatasetSettings, SplitSettings, ModelSettings))
         ),
-        _DATASET | _SPLIT,
+        _DATASET | _SPLIT | _MODELS,
     ),
     "stream-ingest": Command(
         "append the region's cleaned readings as they land",
@@ -194,9 +233,9 @@ COMMANDS = {
     "stream-daily": Command(
         "keep each station's daily figures current",
         lambda run: readings.track_daily_exceedances(
-            run.stream("air_readings"), run.store, run.options.every, run.options.period
+            run.stream("air_readings"), run.store, run.options.every, run.settings(Layout)
         ),
-        _STREAM | _PERIOD,
+        _STREAM | _LAYOUT,
     ),
     "stream-features": Command(
         "keep each station's newest lags ready for scoring",
@@ -211,9 +250,9 @@ COMMANDS = {
             nearest_weather_station(run.spark, run.options.input),
             run.store,
             run.options.every,
-            run.options.period,
+            run.settings(Layout),
         ),
-        _STREAM | _PERIOD,
+        _STREAM | _LAYOUT,
     ),
     "stream-metrics": Command(
         "keep each model's monthly forecast quality current",

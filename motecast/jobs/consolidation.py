@@ -1,14 +1,19 @@
-"""The job that turns the raw sources into the consolidated dataset."""
+"""The jobs that turn the raw sources into the consolidated dataset."""
+
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import LABEL
+from motecast.jobs.collection import collect_emission_archives, collect_measurement_exports
 from motecast.operators.profiling import class_balance
 from motecast.plans import cleaning, quality
 from motecast.plans import files as landing
 from motecast.plans.dataset import DatasetSettings, enrich, fill_and_label
+from motecast.plans.weather import ROW_IDS
 from motecast.scratch import materialize_columns
+from motecast.sources.landed import ParsedFiles
 from motecast.sources.store import Commit, Store
 
 
@@ -28,18 +33,48 @@ def consolidate(
 
 def consolidate_files(files: DataFrame, store: Store, settings: DatasetSettings = DatasetSettings()) -> None:
     """Like ``consolidate``, for the region's stations and straight from landed files; keeps the raw tables too."""
-    readings = landing.raw_table(landing.measurement_files(files), landing.MEASUREMENT_LAYOUT, "air_readings")
-    weather = landing.raw_table(landing.weather_files(files), landing.WEATHER_LAYOUT, "weather_hours")
-    archives = landing.register_archives(files)
+
+    def readings() -> DataFrame:
+        parsed = ParsedFiles(landing.measurement_files(files), landing.MEASUREMENT_LAYOUT)
+        return cleaning.in_region(landing.raw_table(parsed, "air_readings"))
+
+    def weather() -> DataFrame:
+        return landing.raw_table(ParsedFiles(landing.weather_files(files), landing.WEATHER_LAYOUT), "weather_hours")
+
+    def emissions() -> DataFrame:
+        archives = landing.parse_archives(landing.register_archives(files))
+        return landing.load_register(archives, landing.check_archives(archives))
+
+    with store.commit() as commit:
+        sources = commit.replace_all({"air_readings": readings, "weather_hours": weather, "emissions": emissions})
+        write_dataset(*sources.values(), commit, settings)
+
+
+def consolidate_collected(
+    files: DataFrame, raw_weather: DataFrame | None, store: Store, settings: DatasetSettings = DatasetSettings()
+) -> None:
+    """Collect the new exports and archives, consolidate all that is stored, and publish it as CSV in ``processed``.
+
+    Weather is the table ``raw_weather``, if given, followed by the landed weather files. ``exports``,
+    ``archives`` and ``rejected_weather`` give the reason for each rejected file. A published row names the
+    export that it came from, and its place in its station's series. The store's location can be handed to
+    ``analyse_saved_datasets`` as a landing folder.
+    """
+    collect_measurement_exports(files, store)
+    collect_emission_archives(files, store)
+    weather_files = ParsedFiles(landing.weather_files(files), landing.WEATHER_LAYOUT)
     with store.commit() as commit:
-        sources = commit.replace_all(
-            {
-                "air_readings": lambda: cleaning.in_region(readings),
-                "weather_hours": lambda: weather,
-                "emissions": lambda: landing.load_register(archives, landing.check_archives(archives)),
-            }
-        )
-        write_dataset(sources["air_readings"], sources["weather_hours"], sources["emissions"], commit, settings)
+        commit.replace("rejected_weather", landing.rejected(weather_files))
+
+    collected = landing.in_file_order(store.read("measurements"), store.read("exports"))
+    readings = materialize_columns(cleaning.blank_negatives(cleaning.type_readings(collected, "line_id", "path")))
+    weather = landing.raw_table(weather_files, "weather_hours")
+    if raw_weather is not None:
+        beyond_any_id = F.col("line_id").cast("decimal(20, 0)") + Decimal(2**63)
+        weather = raw_weather.unionByName(weather.withColumn("line_id", beyond_any_id))
+    enriched = enrich(readings, cleaning.clean_weather(weather), store.read("unpacked"), settings, keep=["path"])
+    dataset = fill_and_label(materialize_columns(enriched), settings, number_as="series_no").drop(*ROW_IDS)
+    store.publish_csv("processed", dataset.select("path", *dataset.drop("path").columns))
 
 
 def write_dataset(

@@ -1,30 +1,32 @@
 """Jobs that fit, compare and apply the forecasters."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motecast.domain import FEATURES, MODEL, STATION, STATION_NAME, TIME
+from motecast.domain import FEATURES, MODEL, STATION, STATION_NAME, STUDY_YEARS, TIME
 from motecast.ml.classifiers import Forecaster, add_score, fit_forest, fit_if_possible
-from motecast.ml.experiment import FOREST, TREE, Experiment, rank_stations
+from motecast.ml.experiment import FOREST, TREE, Experiment, ModelSettings, rank_stations
 from motecast.ml.preparation import TrainingSet, model_matrix, scorable_rows
 from motecast.ml.trees import node_profile
+from motecast.ml.validation import SETTINGS, SettingsGrid, backtest, select_settings
 from motecast.operators.metrics import binary_scores, classification_report, confusion_matrix
 from motecast.scratch import materialize_columns
 from motecast.sources.store import Commit, Store
 
 
-def compare_models(experiment: Experiment, store: Store) -> None:
+def compare_models(experiment: Experiment, store: Store, settings: ModelSettings = ModelSettings()) -> None:
     """Replace the comparison of the candidate models; see ``write_comparison``."""
     with store.commit() as commit:
-        write_comparison(experiment, commit)
+        write_comparison(experiment, commit, settings)
 
 
-def write_comparison(experiment: Experiment, commit: Commit) -> None:
+def write_comparison(experiment: Experiment, commit: Commit, settings: ModelSettings) -> None:
     """Fit the tree, the forest and the logistic regression, and write how they do on the test rows."""
-    models = experiment.fit_all()
+    models = experiment.fit_all(settings)
     forecasts = materialize_columns(experiment.test_forecasts(models).drop("score"))
     scores = binary_scores(forecasts, [MODEL])
     commit.replace_all(
@@ -39,6 +41,24 @@ def write_comparison(experiment: Experiment, commit: Commit) -> None:
     )
 
 
+def choose_settings(experiment: Experiment, store: Store, grid: SettingsGrid = SettingsGrid()) -> None:
+    """Write the ``settings_ranking`` on a validation period, and its winner as ``chosen_settings``."""
+    with store.commit() as commit:
+        ranking = commit.replace("settings_ranking", select_settings(experiment, grid).coalesce(1))
+        commit.replace("chosen_settings", ranking.where(F.col("rank") == 1).select(*SETTINGS))
+
+
+def backtest_models(
+    station_hours: DataFrame,
+    store: Store,
+    years: Sequence[int] = STUDY_YEARS[1:],
+    settings: ModelSettings = ModelSettings(),
+) -> None:
+    """Write the ``yearly_ranking`` of the models, each fitted on what was known before that year."""
+    with store.commit() as commit:
+        commit.replace("yearly_ranking", backtest(model_matrix(scorable_rows(station_hours)), years, settings))
+
+
 def publish_alerts(station_hours: DataFrame, store: Store, refit: bool = False) -> None:
     """Write ``alerts``: the forecast for the latest row of each station that can be scored.
 

@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 from motecast.jobs.consolidation import write_dataset
 from motecast.jobs.modelling import write_comparison
 from motecast.jobs.storage import write_quarters
-from motecast.ml.experiment import Experiment
+from motecast.ml.experiment import Experiment, ModelSettings
 from motecast.ml.preparation import SplitSettings
 from motecast.plans.cleaning import regional_air_emissions
 from motecast.plans.dataset import DatasetSettings
 from motecast.scratch import shared_folder
 from motecast.sources.store import Commit, Store
-from motecast.sources.tables import RAW_SOURCES, check_tables, read_table
+from motecast.sources.tables import RAW_SOURCES, check_tables, fingerprint, read_table
 
 _log = logging.getLogger(__name__)
 
@@ -24,16 +24,17 @@ def run_study(
     store: Store,
     settings: DatasetSettings = DatasetSettings(),
     split: SplitSettings = SplitSettings(),
+    models: ModelSettings = ModelSettings(),
 ) -> None:
     """Archive the region's readings and emissions, consolidate them, and compare the models.
 
     Each stage is one commit and reads what earlier stages wrote. A run that was stopped resumes
-    with its first unfinished stage; a store cannot be resumed with other inputs or settings.
+    with its first unfinished stage; a store refuses other settings, and input files that have changed.
     """
     shared_folder(spark)
     check_tables(spark, data_dir, RAW_SOURCES)
-    store.fix_setting("input", str(data_dir))
-    store.fix_setting("settings", f"{settings} and {split}")
+    store.fix_setting("input", f"{data_dir} (files {fingerprint(spark, data_dir, RAW_SOURCES)})")
+    store.fix_setting("settings", f"{settings}, {split} and {models}")
     readings, weather, emissions, sites = (read_table(spark, data_dir, name) for name in RAW_SOURCES)
 
     def archive(commit: Commit) -> None:
@@ -44,7 +45,7 @@ def run_study(
         write_dataset(store.read("readings"), weather, store.read("emissions"), commit, settings)
 
     def model(commit: Commit) -> None:
-        write_comparison(Experiment.on_dataset(store.read("consolidated"), split), commit)
+        write_comparison(Experiment.on_dataset(store.read("consolidated"), split), commit, models)
 
     for stage in (archive, consolidate, model):
         if store.progress.get(stage.__name__):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,42 +19,61 @@ from motecast.ml.trees import read_trees
 from motecast.operators.metrics import CELLS, SCORES, binary_scores, with_both_classes
 from motecast.operators.reshape import as_rows, union_all
 from motecast.operators.running import add_rank
-from motecast.plans.dataset import ROW_IDS
+from motecast.plans.weather import ROW_IDS
 
 TREE, FOREST, LOGISTIC = "CART", "Random Forest", "Régression logistique"
-CANDIDATES: Mapping[str, Fit] = {
-    TREE: classifiers.fit_tree,
-    FOREST: classifiers.fit_forest,
-    LOGISTIC: classifiers.fit_logistic,
-}
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """The size of the tree and the forest that are compared."""
+
+    tree_depth: int = 3
+    forest_depth: int = 5
+    forest_trees: int = 100
+    min_leaf_rows: int = classifiers.MIN_LEAF_ROWS
+
+    def __post_init__(self) -> None:
+        if min(self.tree_depth, self.forest_depth, self.forest_trees, self.min_leaf_rows) < 1:
+            raise ValueError("Depths, the tree count and the leaf size must be positive.")
+
+    def candidates(self) -> dict[str, Fit]:
+        """Return how each named model is fitted."""
+        return {
+            TREE: lambda rows: classifiers.fit_tree(rows, self.tree_depth, self.min_leaf_rows),
+            FOREST: lambda rows: classifiers.fit_forest(rows, self.forest_trees, self.forest_depth, self.min_leaf_rows),
+            LOGISTIC: classifiers.fit_logistic,
+        }
 
 
 class Experiment:
-    """Model rows split by time. If the training rows lack a class, no model is fitted: it is None."""
+    """Model rows with their ``split``. If the training rows lack a class, no model is fitted: it is None."""
 
-    def __init__(self, matrix: DataFrame, ids: Sequence[str], split: SplitSettings) -> None:
-        self.rows = split_by_time(matrix, ids, split)
-        self.training = TrainingSet(in_split(self.rows, "train"), ids)
-        self.test = in_split(self.rows, "test")
-        self._ids = ids
+    def __init__(self, rows: DataFrame, ids: Sequence[str]) -> None:
+        self.rows = rows
+        self.ids = ids
+        self.training = TrainingSet(in_split(rows, "train"), ids)
+        self.test = in_split(rows, "test")
 
     @classmethod
     def on_history(cls, station_hours: DataFrame, split: SplitSettings = SplitSettings()) -> Experiment:
         """Set up an experiment on the complete rows of a labelled history."""
-        return cls(model_matrix(scorable_rows(station_hours)), ["row_id"], split)
+        return cls(split_by_time(model_matrix(scorable_rows(station_hours)), ["row_id"], split), ["row_id"])
 
     @classmethod
     def on_dataset(cls, consolidated: DataFrame, split: SplitSettings = SplitSettings()) -> Experiment:
         """Set up an experiment on the complete rows of a consolidated dataset; filled weather counts."""
         complete = consolidated.dropna(subset=[name for name in consolidated.columns if name not in ROW_IDS])
-        return cls(complete.select(*ROW_IDS, STATION, STATION_NAME, TIME, *FEATURES, LABEL), ROW_IDS, split)
+        matrix = complete.select(*ROW_IDS, STATION, STATION_NAME, TIME, *FEATURES, LABEL)
+        return cls(split_by_time(matrix, ROW_IDS, split), ROW_IDS)
 
     def fit(self, fit: Fit) -> Forecaster | None:
         """Fit one model on the training rows."""
         return classifiers.fit_if_possible(fit, self.training)
 
-    def fit_all(self, candidates: Mapping[str, Fit] = CANDIDATES) -> dict[str, Forecaster | None]:
-        """Fit several models on the same training rows, side by side."""
+    def fit_all(self, models: ModelSettings = ModelSettings()) -> dict[str, Forecaster | None]:
+        """Fit the candidate models on the same training rows, side by side."""
+        candidates = models.candidates()
         fits = (functools.partial(self.fit, fit) for fit in candidates.values())
         return dict(zip(candidates, run_concurrently(self.rows.sparkSession, fits)))
 
@@ -79,7 +99,7 @@ class Experiment:
         """Split the score of each test row into a base value and one contribution per feature."""
         trees = read_trees(self.rows.sparkSession, forest) if forest else []
         explained = add_attributions(classifiers.add_score(self.test, forest), trees)
-        return explained.select(*self._ids, STATION, STATION_NAME, TIME, "score", "base_value", *CONTRIBUTIONS)
+        return explained.select(*self.ids, STATION, STATION_NAME, TIME, "score", "base_value", *CONTRIBUTIONS)
 
 
 def rank_models(forecasts: DataFrame) -> DataFrame:

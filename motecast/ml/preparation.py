@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from motecast.domain import FEATURES, LABEL, STATION, STATION_NAME, TIME
 from motecast.functions.calendar import calendar_columns
 from motecast.operators.reshape import VALUE, blank_non_finite
 from motecast.operators.running import mark_leading_share
-from motecast.operators.slicing import Series, rows_per_slice
+from motecast.operators.slicing import Series
 from motecast.operators.windows import add_row_features
 from motecast.plans.features import HISTORY_SERIES, lag_features
 from motecast.scratch import materialize, materialize_columns, pin
@@ -22,6 +23,12 @@ from motecast.scratch import materialize, materialize_columns, pin
 SPLIT = "split"
 WEIGHT = "weight"
 
+# Trees draw their samples per partition, so these constants are part of the model, like its seed.
+# Training rows are split into small partitions until there are many, and into full ones from then on.
+SMALL_PARTITION_ROWS = 20_000
+MANY_PARTITIONS = 256
+FULL_PARTITION_ROWS = 2_000_000
+
 
 def scorable_rows(station_hours: DataFrame) -> DataFrame:
     """Return the rows of the labelled history that have all features, lags and calendar included.
@@ -112,13 +119,12 @@ class TrainingSet:
         """Return ``features``, label and weight, checkpointed in an order that only the ids decide.
 
         Trees draw their samples by position. With a fixed layout, a seed gives the same model however
-        the input lies, and a task that is run again draws the same rows.
+        the input lies and whatever the cluster, and a task that is run again draws the same rows.
         """
         with self._lock:
             if self._vectors is None:
-                spark = self.rows.sparkSession
-                most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-                partitions = min(most, self.size // rows_per_slice(spark, 0) + 1)
+                small = min(MANY_PARTITIONS, self.size // SMALL_PARTITION_ROWS + 1)
+                partitions = max(small, math.ceil(self.size / FULL_PARTITION_ROWS))
                 laid_out = self.rows.repartition(partitions, *self._ids).sortWithinPartitions(*self._ids)
                 self._vectors = materialize(laid_out.select(feature_vector(), LABEL, WEIGHT))
             return self._vectors

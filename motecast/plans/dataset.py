@@ -1,8 +1,10 @@
 """The consolidated dataset: readings with weather, industry, calendar, history and label."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.concurrency import run_concurrently
@@ -18,7 +20,8 @@ from motecast.domain import (
     WEATHER,
 )
 from motecast.functions.calendar import calendar_columns
-from motecast.operators.gaps import DEFAULT_LIMIT, impute
+from motecast.functions.numbers import rounded_ratio, sum_or_zero
+from motecast.operators.gaps import DEFAULT_LIMIT, fill_with_medians, interpolate
 from motecast.operators.reshape import named
 from motecast.operators.running import add_row_number
 from motecast.operators.slicing import Series, Slices
@@ -33,14 +36,17 @@ from motecast.plans.stations import (
     complete_weather_stations,
     map_to_weather,
 )
-from motecast.plans.weather import WeatherMapping, add_weather
-from motecast.scratch import materialize, materialize_columns
+from motecast.plans.weather import ROW_IDS, WeatherMapping, add_weather
+from motecast.scratch import materialize, materialize_columns, materialize_measured
 from motecast.sources.tables import column_types
 
-ROW_IDS = ("line_id", "weather_line_id")
+FILLED = (PM25, *WEATHER)
 
+_DESCRIPTIVE = (TIME, STATION, STATION_NAME, "type_station", "lat", "lon", DISTANCE)
 _SERIES = Series([STATION], [TIME], ROW_IDS)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DatasetSettings:
@@ -60,56 +66,112 @@ class DatasetSettings:
                 raise ValueError(f"{name} must not be negative.")
 
 
-def enrich(readings: DataFrame, weather: DataFrame, emissions: DataFrame, settings: DatasetSettings) -> DataFrame:
-    """Join the cleaned sources, leaving gaps open. A year without a register counts no plants."""
-    stations = materialize(air_stations(readings).select(STATION, "lat", "lon"))
+def enrich(
+    readings: DataFrame, weather: DataFrame, emissions: DataFrame, settings: DatasetSettings, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Join the cleaned sources, leaving all gaps open. ``keep`` names further columns of the readings."""
+
+    def weather_stations() -> DataFrame:
+        complete = complete_weather_stations(weather, settings.min_weather_values)
+        complete, size = materialize_measured(complete, count=F.count("*"))
+        if not size["count"]:
+            _log.warning("No weather station has %d values of each variable.", settings.min_weather_values)
+        return complete
+
+    def positions() -> DataFrame:
+        return materialize(air_stations(readings).select(STATION, "lat", "lon"))
 
     def plants_by_year() -> DataFrame:
         density = industrial_density(stations, emissions, settings.radius_km)
         by_year = F.map_from_entries(F.collect_list(F.struct("annee", PLANT_COUNT)))
         return density.groupBy(STATION).agg(by_year.alias("plants_by_year"))
 
-    def nearest_weather() -> DataFrame:
-        return map_to_weather(stations, complete_weather_stations(weather, settings.min_weather_values))
-
+    spark = readings.sparkSession
+    stations, serving = run_concurrently(spark, [positions, weather_stations])
     # All that is known about a station goes into one lookup, so the readings are joined to it once.
-    plants, nearest = run_concurrently(readings.sparkSession, [plants_by_year, nearest_weather])
+    plants, nearest = run_concurrently(spark, [plants_by_year, lambda: map_to_weather(stations, serving)])
     mapping = WeatherMapping(nearest.join(plants, STATION, "left"))
-    return add_weather(placed(readings), weather, mapping).select(
-        *ROW_IDS,
-        TIME,
-        STATION,
-        STATION_NAME,
-        "type_station",
-        "lat",
-        "lon",
-        DISTANCE,
-        PM25,
-        *WEATHER,
-        F.zeroifnull(F.try_element_at("plants_by_year", F.year(TIME))).alias(PLANT_COUNT),
-    )
+    plant_count = F.try_element_at("plants_by_year", F.year(TIME)).alias(PLANT_COUNT)
+    return add_weather(placed(readings), weather, mapping).select(*ROW_IDS, *keep, *_DESCRIPTIVE, *FILLED, plant_count)
 
 
-def fill_and_label(enriched: DataFrame, settings: DatasetSettings) -> DataFrame:
+def fill_and_label(enriched: DataFrame, settings: DatasetSettings, number_as: str | None = None) -> DataFrame:
     """Fill the gaps of ``enrich``, add features and label, and drop the rows without a label.
 
-    The label comes from measured values only, and the lags from filled ones. Unlabelled rows go
-    last, since dropping them earlier would move every lag. ``enriched`` is read several times.
+    The label comes from measured values only, and the lags from filled ones. A year without a register
+    counts no plants. Unlabelled rows go last, since dropping them earlier would move every lag, and also
+    the place in its series that a row gets under ``number_as``. ``enriched`` is read several times.
     """
     features = {**lag_features(), LABEL: label_feature(settings.horizon, "unfilled", settings.threshold)}
 
     def fill_then_look_around(rows: DataFrame, slices: Slices) -> DataFrame:
-        filled = impute(rows.withColumn("unfilled", F.col(PM25)), slices, [PM25, *WEATHER], settings.fill_limit)
-        return add_row_features(filled, slices, features)
+        rows = add_row_number(rows, slices, number_as) if number_as else rows
+        interpolated = interpolate(rows.withColumn("unfilled", F.col(PM25)), slices, FILLED, settings.fill_limit)
+        return add_row_features(fill_with_medians(interpolated, slices, FILLED), slices, features)
 
+    calendar = named(calendar_columns(F.col(TIME)))
     return (
         _SERIES.sliced(enriched, *reach_of(features))
         .apply_separately(enriched, fill_then_look_around)
-        .select(*enriched.columns, *named(calendar_columns(F.col(TIME))), *LAG_FEATURES, LABEL)
+        .select(*filter(None, [number_as]), *enriched.columns, *calendar, *LAG_FEATURES, LABEL)
+        .fillna(0, PLANT_COUNT)
         .where(F.col(LABEL).isNotNull())
     )
 
 
+def missing_by_stage(enriched: DataFrame, settings: DatasetSettings) -> DataFrame:
+    """Count the nulls of every column of the dataset after each step of ``fill_and_label``.
+
+    One pass carries each column's earlier states along, and tallies which combinations of them are null.
+    """
+    unfilled = {name: f"unfilled_{name}" for name in (*FILLED, *LAG_FEATURES, PLANT_COUNT)}
+    interpolated = {name: f"interpolated_{name}" for name in FILLED}
+    # For each stage, the columns that stand in for the final ones.
+    stages = {
+        "unfilled": unfilled,
+        "interpolated": unfilled | interpolated,
+        "median_filled": {name: unfilled[name] for name in (*LAG_FEATURES, PLANT_COUNT)},
+        "lags_rebuilt": {},
+        "final": {},
+    }
+    features = {
+        **{unfilled[name]: feature for name, feature in lag_features(unfilled[PM25]).items()},
+        **lag_features(),
+        LABEL: label_feature(settings.horizon, unfilled[PM25], settings.threshold),
+    }
+
+    def fill_step_by_step(rows: DataFrame, slices: Slices) -> DataFrame:
+        rows = rows.withColumns({unfilled[name]: F.col(name) for name in (*FILLED, PLANT_COUNT)})
+        rows = interpolate(rows, slices, FILLED, settings.fill_limit)
+        rows = rows.withColumns({interpolated[name]: F.col(name) for name in FILLED})
+        return add_row_features(fill_with_medians(rows, slices, FILLED), slices, features)
+
+    calendar = calendar_columns(F.col(TIME))
+    columns = [*_DESCRIPTIVE, *FILLED, PLANT_COUNT, *calendar, *LAG_FEATURES, LABEL]
+    bits = {name: bit for bit, name in enumerate([*columns, *unfilled.values(), *interpolated.values()])}
+    nulls = F.expr(" + ".join(f"nvl2({name}, 0L, {1 << bit}L)" for name, bit in bits.items())).alias("nulls")
+    staged = _SERIES.sliced(enriched, *reach_of(features)).apply_separately(enriched, fill_step_by_step)
+    patterns = staged.withColumns(calendar).fillna(0, PLANT_COUNT).groupBy(nulls).count()
+
+    def is_null(bit: Column | int) -> Column:
+        return F.bit_get("nulls", F.lit(bit)) == 1
+
+    cells = ", ".join(
+        f"struct({number} AS stage_no, '{stage}' AS stage, '{name}' AS column_name, {bits[old.get(name, name)]} AS bit)"
+        for number, (stage, old) in enumerate(stages.items(), 1)
+        for name in columns
+    )
+    counted = F.when((F.col("stage") != "final") | ~is_null(bits[LABEL]), F.col("count"))
+    return (
+        # A pattern without rows keeps every cell in the result when the dataset is empty.
+        patterns.union(enriched.sparkSession.sql("VALUES (0L, 0L)"))
+        .select("*", F.expr(f"inline(array({cells}))"))
+        .groupBy("stage_no", "stage", "column_name")
+        .agg(sum_or_zero(counted).alias("n_rows"), sum_or_zero(F.when(is_null(F.col("bit")), counted)).alias("missing"))
+        .withColumn("percent", rounded_ratio(100 * F.col("missing"), F.col("n_rows"), 1))
+    )
+
+
 def as_history(dataset: DataFrame) -> DataFrame:
     """Present a consolidated dataset as the labelled history that the report reads."""
     numbered = add_row_number(dataset, Series([], ROW_IDS), "row_id")

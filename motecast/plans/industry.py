@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import PLANT_COUNT, PM25, STATION, TIME
-from motecast.functions.numbers import sum_or_zero
+from motecast.functions.numbers import rounded_ratio, sum_or_zero
 from motecast.operators.correlation import pearson
 from motecast.operators.joins import lookup_join
+from motecast.operators.reshape import named
 from motecast.operators.spatial import DISTANCE, within_radius
 from motecast.plans.cleaning import measured
 from motecast.scratch import materialize
@@ -61,6 +62,20 @@ def add_density(readings: DataFrame, density: DataFrame) -> DataFrame:
     return lookup_join(readings.withColumn("annee", F.year(TIME)), density, [STATION, "annee"], "left")
 
 
+def density_coverage(with_density: DataFrame) -> DataFrame:
+    """Tell what share of the rows of ``add_density`` found a density, per year and for the period ``all``."""
+    figures = {
+        "n_rows": F.count("*"),
+        "filled_rows": F.count(PLANT_COUNT),
+        "rows_near_plants": F.count_if(F.col(PLANT_COUNT) > 0),
+    }
+    period = F.coalesce(F.col("annee").cast("string"), F.lit("unknown")).alias("period")
+    years = materialize(with_density.groupBy(period).agg(*named(figures)))
+    overall = years.select(F.lit("all").alias("period"), *(sum_or_zero(name).alias(name) for name in figures))
+    fill_percent = rounded_ratio(100 * F.col("filled_rows"), F.col("n_rows"), 1)
+    return overall.union(years).withColumn("fill_percent", fill_percent)
+
+
 def pollution_vs_industry(readings: DataFrame, density: DataFrame) -> DataFrame:
     """Compare per year the mean levels of stations with and without plants; all weigh the same."""
     # The mean of a stuck sensor is its value exactly, so that equal stations count as constant.

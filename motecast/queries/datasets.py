@@ -1,13 +1,14 @@
 """The stored tables: archive, export, merged deliveries and the consolidated dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motecast.jobs import incremental, storage
-from motecast.jobs.consolidation import consolidate, consolidate_files
-from motecast.plans.dataset import DatasetSettings
-from motecast.plans.periods import PERIOD
+from motecast.jobs.consolidation import consolidate, consolidate_collected, consolidate_files
+from motecast.plans.dataset import DatasetSettings, enrich, missing_by_stage
+from motecast.plans.deliveries import in_order_of_arrival
+from motecast.plans.periods import BACKFILL, PARTITION
 from motecast.queries import inputs
+from motecast.scratch import materialize_columns
 from motecast.sources.tables import RAW_SOURCES, read_table
 
 
@@ -28,17 +29,17 @@ def export_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of each station and time, merged from three successive deliveries."""
     store = inputs.scratch_store(spark)
-    for name, delivery in _in_order_of_arrival(inputs.readings(spark, data_dir), 3).items():
-        incremental.upsert_readings(delivery, store, name)
-    return store.read("current").drop(PERIOD)
+    for name, delivery in in_order_of_arrival(inputs.readings(spark, data_dir), 3).items():
+        incremental.upsert_readings(delivery, store, name, BACKFILL)
+    return store.read("current").drop(*PARTITION)
 
 
 def refresh_features_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, rolling means and forward labels, built from one delivery and corrected by a second."""
     store = inputs.scratch_store(spark)
-    for name, delivery in _in_order_of_arrival(inputs.readings(spark, data_dir), 2).items():
-        incremental.refresh_features(delivery, store, name)
-    return store.read("features").drop(PERIOD)
+    for name, delivery in in_order_of_arrival(inputs.readings(spark, data_dir), 2).items():
+        incremental.refresh_features(delivery, store, name, BACKFILL)
+    return store.read("features").drop(*PARTITION)
 
 
 def build_consolidated_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,16 @@ def consolidate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("consolidated")
 
 
-def _in_order_of_arrival(readings: DataFrame, count: int) -> dict[str, DataFrame]:
-    """Divide readings into ``count`` deliveries of consecutive ``line_id``, named by their range."""
-    lowest, highest = readings.agg(F.zeroifnull(F.min("line_id")), F.zeroifnull(F.max("line_id"))).first()
-    starts = [lowest + (highest - lowest + 1) * number // count for number in range(count + 1)]
-    ranges = [(start, following - 1) for start, following in zip(starts, starts[1:])]
-    return {f"{first}..{last}": readings.where(F.col("line_id").between(first, last)) for first, last in ranges}
+def consolidate_collected_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the landed files, consolidate them with all weather at hand, and return the published CSV."""
+    store = inputs.scratch_store(spark)
+    files, weather = (read_table(spark, data_dir, name) for name in ("landed_files", "weather_hours"))
+    consolidate_collected(files, weather, store, DatasetSettings(horizon="trailing"))
+    return store.read("processed")
+
+
+def consolidation_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing share of each column of the consolidated dataset, before filling and after every step."""
+    settings = DatasetSettings(horizon="trailing")
+    sources = (read(spark, data_dir) for read in (inputs.readings, inputs.weather, inputs.emissions))
+    return missing_by_stage(materialize_columns(enrich(*sources, settings)), settings)

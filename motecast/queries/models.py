@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motecast.domain import LABEL, MODEL, STATION, STATION_NAME, TIME
-from motecast.jobs import modelling
+from motecast.jobs import analysis, modelling
 from motecast.jobs.study import run_study
 from motecast.ml import classifiers, preparation, trees
 from motecast.ml.experiment import FOREST, Experiment, feature_importance, rank_models, rank_stations
@@ -92,6 +92,27 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("model_ranking")
 
 
+def select_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose tree count, depth and leaf size on a validation period, and judge the winner on the test period."""
+    store = inputs.scratch_store(spark)
+    modelling.choose_settings(_experiment(spark, data_dir), store)
+    return store.read("settings_ranking")
+
+
+def backtest_models_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the models' ranking holds year after year, and whether they beat a naive forecast."""
+    store = inputs.scratch_store(spark)
+    modelling.backtest_models(read_table(spark, data_dir, "station_hours"), store)
+    return store.read("yearly_ranking")
+
+
+def analyse_saved_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on and model the saved CSV histories; return each station's pollution and forecast quality."""
+    store = inputs.scratch_store(spark)
+    analysis.analyse_saved_datasets(read_table(spark, data_dir, "landed_files"), store)
+    return store.read("station_overview")
+
+
 def run_study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the study from the raw tables, and return each model's test scores per station."""
     store = inputs.scratch_store(spark)

@@ -52,6 +52,11 @@ def readings_with_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("line_id", STATION, "annee", PM25, PLANT_COUNT, industry.EMITTED_KG)
 
 
+def density_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of readings that found an industrial density, which shows the years that the register lacks."""
+    return industry.density_coverage(readings_with_density(spark, data_dir))
+
+
 def pollution_vs_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stations with more plants nearby measure more PM2.5, year by year."""
     return industry.pollution_vs_industry(inputs.readings(spark, data_dir), industrial_density(spark, data_dir))

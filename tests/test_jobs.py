@@ -1,6 +1,7 @@
 """The large jobs, run through the command line."""
 
 import gzip
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.compute as pc
@@ -37,9 +38,9 @@ def test_the_report_holds_every_section_and_an_index(spark, store, data_dir):
     written = run(spark, store, "report", data_dir)
     index = []
     for number, section in enumerate(report.SECTIONS, start=1):
-        expected = run_sql(statement(section.__name__), data_dir)
-        assert_same_rows(written.read(section.__name__), expected)
-        index.append((section.__name__, number, *expected.shape))
+        expected = run_sql(statement(section), data_dir)
+        assert_same_rows(written.read(section), expected)
+        index.append((section, number, *expected.shape))
     assert tuples(written.read("index")) == sorted(index)
 
 
@@ -58,6 +59,9 @@ def test_the_study_resumes_without_redoing_finished_stages(spark, store, data_di
     assert scored == sorted(list(test.itertuples(name=None)) * 3)
     with pytest.raises(ValueError, match="use a new location"):
         run(spark, store, "study", data_dir, "--threshold", "15")
+    builders.land(Path(data_dir), "plant_sites", [])
+    with pytest.raises(ValueError, match="written with input"):
+        run(spark, store, "study", data_dir)
 
 
 def test_the_study_checks_settings_and_inputs_before_any_work(spark, store, tmp_path):
@@ -71,21 +75,53 @@ def test_the_study_checks_settings_and_inputs_before_any_work(spark, store, tmp_
     assert Store(spark, store.location).tables == []
 
 
-def test_loose_files_consolidate_like_the_tables_that_they_hold(spark, store, data_dir, tmp_path):
+@pytest.fixture
+def landing(tmp_path):
+    """A landing folder with the same rows as ``data_dir``."""
     emissions, sites = builders.odd_register()
     members = {
         "emissions.csv": as_csv("plant_emissions", [row for row in emissions if row["annee"] == 2024]),
         "etablissements.csv": as_csv("plant_sites", sites),
     }
     files = {
-        "air/x/all.csv": as_csv("air_readings", builders.odd_readings(900)),
+        "air/x/pm25_20240101_20240630.csv": as_csv("air_readings", builders.odd_readings(900)),
         "weather/all.csv.gz": gzip.compress(as_csv("weather_hours", builders.odd_weather())),
         "register/x/2024.zip": builders.zipped(members),
     }
-    for path, content in files.items():
-        (tmp_path / "landing" / path).parent.mkdir(parents=True)
-        (tmp_path / "landing" / path).write_bytes(content)
-    written = run(spark, store, "consolidate-files", tmp_path / "landing", "--loose-files", "--horizon", "trailing")
+    return builders.write_files(tmp_path / "landing", files)
+
+
+def test_collected_files_go_all_the_way_to_the_report_and_the_models(spark, store, data_dir, landing, tmp_path):
+    collected = run(spark, store, "collect-measurements", landing, "--loose-files")
+    builders.write_files(Path(landing), {path: "spoilt since" for path, in tuples(collected.read("exports"), "path")})
+    published = run(spark, store, "consolidate-collected", landing, "--loose-files", "--horizon", "trailing")
+    regional = pc.starts_with(pc.field("code_station"), "FR04")
+    expected = run_sql(statement("build_consolidated_dataset"), data_dir).filter(regional)
+    dataset = published.read("processed")
+    assert_same_rows(dataset.drop("path", "series_no"), expected.drop_columns(["line_id", "weather_line_id"]))
+    places = run_sql(statement("staged_series_values"), data_dir).filter(regional & pc.field("peak").is_valid())
+    numbers = zip(places["code_station"].to_pylist(), places["place"].to_pylist())
+    assert tuples(dataset, "code_station", "series_no") == sorted(set(numbers))
+
+    options = ["--loose-files", "--tree-depth", "1", "--forest-trees", "5", "--map-year", "2021"]
+    analysed = run(spark, Store(spark, str(tmp_path / "analysis")), "analyse", store.location, *options)
+    assert analysed.read("history").count() == expected.num_rows
+    sizes = [analysed.read(table).count() for table in ("index", "model_ranking", "tree_rules", "station_year_map")]
+    assert sizes == [21, 3, 3, 0]
+    overview = analysed.read("station_overview").toPandas().set_index("nom_station")
+    means = expected.to_pandas().groupby("nom_station").pm25_brute.mean()
+    assert overview["mean"].to_dict() == pytest.approx(means.to_dict())
+    assert (overview.tp + overview.fn).equals(overview.positives) and overview.positives.any()
+    assert (overview.positives + overview.fp + overview.tn).equals(overview.n_test)
+
+
+def test_a_consolidation_warns_if_no_weather_station_is_complete(spark, store, data_dir, caplog):
+    run(spark, store, "consolidate", data_dir, "--min-weather-values", "9999")
+    assert "No weather station has 9999 values" in caplog.text
+
+
+def test_loose_files_consolidate_like_the_tables_that_they_hold(spark, store, data_dir, landing):
+    written = run(spark, store, "consolidate-files", landing, "--loose-files", "--horizon", "trailing")
     dataset, ids = written.read("consolidated"), ["line_id", "weather_line_id"]
     regional = pc.starts_with(pc.field("code_station"), "FR04")
     expected = run_sql(statement("build_consolidated_dataset"), data_dir).filter(regional)
@@ -105,7 +141,7 @@ def test_loose_files_consolidate_like_the_tables_that_they_hold(spark, store, da
 @pytest.mark.parametrize("command", [name for name in cli.COMMANDS if name != "query"])
 def test_every_command_hands_its_store_to_a_job(spark, store, test_data, monkeypatch, command):
     jobs = mock.Mock()
-    batch_jobs = ["collection", "consolidation", "incremental", "modelling", "report", "storage", "study"]
+    batch_jobs = ["analysis", "collection", "consolidation", "incremental", "modelling", "report", "storage", "study"]
     for name in [*batch_jobs, "enrichment", "forecasts", "readings", "Experiment"]:
         stand_in = mock.create_autospec(getattr(cli, name))
         jobs.attach_mock(stand_in, name)

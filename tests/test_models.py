@@ -14,11 +14,11 @@ from motecast.ml import classifiers
 from motecast.ml.attributions import CONTRIBUTIONS, add_attributions
 from motecast.ml.experiment import FOREST, LOGISTIC, TREE, Experiment, feature_importance
 from motecast.ml.preparation import SplitSettings, TrainingSet, in_split, split_by_time
-from motecast.ml.trees import Node, node_profile
+from motecast.ml.trees import Node, node_profile, read_trees
 from motecast.queries.statements import statement
 from motecast.scratch import small_table
 from motecast.sources.store import Store
-from tests.builders import input_table, land, odd_history, tuples
+from tests.builders import input_table, land, odd_history, settings, tuples
 from tests.comparison import run_sql
 
 
@@ -59,6 +59,44 @@ def test_the_forest_depends_neither_on_the_layout_of_its_input_nor_on_saving(exp
     assert tuples(again, "row_id", "score") == tuples(first, "row_id", "score")
 
 
+def test_the_forest_does_not_depend_on_session_settings(spark, experiment, monkeypatch):
+    monkeypatch.setattr("motecast.ml.preparation.SMALL_PARTITION_ROWS", 500)
+    scores = []
+    for partitions in ("2", "8"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions, "spark.motecast.minSliceRows": "500"}):
+            training = TrainingSet(in_split(experiment.rows, "train"))
+            assert training.vectors().rdd.getNumPartitions() > 2
+            scores.append(tuples(classifiers.forecast(experiment.test, classifiers.fit_forest(training, trees=10))))
+    assert [row[-1] for row in scores[0]] == [row[-1] for row in scores[1]]
+    assert [row[-2] for row in scores[0]] == pytest.approx([row[-2] for row in scores[1]], abs=1e-12)
+
+
+@pytest.mark.parametrize("name", [TREE, FOREST, "boosted"])
+def test_trees_fit_about_as_well_as_the_best_threshold_on_the_last_reading(experiment, models, name):
+    rows = classifiers.forecast(experiment.training.rows, models[name], ["pm25_lag1h"]).toPandas()
+
+    def mean_recall(forecast):
+        return (forecast == rows.y_true).groupby(rows.y_true).mean().mean()
+
+    assert mean_recall(rows.y_pred) >= max(mean_recall(rows.pm25_lag1h > cut) for cut in set(rows.pm25_lag1h)) - 0.05
+
+
+def test_the_forest_has_a_hundred_trees_of_depth_five_and_fifty_rows_to_a_leaf(spark, models, store):
+    modelling.save_forest(models[FOREST], store)
+    nodes = spark.read.parquet(f"{store.location}/{store.progress['forest']}/data")
+    assert nodes.agg(F.min("nodeData.rawCount")).first()[0] >= 50
+    assert len(read_trees(spark, models[FOREST])) == 100
+    assert max(tree.depth for tree in models[FOREST].classifier.trees) == 5
+
+
+def test_test_rows_never_influence_a_fit(experiment, models):
+    is_test = F.col("split") == "test"
+    spoilt = {name: F.when(is_test, 1 - F.col(name)).otherwise(F.col(name)) for name in (LABEL, *FEATURES)}
+    for name, model in Experiment(experiment.rows.withColumns(spoilt), experiment.ids).fit_all().items():
+        again, first = (classifiers.forecast(experiment.test, fitted) for fitted in (model, models[name]))
+        np.testing.assert_allclose(tuples(again, "row_id", "score"), tuples(first, "row_id", "score"), atol=1e-6)
+
+
 def test_logistic_coefficients_equal_those_of_newtons_method(experiment):
     train = experiment.training.rows.toPandas()
     x, y, weight = train[list(FEATURES)].to_numpy(float), train[LABEL].to_numpy(), train.weight.to_numpy()

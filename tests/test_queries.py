@@ -18,6 +18,7 @@ QUERIES = all_queries()
 SLICED_OR_SALTED = [
     "reading_quality_audit",
     "build_consolidated_dataset",
+    "consolidation_missing_values",
     "label_agreement",
     "box_stats_by_station",
     "ordered_series",
@@ -28,6 +29,14 @@ SLICED_OR_SALTED = [
     "class_histograms",
     "class_density_curves",
 ]
+# These use one window if the table measures small. test_plans.py bounds the rows that such a window gets.
+RANKED_GLOBALLY = [
+    "ordered_series",
+    "pooled_autocorrelation",
+    "station_comparison",
+    "station_exceedance_counts",
+    "forecast_model_ranking",
+]
 # The odd rows span the night in which daylight saving skips an hour.
 BY_CLOCK_HOUR = ["clock_hour_features", "station_outages", "exceedance_episodes", "diurnal_cycle"]
 
@@ -51,7 +60,7 @@ def check(name, results, data_dir, capsys):
     rows.explain()
     plan = capsys.readouterr().out
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert name in RANKED_GLOBALLY or not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
     assert_same_rows(computed, run_sql(statement(name), data_dir))
 
 
@@ -100,6 +109,6 @@ class TestQueriesThatSqlCannotState:
         if "split" in rows:
             held_out = rows[rows.split == "test"]
             assert (held_out.y_pred == held_out.y_true).groupby(held_out.y_true).mean().mean() > 0.65
-        if "tp" in rows:
+        if "tn" in rows and rows.positives.any():
             tp, fp, fn, tn = rows[["tp", "fp", "fn", "tn"]].sum()
             assert (tp / (tp + fn) + tn / (tn + fp)) / 2 > 0.65
