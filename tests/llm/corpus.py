@@ -25,7 +25,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add text columns whose names an operator might want for itself."""
-    return rows.withColumns({name: F.lit("extra") for name in [*CLASHING_NAMES, "odd.name"] if name not in rows.columns})
+    names = [name for name in [*CLASHING_NAMES, "odd.name"] if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(names, F.lit("extra")))
 
 
 def by_id(rows: DataFrame) -> dict:

@@ -51,7 +51,8 @@ def test_odd_vectors_ties_repeated_ids_and_extra_columns(spark, no_broadcast):
     rows += [(1, [3.0, 1.0, 0.0]), (2, [3.0, 0.0, 1.0]), (2, [3.0, 0.0, 1.0]), (3, [3.0, 1.0])]
     rows += [(4, [0.0, 1e300, 1e300]), (5, [0.0, 1e-300, 1e-300]), (6, [-1.0]), (7, [-1.0])]
     expected = {number: (0, number, True) for number in [3, *range(10, 22)]}
-    expected |= {1: (1, 1, True), 2: (1, 1, False), 4: (1, 4, True), 5: (1, 4, False), 6: (1, 6, True), 7: (1, 6, False)}
+    expected |= {1: (1, 1, True), 2: (1, 1, False), 4: (1, 4, True), 5: (1, 4, False)}
+    expected |= {6: (1, 6, True), 7: (1, 6, False)}
     assert by_id(embedding_duplicates(with_clashing_columns(embeddings(spark, rows)))) == expected
 
 

@@ -8,18 +8,21 @@ from hypothesis import strategies as st
 from motecast.llm.html_extraction import cluster_threshold, extract_main_text, main_text, smooth
 from motecast.scratch import small_table
 
-FIRST, SECOND = "The river rose all night. " * 12 + "Then it fell.", "Boats were tied to the bridge. " * 9 + "None sank."
+FIRST = "The river rose all night. " * 12 + "Then it fell."
+SECOND = "Boats were tied to the bridge. " * 9 + "None sank."
 REMARK = "I was there, and it was much worse than this article says. " * 3
 ARTICLE = f"<h1>Flood</h1><p>{FIRST}</p><p>Short.</p><h2>Later</h2><p>{SECOND}</p><p>End.</p>"
 EXPECTED = f"Flood\n\n{FIRST}\n\nShort.\n\nLater\n\n{SECOND}\n\nEnd."
-MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport", "Help")) + "</ul>"
+MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in "Home News Sport Help".split()) + "</ul>"
 REMARKS = f'<div><div><a href="/u">ann</a> <i>today</i></div><div>{REMARK}</div><a href="#">Reply</a></div>' * 2
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{ARTICLE}</article></main><aside>{REMARK}</aside>"
     f"<footer>{REMARK}</footer>",
-    "named": f'<div id="cookieBar">{REMARK}</div><div class="post">{ARTICLE}</div><div class="comments">{REMARKS * 9}</div>',
-    "unnamed": f"<div>{MENU}</div><div><div>{ARTICLE}</div><div>Buy now{MENU}</div></div><div>{REMARKS}</div><div>© Us</div>",
+    "named": f'<div id="cookieBar">{REMARK}</div><div class="post">{ARTICLE}</div>'
+    f'<div class="comments">{REMARKS * 9}</div>',
+    "unnamed": f"<div>{MENU}</div><div><div>{ARTICLE}</div><div>Buy now{MENU}</div></div>"
+    f"<div>{REMARKS}</div><div>© Us</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Weather<br><br>Sunny</table>",
     "flat": f"{MENU}{ARTICLE}<div>© Us</div>",
     "wrapped in a form": f'<form><div class="has-sidebar"><div>{ARTICLE}</div>{MENU}</div></form>',
@@ -29,7 +32,8 @@ LAYOUTS = {
         '<div class="ad">Buy!</div><p>Short.<span hidden>no</span><script>x="</p>"</script></p><form>Sign up</form>',
     )
     + f"<section><article><p>{REMARK}</p></article></section></article>",
-    "heading outside": f"{MENU}<div><h1>Flood</h1><div>{ARTICLE.removeprefix('<h1>Flood</h1>')}</div></div><div>© Us</div>",
+    "heading outside": f"{MENU}<div><h1>Flood</h1><div>{ARTICLE.removeprefix('<h1>Flood</h1>')}</div></div>"
+    "<div>© Us</div>",
     "unclosed": "<div>" + ARTICLE.replace("</p>", "<br>").replace("<p>", "<p><b>"),
 }
 
@@ -41,7 +45,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_white_space_lists_and_inline_markup():
-    body = "<p> A&amp;B\n\t&lt;p&gt; <i>c</i>af&#233;<br>&amp;amp; <a href='/x'>link</a> </p><!-- no --><ul><li>x<li>y</ul>"
+    body = "<p> A&amp;B\n\t&lt;p&gt; <i>c</i>af&#233;<br>&amp;amp; <a href='/x'>link</a> </p>"
+    body += "<!-- no --><ul><li>x<li>y</ul>"
     assert main_text(f"<article>{body}</article>") == "A&B <p> café &amp; link\n\nx\n\ny"
 
 

@@ -42,12 +42,14 @@ def test_a_level_that_runs_out_gives_all_it_has():
 
 
 def test_of_contradictory_targets_the_first_is_met():
-    probabilities = rake(np.array([500.0, 500]), [np.arange(2)] * 2, [np.array([4.0, 1]), np.array([1.0, 4])], budget=100)
+    weights = [np.array([4.0, 1]), np.array([1.0, 4])]
+    probabilities = rake(np.array([500.0, 500]), [np.arange(2)] * 2, weights, budget=100)
     assert probabilities == pytest.approx([0.16, 0.04])
 
 
 def test_the_sample_follows_explicit_and_tempered_targets(profiles):
-    targets = {"source": {"web": 4, "books": 3, "code": 2, "tiny": 0, None: 1}, "lang": Tempered(0), "topic": Tempered(1)}
+    sources = {"web": 4, "books": 3, "code": 2, "tiny": 0, None: 1}
+    targets = {"source": sources, "lang": Tempered(0), "topic": Tempered(1)}
     mixture = Mixture(targets, token_share=0.3)
     rows = mix(profiles, mixture).toPandas()
     wanted = {

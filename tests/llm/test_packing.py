@@ -90,7 +90,9 @@ def test_sequences_give_back_every_document(spark):
     tokenizer = Tokenizer.from_file(str(tokenizer_path()))
     wholes = [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
     assert found == {
-        (number, start // 64): ids[start : start + 64] for number, ids in enumerate(wholes) for start in range(0, len(ids), 64)
+        (number, start // 64): ids[start : start + 64]
+        for number, ids in enumerate(wholes)
+        for start in range(0, len(ids), 64)
     }
 
 

@@ -12,7 +12,7 @@ from tests.llm.corpus import with_clashing_columns
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
 HOSTS = ["org", "a.org", "b.a.org", "ba.org", "A.ORG", "É.org", "a.org:80", "a.org.", "x.y.z.w.v.b.a.org", "com", ""]
-PATHS = ["", "/", "/e", "/en/1", "/en/12/x", "/EN/", "/é/", "?q=/en/1", "#/en/1", "/x?u=http://com/", "/" + "p" * 99_999]
+PATHS = ["", "/", "/e", "/en/1", "/en/12/x", "/EN/", "/é/", "?q=/en/1", "#/en/1", "/x?u=http://com/", "/p" * 50_000]
 RULE_ROWS = [("org", "/", ALLOW), ("a.org", "/en/1", BLOCK), ("b.a.org", "/en", ALLOW), ("com", "", BLOCK)]
 RULE_ROWS += [("org", "/é", BLOCK), *((f"other{number}.net", "/", BLOCK) for number in range(600))]
 

@@ -33,10 +33,11 @@ def test_every_payload_comes_back_and_copies_become_revisits(spark, tmp_path):
     htmls = [None, "", LOOKS_LIKE_A_RECORD, "<p>a", "<p>A", "long " * 4_000_000, *["hot"] * 300]
     rows = [(number, f"http://example.org/{number}", html) for number, html in enumerate(htmls, -1)]
     captures = round_trip(small_table(spark, rows, PAGES).repartition(3), tmp_path / "out", archive_bytes=1)
-    first = {html or "": number for number, _, html in reversed(rows)}
+    stored = [(number, url, (html or "").encode()) for number, url, html in rows]
+    first = {payload: number for number, _, payload in reversed(stored)}
     assert by_id(captures.select("page_id", "response.record_type", "response.target_uri", "original.*")) == {
-        number: ("response" if first[html or ""] == number else "revisit", url, first[html or ""], (html or "").encode())
-        for number, url, html in rows
+        number: ("response" if first[payload] == number else "revisit", url, first[payload], payload)
+        for number, url, payload in stored
     }
     assert captures.where("size(requests) != 1 OR size(metadata) != 1 OR size(others) != 0").isEmpty()
 
