@@ -14,9 +14,9 @@ from motecast.llm.batches import portions
 from motecast.llm.keys import identified_content
 from motecast.llm.words import Ragged, ranges
 
-MAX_CACHED_WORDS = 750_000
+MAX_CACHED_WORDS = 350_000
 
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 _TEXTS_PER_CALL = 64
 _WORDS_PER_CALL = 512
 _DIVIDER = "\x7f"
@@ -59,6 +59,8 @@ class Encoder:
         new_ids = map(self._encode_words, _lists(self._words[known:], _WORDS_PER_CALL))
         self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
         self._uses = np.bincount(places, minlength=known) + np.pad(self._uses, (0, len(self._words) - known))
+        # The pool would otherwise hold on to the memory of the hash table and of the cache's older copies.
+        pa.default_memory_pool().release_unused()
         return places
 
     def _encode_words(self, words: list[str]) -> pa.LargeListArray:
