@@ -89,7 +89,7 @@ def embedding_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     min_cosine: float = 0.9,
-    block_size: int = 8,
+    block_size: int = 16,
     cell_vectors: int = CELL_VECTORS,
     tile_values: int = TILE_VALUES,
 ) -> DataFrame:
@@ -173,14 +173,14 @@ def _join_tile(subspaces: Callable[[int], Subspaces], tile: pa.RecordBatch) -> d
         # Two vectors of the same cell meet in both orders.
         pairs = pairs[:, ~is_home[pairs[1]] | (ids[pairs[0]] < ids[pairs[1]])]
         for left, right in np.array_split(pairs, 1 + pairs.shape[1] * length // _VALUES_PER_STEP, axis=1):
+            for tested in range(block + 1):
+                is_within = ((rotated[left, tested] - rotated[right, tested]) ** 2).sum(axis=1) <= space.budget
+                left, right = (side[is_within == (tested == block)] for side in (left, right))
             cosines = (vectors[left] * vectors[right]).sum(axis=1) / np.sqrt(squares[left] * squares[right])
-            if (similar := cosines >= space.min_cosine).any():
-                left, right = left[similar], right[similar]
-                first_block = (((rotated[left] - rotated[right]) ** 2).sum(axis=2) <= space.budget).argmax(axis=1)
-                left, right = left[first_block == block], right[first_block == block]
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
-                roots = merge_roots(roots, left, right)
+            left, right = (side[cosines >= space.min_cosine] for side in (left, right))
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            roots = merge_roots(roots, left, right)
     return {"id": ids[links > 0], "other": ids[roots][links > 0], "links": links[links > 0]}
 
 
@@ -202,4 +202,5 @@ def _range_join(points: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, b
         for first in range(low, high, _RIGHT_STEP):
             distances = left_terms[step] @ right_terms[first : min(first + _RIGHT_STEP, high)].T
             left, right = np.divmod(np.flatnonzero(distances <= budget + _SLACK), distances.shape[1])
-            yield np.stack([lefts[start + left], rights[first + right]])
+            if len(left):
+                yield np.stack([lefts[start + left], rights[first + right]])
