@@ -48,6 +48,8 @@ _FURNITURE_WORDS = frozenset(
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# In a name such as "has-sidebar", the word tells what lies beside the element, not what the element is.
+_MODIFIERS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
@@ -195,7 +197,7 @@ class _Page(HTMLParser):
         parent, names = self._current, set()
         if attrs and tag not in _HEADINGS and tag not in ("html", "body", "main"):
             declared = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
-            names = {word.lower() for word in _NAME_WORDS.findall(declared)}
+            names = {word.lower() for word in _NAME_WORDS.findall(_MODIFIERS.sub("", declared))}
         element = _Element(tag, parent, hash((parent.kind, tag, attrs.get("class"))), len(self.lines))
         element.is_header = tag == "header" or "header" in names
         element.is_furniture = not names.isdisjoint(_FURNITURE_WORDS) or (tag in _FURNITURE and tag != "header")
@@ -235,9 +237,9 @@ def _eligible_lines(page: _Page) -> np.ndarray:
     is_heading = np.array([line.block.tag in _HEADINGS for line in page.lines], bool)
     chars_before = np.cumsum([0, *(line.plain_chars for line in page.lines)])
     for block in page.blocks:
-        # A form or a class such as "has-sidebar" may well wrap the whole article.
+        # A form, or an element with a misleading name, may well wrap the whole article.
         holds_most_text = 2 * (chars_before[block.end] - chars_before[block.start]) > chars_before[-1]
-        if holds_most_text and block.holds_title and block.tag in _CONTAINERS:
+        if block.holds_title and (block.tag == "article" or (holds_most_text and block.tag in _CONTAINERS)):
             continue
         if block.is_furniture:
             eligible[block.start : block.end] = False

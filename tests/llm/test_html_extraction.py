@@ -26,6 +26,11 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Weather<br><br>Sunny</table>",
     "flat": f"{MENU}{ARTICLE}<div>© Us</div>",
     "wrapped in a form": f'<form><div class="has-sidebar"><div>{ARTICLE}</div>{MENU}</div></form>',
+    "misleading names": f'<div class="content-with-ads"><article class="comments-open">{ARTICLE}</article></div>'
+    f'<ol id="comments">{REMARKS * 9}</ol>',
+    "cut in two": f'{MENU}<div><div class="text">'
+    + ARTICLE.replace("<h2>", '</div><div class="promo">Buy!</div><div class="text"><h2>')
+    + "</div></div><div>© Us</div>",
     "furniture inside": "<article>"
     + ARTICLE.replace("<h1>Flood</h1>", "<header><h1>Flood</h1>Share this</header>").replace(
         "<p>Short.</p>",
