@@ -36,7 +36,8 @@ class Layout:
 
 
 # Every batch of a backfill spans all years and stations, so finer partitions would only add files.
-BACKFILL = Layout("year", 4)
+BACKFILL = Layout("quarter", 4)
+DAILY_BACKFILL = Layout("year", 4)
 
 
 def with_quarter(rows: DataFrame, time: Column | str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast.domain import MODEL, TIME
-from motecast.plans.periods import BACKFILL, PARTITION
+from motecast.plans.periods import BACKFILL, DAILY_BACKFILL, PARTITION
 from motecast.queries import inputs
 from motecast.queries.surroundings import nearest_weather_station
 from motecast.sources.tables import read_table
@@ -21,7 +21,7 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily PM2.5 figures and first exceedance, late rows included."""
     store = inputs.scratch_store(spark)
-    readings.track_daily_exceedances(_reading_stream(spark, data_dir), store, layout=BACKFILL).awaitTermination()
+    readings.track_daily_exceedances(_reading_stream(spark, data_dir), store, layout=DAILY_BACKFILL).awaitTermination()
     return store.read("days").drop("sum_pm25", *PARTITION)
 
 

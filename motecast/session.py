@@ -15,6 +15,12 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job generates several hundred classes; the default cache of 100 makes Spark compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stages that differ only in their number then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # With a class loader per session, every class name in generated code is first looked up remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Each adaptive step describes its whole plan for the listeners; the short form takes less time.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

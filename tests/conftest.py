@@ -33,7 +33,6 @@ def spark(tmp_path_factory):
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.maxMetadataStringLength": "300",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },

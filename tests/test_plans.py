@@ -28,7 +28,8 @@ SLICE_ROWS = 2000
         ("train_and_compare_models", {"station_hours": 3}),
     ],
 )
-def test_few_passes_and_no_cross_join_python_row_or_one_task_table(spark, no_broadcast, test_data, name, most_passes):
+def test_few_passes_and_no_step_that_cannot_scale(spark, no_broadcast, monkeypatch, test_data, name, most_passes):
+    monkeypatch.setattr("motecast.ml.preparation.SMALL_PARTITION_ROWS", SLICE_ROWS)
     data_dir = str(test_data / "sf0.01")
     with settings(spark, {MIN_SLICE_ROWS_SETTING: str(SLICE_ROWS)}), executed(spark) as work:
         all_queries()[name](spark, data_dir).toArrow()
