@@ -14,7 +14,7 @@ from motecast.llm.batches import portions
 from motecast.llm.keys import identified_content
 from motecast.llm.words import Ragged, ranges
 
-MAX_CACHED_WORDS = 350_000
+MAX_CACHED_WORDS = 800_000
 
 _PORTION_BYTES = 4 << 20
 _TEXTS_PER_CALL = 64
@@ -32,7 +32,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._max_cached_words = max_cached_words
-        self._words, self._word_ids, self._uses = pa.array([], pa.string()), self._encode_each([]), np.zeros(0, int)
+        self._words, self._word_ids = pa.array([], pa.string()), self._encode_each([])
+        self._uses = np.zeros(0, np.uint32)
         self._divider_ids = self._encode_each([_DIVIDER]).values.to_numpy()
         whole, by_word = (self._encode_each(texts).values for texts in ([_PROBE], _PROBE.split()))
         self._ignores_white_space = whole.equals(by_word)
@@ -43,25 +44,29 @@ class Encoder:
             ids = pa.concat_arrays([self._encode_each([]), *map(self._encode_each, _lists(texts, _TEXTS_PER_CALL))])
             return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        places = self._learn(split.flatten())
-        ids = self._word_ids.take(places)
+        words = split.flatten().dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()])
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Return each word's place in the cache, after adding those that are new."""
+    def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
+        """Return the ids of distinct words, after adding the new ones to the cache."""
         if len(self._words) > self._max_cached_words:
-            kept = np.sort(np.argsort(self._uses, kind="stable")[-self._max_cached_words :])
+            kept = np.sort(np.argsort(self._uses, kind="stable")[-self._max_cached_words * 3 // 4 :])
             self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
             self._uses = self._uses[kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, places = coded.dictionary, coded.indices[known:].to_numpy()
-        new_ids = map(self._encode_words, _lists(self._words[known:], _WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        self._uses = np.bincount(places, minlength=known) + np.pad(self._uses, (0, len(self._words) - known))
-        # The pool would otherwise hold on to the memory of the hash table and of the cache's older copies.
+        # Looking the cache up in the new words, and not the reverse, needs only a small hash table.
+        matches = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, _lists(new, _WORDS_PER_CALL))])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        # The pool would otherwise hold on to the memory of the cache's older copies.
         pa.default_memory_pool().release_unused()
-        return places
+        return self._word_ids.take(places)
 
     def _encode_words(self, words: list[str]) -> pa.LargeListArray:
         """Encode words as one text with dividers, which takes half the time, unless their ids hide the dividers."""
