@@ -16,6 +16,8 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int = PORTION
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
         yield from _runs(batch, [(np.cumsum(lengths) - lengths) // size])
+    # Python workers outlive their tasks, and the pool would keep each at its peak size.
+    pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.llm import text_cnn
@@ -57,10 +57,10 @@ class ToxicityFilter:
         Without examples of both classes, as with an empty table, the filter rejects nothing.
         """
         known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-        verdicts = known.groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max(label_col).alias("label"))
-        verdicts = Lookup(verdicts)
+        verdicts = Lookup(known.groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max(label_col).alias("label")))
         examples = F.broadcast(_draw_examples(verdicts.table, bounds.rows))
-        network = _train(identified_content(docs, id_col, text_col).join(examples, "id"), bounds.text_bytes, training)
+        sample = identified_content(docs, id_col, text_col).join(examples, "id")
+        network = text_cnn.fit(*_training_texts(sample, bounds.text_bytes), training)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(network))
 
         texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -125,23 +125,26 @@ def _draw_examples(verdicts: DataFrame, rows_per_class: int) -> DataFrame:
     return pin(union_all(classes))
 
 
-def _train(examples: DataFrame, bytes_per_class: int, training: text_cnn.Training) -> text_cnn.Network:
-    """Fit on as many whole texts as the bytes allow, and on only one of those that look like copies.
+def _training_texts(examples: DataFrame, bytes_per_class: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Return the hashed words and labels of as many whole texts as the bytes allow.
 
-    Otherwise every word of a much-copied toxic text would look toxic.
+    Of texts that look like copies only one is taken, or every word of a much-copied toxic text would look toxic.
     """
-    sized = examples.withColumn("bytes", F.octet_length("content")).where(F.col("bytes") <= bytes_per_class)
-    stored = materialize_columns(sized)
-    so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw", "id"))
-    fitting = stored.select("id", so_far.alias("so_far")).where(F.col("so_far") <= bytes_per_class)
-    sample = stored.join(F.broadcast(fitting), "id", "left_semi").toArrow().sort_by("id")
-
-    by_min_hash = {}
-    for batch in portions(sample.to_batches(), "content"):
+    sized = examples.withColumn("bytes", F.octet_length("content").cast("long"))
+    stored = materialize_columns(sized.where(F.col("bytes") <= bytes_per_class))
+    sizes = stored.select("label", "draw", "bytes").toArrow().sort_by("draw").to_pandas()
+    last_draws = sizes[sizes.groupby("label").bytes.cumsum() <= bytes_per_class].groupby("label").draw.max()
+    fits = F.lit(False)
+    for label, last_draw in last_draws.items():
+        fits |= (F.col("label") == label) & (F.col("draw") <= last_draw)
+
+    hashed = []
+    for batch in portions(stored.where(fits).toArrow().to_batches(), "content"):
         shingles = shingle_sets(batch["content"].cast(pa.binary()).to_pylist(), width=5).rows()
-        for hashes, words, label in zip(shingles, text_cnn.words_of(batch["content"]).rows(), batch["label"].tolist()):
-            by_min_hash.setdefault((label, hashes[:1].tobytes()), words)
-    return text_cnn.fit(list(by_min_hash.values()), np.array([label for label, _ in by_min_hash]), training)
+        likeness = zip(batch["label"].tolist(), (row[:1].tobytes() for row in shingles))
+        hashed += zip(batch["id"].tolist(), likeness, text_cnn.words_of(batch["content"]).rows())
+    distinct = {likeness: words for _, likeness, words in sorted(hashed, key=lambda example: example[0])}
+    return list(distinct.values()), np.array([label for label, _ in distinct])
 
 
 def _score(network: Broadcast, text: Column) -> Column:
