@@ -29,10 +29,6 @@ def spark(tmp_path_factory):
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.ui.showConsoleProgress": "false",
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
             "spark.sql.maxMetadataStringLength": "300",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },

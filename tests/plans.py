@@ -1,7 +1,8 @@
-"""What Spark really ran, read from the session's event log."""
+"""What Spark really ran, read from an event log."""
 
 import contextlib
 import json
+import tempfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -45,12 +46,18 @@ class Executed:
 @contextlib.contextmanager
 def executed(spark: SparkSession) -> Iterator[Executed]:
     """Collect the events of a block; they are there once it has ended."""
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    listeners, result = spark._jsc.sc().listenerBus(), Executed()
-    listeners.waitUntilEmpty(120_000)
-    start = log.stat().st_size
-    yield result
-    listeners.waitUntilEmpty(120_000)
-    with log.open("rb") as lines:
-        lines.seek(start)
-        result.events += (json.loads(line) for line in lines if line.startswith(b'{"Event"') and line.endswith(b"\n"))
+    context, jvm, result = spark._jsc.sc(), spark._jvm, Executed()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        location = jvm.java.net.URI(Path(folder).as_uri())
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), location, plain)
+        logger.start()
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.addSparkListener(logger)
+        try:
+            yield result
+            context.listenerBus().waitUntilEmpty(120_000)
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        result.events += map(json.loads, Path(folder, "log").read_bytes().splitlines())
