@@ -6,9 +6,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Array code on a portion of this size stays in the processor's cache.
 PORTION_BYTES = 1 << 19
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python 3 MB at a time, unless the session has chosen a size itself.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default of 64 MB is
+    reached with whole documents. The size changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "3m")
 
 
 def portions(batches: Iterable[pa.RecordBatch], column: str, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:

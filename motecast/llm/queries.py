@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motecast.llm import embedding_dedup, exact_dedup, html_extraction, mixing, near_dedup, packing, url_filter, warc
+from motecast.llm.batches import prefer_small_batches
 from motecast.llm.mixing import Mixture, Tempered
 from motecast.llm.tokenization import token_pieces
 from motecast.llm.toxicity import DEFAULT_THRESHOLD, ToxicityFilter
@@ -42,7 +43,8 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rul
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the corpus tables."""
+    """Read one of the corpus tables, in a session that is set up for long texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -14,7 +14,7 @@ from motecast.llm.batches import portions
 from motecast.llm.keys import identified_content
 from motecast.llm.words import Ragged, ranges
 
-MAX_CACHED_WORDS = 800_000
+MAX_CACHED_WORDS = 600_000
 
 _PORTION_BYTES = 4 << 20
 _TEXTS_PER_CALL = 64
