@@ -46,6 +46,8 @@ def judge_urls(
         F.col(id_col).alias("id"),
         _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        # Equal rows are counted per input partition, so a mass of them never meets in one task.
+        F.spark_partition_id().alias("salt"),
     )
     expanded = urls.select("*", F.posexplode_outer(_expression_digests(*shapes)).alias("position", "digest"))
     hits = index.join_to(expanded.withColumn("prefix", _prefix("digest", prefix_bytes)), ["prefix"], "left")
@@ -55,30 +57,46 @@ def judge_urls(
     is_first = F.zeroifnull("position") == 0
     decided = (
         hits.where(is_first | F.col("rules").isNotNull())
-        .groupBy("id", "host", "path")
+        .groupBy("id", "host", "path", "salt")
         .agg(F.max(confirmed).alias("decision"), F.count_if(is_first).alias("repeats"))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     )
-    verdict = F.coalesce("decision.verdict", F.lit(default))
-    return decided.select(F.col("id").alias(id_col), "host", "path", "decision.rule", verdict.alias("verdict"))
+    rule, verdict = _rule_and_verdict(F.col("decision"))
+    verdict = F.coalesce(verdict, F.lit(default))
+    return decided.select(F.col("id").alias(id_col), "host", "path", rule.alias("rule"), verdict.alias("verdict"))
 
 
 def _index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
-    """Return one row for each hash ``prefix``, with the ``rules`` that share it. Decisions sort by precedence."""
+    """Return one row for each hash ``prefix``, with the ``rules`` that share it."""
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     distinct = usable.groupBy(_lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
-    rule = F.concat("host", "path").alias("rule")
     entry = F.struct(
         _digest(F.col("host"), F.col("path")).alias("digest"),
         F.size(F.split("host", r"\.")).alias("labels"),
         F.length("path").alias("path_length"),
-        F.struct(F.length(rule), F.length("host"), "verdict", rule).alias("decision"),
+        _decision().alias("decision"),
     )
     entries = distinct.agg(F.max("verdict").alias("verdict")).select(entry.alias("entry"))
     prefix = _prefix("entry.digest", prefix_bytes).alias("prefix")
     return entries.groupBy(prefix).agg(F.collect_list("entry").alias("rules"))
 
 
+def _decision() -> Column:
+    """Pack a rule's length, its host's length and its verdict into a number that sorts by precedence.
+
+    Spark takes the maximum of numbers in a hash table, whereas for structs it would sort all URLs.
+    """
+    host, path = (F.length(name).cast("long") for name in ("host", "path"))
+    return F.shiftleft(host + path, 32) + 2 * host + (F.col("verdict") == BLOCK).cast("long")
+
+
+def _rule_and_verdict(decision: Column) -> tuple[Column, Column]:
+    """Unpack a decision on a URL. As the rule fits, its text is the end of the host and the start of the path."""
+    length, host_length = F.shiftright(decision, 32), F.shiftright(decision % (1 << 32), 1)
+    rule = F.concat(F.right("host", host_length.cast("int")), F.left("path", (length - host_length).cast("int")))
+    return rule, F.when(decision % 2 == 1, BLOCK).when(decision % 2 == 0, ALLOW)
+
+
 def _expression_digests(label_counts: list[int], path_lengths: list[int]) -> Column:
     """Hash the suffixes and prefixes of those lengths that some rule has; no others can match."""
 

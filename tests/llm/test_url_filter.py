@@ -5,9 +5,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from motecast.llm.url_filter import ALLOW, BLOCK, judge_urls
 from motecast.scratch import small_table
+from tests.builders import settings
 from tests.llm.corpus import with_clashing_columns
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
@@ -50,3 +52,12 @@ def test_without_rules_the_default_holds_and_without_pages_there_are_no_rows(spa
     pages, rules = small_table(spark, [(1, "http://a.org/x")], PAGES), small_table(spark, RULE_ROWS, RULES)
     assert judge_urls(pages, rules.limit(0), default=BLOCK).collect() == [(1, "a.org", "/x", None, BLOCK)]
     assert judge_urls(pages.limit(0), rules).collect() == []
+
+
+def test_masses_of_one_row_are_not_returned_by_one_task(spark):
+    pages = spark.range(4000, numPartitions=40).selectExpr("bigint(NULL) AS page_id", "if(id < 0, '', NULL) AS url")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        judged = judge_urls(pages, small_table(spark, RULE_ROWS, RULES))
+        per_task = [row["count"] for row in judged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000
+    assert max(per_task) < 2000
