@@ -1,5 +1,7 @@
 """Joining streaming readings to streaming weather, whichever arrives first."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motecast.concurrency import run_concurrently
 from motecast.domain import PM25, STATION, TIME, WEATHER, WEATHER_STATION
 from motecast.functions.calendar import hour_start
-from motecast.operators.joins import lookup_join, salted_join
+from motecast.operators.joins import Lookup, salted_join
 from motecast.operators.reshape import union_all
 from motecast.plans.cleaning import clean_readings, clean_weather
 from motecast.plans.features import series_rows
@@ -44,8 +46,11 @@ def enrich_with_weather(
             new = commit.append(table, layout.place(keyed, hour_start(F.col(HOUR_NUMBER)), WEATHER_STATION), PARTITION)
             if other_table not in store.tables:
                 return new, []
+            hours = Lookup(new.select(*MATCH_KEY))
+            if not hours.count:
+                return new, []
             nearby = store.read(other_table).where(in_partitions_of(new))
-            return new, [materialize_columns(lookup_join(nearby, new.select(*MATCH_KEY), MATCH_KEY, "left_semi"))]
+            return new, [materialize_columns(hours.join_to(nearby, MATCH_KEY, "left_semi"))]
 
         batch = materialize_columns(batch)
         readings = mapping.key_readings(_side(batch, "reading"))[0].dropna(subset=WEATHER_STATION)
@@ -53,17 +58,31 @@ def enrich_with_weather(
         (readings, old_weather), (weather, old_readings) = run_concurrently(
             store.spark, [lambda: keep("readings", readings, "weather"), lambda: keep("weather", weather, "readings")]
         )
-        late_pairs = [pair_up(waiting, weather) for waiting in old_readings]
-        commit.append("pairs", union_all([pair_up(readings, union_all([weather, *old_weather])), *late_pairs]))
+        commit.append("pairs", pair_up(readings, weather, old_readings, old_weather))
 
     readings = series_rows(clean_readings(raw_readings)).select(F.struct("*").alias("reading"))
     weather = clean_weather(raw_weather).select(F.struct(*OBSERVATION).alias("weather"))
     return start(union_all([readings, weather]), store, match, every)
 
 
-def pair_up(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Join keyed readings to keyed observations, spreading a burst within one hour over several tasks."""
-    paired = salted_join(readings.drop(*PARTITION), weather.drop(*PARTITION), MATCH_KEY, "inner", ROW_IDS)
+def pair_up(
+    readings: DataFrame,
+    weather: DataFrame,
+    old_readings: Sequence[DataFrame] = (),
+    old_weather: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Join keyed readings to keyed observations, spreading a burst within one hour over several tasks.
+
+    Old rows have met each other before. The join has two lanes that keep them apart: new readings meet
+    all weather in one, and old readings the new weather in the other.
+    """
+
+    def in_lane(lane: int, *parts: DataFrame) -> list[DataFrame]:
+        return [part.drop(*PARTITION).withColumn("lane", F.lit(lane)) for part in parts]
+
+    left = in_lane(0, readings) + in_lane(1, *old_readings)
+    right = in_lane(0, weather, *old_weather) + (in_lane(1, weather) if old_readings else [])
+    paired = salted_join(union_all(left), union_all(right), [*MATCH_KEY, "lane"], "inner", ROW_IDS)
     return paired.select(*ROW_IDS, STATION, TIME, PM25, WEATHER_STATION, *WEATHER)
 
 

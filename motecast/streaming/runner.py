@@ -25,7 +25,9 @@ def replay(table: DataFrame, columns: Sequence[str], batches: int = 3) -> DataFr
     rows, folder = table.select(*columns), scratch_location(spark, "replay")
     rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / batches))).parquet(folder)
     files = Folder(spark, folder).count("part-*")
-    return watch_folder(spark, folder, table.schema, max(1, files // batches))
+    # An even share of the files, unless that would leave none for the last batch.
+    files_per_batch = min(math.ceil(files / batches), (files - 1) // (batches - 1) if batches > 1 else files)
+    return watch_folder(spark, folder, table.schema, max(1, files_per_batch))
 
 
 def start(
