@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.llm.keys import join_groups
-from motecast.scratch import materialize, materialize_measured
+from motecast.scratch import materialize, materialize_columns, materialize_measured
 
 LINKS_PER_TASK = 500_000
 LINK_SCHEMA = "id long, other long"
@@ -19,25 +19,30 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     """Return ``id`` and ``component``, the smallest id that links of ``id`` and ``other`` lead to.
 
     The smallest id of a component has no row. Each pass lets every task contract its share of the
-    links to stars, and then moves each id up to its parent's parent. Tasks are dealt by the larger
-    end of a link, so even a component that holds most ids is spread evenly. No task holds much more
-    than ``links_per_task`` links; once no more than that are left, one last task settles them.
+    links to stars. Ids that then hang on a single link are set aside, to inherit their parent's component
+    in the end, and the others move up to their parent's parent. Later passes thus handle only the places
+    where stars still touch. Tasks are dealt by the larger end of a link, so even a component that holds
+    most ids is spread evenly. No task holds much more than ``links_per_task`` links; once no more than
+    that are left, one last task settles them.
     """
 
     def contracted(dealt: DataFrame) -> DataFrame:
         return materialize(dealt.mapInArrow(_contract, LINK_SCHEMA))
 
     links, size = materialize_measured(links.select("id", "other"), count=F.count("*"))
-    dealt_by = ["id", "other"]
+    passes = []
     while size["count"] > links_per_task:
+        dealt_by = ["id"] if passes else ["id", "other"]
         stars = contracted(links.repartition(math.ceil(size["count"] / links_per_task), *dealt_by))
-        inner = materialize(_inner_nodes(stars))
-        if inner.isEmpty():
-            return stars.toDF("id", "component")
-        raised = join_groups(stars, inner, "other", "left").select("id", F.coalesce("parent", "other").alias("other"))
-        links, size = materialize_measured(raised, count=F.count("*"))
-        dealt_by = ["id"]
-    return contracted(links.coalesce(1)).toDF("id", "component")
+        passes.append(nodes := materialize_columns(_nodes(stars)))
+        inner = nodes.where("parent IS NOT NULL AND size > 1")
+        links, size = materialize_measured(_raised(stars.join(inner, "id", "left_semi"), inner), count=F.count("*"))
+    settled = contracted(links.coalesce(1))
+    for nodes in reversed(passes):
+        leaves = nodes.where("parent IS NOT NULL AND size = 1").select("id", F.col("parent").alias("other"))
+        moved = materialize_columns(settled.toDF("id", "parent").join(nodes.select("id", "size"), "id"))
+        settled = materialize_columns(settled.union(_raised(leaves, moved)))
+    return settled.toDF("id", "component")
 
 
 def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -63,10 +68,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": ids[ids != smallest], "other": smallest[ids != smallest]})
 
 
-def _inner_nodes(stars: DataFrame) -> DataFrame:
-    """Find where stars still touch: ids with two parents, or with both a parent and children."""
-    ends = stars.select(F.col("id").alias("other"), F.col("other").alias("parent")).unionByName(
-        stars.select("other"), allowMissingColumns=True
-    )
-    nodes = ends.groupBy("other").agg(F.min("parent").alias("parent"), F.count("*").alias("size"))
-    return nodes.where("parent IS NOT NULL AND size > 1")
+def _nodes(stars: DataFrame) -> DataFrame:
+    """Return each ``id`` with its smallest ``parent``, if it has any, and the number of its links as ``size``."""
+    ends = stars.toDF("id", "parent").unionByName(stars.select(F.col("other").alias("id")), allowMissingColumns=True)
+    return ends.groupBy("id").agg(F.min("parent").alias("parent"), F.count("*").alias("size"))
+
+
+def _raised(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move each link that ends in one of the ``nodes`` on to that node's ``parent``."""
+    joined = join_groups(links, nodes.withColumnRenamed("id", "other"), "other", "left")
+    return joined.select("id", F.coalesce("parent", "other").alias("other"))

@@ -17,6 +17,7 @@ from motecast.llm.words import hash_words
 from motecast.scratch import small_table
 from tests.builders import settings
 from tests.llm.corpus import by_id, smallest_reachable, with_clashing_columns
+from tests.plans import executed
 
 
 @given(st.lists(st.text("ab\0é \n\x0b\x1c", max_size=40).map(str.encode), max_size=6))
@@ -76,3 +77,12 @@ def test_components_of_a_shuffled_chain_a_star_and_scattered_links(spark, links_
     expected = smallest_reachable(range(-30, 301), links)
     result = components(small_table(spark, links, "id long, other long"), links_per_task)
     assert by_id(result) == {number: (smallest,) for number, smallest in expected.items() if smallest != number}
+
+
+def test_settled_links_take_no_part_in_the_passes_that_a_rising_chain_needs(spark):
+    chain, pairs = [(number, number + 1) for number in range(4000)], [(-2 * n, 1 - 2 * n) for n in range(1, 40_000)]
+    with executed(spark) as work:
+        result = by_id(components(small_table(spark, chain + pairs, "id long, other long"), links_per_task=3000))
+    assert result == {last: (0,) for _, last in chain} | {larger: (smaller,) for smaller, larger in pairs}
+    writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in work.of_kind("TaskEnd"))
+    assert sum(write["Shuffle Records Written"] for write in writes) < 6 * len(pairs)
