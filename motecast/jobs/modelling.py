@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, MODEL, STATION, STATION_NAME, STUDY_YEARS, TIME
 from motecast.ml.classifiers import Forecaster, add_score, fit_forest, fit_if_possible
+from motecast.ml.ensembles import Ensemble
 from motecast.ml.experiment import FOREST, TREE, Experiment, ModelSettings, rank_stations
 from motecast.ml.preparation import TrainingSet, model_matrix, scorable_rows
 from motecast.ml.trees import node_profile
 from motecast.ml.validation import SETTINGS, SettingsGrid, backtest, select_settings
 from motecast.operators.metrics import binary_scores, classification_report, confusion_matrix
 from motecast.scratch import materialize_columns
+from motecast.sources.filesystem import Folder
 from motecast.sources.store import Commit, Store
 
+_ENSEMBLE_FILE = "trees.json"
+
 
 def compare_models(experiment: Experiment, store: Store, settings: ModelSettings = ModelSettings()) -> None:
     """Replace the comparison of the candidate models; see ``write_comparison``."""
@@ -80,10 +84,17 @@ def save_forest(forest: Forecaster, store: Store) -> None:
     """Make ``forest`` the store's current model."""
     folder = f"forests/{uuid.uuid4().hex}"
     with store.commit({"forest": folder}):
-        forest.classifier.save(f"{store.location}/{folder}")
+        if isinstance(forest.classifier, Ensemble):
+            Folder(store.spark, f"{store.location}/{folder}").create_text(_ENSEMBLE_FILE, forest.classifier.to_json())
+        else:
+            forest.classifier.save(f"{store.location}/{folder}")
 
 
 def load_forest(store: Store) -> Forecaster | None:
     """Return the store's current model, if it has one."""
-    folder = store.progress.get("forest")
-    return Forecaster(RandomForestClassificationModel.load(f"{store.location}/{folder}")) if folder else None
+    if "forest" not in store.progress:
+        return None
+    folder = Folder(store.spark, f"{store.location}/{store.progress['forest']}")
+    if folder.count(_ENSEMBLE_FILE):
+        return Forecaster(Ensemble.from_json(folder.read_text(_ENSEMBLE_FILE)))
+    return Forecaster(RandomForestClassificationModel.load(folder.uri))

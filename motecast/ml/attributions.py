@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES
-from motecast.ml.trees import Node
+from motecast.ml.ensembles import Node
 
 CONTRIBUTIONS = tuple(f"contribution_{name}" for name in FEATURES)
 

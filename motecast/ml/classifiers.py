@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL, STATION_NAME
+from motecast.ml.ensembles import Ensemble
 from motecast.ml.preparation import SPLIT, WEIGHT, Scaling, TrainingSet, feature_vector
 from motecast.scratch import small_table
 
@@ -23,7 +24,7 @@ from motecast.scratch import small_table
 class Forecaster(NamedTuple):
     """A fitted classifier, and the columns or SQL expressions that make up its feature vector."""
 
-    classifier: ProbabilisticClassificationModel
+    classifier: ProbabilisticClassificationModel | Ensemble
     inputs: Sequence[str] = FEATURES
 
 
@@ -31,11 +32,19 @@ Fit = Callable[[TrainingSet], Forecaster]
 
 SEED = 42
 MIN_LEAF_ROWS = 50
+TREE_BINS, FOREST_BINS = 128, 32
+FEATURES_PER_SPLIT = int(len(FEATURES) ** 0.5)
+
+# Up to this many training rows MLlib grows trees and forests from its cache; beyond it ``BinnedRows`` does.
+# Both follow the same rules, but each makes its own random draws from the seed.
+MAX_CACHED_ROWS = 250_000
 
 
 def fit_tree(training: TrainingSet, max_depth: int = 3, min_leaf_rows: int = MIN_LEAF_ROWS) -> Forecaster:
     """Fit one Gini tree, small enough to be read."""
-    tree = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, maxBins=128, seed=SEED)
+    if training.size > MAX_CACHED_ROWS:
+        return Forecaster(training.binned(TREE_BINS).grow_tree(max_depth, min_leaf_rows))
+    tree = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, maxBins=TREE_BINS, seed=SEED)
     return _fit_trees(tree, training)
 
 
@@ -43,11 +52,15 @@ def fit_forest(
     training: TrainingSet, trees: int = 100, max_depth: int = 5, min_leaf_rows: int = MIN_LEAF_ROWS
 ) -> Forecaster:
     """Fit a bootstrap forest that tries the floored square root of the feature count at each split."""
+    if training.size > MAX_CACHED_ROWS:
+        binned = training.binned(FOREST_BINS)
+        return Forecaster(binned.grow_forest(trees, max_depth, min_leaf_rows, FEATURES_PER_SPLIT, SEED))
     forest = RandomForestClassifier(
         numTrees=trees,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_rows,
-        featureSubsetStrategy=str(int(len(FEATURES) ** 0.5)),
+        maxBins=FOREST_BINS,
+        featureSubsetStrategy=str(FEATURES_PER_SPLIT),
         seed=SEED,
     )
     return _fit_trees(forest, training)
@@ -94,6 +107,8 @@ def add_score(rows: DataFrame, model: Forecaster | None) -> DataFrame:
     """Add ``score``, the probability of an exceedance. Without a model there are no rows."""
     if model is None:
         return rows.limit(0).withColumn("score", F.lit(None).cast("double"))
+    if isinstance(model.classifier, Ensemble):
+        return rows.withColumn("score", model.classifier.score())
     classifier = model.classifier.copy().setRawPredictionCol("").setPredictionCol("")
     scored = classifier.transform(rows.select("*", feature_vector(model.inputs)))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

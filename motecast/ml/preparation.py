@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL, STATION, STATION_NAME, TIME
 from motecast.functions.calendar import calendar_columns
+from motecast.ml.binned import BinnedRows
 from motecast.operators.reshape import VALUE, blank_non_finite
 from motecast.operators.running import mark_leading_share
 from motecast.operators.slicing import Series
@@ -108,6 +109,7 @@ class TrainingSet:
         self.rows = labelled.withColumn(WEIGHT, _balanced_weight(self.class_sizes))
         self._ids = ids
         self._vectors: DataFrame | None = None
+        self._binned: dict[int, BinnedRows] = {}
         self._lock = threading.Lock()
 
     @property
@@ -129,6 +131,13 @@ class TrainingSet:
                 self._vectors = materialize(laid_out.select(feature_vector(), LABEL, WEIGHT))
             return self._vectors
 
+    def binned(self, bins: int) -> BinnedRows:
+        """Return the rows with each feature cut into at most ``bins`` bins."""
+        with self._lock:
+            if bins not in self._binned:
+                self._binned[bins] = BinnedRows(self.rows, self._ids, self.class_sizes, bins)
+            return self._binned[bins]
+
 
 @dataclass(frozen=True)
 class Scaling:

@@ -1,35 +1,25 @@
 """The structure of fitted trees, and what the training rows look like at each node."""
 
-from __future__ import annotations
-
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL
 from motecast.ml.classifiers import Forecaster
+from motecast.ml.ensembles import Ensemble, Node
 from motecast.ml.preparation import TrainingSet
 from motecast.operators.reshape import named
 from motecast.scratch import scratch_location
 
 
-class Node(NamedTuple):
-    """A tree node. Rows whose ``feature`` is at most ``threshold`` go to the first of its children."""
-
-    weight: float
-    score: float
-    feature: str | None = None
-    threshold: float | None = None
-    children: tuple[Node, ...] = ()
-
-
 def read_trees(spark: SparkSession, model: Forecaster) -> list[Node]:
     """Return the roots of a fitted tree or forest. Its depth bounds their size, not the data.
 
-    PySpark shows the nodes only in a saved model, so the model is saved and its table read back.
+    MLlib shows the nodes only in a saved model, so such a model is saved and its table read back.
     """
+    if isinstance(model.classifier, Ensemble):
+        return list(model.classifier.trees)
     location = scratch_location(spark, "trees")
     model.classifier.save(location)
     saved = spark.read.parquet(f"{location}/data")

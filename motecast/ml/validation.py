@@ -53,13 +53,9 @@ def select_settings(experiment: Experiment, grid: SettingsGrid = SettingsGrid())
     if not inner.training.has_both_classes:
         return small_table(spark, [], _SELECTION_SCHEMA)
 
-    def scores_on(trial: Experiment, settings: tuple[int, int, int]) -> dict:
-        forecasts = classifiers.forecast(trial.test, trial.fit(_tree_model(*settings)), keep=())
-        return binary_scores(forecasts, []).first().asDict()
-
-    trials = (functools.partial(scores_on, inner, settings) for settings in grid.combinations())
-    ranked = sorted(zip(grid.combinations(), run_concurrently(spark, trials)), key=lambda pair: -pair[1]["f1_score"])
-    tested = scores_on(experiment, ranked[0][0])
+    candidates = grid.combinations()
+    ranked = sorted(zip(candidates, _test_scores(inner, candidates)), key=lambda pair: -pair[1]["f1_score"])
+    [tested] = _test_scores(experiment, [ranked[0][0]])
     rows = (
         (
             *settings,
@@ -103,6 +99,17 @@ def backtest(
     return union_all(run_concurrently(matrix.sparkSession, (functools.partial(ranking_of, year) for year in years)))
 
 
+def _test_scores(trial: Experiment, candidates: Sequence[tuple[int, int, int]]) -> list[dict]:
+    """Fit a model with each of the settings, and return their ``binary_scores`` from one pass over the test rows."""
+    fits = (functools.partial(trial.fit, _tree_model(*settings)) for settings in candidates)
+    rows, names = trial.test, [f"score_{number}" for number in range(len(candidates))]
+    for name, model in zip(names, run_concurrently(rows.sparkSession, fits)):
+        rows = classifiers.add_score(rows, model).withColumnRenamed("score", name)
+    classes = F.array(*((F.col(name) > 0.5).cast("int") for name in names))
+    forecasts = rows.select(F.col(LABEL).alias("y_true"), F.posexplode_outer(classes).alias(MODEL, "y_pred"))
+    return sorted((row.asDict() for row in binary_scores(forecasts, [MODEL]).collect()), key=lambda row: row[MODEL])
+
+
 def _resplit(experiment: Experiment) -> DataFrame:
     return split_by_time(experiment.rows.where(F.col(SPLIT) == "train").drop(SPLIT), experiment.ids)
 
