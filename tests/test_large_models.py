@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from motecast.domain import FEATURES, LABEL
+from motecast.domain import FEATURES, LABEL, TIME
 from motecast.ml import classifiers
-from motecast.ml.experiment import Experiment
+from motecast.ml.experiment import Experiment, ModelSettings
 from motecast.ml.preparation import TrainingSet, in_split
 from motecast.ml.trees import read_trees
+from motecast.ml.validation import backtest
 from tests.builders import input_table, odd_history, tuples
 from tests.plans import executed
 
@@ -16,6 +17,7 @@ from tests.plans import executed
 @pytest.fixture(autouse=True)
 def any_set_is_large(monkeypatch):
     monkeypatch.setattr(classifiers, "MAX_CACHED_ROWS", 0)
+    monkeypatch.delattr(TrainingSet, "vectors")
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +61,10 @@ def test_smaller_settings_reuse_the_counts_of_larger_ones(spark, experiment):
     assert not work.of_kind("JobStart")
     reshuffled = TrainingSet(in_split(experiment.rows, "train").repartition(5, LABEL, "temperature_c"))
     assert classifiers.fit_forest(reshuffled, trees=20, max_depth=3) == reused
+
+
+def test_a_backtest_needs_no_cached_vectors(experiment):
+    around_new_year = experiment.rows.drop("split").withColumn(TIME, F.timestamp_add("DAY", F.lit(-120), TIME))
+    ranking = backtest(around_new_year, [2024], ModelSettings(forest_trees=10)).toPandas()
+    assert sorted(ranking["rank"]) == [1, 2, 3, 4]
+    assert ((ranking.recall + ranking.tn / (ranking.tn + ranking.fp)) / 2 > 0.6).all()
