@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL, TIME
+from motecast.jobs import modelling
 from motecast.ml import classifiers
 from motecast.ml.experiment import Experiment, ModelSettings
 from motecast.ml.preparation import TrainingSet, in_split
@@ -68,3 +69,12 @@ def test_a_backtest_needs_no_cached_vectors(experiment):
     ranking = backtest(around_new_year, [2024], ModelSettings(forest_trees=10)).toPandas()
     assert sorted(ranking["rank"]) == [1, 2, 3, 4]
     assert ((ranking.recall + ranking.tn / (ranking.tn + ranking.fp)) / 2 > 0.6).all()
+
+
+def test_the_comparison_writes_the_rules_of_a_binned_tree(spark, experiment, store):
+    modelling.compare_models(experiment, store)
+    [root] = read_trees(spark, classifiers.fit_tree(experiment.training))
+    ends = store.read("tree_rules").where(F.col("feature").isNull()).toPandas()
+    assert sorted(ends.score) == pytest.approx(sorted(leaf.score for leaf, _ in leaves(root)))
+    assert ends.n_rows.sum() == experiment.training.size and ends.n_rows.min() >= 50
+    assert store.read("model_ranking").count() == 3
