@@ -218,13 +218,14 @@ class Slices:
         """Run a chain of operators on the short and on the long series, and unite the results.
 
         Long series are shuffled anew by each operator. Kept apart from them, the short ones stay
-        partitioned and sorted by their key, and pass through the whole chain in one shuffle.
+        partitioned and sorted by their key, and pass through the whole chain in one shuffle. The key
+        alone tells them apart, so no row of a short series is compared with the cut points.
         """
         if not self.cut_count:
             return steps(rows, self)
-        assigned, is_long = self.assign(rows), F.col(LONG_SERIES).isNotNull()
-        short = steps(self.release(assigned.where(~is_long)), replace(self, cuts=None, cut_count=0))
-        return short.unionByName(steps(materialize_columns(self.release(assigned.where(is_long))), self))
+        cut_keys = F.broadcast(self.cuts.select(F.explode("place._key").alias("_cut_key")))
+        short, long = (rows.join(cut_keys, self.series.key == F.col("_cut_key"), how) for how in ("anti", "semi"))
+        return steps(short, replace(self, cuts=None, cut_count=0)).unionByName(steps(materialize_columns(long), self))
 
     def _locate(self, rows: DataFrame) -> DataFrame:
         """Count the cuts at or before each row, by a binary search unrolled into generated code."""
