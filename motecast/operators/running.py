@@ -36,18 +36,23 @@ def _surrounding_totals(counts: Sequence[str], window: WindowSpec) -> dict[str,
 
 def add_running_max(rows: DataFrame, series: Series, column: str, name: str) -> DataFrame:
     """Add the largest value of ``column`` among all earlier rows of the series."""
+    slices = series.sliced(rows)
+    return slices.release(running_max_by_slice(rows, slices, column, name))
+
+
+def running_max_by_slice(rows: DataFrame, slices: Slices, column: str, name: str) -> DataFrame:
+    """Like ``add_running_max``, but the rows keep their slice, and grouping within it takes no shuffle."""
 
     def earlier_max(window: WindowSpec) -> Column:
         return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    slices = series.sliced(rows)
     assigned = slices.assign(rows)
     carried = slices.summarize(assigned, F.max(column).alias(column)).select(
         LONG_SERIES, SLICE, earlier_max(slices.across).alias("_carried")
     )
-    local = assigned.withColumn(name, earlier_max(slices.within))
-    merged = slices.attach(local, carried).withColumn(name, F.greatest(name, "_carried"))
-    return slices.release(merged).drop("_carried")
+    by_slice = slices.spread(assigned, *slices.series.keys, LONG_SERIES, SLICE)
+    local = by_slice.withColumn(name, earlier_max(slices.within))
+    return slices.attach(local, carried).withColumn(name, F.greatest(name, "_carried")).drop("_carried")
 
 
 def add_row_number(rows: DataFrame, series: Series | Slices, name: str) -> DataFrame:

@@ -29,6 +29,8 @@ from motecast.scratch import materialize, materialize_columns, pin
 MIN_SLICE_ROWS_SETTING = "spark.motecast.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 32_768
+# What one task sorts or groups where the number of tasks follows the rows.
+TASK_ROWS = 250_000
 
 SLICE = "_slice"
 LONG_SERIES = "_long_series"
@@ -97,7 +99,7 @@ class Series:
         total, longest = self._estimate_sizes(rows)
         size = rows_per_slice(rows.sparkSession, total)
         if longest <= _UNCUT_SLICES * size:
-            return Slices(self, before, after, cuts=None, cut_count=0, longest_uncut=longest)
+            return Slices(self, before, after, cuts=None, cut_count=0, longest_uncut=longest, total_rows=total)
         samples = max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_BORROWED_ROW * (before + after))
         stride = max(1, size // samples)
         spacing = max(size // stride, before + 1, after)
@@ -105,7 +107,7 @@ class Series:
         if (ranges := total // (stride * spacing * _CUTS_PER_TASK)) > 1:
             places = materialize(places).repartitionByRange(ranges, "place").withColumn("range", F.spark_partition_id())
         cuts = pin(_cut_points(places, spacing, before, after))
-        return Slices(self, before, after, cuts, cuts.select(F.size("place")).first()[0], _UNCUT_SLICES * size)
+        return Slices(self, before, after, cuts, cuts.select(F.size("place")).first()[0], _UNCUT_SLICES * size, total)
 
     @property
     def _identity(self) -> list[str]:
@@ -155,6 +157,7 @@ class Slices:
     cuts: DataFrame | None
     cut_count: int
     longest_uncut: int
+    total_rows: int
 
     def sliced(self, rows: DataFrame, before: int = 0, after: int = 0) -> Slices:
         """Return these same slices, provided that they were cut for windows of this reach."""
@@ -182,6 +185,14 @@ class Slices:
         located = self._locate(rows)
         return located.withColumn(LONG_SERIES, self._long_series_number()) if self.cut_count else located
 
+    def spread(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Partition the table by these columns into tasks of about ``TASK_ROWS`` rows at most.
+
+        Left to itself Spark sizes tasks by compressed bytes, which gives each millions of narrow rows.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(cores, self.total_rows // TASK_ROWS + 1), *by)
+
     def overlap(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, with a copy of each row near a cut ``BORROWED`` by the slice beyond it."""
         if not self.cut_count:

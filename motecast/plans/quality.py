@@ -11,9 +11,9 @@ from motecast.functions.geo import is_usable_position
 from motecast.functions.numbers import sum_or_zero
 from motecast.functions.parsing import parse_export_time, parse_number
 from motecast.operators.profiling import missing_profile, table_summary
-from motecast.operators.reshape import as_rows, union_all
-from motecast.operators.running import add_running_max
-from motecast.operators.slicing import Series
+from motecast.operators.reshape import as_rows, named, union_all
+from motecast.operators.running import running_max_by_slice
+from motecast.operators.slicing import LONG_SERIES, SLICE, Series
 from motecast.plans.cleaning import NON_NEGATIVE, measured
 from motecast.plans.industry import is_particle
 
@@ -37,18 +37,28 @@ def reading_audit(raw: DataFrame) -> DataFrame:
         parse_number(text, decimal_comma=True).alias(PM25),
         (text.isNull() | (F.trim(text) == "")).alias("is_blank"),
     )
+    counts = {
+        "n_rows": F.count("*"),
+        "bad_times": F.count_if(time.isNull()),
+        "missing_values": F.count_if("is_blank"),
+        "unreadable_values": F.count_if(value.isNull() & ~F.col("is_blank")),
+        "negative_values": F.count_if(value < 0),
+        "good_values": F.count_if(value >= 0),
+    }
+    slices = Series([STATION], ["line_id"]).sliced(parsed)
+    # Merging equal times within each slice first keeps a burst of one time from meeting in one task.
+    by_time = (
+        running_max_by_slice(parsed, slices, TIME, "latest_so_far")
+        .groupBy(STATION, LONG_SERIES, SLICE, TIME)
+        .agg(*named(counts), F.count_if(time < F.col("latest_so_far")).alias("late_rows"))
+    )
     return (
-        add_running_max(parsed, Series([STATION], ["line_id"]), TIME, "latest_so_far")
+        slices.spread(slices.release(by_time), STATION, TIME)
         .groupBy(STATION)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(time.isNull()).alias("bad_times"),
-            F.count_if("is_blank").alias("missing_values"),
-            F.count_if(value.isNull() & ~F.col("is_blank")).alias("unreadable_values"),
-            F.count_if(value < 0).alias("negative_values"),
-            F.count_if(value >= 0).alias("good_values"),
-            (F.count(time) - F.count_distinct(time)).alias("repeated_rows"),
-            F.count_if(time < F.col("latest_so_far")).alias("late_rows"),
+            *(sum_or_zero(name).alias(name) for name in counts),
+            (sum_or_zero("n_rows") - sum_or_zero("bad_times") - F.count_distinct(time)).alias("repeated_rows"),
+            sum_or_zero("late_rows").alias("late_rows"),
         )
     )
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from motecast.operators.slicing import Series
-from tests.builders import tuples
+from motecast.operators.slicing import MIN_SLICE_ROWS_SETTING, Series
+from motecast.plans.quality import reading_audit
+from tests.builders import input_table, reading, settings, tuples
+from tests.plans import executed
 
 
 def test_short_series_are_set_apart_without_searching_the_cut_points(spark, tiny_slices, capsys):
@@ -14,3 +16,13 @@ def test_short_series_are_set_apart_without_searching_the_cut_points(spark, tiny
     assert "Subquery" not in capsys.readouterr().out
     sizes = marked.fillna("").groupBy("key", "is_cut").count()
     assert tuples(sizes) == [("", True, 100), ("long", True, 100), ("short", False, 5)]
+
+
+def test_the_audit_bounds_the_rows_of_a_task_even_in_a_burst(spark, monkeypatch):
+    monkeypatch.setattr("motecast.operators.slicing.TASK_ROWS", 200)
+    raw = input_table(spark, "air_readings", [reading(n, "A", n if n < 2000 else 0, 1) for n in range(4000)])
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "50"}), executed(spark) as work:
+        assert tuples(reading_audit(raw)) == [("A", 4000, 0, 0, 0, 0, 4000, 2000, 2000)]
+    tasks = (event["Task Metrics"]["Shuffle Read Metrics"] for event in work.of_kind("TaskEnd"))
+    # At this size the sample that places the cuts holds every row, and one task sorts it.
+    assert sorted(task["Total Records Read"] for task in tasks)[-2] < 1000
