@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from motecast.domain import FEATURES, LABEL, TIME
 from motecast.jobs import modelling
 from motecast.ml import classifiers
-from motecast.ml.experiment import Experiment, ModelSettings
+from motecast.ml.experiment import Experiment, ModelSettings, feature_importance
 from motecast.ml.preparation import TrainingSet, in_split
 from motecast.ml.trees import read_trees
 from motecast.ml.validation import backtest
@@ -78,3 +78,8 @@ def test_the_comparison_writes_the_rules_of_a_binned_tree(spark, experiment, sto
     assert sorted(ends.score) == pytest.approx(sorted(leaf.score for leaf, _ in leaves(root)))
     assert ends.n_rows.sum() == experiment.training.size and ends.n_rows.min() >= 50
     assert store.read("model_ranking").count() == 3
+
+
+def test_a_binned_forest_ranks_the_signal_first(experiment):
+    ranked = tuples(feature_importance(experiment.explain(experiment.fit(classifiers.fit_forest))), "rank", "feature")
+    assert len(ranked) == len(FEATURES) and ranked[0][1].startswith("pm25_")
