@@ -31,8 +31,8 @@ def enrich_with_weather(
     """Append to ``pairs`` each reading with every observation of its hour at its weather station.
 
     The sides are kept in ``readings`` and ``weather``. A pair is written by the batch that brings its later
-    half, which fetches from the other side only the partitions and hours that it touches. The first start
-    stores ``nearest_stations`` as ``mapping``, and restarts keep to it.
+    half, which fetches from the other side only the partitions that it touches; see ``narrow_to_hours``. The
+    first start stores ``nearest_stations`` as ``mapping``, and restarts keep to it.
     """
     store.fix_setting("layout", str(layout))
     if "mapping" not in store.tables:
@@ -44,13 +44,9 @@ def enrich_with_weather(
         def keep(table: str, keyed: DataFrame, other_table: str) -> tuple[DataFrame, list[DataFrame]]:
             """Store one side of the batch; return it with any rows of the other side that await it."""
             new = commit.append(table, layout.place(keyed, hour_start(F.col(HOUR_NUMBER)), WEATHER_STATION), PARTITION)
-            if other_table not in store.tables:
+            if other_table not in store.tables or new.isEmpty():
                 return new, []
-            hours = Lookup(new.select(*MATCH_KEY))
-            if not hours.count:
-                return new, []
-            nearby = store.read(other_table).where(in_partitions_of(new))
-            return new, [materialize_columns(hours.join_to(nearby, MATCH_KEY, "left_semi"))]
+            return new, [narrow_to_hours(store.read(other_table).where(in_partitions_of(new)), new)]
 
         batch = materialize_columns(batch)
         readings = mapping.key_readings(_side(batch, "reading"))[0].dropna(subset=WEATHER_STATION)
@@ -65,6 +61,21 @@ def enrich_with_weather(
     return start(union_all([readings, weather]), store, match, every)
 
 
+def narrow_to_hours(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Drop the keyed rows whose station and hour ``others`` lack, if that takes no shuffle of the rows.
+
+    The hours are broadcast as one bit each. If even that is too much, all rows stay: the join that
+    pairs them drops the same ones, and shuffles them only once.
+    """
+    span = F.shiftright(HOUR_NUMBER, 6).alias("_span")
+    bit = F.expr(f"shiftleft(1L, int({HOUR_NUMBER} & 63))")
+    hours = Lookup(others.groupBy(WEATHER_STATION, span).agg(F.bit_or(bit).alias("_hours")))
+    if not hours.fits_broadcast:
+        return rows
+    marked = hours.join_to(rows.select("*", span), [WEATHER_STATION, "_span"])
+    return marked.where(bit.bitwiseAND(F.col("_hours")) != 0).select(*rows.columns)
+
+
 def pair_up(
     readings: DataFrame,
     weather: DataFrame,
@@ -81,7 +92,9 @@ def pair_up(
         return [part.drop(*PARTITION).withColumn("lane", F.lit(lane)) for part in parts]
 
     left = in_lane(0, readings) + in_lane(1, *old_readings)
-    right = in_lane(0, weather, *old_weather) + (in_lane(1, weather) if old_readings else [])
+    right = in_lane(0, weather, *old_weather)
+    if old_readings:
+        right += in_lane(1, narrow_to_hours(weather, union_all(old_readings)))
     paired = salted_join(union_all(left), union_all(right), [*MATCH_KEY, "lane"], "inner", ROW_IDS)
     return paired.select(*ROW_IDS, STATION, TIME, PM25, WEATHER_STATION, *WEATHER)
 

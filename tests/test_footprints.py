@@ -2,8 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from motecast.domain import WEATHER_STATION
+from motecast.operators.joins import BROADCAST_BYTES_SETTING
 from motecast.operators.slicing import MIN_SLICE_ROWS_SETTING, Series
 from motecast.plans.quality import reading_audit
+from motecast.plans.weather import HOUR_NUMBER
+from motecast.streaming.enrichment import narrow_to_hours
 from tests.builders import input_table, reading, settings, tuples
 from tests.plans import executed
 
@@ -26,3 +30,13 @@ def test_the_audit_bounds_the_rows_of_a_task_even_in_a_burst(spark, monkeypatch)
     tasks = (event["Task Metrics"]["Shuffle Read Metrics"] for event in work.of_kind("TaskEnd"))
     # At this size the sample that places the cuts holds every row, and one task sorts it.
     assert sorted(task["Total Records Read"] for task in tasks)[-2] < 1000
+
+
+def test_stored_rows_are_narrowed_to_many_hours_by_a_small_broadcast(spark):
+    hours = spark.range(-500, 1500).toDF(HOUR_NUMBER)
+    rows = hours.withColumn(WEATHER_STATION, F.explode(F.lit(["A", "B"])))
+    arrived = rows.where((F.col(WEATHER_STATION) == "A") & (F.col(HOUR_NUMBER) % 3 == 0))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "2000"}):
+        assert tuples(narrow_to_hours(rows, arrived.union(arrived))) == tuples(arrived)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        assert narrow_to_hours(rows, arrived) is rows
