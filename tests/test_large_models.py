@@ -83,3 +83,13 @@ def test_the_comparison_writes_the_rules_of_a_binned_tree(spark, experiment, sto
 def test_a_binned_forest_ranks_the_signal_first(experiment):
     ranked = tuples(feature_importance(experiment.explain(experiment.fit(classifiers.fit_forest))), "rank", "feature")
     assert len(ranked) == len(FEATURES) and ranked[0][1].startswith("pm25_")
+
+
+def test_a_binned_forest_scores_each_row_by_the_mean_of_its_leaves(spark, experiment):
+    def walk(node, row):
+        return walk(node.children[row[node.feature] > node.threshold], row) if node.children else node.score
+
+    forest = experiment.fit(classifiers.fit_forest)
+    rows, roots = classifiers.forecast(experiment.test, forest, FEATURES).toPandas(), read_trees(spark, forest)
+    np.testing.assert_allclose(rows.score, [np.mean([walk(r, row) for r in roots]) for row in rows.to_dict("records")])
+    assert (rows.y_pred == rows.y_true).groupby(rows.y_true).mean().mean() > 0.8
