@@ -93,3 +93,10 @@ def test_a_binned_forest_scores_each_row_by_the_mean_of_its_leaves(spark, experi
     rows, roots = classifiers.forecast(experiment.test, forest, FEATURES).toPandas(), read_trees(spark, forest)
     np.testing.assert_allclose(rows.score, [np.mean([walk(r, row) for r in roots]) for row in rows.to_dict("records")])
     assert (rows.y_pred == rows.y_true).groupby(rows.y_true).mean().mean() > 0.8
+
+
+def test_alerts_come_from_an_exact_copy_of_a_binned_forest(experiment, history, store):
+    modelling.publish_alerts(history, store)
+    assert modelling.load_forest(store) == classifiers.fit_forest(TrainingSet(experiment.rows))
+    alerts = store.read("alerts").toPandas()
+    assert len(alerts) and alerts.score.between(0, 1).all()
