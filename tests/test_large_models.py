@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from motecast.domain import FEATURES, LABEL, TIME
 from motecast.jobs import modelling
 from motecast.ml import classifiers
+from motecast.ml.attributions import CONTRIBUTIONS
 from motecast.ml.experiment import Experiment, ModelSettings, feature_importance
 from motecast.ml.preparation import TrainingSet, in_split
 from motecast.ml.trees import read_trees
@@ -100,3 +101,9 @@ def test_alerts_come_from_an_exact_copy_of_a_binned_forest(experiment, history,
     assert modelling.load_forest(store) == classifiers.fit_forest(TrainingSet(experiment.rows))
     alerts = store.read("alerts").toPandas()
     assert len(alerts) and alerts.score.between(0, 1).all()
+
+
+def test_attributions_add_up_to_the_score_of_a_binned_forest(experiment):
+    rows = experiment.explain(experiment.fit(classifiers.fit_forest)).toPandas()
+    assert len(rows) == experiment.test.count()
+    np.testing.assert_allclose(rows.base_value + rows[list(CONTRIBUTIONS)].sum(axis=1), rows.score, atol=1e-9)
