@@ -27,7 +27,7 @@ def write_quarters(raw: DataFrame, commit: Commit, years: Sequence[int] = STUDY_
     timed = in_region(raw).withColumn("time", _start_time())
     by_quarter = with_quarter(timed, F.when(F.year("time").isin(*years), F.col("time"))).drop("time")
     commit.drop("readings", "set_aside")
-    commit.append_or_set_aside("readings", "set_aside", by_quarter, QUARTER)
+    commit.append_or_set_aside("readings", "set_aside", by_quarter, QUARTER, most_partitions=4 * len(years) + 1)
 
 
 def quarter_summary(archive: DataFrame) -> DataFrame:

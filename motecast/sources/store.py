@@ -37,6 +37,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EDITIONS = "_editions"
 # This many appended folders of a size are merged into one.
 _MERGED_AT_ONCE = 8
+# A task writes up to this many partitions side by side, unless the session has chosen a limit itself.
+_OPEN_FILES, _OPEN_FILES_SETTING = 32, "spark.sql.maxConcurrentOutputFileWriters"
 
 _log = logging.getLogger(__name__)
 
@@ -164,12 +166,16 @@ class Commit:
         """Add ``rows`` to a table, as Parquet or CSV."""
         return self._add(table, self._write(table, rows, partition_by, csv), partition_by)
 
-    def append_or_set_aside(self, table: str, aside: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def append_or_set_aside(
+        self, table: str, aside: str, rows: DataFrame, partition_by: Sequence[str], most_partitions: int | None = None
+    ) -> None:
         """Add ``rows`` to a table, but those whose first partition column is null to the table ``aside``.
 
         One pass writes both; the folder of the null partition is then handed to the other table.
+        If ``most_partitions`` says that there are few, the rows are neither shuffled nor sorted.
         """
-        written = self._write(table, rows, partition_by, csv=False)
+        with _open_files(rows.sparkSession, most_partitions) as side_by_side:
+            written = self._write(table, rows, partition_by, csv=False, gather=not side_by_side)
         [folder] = written["folders"]
         null_partition = f"{table}/{folder}/{partition_by[0]}={_NULL_PARTITION}"
         has_rows_aside = bool(self._folder.glob(null_partition))
@@ -214,9 +220,9 @@ class Commit:
     def _folders_of(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self._tables else []
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], csv: bool) -> dict:
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], csv: bool, gather: bool = True) -> dict:
         folder = f"write=w{uuid.uuid4().hex}"
-        if partition_by:
+        if partition_by and gather:
             # Rebalancing gives few files per partition, yet splits a large partition over tasks.
             rows = rows.hint("rebalance", *partition_by)
         writer = csv_writer(rows) if csv else rows.write.format("parquet")
@@ -224,6 +230,18 @@ class Commit:
         return _entry(rows, [folder], csv)
 
 
+@contextlib.contextmanager
+def _open_files(spark: SparkSession, count: int | None) -> Iterator[bool]:
+    """Let the block's tasks keep ``count`` files open if the limit allows it, and tell whether it does."""
+    chosen = spark.conf.get(_OPEN_FILES_SETTING, None)
+    allowed = count is not None and count < int(chosen or _OPEN_FILES)
+    with contextlib.ExitStack() as restore:
+        if allowed and chosen is None:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            restore.callback(spark.conf.unset, _OPEN_FILES_SETTING)
+        yield allowed
+
+
 def _manifest_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from motecast.domain import WEATHER_STATION
+from motecast.jobs import storage
 from motecast.operators.joins import BROADCAST_BYTES_SETTING
 from motecast.operators.slicing import MIN_SLICE_ROWS_SETTING, Series
 from motecast.plans.quality import reading_audit
@@ -40,3 +41,13 @@ def test_stored_rows_are_narrowed_to_many_hours_by_a_small_broadcast(spark):
         assert tuples(narrow_to_hours(rows, arrived.union(arrived))) == tuples(arrived)
     with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
         assert narrow_to_hours(rows, arrived) is rows
+
+
+def test_the_archive_is_written_without_a_sort_or_a_shuffle(spark, store):
+    records = [reading(n, "FR04A", 500 * (n - 60), 1) for n in range(100)]
+    with executed(spark) as work:
+        storage.store_readings_by_quarter(input_table(spark, "air_readings", records), store)
+    assert not {"Sort", "Exchange"} & {node["nodeName"] for node in work.nodes()}
+    assert storage.quarter_summary(store.read("readings")).count() == 20
+    assert store.read("readings").count() + store.read("set_aside").count() == 100
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
