@@ -1,7 +1,7 @@
 """The consolidated dataset: readings with weather, industry, calendar, history and label."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -122,7 +122,7 @@ def fill_and_label(enriched: DataFrame, settings: DatasetSettings, number_as: st
 def missing_by_stage(enriched: DataFrame, settings: DatasetSettings) -> DataFrame:
     """Count the nulls of every column of the dataset after each step of ``fill_and_label``.
 
-    One pass carries each column's earlier states along, and tallies which combinations of them are null.
+    One pass notes in one bit for each state of a column whether it is null, and tallies the combinations.
     """
     unfilled = {name: f"unfilled_{name}" for name in (*FILLED, *LAG_FEATURES, PLANT_COUNT)}
     interpolated = {name: f"interpolated_{name}" for name in FILLED}
@@ -140,18 +140,24 @@ def missing_by_stage(enriched: DataFrame, settings: DatasetSettings) -> DataFram
         LABEL: label_feature(settings.horizon, unfilled[PM25], settings.threshold),
     }
 
+    calendar = calendar_columns(F.col(TIME))
+    final = [*FILLED, PLANT_COUNT, *calendar, *LAG_FEATURES, LABEL]
+    columns = [*_DESCRIPTIVE, *final]
+    bits = {name: bit for bit, name in enumerate([*columns, *unfilled.values(), *interpolated.values()])}
+
+    def null_bits(names: Sequence[str], states: Mapping[str, str]) -> Column:
+        return F.expr(" + ".join(f"nvl2({name}, 0L, {1 << bits[states.get(name, name)]}L)" for name in names))
+
     def fill_step_by_step(rows: DataFrame, slices: Slices) -> DataFrame:
-        rows = rows.withColumns({unfilled[name]: F.col(name) for name in (*FILLED, PLANT_COUNT)})
-        rows = interpolate(rows, slices, FILLED, settings.fill_limit)
-        rows = rows.withColumns({interpolated[name]: F.col(name) for name in FILLED})
+        rows = interpolate(rows.withColumn(unfilled[PM25], F.col(PM25)), slices, FILLED, settings.fill_limit)
+        rows = rows.withColumn("nulls", F.col("nulls") + null_bits(FILLED, interpolated))
         return add_row_features(fill_with_medians(rows, slices, FILLED), slices, features)
 
-    calendar = calendar_columns(F.col(TIME))
-    columns = [*_DESCRIPTIVE, *FILLED, PLANT_COUNT, *calendar, *LAG_FEATURES, LABEL]
-    bits = {name: bit for bit, name in enumerate([*columns, *unfilled.values(), *interpolated.values()])}
-    nulls = F.expr(" + ".join(f"nvl2({name}, 0L, {1 << bit}L)" for name, bit in bits.items())).alias("nulls")
-    staged = _SERIES.sliced(enriched, *reach_of(features)).apply_separately(enriched, fill_step_by_step)
-    patterns = staged.withColumns(calendar).fillna(0, PLANT_COUNT).groupBy(nulls).count()
+    at_first = null_bits([*_DESCRIPTIVE, *FILLED, PLANT_COUNT], unfilled).alias("nulls")
+    at_last = (F.col("nulls") + null_bits([*final, *(unfilled[name] for name in LAG_FEATURES)], {})).alias("nulls")
+    narrow = enriched.select(*ROW_IDS, STATION, TIME, *FILLED, PLANT_COUNT, at_first)
+    staged = _SERIES.sliced(narrow, *reach_of(features)).apply_separately(narrow, fill_step_by_step)
+    patterns = staged.withColumns(calendar).fillna(0, PLANT_COUNT).groupBy(at_last).count()
 
     def is_null(bit: Column | int) -> Column:
         return F.bit_get("nulls", F.lit(bit)) == 1

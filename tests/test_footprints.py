@@ -2,14 +2,17 @@
 
 from pyspark.sql import functions as F
 
-from motecast.domain import WEATHER_STATION
+from motecast.domain import STATION_NAME, WEATHER_STATION
 from motecast.jobs import storage
+from motecast.operators.gaps import interpolate
 from motecast.operators.joins import BROADCAST_BYTES_SETTING
 from motecast.operators.slicing import MIN_SLICE_ROWS_SETTING, Series
+from motecast.plans import dataset
 from motecast.plans.quality import reading_audit
 from motecast.plans.weather import HOUR_NUMBER
+from motecast.queries.datasets import consolidation_missing_values
 from motecast.streaming.enrichment import narrow_to_hours
-from tests.builders import input_table, reading, settings, tuples
+from tests.builders import input_table, reading, settings, tuples, write_odd_tables
 from tests.plans import executed
 
 
@@ -51,3 +54,15 @@ def test_the_archive_is_written_without_a_sort_or_a_shuffle(spark, store):
     assert storage.quarter_summary(store.read("readings")).count() == 20
     assert store.read("readings").count() + store.read("set_aside").count() == 100
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_counting_missing_values_carries_no_descriptions_through_the_fills(spark, tmp_path, monkeypatch):
+    carried = []
+
+    def watched(rows, *others):
+        carried.extend(rows.columns)
+        return interpolate(rows, *others)
+
+    monkeypatch.setattr(dataset, "interpolate", watched)
+    assert consolidation_missing_values(spark, write_odd_tables(tmp_path)).count() == 130
+    assert carried and not {STATION_NAME, "type_station", "lat", "lon"} & set(carried)
