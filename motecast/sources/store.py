@@ -37,7 +37,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EDITIONS = "_editions"
 # This many appended folders of a size are merged into one.
 _MERGED_AT_ONCE = 8
-# A task writes up to this many partitions side by side, unless the session has chosen a limit itself.
+# A task writes up to this many partitions side by side.
 _OPEN_FILES, _OPEN_FILES_SETTING = 32, "spark.sql.maxConcurrentOutputFileWriters"
 
 _log = logging.getLogger(__name__)
@@ -174,8 +174,11 @@ class Commit:
         One pass writes both; the folder of the null partition is then handed to the other table.
         If ``most_partitions`` says that there are few, the rows are neither shuffled nor sorted.
         """
-        with _open_files(rows.sparkSession, most_partitions) as side_by_side:
-            written = self._write(table, rows, partition_by, csv=False, gather=not side_by_side)
+        if most_partitions is not None and most_partitions < _OPEN_FILES:
+            with _with_open_files(rows) as lent:
+                written = self._write(table, lent, partition_by, csv=False, gather=False)
+        else:
+            written = self._write(table, rows, partition_by, csv=False)
         [folder] = written["folders"]
         null_partition = f"{table}/{folder}/{partition_by[0]}={_NULL_PARTITION}"
         has_rows_aside = bool(self._folder.glob(null_partition))
@@ -231,15 +234,18 @@ class Commit:
 
 
 @contextlib.contextmanager
-def _open_files(spark: SparkSession, count: int | None) -> Iterator[bool]:
-    """Let the block's tasks keep ``count`` files open if the limit allows it, and tell whether it does."""
-    chosen = spark.conf.get(_OPEN_FILES_SETTING, None)
-    allowed = count is not None and count < int(chosen or _OPEN_FILES)
-    with contextlib.ExitStack() as restore:
-        if allowed and chosen is None:
-            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
-            restore.callback(spark.conf.unset, _OPEN_FILES_SETTING)
-        yield allowed
+def _with_open_files(rows: DataFrame) -> Iterator[DataFrame]:
+    """Lend ``rows`` to a session whose tasks keep several files open, so that other threads' writes are unaffected."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, _OPEN_FILES_SETTING: str(_OPEN_FILES)}.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _manifest_name(version: int) -> str:
