@@ -11,7 +11,7 @@ import functools
 import math
 import random
 import threading
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL
 from motecast.ml.ensembles import Ensemble, Node
+from motecast.ml.packed import BatchFunction, keyed
 from motecast.scratch import materialize
 
 # A bin and the label share one byte.
@@ -51,6 +52,11 @@ class _Site(NamedTuple):
         return cls(draw, path, tuple(sorted(chance.sample(range(len(FEATURES)), feature_count))))
 
 
+def sample_of(rows: DataFrame, ids: Sequence[str], size: int) -> pa.Table:
+    """Draw a sample of bounded size from ``size`` rows, by the hash of their ids."""
+    return keyed(rows, ids).where(F.col("key") % max(1, size // _THRESHOLD_SAMPLE_ROWS) == 0).toArrow()
+
+
 class BinnedRows:
     """Training rows of both classes, binned once for any number of class-balanced fits.
 
@@ -58,17 +64,21 @@ class BinnedRows:
     trees than an earlier one thus reads no rows, and another leaf size only for the nodes that it changes.
     """
 
-    def __init__(self, rows: DataFrame, ids: Sequence[str], class_sizes: Mapping[int, int], bins: int) -> None:
+    def __init__(
+        self,
+        map_rows: Callable[[BatchFunction, str], DataFrame],
+        class_sizes: Mapping[int, int],
+        bins: int,
+        sample: pa.Table,
+    ) -> None:
         if not 2 <= bins <= MAX_BINS:
             raise ValueError(f"There must be 2 to {MAX_BINS} bins.")
         size = sum(class_sizes.values())
         self._bins = bins
         self._class_weights = np.array([size / 2 / class_sizes[label] for label in (0, 1)])
-        keyed = rows.select(F.xxhash64(*ids).alias("key"), LABEL, *(F.col(name).cast("double") for name in FEATURES))
-        sample = keyed.where(F.col("key") % max(1, size // _THRESHOLD_SAMPLE_ROWS) == 0).toArrow()
         self._thresholds = [self._candidates(sample[name].to_numpy(), sample[LABEL].to_numpy()) for name in FEATURES]
-        blocks = keyed.mapInArrow(functools.partial(_pack, self._thresholds), "keys binary, codes binary")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        blocks = map_rows(functools.partial(_pack, self._thresholds), "keys binary, codes binary")
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
         self._blocks = materialize(blocks.repartition(cores * math.ceil(size / (cores * _TASK_ROWS))))
         self._counts: dict[_Site, np.ndarray] = {}
         self._lock = threading.Lock()

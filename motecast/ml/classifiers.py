@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL, STATION_NAME
 from motecast.ml.ensembles import Ensemble
+from motecast.ml.logistic import MAX_ITERATIONS, Regression, fit_by_newton
 from motecast.ml.preparation import SPLIT, WEIGHT, Scaling, TrainingSet, feature_vector
 from motecast.scratch import small_table
 
@@ -24,7 +25,7 @@ from motecast.scratch import small_table
 class Forecaster(NamedTuple):
     """A fitted classifier, and the columns or SQL expressions that make up its feature vector."""
 
-    classifier: ProbabilisticClassificationModel | Ensemble
+    classifier: ProbabilisticClassificationModel | Ensemble | Regression
     inputs: Sequence[str] = FEATURES
 
 
@@ -37,6 +38,7 @@ FEATURES_PER_SPLIT = int(len(FEATURES) ** 0.5)
 
 # Up to this many training rows MLlib grows trees and forests from its cache; beyond it ``BinnedRows`` does.
 # Both follow the same rules, but each makes its own random draws from the seed.
+# The same size hands the regression to ``fit_by_newton``, which finds the same minimum.
 MAX_CACHED_ROWS = 250_000
 
 
@@ -86,15 +88,17 @@ def fit_logistic(training: TrainingSet, scaling: Scaling | None = None) -> Forec
     MLlib averages the loss over the total weight, so the penalty is divided by it too.
     """
     scaling = scaling or Scaling.fit(training.rows)
+    z_scores = list(scaling.z_scores.values())
+    if training.size > MAX_CACHED_ROWS:
+        return Forecaster(fit_by_newton(training, scaling), z_scores)
     regression = LogisticRegression(
         labelCol=LABEL,
         weightCol=WEIGHT,
         regParam=1 / training.size,
         standardization=False,
-        maxIter=1000,
+        maxIter=MAX_ITERATIONS,
         tol=1e-9,
     )
-    z_scores = list(scaling.z_scores.values())
     return Forecaster(regression.fit(training.rows.select(feature_vector(z_scores), LABEL, WEIGHT)), z_scores)
 
 
@@ -107,7 +111,7 @@ def add_score(rows: DataFrame, model: Forecaster | None) -> DataFrame:
     """Add ``score``, the probability of an exceedance. Without a model there are no rows."""
     if model is None:
         return rows.limit(0).withColumn("score", F.lit(None).cast("double"))
-    if isinstance(model.classifier, Ensemble):
+    if isinstance(model.classifier, (Ensemble, Regression)):
         return rows.withColumn("score", model.classifier.score())
     classifier = model.classifier.copy().setRawPredictionCol("").setPredictionCol("")
     scored = classifier.transform(rows.select("*", feature_vector(model.inputs)))
@@ -128,7 +132,7 @@ def logistic_coefficients(training: TrainingSet) -> DataFrame:
     if training.has_both_classes:
         scaling = Scaling.fit(training.rows)
         regression = fit_logistic(training, scaling).classifier
-        coefficients = zip(FEATURES, regression.coefficients.toArray().tolist())
+        coefficients = zip(FEATURES, map(float, regression.coefficients))
         terms = [(name, value, scaling.means[name], scaling.scales[name]) for name, value in coefficients]
         terms.append(("intercept", regression.intercept, None, None))
     schema = "term string, coefficient double, train_mean double, train_scale double"

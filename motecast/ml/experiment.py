@@ -14,6 +14,7 @@ from motecast.domain import FEATURES, LABEL, MODEL, STATION, STATION_NAME, TIME
 from motecast.ml import classifiers
 from motecast.ml.attributions import CONTRIBUTIONS, add_attributions
 from motecast.ml.classifiers import Fit, Forecaster
+from motecast.ml.packed import PackedRows
 from motecast.ml.preparation import SplitSettings, TrainingSet, in_split, model_matrix, scorable_rows, split_by_time
 from motecast.ml.trees import read_trees
 from motecast.operators.metrics import CELLS, SCORES, binary_scores, with_both_classes
@@ -49,10 +50,10 @@ class ModelSettings:
 class Experiment:
     """Model rows with their ``split``. If the training rows lack a class, no model is fitted: it is None."""
 
-    def __init__(self, rows: DataFrame, ids: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, ids: Sequence[str], training_parts: Sequence[PackedRows] = ()) -> None:
         self.rows = rows
         self.ids = ids
-        self.training = TrainingSet(in_split(rows, "train"), ids)
+        self.training = TrainingSet(in_split(rows, "train"), ids, training_parts)
         self.test = in_split(rows, "test")
 
     @classmethod
@@ -73,6 +74,7 @@ class Experiment:
 
     def fit_all(self, models: ModelSettings = ModelSettings()) -> dict[str, Forecaster | None]:
         """Fit the candidate models on the same training rows, side by side."""
+        self.training.expect_many_passes()
         candidates = models.candidates()
         fits = (functools.partial(self.fit, fit) for fit in candidates.values())
         return dict(zip(candidates, run_concurrently(self.rows.sparkSession, fits)))

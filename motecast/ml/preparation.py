@@ -7,13 +7,15 @@ import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES, LABEL, STATION, STATION_NAME, TIME
 from motecast.functions.calendar import calendar_columns
-from motecast.ml.binned import BinnedRows
+from motecast.ml.binned import BinnedRows, sample_of
+from motecast.ml.packed import BatchFunction, PackedRows, keyed, map_packed
 from motecast.operators.reshape import VALUE, blank_non_finite
 from motecast.operators.running import mark_leading_share
 from motecast.operators.slicing import Series
@@ -101,16 +103,21 @@ def feature_vector(inputs: Sequence[str] = FEATURES) -> Column:
 
 
 class TrainingSet:
-    """Labelled feature rows with class-balancing weights, for any number of fits."""
+    """Labelled feature rows with class-balancing weights, for any number of fits.
 
-    def __init__(self, labelled: DataFrame, ids: Sequence[str] = ("row_id",)) -> None:
+    ``parts``, if given, together hold exactly these rows. Training sets that overlap can share them.
+    """
+
+    def __init__(self, labelled: DataFrame, ids: Sequence[str] = ("row_id",), parts: Sequence[PackedRows] = ()) -> None:
         self.class_sizes = _class_sizes(labelled)
         self.size = sum(self.class_sizes.values())
         self.rows = labelled.withColumn(WEIGHT, _balanced_weight(self.class_sizes))
         self._ids = ids
+        self._parts = parts
         self._vectors: DataFrame | None = None
         self._binned: dict[int, BinnedRows] = {}
-        self._lock = threading.Lock()
+        self._sample: pa.Table | None = None
+        self._lock, self._input_lock = threading.Lock(), threading.Lock()
 
     @property
     def has_both_classes(self) -> bool:
@@ -131,11 +138,29 @@ class TrainingSet:
                 self._vectors = materialize(laid_out.select(feature_vector(), LABEL, WEIGHT))
             return self._vectors
 
+    def expect_many_passes(self) -> None:
+        """Have ``map_rows`` pack the rows once, instead of converting them at every call."""
+        with self._input_lock:
+            self._parts = self._parts or [PackedRows(self.rows, self._ids)]
+
+    def map_rows(self, function: BatchFunction, schema: str) -> DataFrame:
+        """Pass the ``keyed`` rows through a function of Arrow batches."""
+        if self._parts:
+            return map_packed(self._parts, function, schema)
+        return keyed(self.rows, self._ids).mapInArrow(function, schema)
+
+    def sample(self) -> pa.Table:
+        """Return the bounded sample that places candidate thresholds and starts the regression's search."""
+        with self._input_lock:
+            if self._sample is None:
+                self._sample = sample_of(self.rows, self._ids, self.size)
+            return self._sample
+
     def binned(self, bins: int) -> BinnedRows:
         """Return the rows with each feature cut into at most ``bins`` bins."""
         with self._lock:
             if bins not in self._binned:
-                self._binned[bins] = BinnedRows(self.rows, self._ids, self.class_sizes, bins)
+                self._binned[bins] = BinnedRows(self.map_rows, self.class_sizes, bins, self.sample())
             return self._binned[bins]
 
 

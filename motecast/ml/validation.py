@@ -5,7 +5,7 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.concurrency import run_concurrently
@@ -13,6 +13,7 @@ from motecast.domain import LABEL, MODEL, STATION_NAME, STUDY_YEARS, THRESHOLD,
 from motecast.ml import classifiers
 from motecast.ml.classifiers import Fit
 from motecast.ml.experiment import Experiment, ModelSettings
+from motecast.ml.packed import PackedRows
 from motecast.ml.preparation import SPLIT, split_by_time
 from motecast.operators.metrics import CELLS, binary_scores
 from motecast.operators.reshape import union_all
@@ -80,13 +81,20 @@ def backtest(
     """
     stored, time = materialize_columns(matrix), F.col(TIME)
 
+    def trains_for(year: int) -> Column:
+        return time < F.lit(f"{year - 1}-12-31").cast("timestamp_ntz")
+
+    # Each year trains on the rows of the years before it and some more, so every row is packed only once.
+    added, known = {}, F.lit(False)
+    for year in sorted(set(years)):
+        added[year], known = PackedRows(stored.where(trains_for(year) & ~known), ["row_id"]), trains_for(year)
+
     def ranking_of(year: int) -> DataFrame:
-        day_before, start, end = (
-            F.lit(day).cast("timestamp_ntz") for day in (f"{year - 1}-12-31", f"{year}-01-01", f"{year + 1}-01-01")
-        )
-        split = F.when(time < day_before, "train").when((time >= start) & (time < end), "test")
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in (f"{year}-01-01", f"{year + 1}-01-01"))
+        split = F.when(trains_for(year), "train").when((time >= start) & (time < end), "test")
         rows = stored.where(time < end).withColumn(SPLIT, split)
-        experiment = Experiment(rows.limit(0) if rows.where(time >= start).isEmpty() else rows, ["row_id"])
+        parts = [part for first_year, part in added.items() if first_year <= year]
+        experiment = Experiment(rows.limit(0) if rows.where(time >= start).isEmpty() else rows, ["row_id"], parts)
         naive = experiment.test.where(F.lit(experiment.training.has_both_classes)).select(
             STATION_NAME,
             F.col(LABEL).alias("y_true"),
