@@ -5,12 +5,16 @@ Both steps read later rows, so they suit stored history and not live scoring.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType
 
 from motecast.operators.joins import lookup_join
 from motecast.operators.quantiles import quantiles
 from motecast.operators.reshape import VARIABLE, named
+from motecast.operators.runs import Runs, Step
 from motecast.operators.slicing import LONG_SERIES, SLICE, Series, Slices
 from motecast.scratch import materialize_columns, pin
 
@@ -55,6 +59,35 @@ def fill_with_medians(rows: DataFrame, slices: Slices, columns: Sequence[str]) -
     return lookup_join(stored, per_series, ["_series"], "left").withColumns(filled).select(*rows.columns)
 
 
+def imputation_steps(columns: Sequence[str], limit: int = DEFAULT_LIMIT) -> dict[str, tuple[Step, DataType]]:
+    """Return ``interpolate`` and ``fill_with_medians`` as steps of ``compute_by_slice``, for series without cuts."""
+
+    def step_for(column: str) -> Step:
+        def fill(runs: Runs) -> pa.Array:
+            values, known = runs.values(column)
+            gaps, anchors = np.flatnonzero(~known), np.concatenate([[-1], np.flatnonzero(known), [len(known)]])
+            starts, ends = gaps - runs.earlier[gaps], gaps + runs.later[gaps] + 1
+            place = np.searchsorted(anchors, gaps)
+            before, after = anchors[place - 1], anchors[place]
+            has_previous, has_following, back, ahead = before >= starts, after < ends, gaps - before, after - gaps
+            previous, following = values.take(before, mode="clip"), values.take(after, mode="clip")
+            line = previous + (following - previous) * back / (back + ahead)
+            values[gaps] = np.where(has_previous, np.where(has_following, line, previous), following)
+            known[gaps] = is_near = (has_previous & (back <= limit)) | (has_following & (ahead <= limit))
+            for start in np.unique(starts[~is_near & (has_previous | has_following)]):
+                run = slice(start, start + runs.later[start] + 1)
+                present = values[run][known[run]]
+                middle = [(len(present) - 1) // 2, len(present) // 2]
+                low, high = np.partition(present, middle)[middle]
+                values[run][~known[run]] = low if low == high else low / 2 + high / 2
+                known[run] = True
+            return pa.array(values, mask=~known)
+
+        return fill
+
+    return {name: (step_for(name), DoubleType()) for name in columns}
+
+
 def _interpolate(rows: DataFrame, slices: Slices, columns: Sequence[str], limit: int) -> DataFrame:
     """Fill from anchors: known values, with their row number within the slice in ``_row_<column>``."""
     anchored = (

@@ -90,14 +90,17 @@ class Series:
         """One value that compares as the rows sort."""
         return F.struct(self.key.alias("_key"), *self.order, *self.ids)
 
-    def sliced(self, rows: DataFrame, before: int = 0, after: int = 0) -> Slices:
+    def sliced(self, rows: DataFrame, before: int = 0, after: int = 0, in_memory: bool = False) -> Slices:
         """Choose cut points for windows that reach ``before`` rows back and ``after`` rows ahead.
 
         This reads the sort columns once, and again if a series is long. ``rows`` must give the same
-        rows every time; materialize input that is costly or not deterministic.
+        rows every time; materialize input that is costly or not deterministic. For work
+        ``in_memory``, no piece exceeds about ``TASK_ROWS`` rows as long as ``MAX_SLICES`` allows it.
         """
         total, longest = self._estimate_sizes(rows)
         size = rows_per_slice(rows.sparkSession, total)
+        if in_memory:
+            size = min(size, max(TASK_ROWS // _UNCUT_SLICES, total // MAX_SLICES + 1))
         if longest <= _UNCUT_SLICES * size:
             return Slices(self, before, after, cuts=None, cut_count=0, longest_uncut=longest, total_rows=total)
         samples = max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_BORROWED_ROW * (before + after))
@@ -107,7 +110,8 @@ class Series:
         if (ranges := total // (stride * spacing * _CUTS_PER_TASK)) > 1:
             places = materialize(places).repartitionByRange(ranges, "place").withColumn("range", F.spark_partition_id())
         cuts = pin(_cut_points(places, spacing, before, after))
-        return Slices(self, before, after, cuts, cuts.select(F.size("place")).first()[0], _UNCUT_SLICES * size, total)
+        count, hashes = cuts.selectExpr("size(place)", "array_distinct(transform(place, p -> hash(p._key)))").first()
+        return Slices(self, before, after, cuts, count, _UNCUT_SLICES * size, total, tuple(hashes))
 
     @property
     def _identity(self) -> list[str]:
@@ -158,8 +162,9 @@ class Slices:
     cut_count: int
     longest_uncut: int
     total_rows: int
+    cut_key_hashes: Sequence[int] = ()
 
-    def sliced(self, rows: DataFrame, before: int = 0, after: int = 0) -> Slices:
+    def sliced(self, rows: DataFrame, before: int = 0, after: int = 0, in_memory: bool = False) -> Slices:
         """Return these same slices, provided that they were cut for windows of this reach."""
         if before > self.before or after > self.after:
             raise ValueError(f"These slices reach {self.before} rows back and {self.after} ahead.")
@@ -197,7 +202,7 @@ class Slices:
         """Add ``SLICE``, with a copy of each row near a cut ``BORROWED`` by the slice beyond it."""
         if not self.cut_count:
             return self._locate(rows)
-        own, place = F.col(SLICE), self.series.place
+        own, place = F.col(SLICE), self._place_if_cut
         lent_back = place < F.get(self._lookup("lend_until"), own - 1)
         lent_ahead = place >= F.get(self._lookup("lend_from"), own)
         shifts = F.sequence(F.when(lent_back, -1).otherwise(0), F.when(lent_ahead, 1).otherwise(0))
@@ -238,15 +243,22 @@ class Slices:
         short, long = (rows.join(cut_keys, self.series.key == F.col("_cut_key"), how) for how in ("anti", "semi"))
         return steps(short, replace(self, cuts=None, cut_count=0)).unionByName(steps(materialize_columns(long), self))
 
+    @functools.cached_property
+    def _place_if_cut(self) -> Column:
+        """A row's place; null if its series has no cut, which leaves it in slice 0 without any comparison."""
+        if not (self.series.keys and self.cut_key_hashes):
+            return self.series.place
+        return F.when(F.hash(self.series.key).isin(*self.cut_key_hashes), self.series.place)
+
     def _locate(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row, by a binary search unrolled into generated code."""
+        """Count the cuts at or before each row of a cut series, by a binary search unrolled into generated code."""
         in_one_piece = {SLICE: F.lit(0), LONG_SERIES: F.lit(None).cast("int")}
         if not self.cut_count:
             return rows.withColumns(in_one_piece)
         position, place, cut_places = F.col(SLICE), F.col("_place"), self._lookup("place")
-        rows = rows.withColumns({**in_one_piece, "_place": self.series.place})
+        rows = rows.withColumns({**in_one_piece, "_place": self._place_if_cut})
         for power in reversed(range(self.cut_count.bit_length())):
-            passed = F.get(cut_places, position + (2**power - 1)) <= place
+            passed = place >= F.get(cut_places, position + (2**power - 1))
             rows = rows.withColumn(SLICE, position + F.when(passed, 2**power).otherwise(0))
         # Pushed through these steps, a later filter on the slice would double in size at each one.
         return computed_once(rows.drop("_place"), SLICE)

@@ -1,27 +1,40 @@
 """Lags, trailing means and look-ahead maxima that count rows, computed in one shuffle."""
 
+import functools
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from motecast.operators.runs import Runs, Step, compute_by_slice
 from motecast.operators.slicing import Series, Slices
 
 _BLOCK_ROWS = 24
 
 
 class RowFeature(NamedTuple):
-    """A window expression that reads at most ``before`` earlier and ``after`` later rows."""
+    """A window expression that reads at most ``before`` earlier and ``after`` later rows.
+
+    ``on_runs`` gives the same values for whole columns at a time.
+    """
 
     over: Callable[[WindowSpec], Column]
+    on_runs: Step
     before: int = 0
     after: int = 0
 
 
 def lagged(column: str, steps: int) -> RowFeature:
     """The value ``steps`` rows earlier."""
-    return RowFeature(lambda window: F.lag(column, steps).over(window), before=steps)
+
+    def on_runs(runs: Runs) -> pa.Array:
+        return runs.columns[column].take(pa.array(runs.numbers - steps, mask=runs.earlier < steps))
+
+    return RowFeature(lambda window: F.lag(column, steps).over(window), on_runs, before=steps)
 
 
 def trailing_mean(column: str, steps: int, min_values: int) -> RowFeature:
@@ -42,7 +55,16 @@ def trailing_mean(column: str, steps: int, min_values: int) -> RowFeature:
         total = sum(block_sum(skipped) for skipped in range(0, steps, _BLOCK_ROWS))
         return F.when(values >= min_values, F.try_divide(total, values))
 
-    return RowFeature(over, before=steps)
+    def on_runs(runs: Runs) -> pa.Array:
+        values, known = runs.values(column)
+        block = functools.cache(lambda size: sum(runs.shifted(values, back, 0.0) for back in reversed(range(size))))
+        blocks = {skipped: block(min(_BLOCK_ROWS, steps - skipped)) for skipped in range(0, steps, _BLOCK_ROWS)}
+        total = sum(runs.shifted(sums, skipped + 1, 0.0) for skipped, sums in blocks.items())
+        seen = np.cumsum(known) - known
+        count = seen - seen[runs.numbers - np.minimum(runs.earlier, steps)]
+        return pa.array(total / np.maximum(count, 1), mask=count < max(min_values, 1))
+
+    return RowFeature(over, on_runs, before=steps)
 
 
 def forward_max(column: str, steps: int) -> RowFeature:
@@ -52,7 +74,13 @@ def forward_max(column: str, steps: int) -> RowFeature:
         is_complete = F.lead(F.lit(True), steps).over(window)
         return F.when(is_complete, F.max(column).over(window.rowsBetween(1, steps)))
 
-    return RowFeature(over, after=steps)
+    def on_runs(runs: Runs) -> pa.Array:
+        values, known = runs.values(column, -np.inf)
+        ahead = range(-steps, 0)
+        has_value = runs.largest(known, ahead, False) & (runs.later >= steps)
+        return pa.array(runs.largest(values, ahead, -np.inf), mask=~has_value)
+
+    return RowFeature(over, on_runs, after=steps)
 
 
 def shifted_trailing_max(column: str, steps: int) -> RowFeature:
@@ -64,7 +92,12 @@ def shifted_trailing_max(column: str, steps: int) -> RowFeature:
     def over(window: WindowSpec) -> Column:
         return F.max(F.lead(column).over(window)).over(window.rowsBetween(1 - steps, 0))
 
-    return RowFeature(over, before=steps - 1, after=1)
+    def on_runs(runs: Runs) -> pa.Array:
+        values, known = runs.values(column, -np.inf)
+        has_value = runs.largest(runs.shifted(known, -1, False), range(steps), False)
+        return pa.array(runs.largest(runs.shifted(values, -1, -np.inf), range(steps), -np.inf), mask=~has_value)
+
+    return RowFeature(over, on_runs, before=steps - 1, after=1)
 
 
 def reach_of(features: Mapping[str, RowFeature]) -> tuple[int, int]:
@@ -75,9 +108,25 @@ def reach_of(features: Mapping[str, RowFeature]) -> tuple[int, int]:
     )
 
 
-def add_row_features(rows: DataFrame, series: Series | Slices, features: Mapping[str, RowFeature]) -> DataFrame:
-    """Add one column for each feature. Series never mix, and long ones are spread over tasks."""
-    slices = series.sliced(rows, *reach_of(features))
+def feature_steps(
+    rows: DataFrame, series: Series, features: Mapping[str, RowFeature]
+) -> dict[str, tuple[Step, DataType]]:
+    """Return the features as steps of ``compute_by_slice``, with the types of their window expressions."""
+    window = Window.partitionBy(*series.keys).orderBy(*series.order)
+    fields = rows.select(*(feature.over(window) for feature in features.values())).schema
+    return {name: (feature.on_runs, field.dataType) for (name, feature), field in zip(features.items(), fields)}
+
+
+def add_row_features(
+    rows: DataFrame, series: Series | Slices, features: Mapping[str, RowFeature], in_memory: bool = False
+) -> DataFrame:
+    """Add one column for each feature. Series never mix, and long ones are spread over tasks.
+
+    Work ``in_memory`` is faster for several features of doubles, but carries every column of ``rows`` along.
+    """
+    slices = series.sliced(rows, *reach_of(features), in_memory)
+    if in_memory:
+        return compute_by_slice(rows, slices, feature_steps(rows, slices.series, features))
     window = slices.within
     columns = {name: feature.over(window) for name, feature in features.items()}
     return slices.release(slices.overlap(rows).withColumns(columns))

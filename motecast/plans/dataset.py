@@ -21,12 +21,13 @@ from motecast.domain import (
 )
 from motecast.functions.calendar import calendar_columns
 from motecast.functions.numbers import rounded_ratio, sum_or_zero
-from motecast.operators.gaps import DEFAULT_LIMIT, fill_with_medians, interpolate
+from motecast.operators.gaps import DEFAULT_LIMIT, fill_with_medians, imputation_steps, interpolate
 from motecast.operators.reshape import named
 from motecast.operators.running import add_row_number
+from motecast.operators.runs import compute_by_slice
 from motecast.operators.slicing import Series, Slices
 from motecast.operators.spatial import DISTANCE
-from motecast.operators.windows import add_row_features, reach_of
+from motecast.operators.windows import add_row_features, feature_steps, reach_of
 from motecast.plans.cleaning import placed
 from motecast.plans.features import HORIZONS, label_feature, lag_features
 from motecast.plans.industry import RADIUS_KM, industrial_density
@@ -106,12 +107,16 @@ def fill_and_label(enriched: DataFrame, settings: DatasetSettings, number_as: st
 
     def fill_then_look_around(rows: DataFrame, slices: Slices) -> DataFrame:
         rows = add_row_number(rows, slices, number_as) if number_as else rows
-        interpolated = interpolate(rows.withColumn("unfilled", F.col(PM25)), slices, FILLED, settings.fill_limit)
-        return add_row_features(fill_with_medians(interpolated, slices, FILLED), slices, features)
+        rows = rows.withColumn("unfilled", F.col(PM25))
+        if not slices.cut_count:
+            steps = imputation_steps(FILLED, settings.fill_limit) | feature_steps(rows, _SERIES, features)
+            return compute_by_slice(rows, slices, steps)
+        interpolated = interpolate(rows, slices, FILLED, settings.fill_limit)
+        return add_row_features(fill_with_medians(interpolated, slices, FILLED), slices, features, in_memory=True)
 
     calendar = named(calendar_columns(F.col(TIME)))
     return (
-        _SERIES.sliced(enriched, *reach_of(features))
+        _SERIES.sliced(enriched, *reach_of(features), in_memory=True)
         .apply_separately(enriched, fill_then_look_around)
         .select(*filter(None, [number_as]), *enriched.columns, *calendar, *LAG_FEATURES, LABEL)
         .fillna(0, PLANT_COUNT)

@@ -8,6 +8,7 @@ counts true hours. The label has two horizons:
   it look better than they are. It exists to reproduce datasets that were labelled this way.
 """
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +51,11 @@ def horizon_max(horizon: str, column: str = PM25) -> RowFeature:
 def label_feature(horizon: str, column: str = PM25, threshold: float = THRESHOLD) -> RowFeature:
     """Return 1 if a value within the horizon is above ``threshold``, 0 if not, null if unknown."""
     peak = horizon_max(horizon, column)
-    return peak._replace(over=lambda window: _exceeds(peak.over(window), threshold))
+    peaks_of = peak.on_runs
+    return peak._replace(
+        over=lambda window: _exceeds(peak.over(window), threshold),
+        on_runs=lambda runs: pc.greater(peaks_of(runs), float(threshold)),
+    )
 
 
 def series_rows(readings: DataFrame) -> DataFrame:
