@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES
 
+# A single tree of up to this many leaves is scored by a SQL expression, without sending rows to Python.
+_MAX_SQL_LEAVES = 32
+
 
 class Node(NamedTuple):
     """A tree node. Rows whose ``feature`` is at most ``threshold`` go to the first of its children."""
@@ -31,6 +34,8 @@ class Ensemble(NamedTuple):
     def score(self) -> Column:
         """Return the mean score of the leaves that a row's ``FEATURES`` lead to."""
         numbered = [_number_leaves(tree) for tree in self.trees]
+        if len(numbered) == 1 and len(numbered[0][1]) <= _MAX_SQL_LEAVES:
+            return _leaf_score(self.trees[0])
 
         @F.pandas_udf("double")
         def mean_score(features: pd.DataFrame) -> pd.Series:
@@ -57,6 +62,13 @@ class Ensemble(NamedTuple):
         return cls(tuple(map(restore, json.loads(text))))
 
 
+def _leaf_score(node: Node) -> Column:
+    if not node.children:
+        return F.lit(float(node.score))
+    left, right = map(_leaf_score, node.children)
+    return F.when(F.col(node.feature) <= node.threshold, left).otherwise(right)
+
+
 def _number_leaves(root: Node) -> tuple[tuple | np.integer, np.ndarray]:
     """Return a tree's nested rules, with its leaves numbered from left to right, and the score of each leaf."""
     scores = []
