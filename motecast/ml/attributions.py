@@ -5,6 +5,7 @@ path the row meets. These shares are tabulated once for every pattern; executors
 for whole Arrow batches. The rows are neither shuffled nor compared with a background sample.
 """
 
+import functools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -32,20 +33,27 @@ def add_attributions(rows: DataFrame, trees: Sequence[Node]) -> DataFrame:
 
     @F.pandas_udf(", ".join(f"{name} double" for name in names))
     def explain(features: pd.DataFrame) -> pd.DataFrame:
-        values = np.ascontiguousarray(features.to_numpy(float).T)
-        totals = np.zeros_like(values)
-        for indices, lower, upper, shares in tables:
-            pattern = np.zeros(len(features), np.intp)
-            for index, low, high in zip(indices, lower, upper):
-                pattern = 2 * pattern + ((values[index] > low) & (values[index] <= high))
-            for index, by_pattern in zip(indices, shares):
-                totals[index] += by_pattern[pattern]
-        return pd.DataFrame(totals.T, columns=names)
+        return pd.DataFrame(_look_up(tables, np.ascontiguousarray(features.to_numpy(float).T)).T, columns=names)
 
     explained = rows.withColumn("_contributions", explain(F.struct(*FEATURES)))
     return explained.select(*rows.columns, F.lit(float(base_value)).alias("base_value"), "_contributions.*")
 
 
+def _look_up(tables: Sequence[tuple], values: np.ndarray) -> np.ndarray:
+    """Add up the leaves' shares by feature and row. Leaves share their bounds, so each is compared only once."""
+    above = functools.cache(lambda index, bound: values[index] > bound)
+    totals = np.zeros(values.shape)
+    for indices, lower, upper, shares in tables:
+        pattern = np.zeros(values.shape[1], np.min_scalar_type(2 ** len(indices) - 1))
+        for index, low, high in zip(indices, lower, upper):
+            pattern += pattern
+            pattern += (above(index, low) & ~above(index, high)).view(np.uint8)
+        places = pattern.astype(np.intp)
+        for index, by_pattern in zip(indices, shares):
+            totals[index] += by_pattern.take(places, mode="clip")
+    return totals
+
+
 def _leaves(node: Node, path: Mapping[str, _Condition]) -> Iterator[tuple[float, Mapping[str, _Condition]]]:
     if not node.children:
         yield node.score, path
