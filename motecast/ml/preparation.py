@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motecast.domain import FEATURES, LABEL, STATION, STATION_NAME, TIME
+from motecast.domain import FEATURES, LABEL, PLANT_COUNT, PM25, STATION, STATION_NAME, TIME, WEATHER
 from motecast.functions.calendar import calendar_columns
 from motecast.ml.binned import BinnedRows, sample_of
 from motecast.ml.packed import BatchFunction, PackedRows, keyed, map_packed
@@ -40,9 +40,10 @@ def scorable_rows(station_hours: DataFrame) -> DataFrame:
     """
     history = blank_non_finite(station_hours).dropna(subset=[STATION, TIME])
     is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in history.columns))
-    marked = history.withColumn("can_train", is_complete & F.col(LABEL).isin(0, 1))
+    can_train = (is_complete & F.col(LABEL).isin(0, 1)).alias("can_train")
+    marked = history.select("row_id", STATION, STATION_NAME, TIME, PM25, *WEATHER, PLANT_COUNT, LABEL, can_train)
     return (
-        add_row_features(marked, HISTORY_SERIES, lag_features())
+        add_row_features(marked, HISTORY_SERIES, lag_features(), in_memory=True)
         .withColumns(calendar_columns(F.col(TIME)))
         .select("row_id", STATION, STATION_NAME, TIME, *FEATURES, LABEL, "can_train")
         .dropna(subset=list(FEATURES))

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -156,3 +157,16 @@ def test_interpolation_equals_pandas(spark, tiny_slices, runs):
     series = {"a": [value for blanks, last in runs for value in [None] * blanks + [last]]}
     result = gaps.interpolate(frame(spark, series), SERIES, ["value"], limit=3)
     assert_each_series(result, "value", series, lambda values: interpolated(values, 3))
+
+
+def test_features_on_arrays_equal_those_of_windows(spark, tiny_slices, uneven):
+    rows = frame(spark, uneven | {"huge": [1e300] + [0.1] * 100})
+    features = {
+        "lag": windows.lagged("value", 3),
+        "mean": windows.trailing_mean("value", 30, 4),
+        "forward": windows.forward_max("value", 4),
+        "trailing": windows.shifted_trailing_max("value", 4),
+    }
+    on_arrays, expected = (windows.add_row_features(rows, SERIES, features, in_memory) for in_memory in (True, False))
+    assert on_arrays.dtypes == expected.dtypes
+    assert Counter(on_arrays.collect()) == Counter(expected.collect())
