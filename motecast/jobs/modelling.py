@@ -14,6 +14,7 @@ from motecast.ml.experiment import FOREST, TREE, Experiment, ModelSettings, rank
 from motecast.ml.preparation import TrainingSet, model_matrix, scorable_rows
 from motecast.ml.trees import node_profile
 from motecast.ml.validation import SETTINGS, SettingsGrid, backtest, select_settings
+from motecast.operators.joins import lookup_join
 from motecast.operators.metrics import binary_scores, classification_report, confusion_matrix
 from motecast.scratch import materialize_columns
 from motecast.sources.filesystem import Folder
@@ -69,13 +70,14 @@ def publish_alerts(station_hours: DataFrame, store: Store, refit: bool = False)
     Scores come from the store's saved forest. One is fitted on all labelled rows and saved first if
     the store has none yet, or on ``refit``.
     """
-    rows = scorable_rows(station_hours)
+    rows = materialize_columns(scorable_rows(station_hours))
     if refit or "forest" not in store.progress:
-        rows = materialize_columns(rows)
         if forest := fit_if_possible(fit_forest, TrainingSet(model_matrix(rows))):
             save_forest(forest, store)
+    # The maximum of a struct sorts its input, so only the rows at each station's last time go into it.
+    latest = lookup_join(rows, rows.groupBy(STATION).agg(F.max(TIME).alias(TIME)), [STATION, TIME], "left_semi")
     newest = F.max(F.struct(TIME, "row_id", *FEATURES)).alias("newest")
-    scored = add_score(rows.groupBy(STATION).agg(newest).select(STATION, "newest.*"), load_forest(store))
+    scored = add_score(latest.groupBy(STATION).agg(newest).select(STATION, "newest.*"), load_forest(store))
     with store.commit() as commit:
         commit.replace("alerts", scored.select(STATION, "row_id", TIME, "score", (F.col("score") > 0.5).alias("alert")))
 
