@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.domain import FEATURES
-from motecast.ml.ensembles import Node
+from motecast.ml.ensembles import Ensemble, Node
 
 CONTRIBUTIONS = tuple(f"contribution_{name}" for name in FEATURES)
 
@@ -24,16 +24,22 @@ CONTRIBUTIONS = tuple(f"contribution_{name}" for name in FEATURES)
 _Condition = tuple[float, float, float]
 
 
-def add_attributions(rows: DataFrame, trees: Sequence[Node]) -> DataFrame:
-    """Add ``base_value``, the forest's mean score, and the ``CONTRIBUTIONS`` that lead to the row's."""
+def add_attributions(rows: DataFrame, trees: Sequence[Node], with_score: bool = False) -> DataFrame:
+    """Add ``base_value``, the forest's mean score, and the ``CONTRIBUTIONS`` that lead to the row's.
+
+    ``with_score`` also adds that ``score``, for which the rows then need not be sent to Python a second time.
+    """
     leaves = [(score / len(trees), path) for tree in trees for score, path in _leaves(tree, {})]
     base_value = sum(value * math.prod(share for *_, share in path.values()) for value, path in leaves)
     tables = [_tabulate(value, path) for value, path in leaves if path]
-    names = list(CONTRIBUTIONS)
+    names = [*CONTRIBUTIONS, "score"] if with_score else list(CONTRIBUTIONS)
+    scores_of = Ensemble(tuple(trees)).scorer()
 
     @F.pandas_udf(", ".join(f"{name} double" for name in names))
     def explain(features: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_look_up(tables, np.ascontiguousarray(features.to_numpy(float).T)).T, columns=names)
+        values = np.ascontiguousarray(features.to_numpy(float).T)
+        columns = dict(zip(names, _look_up(tables, values)))
+        return pd.DataFrame(columns | {"score": scores_of(values)} if with_score else columns)
 
     explained = rows.withColumn("_contributions", explain(F.struct(*FEATURES)))
     return explained.select(*rows.columns, F.lit(float(base_value)).alias("base_value"), "_contributions.*")

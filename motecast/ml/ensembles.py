@@ -33,20 +33,28 @@ class Ensemble(NamedTuple):
 
     def score(self) -> Column:
         """Return the mean score of the leaves that a row's ``FEATURES`` lead to."""
-        numbered = [_number_leaves(tree) for tree in self.trees]
-        if len(numbered) == 1 and len(numbered[0][1]) <= _MAX_SQL_LEAVES:
+        if len(self.trees) == 1 and len(_number_leaves(self.trees[0])[1]) <= _MAX_SQL_LEAVES:
             return _leaf_score(self.trees[0])
+        scores_of = self.scorer()
 
         @F.pandas_udf("double")
         def mean_score(features: pd.DataFrame) -> pd.Series:
-            values = np.ascontiguousarray(features.to_numpy(float).T)
+            return pd.Series(scores_of(np.ascontiguousarray(features.to_numpy(float).T)))
+
+        return mean_score(F.struct(*FEATURES))
+
+    def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Return the same as a function of an array with one line of values per feature."""
+        numbered = [_number_leaves(tree) for tree in self.trees]
+
+        def scores_of(values: np.ndarray) -> np.ndarray:
             goes_right = functools.cache(lambda feature, threshold: ~(values[feature] <= threshold))
-            total = np.zeros(len(features))
+            total = np.zeros(values.shape[1])
             for rule, scores in numbered:
                 total += scores.take(_leaf_numbers(rule, goes_right))
-            return pd.Series(total / len(numbered))
+            return total / len(numbered)
 
-        return mean_score(F.struct(*FEATURES))
+        return scores_of
 
     def to_json(self) -> str:
         """Return a text from which ``from_json`` restores every number exactly."""

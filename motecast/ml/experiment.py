@@ -14,6 +14,7 @@ from motecast.domain import FEATURES, LABEL, MODEL, STATION, STATION_NAME, TIME
 from motecast.ml import classifiers
 from motecast.ml.attributions import CONTRIBUTIONS, add_attributions
 from motecast.ml.classifiers import Fit, Forecaster
+from motecast.ml.ensembles import Ensemble
 from motecast.ml.packed import PackedRows
 from motecast.ml.preparation import SplitSettings, TrainingSet, in_split, model_matrix, scorable_rows, split_by_time
 from motecast.ml.trees import read_trees
@@ -100,7 +101,10 @@ class Experiment:
     def explain(self, forest: Forecaster | None) -> DataFrame:
         """Split the score of each test row into a base value and one contribution per feature."""
         trees = read_trees(self.rows.sparkSession, forest) if forest else []
-        explained = add_attributions(classifiers.add_score(self.test, forest), trees)
+        if forest and isinstance(forest.classifier, Ensemble):
+            explained = add_attributions(self.test, trees, with_score=True)
+        else:
+            explained = add_attributions(classifiers.add_score(self.test, forest), trees)
         return explained.select(*self.ids, STATION, STATION_NAME, TIME, "score", "base_value", *CONTRIBUTIONS)
 
 

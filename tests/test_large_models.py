@@ -107,3 +107,11 @@ def test_attributions_add_up_to_the_score_of_a_binned_forest(experiment):
     rows = experiment.explain(experiment.fit(classifiers.fit_forest)).toPandas()
     assert len(rows) == experiment.test.count()
     np.testing.assert_allclose(rows.base_value + rows[list(CONTRIBUTIONS)].sum(axis=1), rows.score, atol=1e-9)
+
+
+def test_a_binned_forest_scores_and_explains_a_row_in_one_call(experiment, capsys):
+    forest = experiment.fit(classifiers.fit_forest)
+    explained, forecasts = experiment.explain(forest), classifiers.forecast(experiment.test, forest)
+    explained.explain()
+    assert "mean_score" not in capsys.readouterr().out
+    assert tuples(explained, "row_id", "score") == tuples(forecasts, "row_id", "score")
